@@ -27,7 +27,7 @@ from tallywell.plans.marketing.study import run_payback_study
 from tallywell.plans.web.geocoding import run_geocoding
 from tallywell.plans.web.places import run_place_harvest
 from tallywell.plans.web.vacancies import run_vacancy_harvest
-from tallywell.session import build_session
+from tallywell.session import build_session, temporary_steps
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
 from tallywell.sources.warehouse import open_warehouse
@@ -166,4 +166,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     run, _ = JOBS[name]
     inputs = Datasets(spark, settings.pop("input"), settings.pop("multiline"))
-    run(inputs, Store(spark, settings.pop("output")), **settings)
+    with temporary_steps(spark):
+        run(inputs, Store(spark, settings.pop("output")), **settings)

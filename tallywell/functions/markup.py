@@ -1,17 +1,18 @@
 """Texts and attributes of HTML elements.
 
-Stored pages are not XML, so Spark's ``xpath`` rejects them, and no regular expression follows
-nested tags. This is the library's only per-row Python: the standard parser lists all matches of
-each selector, and Spark expressions choose among them and clean them.
+Stored pages are not XML, so Spark's ``xpath`` rejects them, and a regular expression alone can't
+follow nested tags. This is the library's only per-row Python: it lists all matches of each
+selector, and Spark expressions choose among them and clean them.
 """
 
 from __future__ import annotations
 
+import re
 import sys
+from collections import Counter
 from collections.abc import Mapping
-from contextlib import suppress
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,18 +23,28 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 # The function travels with its tasks, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# From the HTML standard: elements without content, and those that end an open paragraph.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_BLOCKS = frozenset(
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+           | [!?][^>]*>?
+           | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*)
+             (?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>? )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Inside an attribute only a terminated entity counts, so that "?a=1&region=2" survives.
+_ENTITY = re.compile(r"&#?\w+;")
+
+# From the HTML standard: elements without content, and those that end an unclosed one.
+_VOID = set("area base br col embed hr img input link meta source track wbr".split())
+_BLOCKS = set(
     "address article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr li main nav "
     "ol p pre section table ul".split()
 )
-_ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
-_ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "td": {"td", "tr"}, "tr": {"tr"}}
 
 
-@dataclass(frozen=True)
-class Selector:
+class Selector(NamedTuple):
     """Elements with a tag, a class and an attribute value, each optional.
 
     ``inside`` confines the search to the first match of another selector. A match yields its
@@ -46,92 +57,90 @@ class Selector:
     inside: Selector | None = None
     attribute: str | None = None
 
-    def matches(self, element: _Element) -> bool:
-        """Whether the element itself fits, wherever it lies."""
-        found = element.attributes
-        return (
-            self.tag in (None, element.tag)
-            and (not self.css_class or self.css_class in found.get("class", "").split())
-            and (not self.having or self.having in found.items())
-        )
-
 
-@dataclass
 class _Element:
-    """A tag, and the stretches of the page's text and element lists that lie within it."""
-
-    tag: str
-    attributes: dict[str, str]
-    first_text: int
-    first_child: int
-    end_text: int | None = None
-    end_child: int | None = None
-
-
-class _Page(HTMLParser):
-    def __init__(self, html: str) -> None:
-        super().__init__()
-        self.elements: list[_Element] = []
-        self.texts: list[str] = []
-        self.open: list[_Element] = []
-        # The parser asserts on some broken declarations; what it has read by then still counts.
-        with suppress(AssertionError):
-            self.feed(html)
-            if not self.rawdata.startswith("<"):
-                self.close()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        while self.open and tag in _ENDED_BY.get(self.open[-1].tag, ()):
-            self._end_innermost()
-        attributes = {name: value or "" for name, value in reversed(attrs)}
-        self.elements.append(_Element(tag, attributes, len(self.texts), len(self.elements) + 1))
-        self.open.append(self.elements[-1])
-        if tag in _VOID:
-            self._end_innermost()
-
-    def handle_endtag(self, tag: str) -> None:
-        if any(element.tag == tag for element in reversed(self.open)):
-            while self._end_innermost() != tag:
-                pass
+    """A tag, its unparsed attributes, and where in the page its content starts and ends."""
 
-    def handle_data(self, data: str) -> None:
-        if not self.cdata_elem:
-            self.texts.append(data)
+    def __init__(self, tag: str, attributes: str, start: int, end: int) -> None:
+        self.tag, self.attributes, self.start, self.end = tag, attributes, start, end
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(i, report)
+    def get(self, name: str) -> str | None:
+        for key, *quotings in _ATTRIBUTE.findall(self.attributes):
+            if key.lower() == name:
+                return _ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(quotings))
+        return None
 
-    def _end_innermost(self) -> str:
-        element = self.open.pop()
-        element.end_text, element.end_child = len(self.texts), len(self.elements)
-        return element.tag
 
-    def find(self, selector: Selector) -> list[_Element]:
-        scope = self.elements
-        if selector.inside:
-            outer = next(iter(self.find(selector.inside)), None)
-            scope = self.elements[outer.first_child : outer.end_child] if outer else []
-        return list(filter(selector.matches, scope))
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        return text
 
-    def values(self, selector: Selector) -> list[str | None]:
-        found = self.find(selector)
-        if selector.attribute:
-            return [element.attributes.get(selector.attribute) for element in found]
-        return ["".join(self.texts[e.first_text : e.end_text]).strip() for e in found]
+
+def _elements(html: str) -> list[_Element]:
+    """The page's elements in order. One that is never closed ends with its parent."""
+    elements, unclosed, depth = [], [], Counter()
+
+    def end_innermost(position: int) -> str:
+        element = unclosed.pop()
+        element.end = position
+        depth[element.tag] -= 1
+        return element.tag
+
+    for markup in _MARKUP.finditer(html):
+        tag = (markup["tag"] or "").lower()
+        if markup["slash"]:
+            while depth[tag] and end_innermost(markup.start()) != tag:
+                pass
+        elif tag:
+            while unclosed and tag in _ENDED_BY.get(unclosed[-1].tag, ()):
+                end_innermost(markup.start())
+            end = markup.end() if tag in _VOID else len(html)
+            elements.append(_Element(tag, markup["attributes"], markup.end(), end))
+            if tag not in _VOID:
+                unclosed.append(elements[-1])
+                depth[tag] += 1
+    return elements
+
+
+def _matches(elements: list[_Element], selector: Selector) -> list[_Element]:
+    tag, css_class, having, inside, _ = selector
+    if inside:
+        outer = _matches(elements, inside)[:1]
+        elements = [e for box in outer for e in elements if box.start < e.start <= box.end]
+    if tag:
+        elements = [e for e in elements if e.tag == tag]
+    if css_class:
+        likely = (e for e in elements if css_class in e.attributes)
+        elements = [e for e in likely if css_class in (e.get("class") or "").split()]
+    return [e for e in elements if e.get(having[0]) == having[1]] if having else elements
+
+
+def _text(html: str, element: _Element) -> str:
+    pieces = _MARKUP.split(html[element.start : element.end])[:: _MARKUP.groups + 1]
+    return "".join(map(_decoded, pieces)).strip()
+
+
+def select_in_page(html: str, selectors: Mapping[str, Selector]) -> dict[str, list[str | None]]:
+    """What :func:`select_all` gives for one page; handy for trying selectors out."""
+    elements = _elements(html)
+    return {
+        name: [e.get(s.attribute) if s.attribute else _text(html, e) for e in _matches(elements, s)]
+        for name, s in selectors.items()
+    }
 
 
 def select_all(html: Column | str, selectors: Mapping[str, Selector]) -> Column:
     """A struct with, per named selector, the array of its matches in page order.
 
-    Each page is parsed once. Entities are decoded; comments, scripts and styles hold neither
+    Each page is read once. Entities are decoded; comments, scripts and styles hold neither
     elements nor text; a null page has no matches.
     """
     fields = StructType([StructField(name, ArrayType(StringType())) for name in selectors])
     arrow_type = pa.struct([(name, pa.list_(pa.string())) for name in selectors])
 
     def select(pages: pa.Array) -> pa.Array:
-        parsed = (_Page(page.as_py() or "") for page in pages)
-        records = [{name: page.values(s) for name, s in selectors.items()} for page in parsed]
-        return pa.array(records, arrow_type)
+        return pa.array([select_in_page(p.as_py() or "", selectors) for p in pages], arrow_type)
 
     return F.arrow_udf(select, fields)(html)

@@ -12,10 +12,8 @@ from tallywell.functions import ColumnOrName, to_column
 
 def recode(column: ColumnOrName, mapping: Mapping) -> Column:
     """Replace whole values that are keys of ``mapping`` and keep all others."""
-    original = result = to_column(column)
-    for old, new in mapping.items():
-        result = F.when(original == old, new).otherwise(result)
-    return result
+    table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
+    return F.coalesce(F.try_element_at(table, column), column)
 
 
 def replace_text(column: ColumnOrName, replacements: Iterable[tuple[str, str]]) -> Column:

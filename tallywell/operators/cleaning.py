@@ -43,6 +43,20 @@ def conform(df: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     return cast_columns(df, schema).select(*schema)
 
 
+def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows that have all the columns. Unlike ``dropna``, this filter reaches the file scan."""
+    return df.filter(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+
+
+def with_valid(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Set a column to a costly expression, and keep the rows where that isn't null.
+
+    Spark would copy the expression into every filter on the column, its own inferred ones too.
+    It doesn't look through ``explode``, so this way each row is parsed once.
+    """
+    return require(df.withColumn(name, F.explode(F.array(parsed))), [name])
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null everywhere; Spark would sort it above all numbers and sum it to NaN."""
     floating = [name for name, kind in df.dtypes if kind in ("float", "double")]

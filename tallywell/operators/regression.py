@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,20 +39,16 @@ class LinearModel:
 
 def fit_linear(df: DataFrame, features: list[str], category: str, label: Column) -> LinearModel:
     """Ridge regression, solved from sums that one pass over the rows collects."""
-    return _fit(LinearRegression(solver="normal", regParam=RIDGE), df, features, category, label)
+    return _fit("gaussian", df, features, category, label)
 
 
 def fit_logistic(df: DataFrame, features: list[str], category: str, label: Column) -> LinearModel:
-    """Logistic regression; the predictor is the log of the odds."""
-    return _fit(LogisticRegression(regParam=RIDGE, tol=1e-4), df, features, category, label)
+    """Logistic regression, from a handful of passes; the predictor is the log of the odds."""
+    return _fit("binomial", df, features, category, label)
 
 
 def _fit(
-    estimator: LinearRegression | LogisticRegression,
-    df: DataFrame,
-    features: list[str],
-    category: str,
-    label: Column,
+    family: str, df: DataFrame, features: list[str], category: str, label: Column
 ) -> LinearModel:
     inputs = F.expr(f"array({', '.join(map(_finite, features))})").alias("inputs")
     rows = materialize(df.select(category, inputs, label.cast("double").alias("label")))
@@ -63,6 +58,7 @@ def _fit(
     if mean is None:
         return LinearModel(0.0, {}, levels)
     vector = array_to_vector(F.array_append("inputs", F.col("level"))).alias("features")
+    estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3)
     fitted = estimator.fit(_with_level(rows, levels).select(vector, "label"))
     weights = dict(zip([*features, "level"], fitted.coefficients.toArray().tolist()))
     return LinearModel(fitted.intercept, weights, levels)

@@ -7,64 +7,61 @@ session. Events are summed per slot, and only those summaries are ordered per us
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywell.functions.aggregates import earliest, sums
+from tallywell.functions.aggregates import earliest
 from tallywell.functions.times import elapsed, micros, period_number
+from tallywell.operators.cleaning import require
 from tallywell.operators.windows import running_sum
 
 TIMEOUT = timedelta(minutes=30)
 
 
+def sessionize(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    is_goal: Column | None = None,
+    timeout: timedelta = TIMEOUT,
+) -> DataFrame:
+    """One row per session, numbered from 1 per key. Only a gap over the timeout splits."""
+    return merge_spans(activity_spans(events, keys, time, is_goal, timeout), keys, timeout)
+
+
 def activity_spans(
     events: DataFrame,
     keys: Sequence[str],
     time: str,
-    counters: Mapping[str, Column],
+    is_goal: Column | None = None,
     timeout: timedelta = TIMEOUT,
 ) -> DataFrame:
-    """Unbroken stretches of events: their bounds, ``events`` and a count per named condition."""
-    counts = [F.count_if(condition).alias(name) for name, condition in counters.items()]
+    """Unbroken stretches of events: their bounds, number of ``events`` and first ``goal_time``."""
+    goal_time = F.when(F.lit(False) if is_goal is None else is_goal, F.col(time))
     slotted = events.withColumn("_slot", period_number(time, timeout))
-    return _summarize_slots(slotted, keys, time, *counts).drop("_slot")
+    return _summarize_slots(slotted, keys, time, F.min(goal_time).alias("goal_time")).drop("_slot")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], timeout: timedelta = TIMEOUT) -> DataFrame:
-    """Unite spans that overlap or lie within the timeout, adding up their counts.
+    """Unite spans that overlap or lie within the timeout into numbered, timed sessions.
 
-    Spans may be whole sessions, which is how late events join stored ones.
+    Spans may be whole sessions themselves, which is how late events join stored ones.
     """
-    counters = [c for c in spans.columns if c not in (*keys, "session_start", "session_end")]
+    previous_end = F.lag("session_end").over(Window.partitionBy(*keys).orderBy("session_seq"))
     return (
         _with_session_seq(spans, keys, timeout)
         .groupBy(*keys, "session_seq")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            *sums(counters),
+            F.sum("events").alias("events"),
+            F.min("goal_time").alias("goal_time"),
         )
-    )
-
-
-def sessionize(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    counters: Mapping[str, Column] | None = None,
-    timeout: timedelta = TIMEOUT,
-) -> DataFrame:
-    """One row per session, numbered from 1 per key. Only a gap over the timeout splits."""
-    spans = activity_spans(events, keys, time, counters or {}, timeout)
-    previous_end = F.lag("session_end").over(Window.partitionBy(*keys).orderBy("session_seq"))
-    return merge_spans(spans, keys, timeout).withColumns(
-        {
-            "duration_seconds": elapsed("session_start", "session_end"),
-            "idle_seconds": elapsed(previous_end, "session_start"),
-        }
+        .withColumn("duration_seconds", elapsed("session_start", "session_end"))
+        .withColumn("idle_seconds", elapsed(previous_end, "session_start"))
     )
 
 
@@ -74,38 +71,48 @@ def session_steps(
     time: str,
     name: str,
     goal: str | None = None,
+    copies: DataFrame | None = None,
     timeout: timedelta = TIMEOUT,
 ) -> DataFrame:
-    """Each event with its ``session_seq``, its ``step`` from 1 and the ``next_name``.
+    """Each complete event with its ``session_seq``, its ``step`` from 1 and the ``next_name``.
 
-    Events go by time, then name; none of the given columns may be null. With a ``goal``, each
-    session is cut after its first event of that name.
+    Events go by time, then name. With a ``goal``, each session is cut after its first event of
+    that name. With ``copies``, an event counts once for each row of its key there, as if the two
+    had been joined first, but without shuffling the events by key.
     """
     slot, session = [*keys, "_slot"], [*keys, "session_seq"]
     is_goal = F.col(name).eqNullSafe(goal).cast("int")
     slotted = events.select(*keys, time, name, period_number(time, timeout).alias("_slot"))
-    slotted = slotted.repartition(*slot)
+    slotted = require(slotted, [*slot, name]).repartition(*slot)
 
     opening = earliest(name, time)["value"].alias("opening")
     slots = _summarize_slots(slotted, keys, time, F.sum(is_goal).alias("goals"), opening)
+    if copies is None:
+        slots = slots.withColumn("_copies", F.lit(1))
+    else:
+        slots = slots.join(copies.groupBy(*keys).agg(F.count("*").alias("_copies")), list(keys))
+    earlier_events = running_sum("events", session, "_slot") - F.col("events")
     contexts = _with_session_seq(slots, keys, timeout).select(
         *slot,
         "session_seq",
-        (running_sum("events", session, "_slot") - F.col("events")).alias("_earlier_events"),
+        "_copies",
+        (earlier_events * F.col("_copies")).alias("_earlier_steps"),
         (running_sum("goals", session, "_slot") - F.col("goals")).alias("_earlier_goals"),
         F.lead("opening").over(Window.partitionBy(*session).orderBy("_slot")).alias("_sequel"),
     )
 
-    in_slot = Window.partitionBy(*slot).orderBy(time, name)
-    steps = slotted.join(contexts, slot).select(
+    in_slot = Window.partitionBy(*slot).orderBy(time, name, "_copy")
+    goals_before = running_sum(is_goal, slot, time, name, "_copy") - is_goal
+    placed = slotted.join(contexts, slot).withColumn("_copy", F.expr("explode(sequence(1, _copies))"))
+    steps = placed.select(
         *session,
-        (F.col("_earlier_events") + F.row_number().over(in_slot)).alias("step"),
+        (F.col("_earlier_steps") + F.row_number().over(in_slot)).alias("step"),
         time,
         name,
         F.coalesce(F.lead(name).over(in_slot), "_sequel").alias("next_name"),
-        (F.col("_earlier_goals") + running_sum(is_goal, slot, time, name) - is_goal).alias("_met"),
+        (F.col("_earlier_goals") + goals_before).alias("_goals"),
     )
-    return (steps if goal is None else steps.filter("_met = 0")).drop("_met")
+    return (steps if goal is None else steps.filter("_goals = 0")).drop("_goals")
 
 
 def _summarize_slots(

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import sums
 from tallywell.functions.text import collapse_containing, recode
 from tallywell.functions.times import parse_time, round_to_second, time_of_day, utc_date
-from tallywell.operators.cleaning import cast_columns, first_failure
+from tallywell.operators.cleaning import cast_columns, first_failure, require, with_valid
 from tallywell.operators.joins import lookup, with_row
 from tallywell.operators.profiling import describe
+from tallywell.sources.datasets import Datasets
 
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CONTACTS = "contacts_show"
@@ -30,39 +33,64 @@ def invalid_events(raw: DataFrame) -> DataFrame:
 
 def valid_events(raw: DataFrame) -> DataFrame:
     """The other rows, with times rounded to the second so that double taps become equal."""
-    time = round_to_second(parse_time("event_time", TIME_PATTERN))
-    return raw.select("user_id", time.alias("event_time"), "event_name").dropna()
+    named = require(raw.select("user_id", "event_time", "event_name"), ["user_id", "event_name"])
+    return with_valid(named, "event_time", round_to_second(parse_time("event_time", TIME_PATTERN)))
 
 
-def label_events(distinct_events: DataFrame, sources: DataFrame) -> DataFrame:
-    """Attach each of the user's install sources, and merge aliases and kinds of search.
+@dataclass(frozen=True)
+class AppLog:
+    """The clean log: every event counts once for each install source of its user.
 
-    Users who aren't in ``sources`` vanish, and one with two sources has every event twice.
+    Users without an install record thus vanish, and one with two sources has every event twice.
+    The two tables are kept apart so that analyses can sum events per user before joining them.
     """
-    installs = sources.select("user_id", "source").distinct()
-    name = collapse_containing(recode("event_name", ALIASES), SEARCH, SEARCH)
-    return lookup(distinct_events, installs, ["user_id"]).select(
-        "user_id",
-        "source",
-        "event_time",
-        name.alias("event_name"),
-        utc_date("event_time").alias("event_date"),
-        time_of_day("event_time").alias("time_of_day"),
-    )
 
+    events: DataFrame
+    installs: DataFrame
+
+    @classmethod
+    def of(cls, distinct_events: DataFrame, sources: DataFrame) -> AppLog:
+        """Merge aliases and kinds of search. Rows that this makes equal stay separate."""
+        name = collapse_containing(recode("event_name", ALIASES), SEARCH, SEARCH)
+        events = distinct_events.select("user_id", "event_time", name.alias("event_name"))
+        return cls(events, sources.select("user_id", "source").distinct())
+
+    @classmethod
+    def read(cls, inputs: Datasets) -> AppLog:
+        """The log of a job's inputs, without invalid and repeated events."""
+        events = valid_events(inputs.read("mobile_events")).distinct()
+        return cls.of(events, inputs.read("mobile_sources"))
+
+    def rows(self) -> DataFrame:
+        """The log as one table, with each event's source, date and time of day."""
+        return lookup(self.events, self.installs, ["user_id"]).select(
+            "user_id",
+            "source",
+            "event_time",
+            "event_name",
+            utc_date("event_time").alias("event_date"),
+            time_of_day("event_time").alias("time_of_day"),
+        )
 
-def prepare_events(raw: DataFrame, sources: DataFrame) -> DataFrame:
-    """The clean log. Names are merged after duplicates go, so two kinds of search both stay."""
-    return label_events(valid_events(raw).distinct(), sources)
+    def per_install(self, summaries: DataFrame) -> DataFrame:
+        """Summaries of a user's events, once for each ``source`` of that user."""
+        return summaries.join(self.installs, "user_id")
 
 
-def user_actions(events: DataFrame) -> DataFrame:
+def user_actions(log: AppLog) -> DataFrame:
     """Per user and event name: the number of ``events``, and their first and last time."""
-    return events.groupBy("user_id", "event_name").agg(
-        F.count("*").alias("events"),
+    actions = log.events.groupBy("user_id", "event_name").agg(
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
+        F.count("*").alias("events"),
     )
+    return _over_installs(log, actions)
+
+
+def _over_installs(log: AppLog, summaries: DataFrame) -> DataFrame:
+    """The summaries of installed users, with ``events`` counted once per source."""
+    unchanged = summaries.drop("events").columns
+    return log.per_install(summaries).groupBy(*unchanged).agg(*sums(["events"]))
 
 
 def log_overview(actions: DataFrame) -> DataFrame:
@@ -80,14 +108,15 @@ def log_overview(actions: DataFrame) -> DataFrame:
     )
 
 
-def daily_events(events: DataFrame) -> DataFrame:
+def daily_events(log: AppLog) -> DataFrame:
     """Events, users, new users and users who viewed contacts, per day."""
-    user_days = events.groupBy("user_id", "event_date").agg(
+    user_days = log.events.groupBy("user_id", utc_date("event_time").alias("event_date")).agg(
         F.count("*").alias("events"), F.bool_or(F.col("event_name") == CONTACTS).alias("converted")
     )
     is_new = F.col("event_date") == F.min("event_date").over(Window.partitionBy("user_id"))
     return (
-        user_days.withColumn("is_new", is_new)
+        _over_installs(log, user_days)
+        .withColumn("is_new", is_new)
         .groupBy("event_date")
         .agg(
             *sums(["events"]),

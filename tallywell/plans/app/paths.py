@@ -11,7 +11,7 @@ from tallywell.operators.joins import lookup, with_totals
 from tallywell.operators.markov import absorption_probabilities
 from tallywell.operators.ranking import top_rows, with_rank
 from tallywell.operators.sessions import session_steps
-from tallywell.plans.app.events import CONTACTS
+from tallywell.plans.app.events import CONTACTS, AppLog
 from tallywell.session import materialize
 
 SESSION = ("user_id", "session_seq")
@@ -20,13 +20,12 @@ RARE_TRANSITIONS = 10
 PATH_LENGTH = 3
 
 
-def path_steps(events: DataFrame) -> DataFrame:
+def path_steps(log: AppLog) -> DataFrame:
     """Steps from one action to the next, without repeats of the same action.
 
     Steps are numbered before repeats go, so A, A, B gives (2, A, B) and (3, B, null).
     """
-    steps = session_steps(events, ["user_id"], "event_time", "event_name")
-    return steps.filter("NOT event_name <=> next_name").selectExpr(
+    return _steps(log).filter("NOT event_name <=> next_name").selectExpr(
         *SESSION,
         "int(step) AS step",
         "event_time",
@@ -77,9 +76,9 @@ def flow_edges(transitions: DataFrame, threshold: int = RARE_TRANSITIONS) -> Dat
     )
 
 
-def converting_paths(events: DataFrame, goal: str = CONTACTS, length: int = PATH_LENGTH) -> DataFrame:
+def converting_paths(log: AppLog, goal: str = CONTACTS, length: int = PATH_LENGTH) -> DataFrame:
     """Rank the last few distinct actions by which sessions first arrive at ``goal``."""
-    steps = session_steps(events, ["user_id"], "event_time", "event_name", goal)
+    steps = _steps(log, goal)
     changes = steps.filter((F.col("event_name") == goal) | F.expr("NOT event_name <=> next_name"))
     endings = top_rows(changes, [F.desc("step")], length, "from_end", SESSION)
     names = F.sort_array(F.collect_list(F.struct("step", "event_name")))["event_name"]
@@ -94,9 +93,9 @@ def converting_paths(events: DataFrame, goal: str = CONTACTS, length: int = PATH
     return with_rank(shares, [], [F.desc("sessions"), "path"], "path_rank")
 
 
-def conversion_probability(events: DataFrame, goal: str = CONTACTS) -> DataFrame:
+def conversion_probability(log: AppLog, goal: str = CONTACTS) -> DataFrame:
     """Per action, the chance that a session goes on from it to ``goal`` before it ends."""
-    steps = session_steps(events, ["user_id"], "event_time", "event_name", goal)
+    steps = _steps(log, goal)
     moves = materialize(
         steps.filter(F.col("event_name") != goal)
         .groupBy(F.col("event_name").alias("source"), F.col("next_name").alias("target"))
@@ -114,3 +113,7 @@ def conversion_probability(events: DataFrame, goal: str = CONTACTS) -> DataFrame
         .withColumn("probability", bounded)
         .withColumnRenamed("source", "event_name")
     )
+
+
+def _steps(log: AppLog, goal: str | None = None) -> DataFrame:
+    return session_steps(log.events, ["user_id"], "event_time", "event_name", goal, log.installs)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallywell.functions.times import as_instant
 from tallywell.operators.regression import LinearModel, fit_logistic
 from tallywell.plans.app.behaviour import ACTIONS, event_matrix
-from tallywell.plans.app.events import CONTACTS, prepare_events, user_actions
+from tallywell.plans.app.events import CONTACTS, AppLog, user_actions
 from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.models import save_model
@@ -24,10 +24,10 @@ _COUNTS = [f"n_{name}" for name in (*ACTIONS, "other") if name not in (CONTACTS,
 FEATURES = [*(f"log1p({count})" for count in _COUNTS), *(f"{count} > 0" for count in _COUNTS)]
 
 
-def user_features(events: DataFrame, sources: DataFrame) -> DataFrame:
+def user_features(log: AppLog) -> DataFrame:
     """Each user's action counts and install source; of two sources, the first by name."""
-    installs = sources.groupBy("user_id").agg(F.min("source").alias("source"))
-    return event_matrix(user_actions(events)).join(installs, "user_id")
+    installs = log.installs.groupBy("user_id").agg(F.min("source").alias("source"))
+    return event_matrix(user_actions(log)).join(installs, "user_id")
 
 
 def score_users(model: LinearModel, users: DataFrame) -> DataFrame:
@@ -45,13 +45,11 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 
 def run_propensity_model(inputs: Datasets, store: Store, holdout_from: date) -> DataFrame:
     """Fit on users first seen before ``holdout_from``; save the model, scores and its quality."""
-    sources = inputs.read("mobile_sources")
-    users = user_features(prepare_events(inputs.read("mobile_events"), sources), sources)
     flags = {
         "converted": F.col("first_contact_time").isNotNull(),
         "holdout": F.col("first_event_time") >= F.lit(as_instant(holdout_from)),
     }
-    users = materialize(users.withColumns(flags))
+    users = materialize(user_features(AppLog.read(inputs)).withColumns(flags))
     model = fit_logistic(users.filter("NOT holdout"), FEATURES, "source", F.col("converted"))
     save_model(store, MODEL, model)
     scores = store.save("user_scores", score_users(model, users).select("user_id", *flags, "score"))

@@ -16,8 +16,12 @@ from tallywell.sources.store import Store
 HOLDOUT_FROM = date(2025, 5, 24)
 
 
+def _log(spark: SparkSession, folder: str) -> events.AppLog:
+    return events.AppLog.read(Datasets(spark, folder))
+
+
 def _actions(spark: SparkSession, folder: str) -> DataFrame:
-    return events.user_actions(app_events_prepared(spark, folder))
+    return events.user_actions(_log(spark, folder))
 
 
 def app_behaviour_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +31,7 @@ def app_behaviour_study(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_events_prepared(spark: SparkSession, folder: str) -> DataFrame:
     """The clean event log with install sources."""
-    inputs = Datasets(spark, folder)
-    return events.prepare_events(inputs.read("mobile_events"), inputs.read("mobile_sources"))
+    return _log(spark, folder).rows()
 
 
 def app_log_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,12 +41,12 @@ def app_log_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_daily_events(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume of the log, to spot days with missing or inflated data."""
-    return events.daily_events(app_events_prepared(spark, folder))
+    return events.daily_events(_log(spark, folder))
 
 
 def app_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's sessions, split by a 30-minute timeout."""
-    return sessions.app_sessions(app_events_prepared(spark, folder))
+    return sessions.app_sessions(_log(spark, folder))
 
 
 def session_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +57,12 @@ def session_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def install_source_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Install sources compared by sessions and conversion."""
-    return sessions.source_quality(app_events_prepared(spark, folder))
+    return sessions.source_quality(_log(spark, folder))
 
 
 def path_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Each session as numbered steps from one action to the next."""
-    return paths.path_steps(app_events_prepared(spark, folder))
+    return paths.path_steps(_log(spark, folder))
 
 
 def sessions_per_step(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,12 +82,12 @@ def flow_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def converting_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The short scenarios by which sessions arrive at contacts, ranked."""
-    return paths.converting_paths(app_events_prepared(spark, folder))
+    return paths.converting_paths(_log(spark, folder))
 
 
 def path_conversion_probability(spark: SparkSession, folder: str) -> DataFrame:
     """Each action's chance of leading on to contacts within the session."""
-    return paths.conversion_probability(app_events_prepared(spark, folder))
+    return paths.conversion_probability(_log(spark, folder))
 
 
 def scenario_funnels(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,22 +11,27 @@ from tallywell.operators.joins import align_on_key
 from tallywell.operators.profiling import describe
 from tallywell.operators.quantiles import quantiles
 from tallywell.operators.reshape import union_all
-from tallywell.operators.sessions import sessionize
-from tallywell.plans.app.events import CONTACTS
+from tallywell.operators.sessions import activity_spans, merge_spans
+from tallywell.plans.app.events import CONTACTS, AppLog
 from tallywell.session import materialize
 
 
-def app_sessions(events: DataFrame) -> DataFrame:
+def contact_spans(log: AppLog) -> DataFrame:
+    """Unbroken stretches of events per user and source, with viewing contacts as the goal."""
+    is_goal = F.col("event_name") == CONTACTS
+    return log.per_install(activity_spans(log.events, ["user_id"], "event_time", is_goal))
+
+
+def app_sessions(log: AppLog) -> DataFrame:
     """Each user's 30-minute sessions, with the idle time before each."""
-    counters = {"contacts": F.col("event_name") == CONTACTS}
-    return sessionize(events, ["user_id"], "event_time", counters).selectExpr(
+    return merge_spans(contact_spans(log), ["user_id"]).selectExpr(
         "user_id",
         "session_seq",
         "session_start",
         "session_end",
         "duration_seconds",
         "events",
-        "contacts > 0 AS reached_contacts",
+        "goal_time IS NOT NULL AS reached_contacts",
         "idle_seconds",
     )
 
@@ -46,19 +51,22 @@ def session_stats(sessions: DataFrame) -> DataFrame:
     return describe(union_all([per_session, per_user]), [*per_session.columns, "sessions_per_user"])
 
 
-def source_quality(events: DataFrame) -> DataFrame:
+def source_quality(log: AppLog) -> DataFrame:
     """Per install source: its users' sessions, and how often and how soon they reach contacts."""
-    person = ["source", "user_id"]
-    events = materialize(events.dropna(subset="source").select(*person, "event_time", "event_name"))
-    sessions = sessionize(events, person, "event_time").select("source", "duration_seconds")
-    first_contact = F.min(F.when(F.col("event_name") == CONTACTS, F.col("event_time")))
-    users = events.groupBy(*person).agg(elapsed(F.min("event_time"), first_contact).alias("wait"))
-    sessions, users = materialize(sessions), materialize(users.drop("user_id"))
+    person = ["user_id", "source"]
+    sessions = materialize(merge_spans(contact_spans(log).dropna(subset="source"), person))
+    wait = elapsed(F.min("session_start"), F.min("goal_time"))
+    users = sessions.groupBy(*person).agg(wait.alias("wait"), F.count("*").alias("sessions"))
+    users = materialize(users.drop("user_id"))
 
+    counts = users.groupBy("source").agg(
+        F.count("*").alias("users"),
+        F.sum("sessions").alias("sessions"),
+        F.count("wait").alias("converters"),
+    )
     length = F.nullifzero("duration_seconds")
     parts = [
-        users.groupBy("source").agg(F.count("*").alias("users"), F.count("wait").alias("converters")),
-        sessions.groupBy("source").agg(F.count("*").alias("sessions")),
+        counts,
         quantiles(sessions, ["source"], length, {"median_session_seconds": 0.5}),
         quantiles(users, ["source"], "wait", {"median_seconds_to_contact": 0.5}),
     ]

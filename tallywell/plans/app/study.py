@@ -15,22 +15,23 @@ EXPORTED_COLUMNS = ("user_id", "source", "event_name", "event_date")
 def run_behaviour_study(inputs: Datasets, store: Store) -> DataFrame:
     """Write the study's tables, and return how each action relates to viewing contacts."""
     raw = {name: inputs.read(name) for name in ("mobile_events", "mobile_sources")}
-    log, sources = raw.values()
-    prepared = store.save_all(
+    valid = events.valid_events(raw["mobile_events"])
+    distinct = store.save_all(
         {
-            "events": lambda: events.prepare_events(log, sources),
-            "invalid_events": lambda: events.invalid_events(log),
+            "distinct_events": valid.distinct,
+            "invalid_events": lambda: events.invalid_events(raw["mobile_events"]),
             "null_profile": lambda: null_profile(raw),
-            "duplicate_report": lambda: duplicate_report({"events": events.valid_events(log)}),
+            "duplicate_report": lambda: duplicate_report({"valid_events": valid}),
         }
-    )["events"]
-    store.export_csv("events_csv", prepared, EXPORTED_COLUMNS)
+    )["distinct_events"]
+    log = events.AppLog.of(distinct, raw["mobile_sources"])
+    store.export_csv("events_csv", log.rows(), EXPORTED_COLUMNS)
 
     actions, visits, transitions = store.save_all(
         {
-            "user_actions": lambda: events.user_actions(prepared),
-            "sessions": lambda: sessions.app_sessions(prepared),
-            "transitions": lambda: paths.opening_transitions(paths.path_steps(prepared)),
+            "user_actions": lambda: events.user_actions(log),
+            "sessions": lambda: sessions.app_sessions(log),
+            "transitions": lambda: paths.opening_transitions(paths.path_steps(log)),
         }
     ).values()
     return store.save_all(

@@ -110,14 +110,19 @@ def rolling_active_users(feed: DataFrame) -> DataFrame:
 
 def retention_by_source(feed: DataFrame, horizon: int = cohorts.HORIZON) -> DataFrame:
     """Daily retention of weekly cohorts, by the first source that each user is seen with."""
-    users = feed.groupBy("user_id").agg(
+    # The first and last row of each day say all that is needed, so the log is read only once.
+    days = feed.groupBy("user_id", "source", utc_date("time"))
+    ends = days.agg(F.array_distinct(F.array(F.min("time"), F.max("time"))).alias("ends"))
+    rows = materialize(ends.select("user_id", "source", F.explode("ends").alias("time")))
+
+    users = rows.groupBy("user_id").agg(
         F.min("time").alias("first_ts"), earliest("source", "time")["value"].alias("source")
     )
     dates = {"dt": utc_date("first_ts"), "cohort_week": week_start("first_ts")}
-    last_day = feed.agg(utc_date(F.max("time"))).first()[0]
+    last_day = rows.agg(utc_date(F.max("time"))).first()[0]
     cohort = cohorts.mature(users.withColumns(dates).dropna(subset="source"), last_day, horizon)
     by = ["cohort_week", "source"]
-    return cohorts.retention(materialize(cohort), feed, "time", by, horizon=horizon)
+    return cohorts.retention(materialize(cohort), rows, "time", by, horizon=horizon)
 
 
 def _weeks_by_user(feed: DataFrame) -> DataFrame:

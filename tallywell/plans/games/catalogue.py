@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.numbers import parse_decimal, round_even, row_total
-from tallywell.operators.cleaning import nan_to_null
+from tallywell.operators.cleaning import nan_to_null, require
 
 SALES = ("na_sales", "eu_sales", "jp_sales", "other_sales")
 PLANNING_FROM_YEAR = 2014
@@ -19,12 +19,12 @@ def clean_games(raw: DataFrame) -> DataFrame:
     A missing user score becomes 0 and a placeholder such as ``tbd`` becomes null, which keeps
     "never rated" apart from "not rated yet".
     """
-    score = F.when(F.col("user_score").isNull(), MISSING_SCORE).otherwise(parse_decimal("user_score"))
-    complete = nan_to_null(raw).dropna(subset=["name", "year_of_release", "genre"])
+    is_unrated = F.col("user_score").isNull()
+    complete = require(nan_to_null(raw), ["name", "year_of_release", "genre"])
     return complete.withColumns(
         {
             "year_of_release": F.col("year_of_release").try_cast("int"),
-            "user_score": score,
+            "user_score": F.when(is_unrated, MISSING_SCORE).otherwise(parse_decimal("user_score")),
             "total_sales": round_even(row_total(SALES), 6),
         }
     )

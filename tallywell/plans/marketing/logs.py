@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.times import ISO_DATE, midnight, parse_date, parse_time
-from tallywell.operators.cleaning import conform, first_failure, nan_to_null
+from tallywell.operators.cleaning import conform, first_failure, nan_to_null, require, with_valid
 from tallywell.operators.reshape import union_all
 from tallywell.session import run_together
 from tallywell.sources.datasets import Datasets
@@ -38,7 +38,7 @@ class Log:
 
     def usable(self, raw: DataFrame) -> DataFrame:
         """The usable rows, typed."""
-        return self.typed(raw).dropna(subset=[self.key, self.time])
+        return with_valid(require(self.typed(raw), [self.key]), self.time, F.col(self.time))
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The other rows with their raw values and a ``status`` of no_key or bad_time."""

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywell.sources import files
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,10 +28,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches per day or week would otherwise fall back to sorting after 128 groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The JVM never compiles a longer method, and interpreting it is ten times as slow.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs a dozen JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCOPE: ContextVar[str | None] = ContextVar("folder of temporary steps", default=None)
+
 
 def build_session(
     app_name: str = "tallywell",
@@ -62,15 +70,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, a table can be read column by column, and it tells Spark its true size,
+    so that it is broadcast exactly when it is small.
+    """
+    spark, scope = df.sparkSession, _SCOPE.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes in a new folder, and remove that folder at its end."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -45,6 +45,8 @@ class Datasets:
 
     def stream(self, name: str) -> DataFrame:
         """The dataset's Parquet files as a stream: those present now, then each new one."""
+        if not files.exists(self.spark, f"{self.location}/{name}.parquet"):
+            raise FileNotFoundError(f"No Parquet dataset {name!r} in {self.location}")
         reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,6 +29,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.globStatus(location) or ()]
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name under ``parent``; remove it, and only it, at the end."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, made_here = _open(spark, path)
+    system.mkdirs(made_here)
+    try:
+        yield path
+    finally:
+        system.delete(made_here, True)
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small JSON document. Dates are written in ISO form."""
     system, location = _open(spark, path)

@@ -48,21 +48,24 @@ class Table:
         names = files.names_in(self.spark, self.path)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
-    def replace(self, rows: DataFrame, partitions: Collection[Any] = ()) -> None:
-        """Replace each partition that ``rows`` reach, and empty the other listed ``partitions``."""
-        column = self.partition_by[0]
+    def replace(self, rows: DataFrame, partitions: Collection[Any] = ()) -> list[str]:
+        """Replace each partition that ``rows`` reach, and return those partitions.
+
+        Any of the listed ``partitions`` that they don't reach is emptied.
+        """
+        column, observed = self.partition_by[0], Observation()
         # Rebalancing gives a small partition one file and splits a large one among tasks.
         rows = rows.select(*self.schema).hint("rebalance", *self.partition_by)
-        at_risk = set(map(str, partitions)).intersection(self.partitions()) if partitions else set()
-        written = Observation()
-        if at_risk:
-            rows = rows.observe(written, F.collect_set(column).alias("partitions"))
+        rows = rows.observe(observed, F.collect_set(column).alias("partitions"))
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
-        if at_risk:
+
+        written = set(map(str, observed.get["partitions"]))
+        unreached = set(map(str, partitions)) - written
+        for value in unreached and unreached.intersection(self.partitions()):
             nothing = literal_rows(self.spark, [], ddl(self.schema)).drop(column)
-            for value in at_risk - set(map(str, written.get["partitions"])):
-                nothing.write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
+            nothing.write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
+        return sorted(written)
 
     def revise(self, version: str, build: Callable[[], Revision]) -> None:
         """Replace partitions by rows derived from the table itself, once per ``version``.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.times import DAY, utc_date
 from tallywell.operators.reshape import union_all
-from tallywell.operators.sessions import activity_spans, merge_spans
-from tallywell.plans.app.events import CONTACTS, invalid_events, label_events, valid_events
-from tallywell.session import materialize, run_together
+from tallywell.operators.sessions import merge_spans
+from tallywell.plans.app.events import AppLog, invalid_events, valid_events
+from tallywell.plans.app.sessions import contact_spans
+from tallywell.session import materialize
 from tallywell.sources.schemas import SCHEMAS
 from tallywell.sources.tables import Revision, Table, partition_values
 from tallywell.streaming.job import StreamJob
@@ -24,7 +25,7 @@ _SESSION_SCHEMA = {
     "session_start": "timestamp",
     "session_end": "timestamp",
     "events": "bigint",
-    "contacts": "bigint",
+    "goal_time": "timestamp",
     "end_day": "date",
 }
 
@@ -44,27 +45,23 @@ class SessionStream(StreamJob):
         set_aside = self.store.table("invalid_events", _INVALID_SCHEMA, "batch")
         set_aside.replace(invalid_events(batch).withColumn("batch", number))
 
-        events = materialize(valid_events(batch).distinct().withColumn("day", utc_date("event_time")))
+        events = valid_events(batch).distinct()
+        events = materialize(events.withColumn("day", utc_date("event_time")))
         days = partition_values(events, "day")
         if not days:
             return
         seen = self.store.table("seen_events", _SEEN_SCHEMA, "day", "batch")
         earlier = seen.read(days).filter(F.col("batch") < batch_id)
-        fresh = materialize(events.join(earlier, list(_EVENT), "left_anti"))
-        updates = [
-            lambda: seen.replace(fresh.withColumn("batch", number)),
-            lambda: self._sessions.revise(str(batch_id), lambda: self._merged(fresh, days[0])),
-        ]
-        run_together(self.store.spark, updates)
+        seen.replace(events.join(earlier, list(_EVENT), "left_anti").withColumn("batch", number))
+        fresh = seen.read(days).filter(F.col("batch") == batch_id)
+        self._sessions.revise(str(batch_id), lambda: self._merged(fresh, days[0]))
 
     def read(self) -> DataFrame:
-        stored = self._sessions.read().withColumn("reached_contacts", F.col("contacts") > 0)
-        return stored.drop("contacts", "end_day")
+        stored = self._sessions.read().withColumn("reached_contacts", F.isnotnull("goal_time"))
+        return stored.drop("goal_time", "end_day")
 
     def _merged(self, fresh: DataFrame, first_day: date) -> Revision:
-        events = label_events(fresh, self.inputs.read("mobile_sources"))
-        counters = {"contacts": F.col("event_name") == CONTACTS}
-        spans = activity_spans(events, ["user_id"], "event_time", counters)
+        spans = contact_spans(AppLog.of(fresh, self.inputs.read("mobile_sources")))
         in_reach = [day for day in self._sessions.partitions() if day >= str(first_day - DAY)]
         stored = self._sessions.read(in_reach).drop("end_day")
         sessions = merge_spans(union_all([stored, spans]), ["user_id"])

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.times import DAY, QUARTER_HOUR, utc_date
 from tallywell.plans.feed import alerts, metrics
-from tallywell.session import materialize
-from tallywell.sources.tables import Table, partition_values
+from tallywell.sources.tables import Table
 from tallywell.streaming.job import StreamJob
 
 _TALLY_SCHEMA = {**metrics.ACTIONS_SCHEMA, "day": "date", "batch": "bigint"}
@@ -33,10 +32,10 @@ class _ActionStream(StreamJob):
 
     def _touched_days(self, batch: DataFrame, batch_id: int, width: timedelta) -> DataFrame:
         """Store the batch's tallies per period and user; return all tallies of the same days."""
-        tallies = materialize(metrics.tally(batch, width).withColumn("day", utc_date("time")))
-        journal = self.store.table("tallies", _TALLY_SCHEMA, "day", "batch")
-        journal.replace(tallies.withColumn("batch", F.lit(batch_id)))
-        return journal.read(partition_values(tallies, "day")).select(*metrics.ACTIONS_SCHEMA)
+        labels = {"day": utc_date("time"), "batch": F.lit(batch_id)}
+        journal = self.store.table("tallies", _TALLY_SCHEMA, *labels)
+        days = journal.replace(metrics.tally(batch, width).withColumns(labels))
+        return journal.read(days).drop(*labels)
 
 
 class DailyKpiStream(_ActionStream):
@@ -83,7 +82,8 @@ class DropAlertStream(IntervalMetricStream):
         # The history has 96 rows a day whatever the traffic, so all of it is scored anew.
         history = super().read()
         drops = self.store.save("alerts", alerts.all_alerts(history))
-        closed = drops.filter(F.col("interval_start") < history.agg(F.max("interval_start")).scalar())
+        latest = history.agg(F.max("interval_start")).scalar()
+        closed = drops.filter(F.col("interval_start") < latest)
         alerts.post_digests(alerts.alert_digests(closed, self.dashboard), self.store.outbox)
 
     def read(self) -> DataFrame:

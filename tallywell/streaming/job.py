@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywell.operators.reshape import union_all
-from tallywell.session import materialize
+from tallywell.session import materialize, temporary_steps
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
 from tallywell.sources.tables import Revision, Table, partition_values
@@ -43,7 +43,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume: a batch ``every`` interval, or without one, until the input runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.source().writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.source().writeStream.foreachBatch(self._process_and_tidy).trigger(**trigger)
         return writer.start(checkpointLocation=self.store.path("progress"))
 
     def catch_up(self) -> DataFrame:
@@ -51,6 +51,10 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.read()
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(self.store.spark):
+            self.process(batch, batch_id)
+
 
 def upsert(
     table: Table,
@@ -70,6 +74,7 @@ def upsert(
     def merged() -> Revision:
         placed = materialize(changes.withColumn("bucket", bucket))
         touched = partition_values(placed, "bucket")
-        return combine(union_all([table.read(touched), placed])).withColumn("bucket", bucket), touched
+        rows = combine(union_all([table.read(touched), placed]))
+        return rows.withColumn("bucket", bucket), touched
 
     table.revise(str(batch_id), merged)
