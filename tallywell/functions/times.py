@@ -71,7 +71,7 @@ def assume_utc(column: ColumnOrName) -> Column:
     """Read ISO text or a zoneless timestamp as UTC; null if it isn't a time."""
     local = to_column(column).try_cast("timestamp_ntz")
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, local))
+    return F.timestamp_seconds((local - epoch).cast("decimal(19, 6)"))
 
 
 def period_number(column: ColumnOrName, width: timedelta) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallywell.functions import quoted
 from tallywell.functions.numbers import percent
+from tallywell.functions.times import elapsed
+from tallywell.operators.quantiles import QUARTILES, quantiles
 from tallywell.operators.reshape import literal_rows, union_all
 from tallywell.operators.windows import running_sum
 
@@ -69,9 +72,24 @@ def funnel(
     )
 
 
+def step_times(users: DataFrame, steps: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per step that anyone reaches: quartiles of the seconds they took from the step before."""
+    hops = [
+        F.struct(
+            F.lit(number).alias("step"),
+            F.lit(step).alias("event_name"),
+            elapsed(*(quoted(first_time_column(s)) for s in (previous, step))).alias("seconds"),
+        )
+        for number, (previous, step) in enumerate(itertools.pairwise(steps), start=2)
+    ]
+    taken = users.select(*by, _depth(steps).alias("depth"), F.inline(F.array(*hops)))
+    points = {f"{name}_seconds": point for name, point in QUARTILES.items()}
+    return quantiles(taken.filter("step <= depth"), [*by, "step", "event_name"], "seconds", points)
+
+
 def _depth(steps: Sequence[str]) -> Column:
     """How many of the steps a user took in order."""
     times = [quoted(first_time_column(step)) for step in steps]
-    taken = [f"{times[0]} IS NOT NULL", *(f"{b} > {a}" for a, b in zip(times, times[1:]))]
+    taken = [f"{times[0]} IS NOT NULL", *(f"{b} > {a}" for a, b in itertools.pairwise(times))]
     stops = " ".join(f"WHEN ({test}) IS NOT TRUE THEN {n}" for n, test in enumerate(taken))
     return F.expr(f"CASE {stops} ELSE {len(steps)} END")

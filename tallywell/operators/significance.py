@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallywell.functions.distributions import normal_p_value, student_p_value
 from tallywell.functions.numbers import ratio
 
 ALPHA = 0.05
+POWER = 0.8
 
 
 def proportion_z(hits_a: str, size_a: str, hits_b: str, size_b: str) -> Column:
@@ -21,8 +23,8 @@ def proportion_z(hits_a: str, size_a: str, hits_b: str, size_b: str) -> Column:
     It is null if a side is empty, or if everyone or no one is a hit.
     """
     pooled = ratio(F.col(hits_a) + F.col(hits_b), F.col(size_a) + F.col(size_b))
-    variance = pooled * (1 - pooled) * (ratio(F.lit(1), size_a) + ratio(F.lit(1), size_b))
-    return ratio(ratio(hits_a, size_a) - ratio(hits_b, size_b), F.sqrt(variance))
+    difference = ratio(hits_a, size_a) - ratio(hits_b, size_b)
+    return ratio(difference, _standard_error(pooled, size_a, size_b))
 
 
 def proportion_ztest(
@@ -33,6 +35,13 @@ def proportion_ztest(
     return _with_verdict(scored, normal_p_value("z"), alpha)
 
 
+def detectable_difference(rate: Column, size_a: str, size_b: str, alpha: float = ALPHA) -> Column:
+    """The smallest true difference from ``rate`` that a z-test finds four times out of five."""
+    normal = NormalDist()
+    deviations = normal.inv_cdf(1 - alpha / 2) + normal.inv_cdf(POWER)
+    return deviations * _standard_error(rate, size_a, size_b)
+
+
 def mean_ttest(
     df: DataFrame,
     value: str,
@@ -59,6 +68,10 @@ def mean_ttest(
     return _with_verdict(scored.drop("squares"), p_value, alpha)
 
 
+def _standard_error(rate: Column, size_a: str, size_b: str) -> Column:
+    return F.sqrt(rate * (1 - rate) * (ratio(F.lit(1), size_a) + ratio(F.lit(1), size_b)))
+
+
 def _with_verdict(scored: DataFrame, p_value: Column, alpha: float) -> DataFrame:
     tested = scored.withColumn("p_value", p_value)
     return tested.withColumn("significant", F.coalesce(F.col("p_value") < alpha, F.lit(False)))

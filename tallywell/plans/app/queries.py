@@ -55,6 +55,11 @@ def session_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_stats(materialize(sizes))
 
 
+def session_timeout_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How the number and length of sessions depend on the timeout."""
+    return sessions.timeout_sensitivity(_log(spark, folder))
+
+
 def install_source_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Install sources compared by sessions and conversion."""
     return sessions.source_quality(_log(spark, folder))

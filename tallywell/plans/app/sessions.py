@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from tallywell.operators.sessions import activity_spans, merge_spans
 from tallywell.plans.app.events import CONTACTS, AppLog
 from tallywell.session import materialize
 
+TIMEOUT_CHOICES = (5, 10, 20, 30, 60, 120)
+
 
 def contact_spans(log: AppLog) -> DataFrame:
     """Unbroken stretches of events per user and source, with viewing contacts as the goal."""
@@ -51,6 +56,26 @@ def session_stats(sessions: DataFrame) -> DataFrame:
     return describe(union_all([per_session, per_user]), [*per_session.columns, "sessions_per_user"])
 
 
+def timeout_sensitivity(log: AppLog, minutes: Sequence[int] = TIMEOUT_CHOICES) -> DataFrame:
+    """Number and mean length of sessions under each timeout, for choosing one.
+
+    The log is split once, by the shortest timeout; a longer one only bridges some of the pauses.
+    """
+    shortest = timedelta(minutes=min(minutes))
+    spans = activity_spans(log.events, ["user_id"], "event_time", timeout=shortest)
+    pieces = merge_spans(log.per_install(spans), ["user_id"], shortest)
+    timeouts = F.explode(F.lit(list(minutes)))
+    is_bridged = "(idle_seconds <= 60 * timeout_minutes) IS TRUE"
+    totals = pieces.withColumn("timeout_minutes", timeouts).groupBy("timeout_minutes")
+    sessions = F.expr(f"count_if(NOT {is_bridged})")
+    seconds = F.expr(f"sum(duration_seconds + IF({is_bridged}, idle_seconds, 0))")
+    return totals.agg(
+        sessions.alias("sessions"),
+        ratio(seconds, sessions).alias("mean_seconds"),
+        ratio(F.sum("events"), sessions).alias("mean_events"),
+    )
+
+
 def source_quality(log: AppLog) -> DataFrame:
     """Per install source: its users' sessions, and how often and how soon they reach contacts."""
     person = ["user_id", "source"]

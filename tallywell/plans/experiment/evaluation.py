@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywell.functions import quoted
 from tallywell.functions.times import utc_date
-from tallywell.operators.funnels import first_times, funnel
+from tallywell.operators.funnels import first_time_column, first_times, funnel, step_times
 from tallywell.operators.joins import lookup, with_row
 from tallywell.operators.reshape import literal_rows
-from tallywell.operators.significance import proportion_z, proportion_ztest
+from tallywell.operators.significance import detectable_difference, proportion_z, proportion_ztest
 from tallywell.operators.windows import running_sum
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.schemas import SCHEMAS
@@ -61,6 +62,30 @@ class Experiment:
         counts = funnel(devices.filter(_in_one_group()), [self.steps], groups)
         return counts.drop("funnel").withColumnRenamed("users", "devices")
 
+    def step_times(self, devices: DataFrame) -> DataFrame:
+        """How long each group's devices take from one funnel screen to the next."""
+        return step_times(devices.filter(_in_one_group()), self.steps, ["exp_id"])
+
+    def sensitivity(self, devices: DataFrame) -> DataFrame:
+        """Per funnel screen: the change in reach that an experiment of this size would detect.
+
+        An insignificant result says little about effects smaller than that.
+        """
+        is_control = _in_groups(self.controls)
+        rates = [
+            F.avg(F.when(is_control, F.isnotnull(quoted(first_time_column(step))).cast("int")))
+            for step in self.steps
+        ]
+        sides = devices.filter(_in_one_group()).agg(
+            F.map_from_arrays(F.lit(list(self.steps)), F.array(*rates)).alias("rates"),
+            F.count_if(is_control).alias("control_devices"),
+            F.count_if(~is_control).alias("treatment_devices"),
+        )
+        sizes = sides.columns[1:]
+        screens = sides.select(F.explode("rates").alias("event_name", "control_reach"), *sizes)
+        difference = detectable_difference(F.col("control_reach"), *sizes)
+        return screens.withColumn("detectable_difference", difference)
+
     def reach_tests(self, log: DataFrame, devices: DataFrame) -> DataFrame:
         """Test each screen's reach between every two groups, and pooled controls against treatment.
 
@@ -68,8 +93,9 @@ class Experiment:
         """
         members = devices.filter(_in_one_group()).select(DEVICE, "exp_id")
         screens = log.filter(self.is_valid()).select(DEVICE, "event_name").distinct()
-        reach = lookup(screens, members, [DEVICE]).groupBy("event_name")
-        counts = with_row(reach.agg(*self._counts("reached")), members.agg(*self._counts("devices")))
+        viewers = lookup(screens, members, [DEVICE]).groupBy("event_name")
+        reach = viewers.agg(*self._counts("reached"))
+        counts = with_row(reach, members.agg(*self._counts("devices")))
 
         sides = {f"{a}-{b}": ([a], [b]) for a, b in itertools.combinations(self.groups, 2)}
         sides[f"controls-{self.treatment}"] = (self.controls, [self.treatment])
@@ -106,7 +132,7 @@ class Experiment:
         daily = days.agg(*(gain.alias(name) for name, gain in gains.items()))
         series = daily.unpivot("day", list(gains), "series", "gain")
         totals = series.withColumn("total", running_sum("gain", ["series"], "day"))
-        z = proportion_z("control_payers", "control_devices", "treatment_payers", "treatment_devices")
+        z = proportion_z(*(f"{side}_{kind}" for side in sides for kind in ("payers", "devices")))
         return totals.groupBy("day").pivot("series", list(gains)).sum("total").withColumn("z", z)
 
     def _counts(self, prefix: str) -> list[Column]:

@@ -34,3 +34,13 @@ def experiment_group_audit(spark: SparkSession, folder: str) -> DataFrame:
 def experiment_daily_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative payment rates by day, to see whether the result has settled."""
     return EXPERIMENT.daily_progress(_log(spark, folder))
+
+
+def experiment_step_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds between funnel screens per group, which show a slowdown that reach doesn't."""
+    return EXPERIMENT.step_times(EXPERIMENT.devices(_log(spark, folder)))
+
+
+def experiment_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest change in each screen's reach that the experiment could have detected."""
+    return EXPERIMENT.sensitivity(EXPERIMENT.devices(_log(spark, folder)))

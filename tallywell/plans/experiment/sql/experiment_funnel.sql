@@ -1,18 +1,12 @@
 -- Devices whose first times of the screens rise strictly, per group and step.
-WITH firsts AS (
-    SELECT exp_id,
-           min(event_timestamp) FILTER (event_name = 'home_view') AS home,
-           min(event_timestamp) FILTER (event_name = 'offer_view') AS offer,
-           min(event_timestamp) FILTER (event_name = 'cart_view') AS cart,
-           min(event_timestamp) FILTER (event_name = 'payment_done') AS paid
-    FROM $clean_experiment_events GROUP BY exp_id, device_id_hash),
-steps AS (
+WITH steps AS (
     SELECT exp_id, unnest([1, 2, 3, 4]) AS step,
            unnest(['home_view', 'offer_view', 'cart_view', 'payment_done']) AS event_name,
            unnest([count(home), count(*) FILTER (home < offer),
                    count(*) FILTER (home < offer AND offer < cart),
                    count(*) FILTER (home < offer AND offer < cart AND cart < paid)]) AS devices
-    FROM (VALUES (246), (247), (248)) t(exp_id) LEFT JOIN firsts USING (exp_id) GROUP BY 1)
+    FROM (VALUES (246), (247), (248)) t(exp_id) LEFT JOIN $device_first_times USING (exp_id)
+    GROUP BY 1)
 SELECT *, 100 * devices / nullif(first_value(devices) OVER in_order, 0) AS pct_of_first,
        100 * devices / nullif(lag(devices) OVER in_order, 0) AS pct_of_previous
 FROM steps WINDOW in_order AS (PARTITION BY exp_id ORDER BY step)

@@ -35,7 +35,8 @@ def user_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     message_rows = threads.count().select(
         "event_date", both_ends.alias("user_id", *MESSAGE_MEASURES)
     )
-    return union_all([feed_rows, message_rows]).groupBy("event_date", "user_id").agg(*sums(MEASURES))
+    rows = union_all([feed_rows, message_rows])
+    return rows.groupBy("event_date", "user_id").agg(*sums(MEASURES))
 
 
 def activity_slices(feed: DataFrame, messages: DataFrame, first: date, last: date) -> DataFrame:
@@ -44,10 +45,29 @@ def activity_slices(feed: DataFrame, messages: DataFrame, first: date, last: dat
     Attributes come from the feed alone. A user without recent feed rows is in no slice, and one
     seen with two sets of attributes counts once for each.
     """
+    described = _described_activity(feed, messages, first, last)
+    return break_down(described, ATTRIBUTES).groupBy("event_date", *DIMENSION).agg(*sums(MEASURES))
+
+
+def slice_coverage(feed: DataFrame, messages: DataFrame, first: date, last: date) -> DataFrame:
+    """Per day: the users and messages that the slices leave out or count more than once."""
+    user_days = _described_activity(feed, messages, first, last).groupBy("event_date", "user_id")
+    counted = user_days.agg(F.expr("count(described) AS n"), F.expr("max(messages_sent) AS sent"))
+    return counted.groupBy("event_date").agg(
+        F.expr("count(*) AS users"),
+        F.expr("count_if(n = 0) AS missing_users"),
+        F.expr("count_if(n > 1) AS repeated_users"),
+        F.expr("sum(sent) AS messages"),
+        F.expr("sum(IF(n = 0, sent, 0)) AS missing_messages"),
+        F.expr("sum(greatest(n - 1, 0) * sent) AS surplus_messages"),
+    )
+
+
+def _described_activity(feed: DataFrame, messages: DataFrame, first: date, last: date) -> DataFrame:
     in_range = within_days("time", first, last)
     activity = user_activity(feed.filter(in_range), messages.filter(in_range))
-    described = activity.join(_attributes_by_day(feed, first, last), ["event_date", "user_id"])
-    return break_down(described, ATTRIBUTES).groupBy("event_date", *DIMENSION).agg(*sums(MEASURES))
+    attributes = _attributes_by_day(feed, first, last).withColumn("described", F.lit(True))
+    return activity.join(attributes, ["event_date", "user_id"], "left")
 
 
 def _attributes_by_day(feed: DataFrame, first: date, last: date) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -32,9 +33,11 @@ def score_latest(actions: DataFrame, now: datetime, sigmas: float = SIGMAS) -> D
     return scores.filter(F.col("interval_start") == latest)
 
 
-def all_alerts(history: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
+def all_alerts(
+    history: DataFrame, metrics: Sequence[str] = METRICS, sigmas: float = SIGMAS
+) -> DataFrame:
     """Every alert that the rule raises on a history of interval metrics."""
-    scores = score_drops(history, "interval_start", METRICS, sigmas=sigmas)
+    scores = score_drops(history, "interval_start", metrics, sigmas=sigmas)
     return scores.filter("is_alert").drop("is_alert")
 
 

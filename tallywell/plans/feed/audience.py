@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywell.functions.aggregates import earliest
+from tallywell.functions.aggregates import earliest, sums
 from tallywell.functions.times import DAY, monday_of, utc_date, week_start, within_days
 from tallywell.operators import cohorts
 from tallywell.operators.reshape import union_all
@@ -57,13 +57,13 @@ def estimated_audience_flow(
     roles = sketches.selectExpr(
         "stack(2, week, users, NULL, date_add(week, 7), NULL, users) AS (this_week, now, before)"
     )
-    pairs = roles.groupBy("this_week").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    pairs = roles.groupBy("this_week").agg(F.expr("max(now) now"), F.expr("max(before) before"))
     weeks = materialize(
         pairs.selectExpr(
             "this_week",
-            "coalesce(theta_sketch_estimate(theta_intersection(now, before)), 0) AS retained",
-            "coalesce(theta_sketch_estimate(nvl(theta_difference(now, before), now)), 0) AS new",
-            "coalesce(theta_sketch_estimate(nvl(theta_difference(before, now), before)), 0) AS gone",
+            "nvl(theta_sketch_estimate(theta_intersection(now, before)), 0) AS retained",
+            "nvl(theta_sketch_estimate(nvl(theta_difference(now, before), now)), 0) AS new",
+            "nvl(theta_sketch_estimate(nvl(theta_difference(before, now), before)), 0) AS gone",
             "now IS NOT NULL AND before IS NOT NULL AS compared",
         )
     )
@@ -86,6 +86,20 @@ def side_by_side(flow: DataFrame) -> DataFrame:
     )
 
 
+def service_overlap(actions: DataFrame) -> DataFrame:
+    """Per week: users who only read the feed, who only sent messages, and who did both."""
+    users = actions.groupBy(week_start("time").alias("week"), "user_id")
+    return (
+        users.agg(*sums(["feed_rows", "messages"]))
+        .groupBy("week")
+        .agg(
+            F.expr("count_if(messages = 0) AS feed_only"),
+            F.expr("count_if(feed_rows = 0) AS messenger_only"),
+            F.expr("count_if(feed_rows > 0 AND messages > 0) AS both_services"),
+        )
+    )
+
+
 def rolling_active_users(feed: DataFrame) -> DataFrame:
     """Estimated distinct users over the last 1, 7 and 30 days, overall and by source.
 

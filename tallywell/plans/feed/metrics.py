@@ -18,11 +18,14 @@ from tallywell.functions.times import (
     QUARTER_HOUR,
     elapsed,
     floor_time,
+    micros,
+    period_number,
     shift_time,
     time_of_day,
     utc_date,
 )
 from tallywell.operators.reshape import union_all
+from tallywell.session import materialize
 
 COUNTERS = ("feed_rows", "views", "likes", "organic_rows", "ads_rows", "messages")
 ACTIONS_SCHEMA = {"time": "timestamp", "user_id": "bigint", **dict.fromkeys(COUNTERS, "bigint")}
@@ -72,7 +75,19 @@ def interval_measures() -> list[Column]:
 def interval_metrics(actions: DataFrame, width: timedelta = QUARTER_HOUR) -> DataFrame:
     """Metrics of each interval with feed rows; ``slot`` is its time of day."""
     intervals = tally(actions, width).groupBy(F.col("time").alias("interval_start"))
-    return intervals.agg(time_of_day("time").alias("slot"), *interval_measures()).filter("users > 0")
+    measured = intervals.agg(time_of_day("time").alias("slot"), *interval_measures())
+    return measured.filter("users > 0")
+
+
+def gapless_interval_metrics(actions: DataFrame, width: timedelta = QUARTER_HOUR) -> DataFrame:
+    """:func:`interval_metrics` with a row for every interval, and 0 where nothing was logged."""
+    logged = tally(actions, width).groupBy(F.col("time").alias("interval_start"))
+    logged = materialize(logged.agg(*interval_measures()))
+    number = period_number("interval_start", width)
+    grid = logged.agg(F.explode(F.sequence(F.min(number), F.max(number))).alias("number"))
+    start = F.timestamp_micros(F.col("number") * micros(width)).alias("interval_start")
+    counts = logged.drop("interval_start", "ctr").columns
+    return grid.select(start).join(logged, "interval_start", "left").fillna(0, counts)
 
 
 def silent_intervals(actions: DataFrame, width: timedelta = QUARTER_HOUR) -> DataFrame:
@@ -108,4 +123,5 @@ def silent_intervals(actions: DataFrame, width: timedelta = QUARTER_HOUR) -> Dat
 
 
 def _engagement() -> list[Column]:
-    return [*sums(["views", "likes"]), rounded_ratio(F.sum("likes"), F.sum("views"), 2).alias("ctr")]
+    ctr = rounded_ratio(F.sum("likes"), F.sum("views"), 2)
+    return [*sums(["views", "likes"]), ctr.alias("ctr")]

@@ -51,6 +51,12 @@ def activity_mart_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return mart.table.read()
 
 
+def activity_mart_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the last eight days' active users the mart misses or counts repeatedly."""
+    days = RUN_DATE - report.REPORT_DAYS * DAY, RUN_DATE - DAY
+    return activity.slice_coverage(_feed(spark, folder), _messages(spark, folder), *days)
+
+
 def daily_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily report and return its eight days of KPIs."""
     return report.run_kpi_report(Datasets(spark, folder), Store.scratch(spark, "kpis"), RUN_DATE)
@@ -71,6 +77,11 @@ def user_visit_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return audience.visit_weeks(_feed(spark, folder), RUN_DATE)
 
 
+def weekly_service_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly users of the feed alone, the messenger alone, and both."""
+    return audience.service_overlap(_actions(spark, folder))
+
+
 def rolling_active_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily, weekly and monthly active users for every day."""
     return audience.rolling_active_users(_feed(spark, folder))
@@ -102,6 +113,12 @@ def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.all_alerts(interval_metrics(spark, folder))
 
 
+def outage_aware_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest when silent intervals count as 0 and messenger users are watched too."""
+    history = metrics.gapless_interval_metrics(_actions(spark, folder))
+    return alerts.all_alerts(history, [*alerts.METRICS, "message_users"])
+
+
 def alert_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Post a chat message for every interval that would have alerted, and return them."""
     digests = materialize(alerts.alert_digests(alert_backtest(spark, folder), DASHBOARD))

@@ -2,22 +2,26 @@
 
 A platform's sales follow a life cycle: they climb for a few years, level off and collapse. A
 trend through its own few points would miss the turn, so its growth is taken from what happened
-to all earlier platforms at the same age. Its recent genre mix then splits the total.
+to all platforms at the same stage. Its recent genre mix then splits the total.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import sums
 from tallywell.functions.numbers import ratio
-from tallywell.operators.joins import lookup, with_row, with_totals
-from tallywell.session import materialize
+from tallywell.operators.joins import lookup, with_totals
+from tallywell.operators.reshape import union_all
+from tallywell.session import materialize, run_together
 
 MIX_YEARS = 3
-# From this age on a platform counts as simply old; few live long enough to tell ages apart.
-OLD_AGE = 9
+BACKTEST_YEARS = 3
+# A platform is declining once its sales are under this share of its best year.
+DECLINE_SHARE = 0.75
 
 
 def sales_cells(games: DataFrame) -> DataFrame:
@@ -31,10 +35,7 @@ def forecast_sales(cells: DataFrame, base_year: int | None = None) -> DataFrame:
     base = F.lit(base_year or cells.agg(F.max("year")).first()[0]).cast("int")
     known = cells.filter(F.col("year") <= base)
     years = known.groupBy("platform", "year").agg(*sums(["sales"]))
-    years = with_totals(years, ["platform"], {"launch": F.min("year")}).selectExpr(
-        "*", "year - launch AS platform_age", f"least(year - launch, {OLD_AGE}) AS stage"
-    )
-    outlook = _with_growth(materialize(years), base)
+    outlook = _with_growth(materialize(_with_stage(years)), base)
 
     mix = known.filter(F.col("year") > base - MIX_YEARS).groupBy("platform", "genre")
     mix = mix.agg(
@@ -47,7 +48,7 @@ def forecast_sales(cells: DataFrame, base_year: int | None = None) -> DataFrame:
         (base + 1).alias("forecast_year"),
         "platform",
         "genre",
-        "platform_age",
+        "stage",
         "last_year_sales",
         "platform_growth",
         share.alias("genre_share"),
@@ -55,11 +56,17 @@ def forecast_sales(cells: DataFrame, base_year: int | None = None) -> DataFrame:
     )
 
 
-def forecast_errors(cells: DataFrame, base_year: int) -> DataFrame:
-    """One row: the error of a past forecast beside that of "same as last year".
+def backtest(cells: DataFrame, years: int = BACKTEST_YEARS) -> DataFrame:
+    """Forecast each of the latest years from those before it, beside "same as last year".
 
-    Errors are absolute and relative to the actual sales of platforms that had been launched.
+    Errors are absolute, and relative to the actual sales of the platforms then on the market.
     """
+    latest = cells.agg(F.max("year")).first()[0] or 0
+    checks = [partial(_errors, cells, base_year) for base_year in range(latest - years, latest)]
+    return union_all(run_together(cells.sparkSession, checks)).dropna(subset="actual_sales")
+
+
+def _errors(cells: DataFrame, base_year: int) -> DataFrame:
     forecast = forecast_sales(cells, base_year)
     actual = cells.filter(F.col("year") == base_year + 1)
     actual = actual.join(cells.filter(F.col("year") == base_year), "platform", "left_semi")
@@ -73,17 +80,23 @@ def forecast_errors(cells: DataFrame, base_year: int) -> DataFrame:
     )
 
 
+def _with_stage(years: DataFrame) -> DataFrame:
+    """Add each platform year's life-cycle ``stage``, and ``next_sales``: 0 if it then vanished."""
+    life = Window.partitionBy("platform").orderBy("year")
+    age = F.col("year") - F.min("year").over(life)
+    stage = (
+        F.when(age == 0, "launch")
+        .when(age == 1, "rising")
+        .when(F.col("sales") >= DECLINE_SHARE * F.max("sales").over(life), "mature")
+        .otherwise("declining")
+    )
+    next_sales = F.zeroifnull(F.sum("sales").over(life.rangeBetween(1, 1)))
+    return years.withColumns({"stage": stage, "next_sales": next_sales})
+
+
 def _with_growth(years: DataFrame, base: Column) -> DataFrame:
     """The base year's platforms with the growth that platforms at their stage have shown."""
-    following = years.selectExpr("platform", "year - 1 AS year", "sales AS next_sales")
-    # A platform that vanished the next year counts with sales of 0.
-    history = years.filter(F.col("year") < base).join(following, ["platform", "year"], "left")
-    growth = ratio(F.sum(F.zeroifnull("next_sales")), F.sum("sales"))
-    by_stage = history.groupBy("stage").agg(growth.alias("stage_growth"))
-    current = years.filter(F.col("year") == base).join(by_stage, "stage", "left")
-    return with_row(current, history.agg(growth.alias("market_growth"))).selectExpr(
-        "platform",
-        "platform_age",
-        "sales",
-        "coalesce(stage_growth, market_growth, 1) AS platform_growth",
-    )
+    growth = ratio(F.sum("next_sales"), F.sum("sales")).alias("platform_growth")
+    by_stage = years.filter(F.col("year") < base).groupBy("stage").agg(growth)
+    current = years.filter(F.col("year") == base).select("platform", "stage", "sales")
+    return lookup(current, by_stage, ["stage"], "left").fillna({"platform_growth": 1.0})

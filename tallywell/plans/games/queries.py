@@ -57,3 +57,8 @@ def user_score_ttests(spark: SparkSession, folder: str) -> DataFrame:
 def next_year_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next year's sales by platform and genre, for planning campaigns."""
     return forecast.forecast_sales(forecast.sales_cells(games_clean(spark, folder)))
+
+
+def sales_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the forecast would have done in each of the last three years."""
+    return forecast.backtest(forecast.sales_cells(games_clean(spark, folder)))

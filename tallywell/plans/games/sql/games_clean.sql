@@ -1,7 +1,7 @@
 -- Complete games, typed, with worldwide sales.
 WITH numbers AS (
     SELECT name, platform, genre, user_score, rating,
-           nullif(COLUMNS('_sales|critic_score|year_of_release'), 'NaN'::DOUBLE)
+           if(isnan(COLUMNS('sales|critic|year')), NULL, COLUMNS('sales|critic|year'))
     FROM games)
 SELECT name, platform, trunc(year_of_release)::INT AS year_of_release, genre,
        na_sales, eu_sales, jp_sales, other_sales, critic_score,

@@ -10,8 +10,8 @@ WITH cells AS (
                    year_exposition::VARCHAR]) AS factor_value,
            unnest([total_area, living_area, kitchen_area, rooms]) AS x
     FROM $featured_listings),
-correlations AS (SELECT factor, nullif(corr(x, last_price), 'NaN'::DOUBLE) AS r FROM cells GROUP BY 1)
+correlations AS (SELECT factor, corr(x, last_price) AS r FROM cells GROUP BY 1)
 SELECT factor, factor_value, count(*) AS listings, avg(last_price) AS mean_price,
-       median(last_price) AS median_price, r AS price_r
+       median(last_price) AS median_price, if(isnan(r), NULL, r) AS price_r
 FROM cells JOIN correlations USING (factor) WHERE factor_value IS NOT NULL
 GROUP BY factor, factor_value, r HAVING factor <> 'rooms' OR count(*) > 60

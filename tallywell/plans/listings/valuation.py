@@ -24,10 +24,12 @@ from tallywell.sources.models import save_model
 from tallywell.sources.store import Store
 
 MODEL = "price_model"
+# A ceiling of implausible height is valued as a usual one.
+USUAL_HEIGHT = 2.7
 FEATURES = [
     "ln(total_area)",
     "rooms",
-    "ceiling_height",
+    f"IF({cleaning.REQUIREMENTS['ceiling_height']}, ceiling_height - {USUAL_HEIGHT}, 0)",
     "try_divide(least(living_area, total_area), total_area)",
     "try_divide(least(kitchen_area, total_area), total_area)",
     "balcony > 0",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallywell.expected import expected_sql
 from tallywell.sources.schemas import SCHEMAS, ddl
 
 _ARROW_TYPES = {
@@ -83,6 +84,31 @@ def assert_rows_match(actual: DataFrame | Iterable[Sequence], expected: Iterable
     assert len(got) == len(want), f"got {len(got)} rows, want {len(want)}"
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stopping_after(function: Callable[..., Any]) -> Callable[..., Any]:
+    """A stand-in that does the function's work and then stops the job."""
+
+    def stop(*arguments: Any) -> None:
+        function(*arguments)
+        raise Stopped
+
+    return stop
+
+
+def data_files(folder: str) -> dict[str, set[str]]:
+    """Names of a table's files per partition; rewriting a partition changes them."""
+    partitions = Path(folder).glob("*=*")
+    return {p.name.partition("=")[2]: {f.name for f in p.glob("*.parquet")} for p in partitions}
+
+
+def expected_rows(name: str, folder: str | Path) -> list[tuple]:
+    """Rows of one of the library's SQL statements."""
+    return run_sql(expected_sql(name), folder)[1]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
