@@ -38,8 +38,8 @@ def mature(
 
     That date defaults to the latest acquisition date. A horizon of 1 keeps young cohorts too.
     """
-    observed = F.lit(observation_date) if observation_date else profiles.agg(F.max("dt")).scalar()
-    return profiles.filter(F.col("dt") <= F.date_sub(observed, horizon - 1))
+    observed = observation_date or profiles.agg(F.max("dt")).first()[0]
+    return profiles.filter(F.col("dt") <= F.date_sub(F.lit(observed), horizon - 1))
 
 
 def retention(

@@ -1,25 +1,43 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
-(2020). In each pass every node joins the neighbour with the lowest hash, and the graph of those
-groups replaces the old one. It shrinks by a constant factor per pass, so even a long chain takes
-only logarithmically many, and the total work is a small multiple of one pass.
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each pass every node joins a nearby node with a low hash, and the graph of those groups
+replaces the old one. It shrinks by a constant factor per pass, so even a long chain takes only
+logarithmically many, and the total work is a small multiple of one pass.
+
+"Nearby" means connected by the edges that one task holds. In a huge graph that is little more
+than a node's neighbours, but the reach grows as the graph shrinks, which saves the last passes.
 """
 
 from __future__ import annotations
 
+import itertools
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.operators.joins import lookup
 from tallywell.session import materialize
 
+# The task function travels with its tasks, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Following a leader on to its own leader only joins nodes, and saves whole passes over the edges.
+_EXTRA_HOPS = 3
+# A task holds this many Arrow batches of edges at a time: a million edges by Spark's default.
+_BATCHES_IN_MEMORY = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node with an edge to another; ``edges`` has two columns.
+    """``(node, component)`` for every node with an edge to another.
 
-    A component is named after one of its nodes. Callers who need a particular name, such as the
-    smallest member, aggregate by this one.
+    ``edges`` has two columns of numbers or text. A component is named after one of its nodes;
+    callers who need a particular name, such as the smallest member, aggregate by this one.
     """
     graph = _simplified(edges.toDF("a", "b"))
     passes: list[DataFrame] = []
@@ -31,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going backwards joins each pass's table only once, and to a smaller one.
     components = passes.pop()
     for leaders in reversed(passes):
-        components = _relabelled(leaders, "leader", components)
+        components = materialize(_relabelled(leaders, "leader", components))
     return components.toDF("node", "component")
 
 
@@ -41,12 +59,32 @@ def _simplified(graph: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
-    offers = graph.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS offer",
-    )
-    leader = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader")
-    return materialize(offers.groupBy("node").agg(leader))
+    kind = dict(graph.dtypes)["a"]
+    hashed = graph.selectExpr("array(a, b)", f"array(xxhash64({seed}, a), xxhash64({seed}, b))")
+    offers = hashed.toDF("ends", "hashes").mapInArrow(_local_offers, f"node {kind}, offer {kind}")
+    lowest = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader")
+    leaders = nearest = materialize(offers.groupBy("node").agg(lowest))
+    for _ in range(_EXTRA_HOPS):
+        leaders = _relabelled(leaders, "leader", nearest)
+    return materialize(leaders)
+
+
+def _local_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node the lowest-hashed node that the edges at hand connect it with."""
+    while held := list(itertools.islice(batches, _BATCHES_IN_MEMORY)):
+        ends, hashes = (c.combine_chunks().flatten() for c in pa.Table.from_batches(held).columns)
+        by_hash = np.argsort(hashes.to_numpy())
+        nodes = ends.take(by_hash).dictionary_encode()
+        numbered = np.empty_like(by_hash)
+        numbered[by_hash] = nodes.indices.to_numpy()
+
+        pairs, roots = numbered.reshape(-1, 2), np.arange(len(nodes.dictionary))
+        while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+            np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
+            while not np.array_equal(roots, shortcuts := roots[roots]):
+                roots = shortcuts
+            pairs = roots[pairs]
+        yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(roots)], ["node", "offer"])
 
 
 def _relabelled(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

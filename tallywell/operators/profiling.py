@@ -15,6 +15,7 @@ from tallywell.operators.joins import lookup
 from tallywell.operators.quantiles import MEDIAN, QUARTILES, frequencies, quantiles_of
 from tallywell.operators.ranking import with_rank
 from tallywell.operators.reshape import literal_rows, to_long, union_all
+from tallywell.session import materialize
 
 
 class Bins(NamedTuple):
@@ -82,7 +83,7 @@ def _cells(table: str, df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles: one row per column."""
     counts = frequencies(to_long(df, [], columns), ["measure"], "value")
-    centred = lookup(counts, quantiles_of(counts, ["measure"], QUARTILES), ["measure"])
+    centred = _with_quartiles(counts, ["measure"])
     # Squares are taken around the median, which lies within one deviation of the mean, so the
     # subtraction loses no digits.
     squares = "sum(n * pow(value - median, 2)) - pow(sum(n * (value - median)), 2) / sum(n)"
@@ -113,7 +114,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], column: str, reach: float = 1.
     counts = frequencies(df, keys, column)
     margin = f"({reach}D * (q3 - q1) + {TOLERANCE})"
     inside = f"value BETWEEN q1 - {margin} AND q3 + {margin}"
-    boxes = lookup(counts, quantiles_of(counts, keys, QUARTILES), keys).groupBy(*keys, *QUARTILES)
+    boxes = _with_quartiles(counts, keys).groupBy(*keys, *QUARTILES)
     return boxes.agg(
         F.expr("sum(n) AS n"),
         F.expr(f"min(value) FILTER (WHERE {inside}) AS lower_whisker"),
@@ -122,6 +123,10 @@ def box_stats(df: DataFrame, keys: Sequence[str], column: str, reach: float = 1.
     ).select(*keys, "n", *QUARTILES, "lower_whisker", "upper_whisker", "outliers")
 
 
+def _with_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(counts, materialize(quantiles_of(counts, keys, QUARTILES)), keys)
+
+
 def histogram(df: DataFrame, layout: Mapping[str, Bins]) -> DataFrame:
     """Count ``n`` of each column's values per bin, empty bins included.
 

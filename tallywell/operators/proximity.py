@@ -42,7 +42,8 @@ def with_cluster(
     north, east = F.radians(lat), F.radians(lon)
     unit = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
     point = F.struct(*(F.rint(part * radius).alias(axis) for part, axis in zip(unit, _AXES)))
-    placed = materialize(df.withColumn("point", point).withColumn("node", F.expr(_cell(side))))
+    node = F.expr(_cell(side)).cast("string")
+    placed = materialize(df.withColumn("point", point).withColumn("node", node))
 
     points = placed.select("node", "point").distinct()
     components = connected_components(_cell_links(points, chord, side, comparison_limit))
@@ -67,6 +68,8 @@ def _cell_links(points: DataFrame, chord: float, side: float, comparison_limit:
         crowded = unproven.filter(f"NOT ({is_small})")
         if crowded.isEmpty():
             return union_all(links)
+        in_doubt = crowded.selectExpr("explode(array(node_a, node_b)) AS node").distinct()
+        points = materialize(lookup(points, in_doubt, ["node"], "left_semi"))
         side /= 2
         pairs = _halved_boxes(crowded, _boxes(points, side))
 

@@ -1,7 +1,7 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values
-are first counted. If the counts are still too many to sort, the search narrows from coarse
+are first counted. If a group still has too many to sort, the search narrows from coarse
 buckets to fine buckets to single values, keeping only the buckets that hold a wanted position.
 """
 
@@ -20,13 +20,13 @@ from tallywell.session import materialize
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# A frequency table of up to this many rows is sorted directly.
-SORT_LIMIT = 1_000_000
+# Up to this many distinct values of one group or bucket are sorted directly.
+SORT_LIMIT = 250_000
 
-# A scale that keeps the order of all doubles and maps them into [-1500, 1500]. Cut at 2^-10 and
-# 2^-30, no level has more than about eight million entries under one bucket of the level above.
+# A scale that keeps the order of all doubles and maps them into [-1500, 1500]. Cut into steps of
+# 2^-6 it has under 200,000 buckets, and a step of 2^-36 holds under 200,000 different doubles.
 _LOG_SCALE = "IF(value = 0, 0, signum(value) * least(ln(abs(value)) + 746, 1500))"
-_BUCKETS = {"_coarse": f"floor({_LOG_SCALE} * {2**10})", "_fine": f"floor({_LOG_SCALE} * {2**30})"}
+_BUCKET_BITS = (6, 21, 36)
 
 
 def frequencies(df: DataFrame, keys: Sequence[str], column: ColumnOrName) -> DataFrame:
@@ -51,35 +51,34 @@ def quantiles_of(
 ) -> DataFrame:
     """Quantiles of a table made by :func:`frequencies`, at position ``p * (n - 1)``."""
     positions = {name: f"({float(p)!r}D * (_total - 1))" for name, p in points.items()}
-    levels = ["value"]
-    if counts.count() > sort_limit:
-        counts = counts.withColumns({name: F.expr(bucket) for name, bucket in _BUCKETS.items()})
-        levels = [*_BUCKETS, "value"]
-
     path = list(keys)
     candidates = counts.selectExpr("*", "0L AS _before", "CAST(NULL AS bigint) AS _total")
-    for level in levels:
-        wanted = _wanted_entries(candidates, path, level, positions.values())
-        path = [*path, level]
-        candidates = lookup(counts, wanted.drop("n"), path)
+    for bits in _BUCKET_BITS:
+        if candidates.groupBy(*path).count().filter(F.col("count") > sort_limit).isEmpty():
+            break
+        bucket = f"_bucket_{bits}"
+        candidates = candidates.withColumn(bucket, F.expr(f"floor({_LOG_SCALE} * {2**bits})"))
+        sizes = candidates.groupBy(*path, bucket, "_before", "_total").agg(F.sum("n").alias("n"))
+        wanted = materialize(_wanted_entries(sizes, path, bucket, positions.values()).drop("n"))
+        path = [*path, bucket]
+        candidates = materialize(lookup(candidates.drop("_before", "_total"), wanted, path))
+
+    wanted = _wanted_entries(candidates, path, "value", positions.values())
     return wanted.groupBy(*keys).agg(
         *(F.expr(f"{_interpolated(at)} AS {quoted(name)}") for name, at in positions.items())
     )
 
 
 def _wanted_entries(
-    candidates: DataFrame, path: Sequence[str], level: str, positions: Iterable[str]
+    entries: DataFrame, path: Sequence[str], order: str, positions: Iterable[str]
 ) -> DataFrame:
-    """Split each bucket into the entries of ``level`` and keep those next to a position.
+    """Those of each bucket's entries, finer buckets or values, that lie next to a position.
 
     ``_before`` counts the group's values below an entry, and ``_total`` all of them.
     """
-    entries = candidates
-    if level != "value":
-        entries = candidates.groupBy(*path, level, "_before", "_total").agg(F.sum("n").alias("n"))
     placed = entries.withColumns(
         {
-            "_before": F.expr("_before - n") + running_sum("n", path, level),
+            "_before": F.expr("_before - n") + running_sum("n", path, order),
             "_total": F.coalesce("_total", F.sum("n").over(Window.partitionBy(*path))),
         }
     )

@@ -103,8 +103,8 @@ def session_steps(
 
     in_slot = Window.partitionBy(*slot).orderBy(time, name, "_copy")
     goals_before = running_sum(is_goal, slot, time, name, "_copy") - is_goal
-    placed = slotted.join(contexts, slot).withColumn("_copy", F.expr("explode(sequence(1, _copies))"))
-    steps = placed.select(
+    placed = slotted.join(contexts, slot)
+    steps = placed.withColumn("_copy", F.expr("explode(sequence(1, _copies))")).select(
         *session,
         (F.col("_earlier_steps") + F.row_number().over(in_slot)).alias("step"),
         time,

@@ -44,7 +44,9 @@ SCENARIOS = (
 SEGMENTS = (("tips_show", "tips_click"), ("search", "photos_show"))
 
 
-def scenario_funnels(actions: DataFrame, scenarios: Sequence[Sequence[str]] = SCENARIOS) -> DataFrame:
+def scenario_funnels(
+    actions: DataFrame, scenarios: Sequence[Sequence[str]] = SCENARIOS
+) -> DataFrame:
     """Ordered funnels that end at a seller's contacts."""
     steps = (step for scenario in scenarios for step in scenario)
     users = actions.groupBy("user_id").agg(*first_times("event_name", "first_time", steps))
@@ -104,6 +106,7 @@ def action_report(actions: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("n"), F.count_if(name == CONTACTS).alias("converted")
     )
     is_telling = ~name.isin(CONTACTS, AUTOMATIC)
+    conversion = rounded_percent("converters", "users", 1)
     r = pearson_from_sums("n", "total", "squares", "converted", "converted", "products")
     return with_row(per_action, everyone).select(
         "event_name",
@@ -112,7 +115,7 @@ def action_report(actions: DataFrame) -> DataFrame:
         rounded_percent("users", "n", 1).alias("users_pct"),
         "converters",
         F.when(is_telling, F.col("among_converters")).alias("converter_events"),
-        F.when(name != AUTOMATIC, rounded_percent("converters", "users", 1)).alias("conversion_pct"),
+        F.when(name != AUTOMATIC, conversion).alias("conversion_pct"),
         r.alias("target_r"),
     )
 

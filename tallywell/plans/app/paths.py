@@ -15,6 +15,7 @@ from tallywell.plans.app.events import CONTACTS, AppLog
 from tallywell.session import materialize
 
 SESSION = ("user_id", "session_seq")
+TRANSITION = ("step", "source_event", "target_event")
 DIAGRAM_STEPS = 5
 RARE_TRANSITIONS = 10
 PATH_LENGTH = 3
@@ -43,7 +44,7 @@ def sessions_per_step(steps: DataFrame) -> DataFrame:
 
 def opening_transitions(steps: DataFrame, max_step: int = DIAGRAM_STEPS) -> DataFrame:
     """Materialized counts of the transitions in the first steps: the diagram's raw material."""
-    opening = steps.filter(F.col("step") <= max_step).groupBy("step", "source_event", "target_event")
+    opening = steps.filter(F.col("step") <= max_step).groupBy(*TRANSITION)
     return materialize(opening.agg(F.count("*").alias("transitions")))
 
 
@@ -60,20 +61,14 @@ def flow_nodes(transitions: DataFrame) -> DataFrame:
 def flow_edges(transitions: DataFrame, threshold: int = RARE_TRANSITIONS) -> DataFrame:
     """Transitions between nodes made over ``threshold`` times, with their share of those shown."""
     nodes = flow_nodes(transitions)
-    origins = nodes.selectExpr("step", "event_name AS source_event", "node_id AS source_id")
-    goals = nodes.selectExpr("step - 1 AS step", "event_name AS target_event", "node_id AS target_id")
     edges = transitions.filter(F.col("transitions") > threshold)
-    edges = lookup(lookup(edges, origins, ["step", "source_event"]), goals, ["step", "target_event"])
+    for end, step in (("source", "step"), ("target", "step - 1")):
+        key = ["step", f"{end}_event"]
+        ids = nodes.selectExpr(step, "event_name", "node_id").toDF(*key, f"{end}_id")
+        edges = lookup(edges, ids, key)
     shown = with_totals(materialize(edges), ["source_id"], {"outflow": F.sum("transitions")})
-    return shown.select(
-        "step",
-        "source_event",
-        "target_event",
-        "source_id",
-        "target_id",
-        "transitions",
-        rounded_percent("transitions", "outflow", 1).alias("outflow_pct"),
-    )
+    share = rounded_percent("transitions", "outflow", 1).alias("outflow_pct")
+    return shown.select(*TRANSITION, "source_id", "target_id", "transitions", share)
 
 
 def converting_paths(log: AppLog, goal: str = CONTACTS, length: int = PATH_LENGTH) -> DataFrame:

@@ -36,7 +36,7 @@ def score_users(model: LinearModel, users: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scores: DataFrame) -> DataFrame:
-    """One row: users, converters, and the chance ``auc`` that a converter outscores another user."""
+    """Users, converters, and the chance ``auc`` that a converter outscores a non-converter."""
     labelled = scores.selectExpr("score AS rawPrediction", "double(converted) AS label")
     auc = BinaryClassificationEvaluator().evaluate(labelled)
     counts = scores.agg(F.count("*").alias("users"), F.count_if("converted").alias("converters"))

@@ -9,7 +9,9 @@ members AS (
 SELECT base_event, extra_event,
        count(*) FILTER (in_a) AS users_a, count(*) FILTER (in_a AND converted) AS converters_a,
        converters_a / nullif(users_a, 0) AS rate_a,
-       count(*) FILTER (NOT in_a) AS users_b, count(*) FILTER (NOT in_a AND converted) AS converters_b,
+       count(*) FILTER (NOT in_a) AS users_b,
+       count(*) FILTER (NOT in_a AND converted) AS converters_b,
        converters_b / nullif(users_b, 0) AS rate_b,
-       (rate_a - rate_b) / nullif(sqrt(var_pop(converted::INT) * (1 / users_a + 1 / users_b)), 0) AS z
+       (rate_a - rate_b) / nullif(sqrt(var_pop(converted::INT) * (1 / users_a + 1 / users_b)), 0)
+           AS z
 FROM members GROUP BY 1, 2

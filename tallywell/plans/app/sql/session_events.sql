@@ -1,13 +1,18 @@
 -- Every event with its session, its step, the next name, and the contacts viewed before it.
 WITH gaps AS (
-    SELECT *, epoch(event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)) AS gap
+    SELECT *,
+           epoch(event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time))
+               AS gap
     FROM $app_events_prepared),
 split AS (
-    SELECT *, (1 + count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY event_time))::INT
+    SELECT *,
+           (1 + count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY event_time))::INT
                   AS session_seq
     FROM gaps),
 steps AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id, session_seq ORDER BY event_time, event_name)::INT
+    SELECT *,
+           row_number()
+               OVER (PARTITION BY user_id, session_seq ORDER BY event_time, event_name)::INT
                   AS step
     FROM split)
 SELECT *, lead(event_name) OVER (PARTITION BY user_id, session_seq ORDER BY step) AS next_name,

@@ -12,6 +12,7 @@ totals AS (
            count(DISTINCT device) FILTER (paid) / count(DISTINCT device) AS p
     FROM (SELECT DISTINCT seen AS day FROM log) JOIN log ON seen <= day GROUP BY 1)
 SELECT * EXCLUDE (p),
-       (control_payers / nullif(control_devices, 0) - treatment_payers / nullif(treatment_devices, 0))
+       (control_payers / nullif(control_devices, 0)
+           - treatment_payers / nullif(treatment_devices, 0))
            / nullif(sqrt(p * (1 - p) * (1 / control_devices + 1 / treatment_devices)), 0) AS z
 FROM totals

@@ -7,6 +7,7 @@ SELECT group_a, group_b,
        count(*) FILTER (group_a IN seen_in) AS devices_a,
        count(*) FILTER (group_b IN seen_in) AS devices_b,
        count(*) FILTER (group_a IN seen_in AND group_b IN seen_in) AS shared_devices,
-       count(*) FILTER (seen_in = [group_a]) AS sole_a, count(*) FILTER (seen_in = [group_b]) AS sole_b,
+       count(*) FILTER (seen_in = [group_a]) AS sole_a,
+       count(*) FILTER (seen_in = [group_b]) AS sole_b,
        (sole_a - sole_b) / nullif(sqrt(sole_a + sole_b), 0) AS balance_z
 FROM devices GROUP BY 1, 2

@@ -23,9 +23,8 @@ DAILY_SUMMARY_QUERY = """
 
 def circles(messages: DataFrame) -> DataFrame:
     """Each user's circle: everyone they reach through pairs who have written to each other."""
-    pairs = messages.groupBy(
-        F.least("user_id", "receiver_id").alias("a"), F.greatest("user_id", "receiver_id").alias("b")
-    )
+    ends = ("user_id", "receiver_id")
+    pairs = messages.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     pairs = materialize(pairs.agg(F.expr("min(user_id) < max(user_id) AS is_mutual")))
     users = (
         pairs.selectExpr("explode(array(a, b)) AS user_id", "is_mutual")
@@ -34,7 +33,7 @@ def circles(messages: DataFrame) -> DataFrame:
     )
     components = connected_components(pairs.filter("is_mutual").select("a", "b"))
     members = with_totals(
-        materialize(components.toDF("user_id", "component")),
+        components.toDF("user_id", "component"),
         ["component"],
         {"circle_id": F.min("user_id"), "circle_size": F.count("*")},
     )

@@ -1,6 +1,7 @@
 -- Metrics of every quarter hour with feed rows.
 WITH feed AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, time) AS interval_start, count(DISTINCT user_id) AS users,
+    SELECT time_bucket(INTERVAL 15 MINUTE, time) AS interval_start,
+           count(DISTINCT user_id) AS users,
            count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes
     FROM feed_actions GROUP BY 1),
 sent AS (

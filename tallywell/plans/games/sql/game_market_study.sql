@@ -5,7 +5,8 @@ WITH cells AS (
     FROM $reviewed_games UNPIVOT (category FOR facet IN (platform, genre, rating))),
 ranked AS (
     SELECT facet, category, region, if(facet = 'rating', coalesce(sum(x), 0), avg(x)) AS sales,
-           row_number() OVER (PARTITION BY facet, region ORDER BY round(sales, 9) DESC, category)::INT
+           row_number()
+               OVER (PARTITION BY facet, region ORDER BY round(sales, 9) DESC, category)::INT
                AS place
     FROM cells GROUP BY 1, 2, 3 QUALIFY facet = 'rating' OR place <= 5)
 SELECT facet, category,

@@ -1,6 +1,7 @@
 -- The score tests up to their t statistic.
 WITH sides AS (
-    SELECT facet, category, count(*) AS n, avg(user_score) AS mean, n * var_pop(user_score) AS squares
+    SELECT facet, category, count(*) AS n, avg(user_score) AS mean,
+           n * var_pop(user_score) AS squares
     FROM $reviewed_games UNPIVOT (category FOR facet IN (platform, genre))
     WHERE user_score IS NOT NULL GROUP BY 1, 2)
 SELECT c.*, coalesce(a.n, 0) AS n_a, coalesce(b.n, 0) AS n_b, a.mean AS mean_a, b.mean AS mean_b,

@@ -32,6 +32,7 @@ REQUIREMENTS = {
     "total_area": "total_area < 200",
 }
 KEPT = "kept"
+PARTS = ("living_area", "kitchen_area")
 IMPLAUSIBLE_HEIGHT = 5
 
 
@@ -49,7 +50,7 @@ class Fills:
         with_floors = raw.dropna(subset="floors_total")
         measurements = [
             lambda: cleaning.median_of(raw, "ceiling_height"),
-            lambda: cleaning.mean_ratios(with_floors, ["living_area", "kitchen_area"], "total_area"),
+            lambda: cleaning.mean_ratios(with_floors, PARTS, "total_area"),
         ]
         return cls(*run_together(raw.sparkSession, measurements))
 

@@ -33,7 +33,8 @@ MEASURE_BINS = {
     "days_exposition": Bins(40, 1, 1700),
 }
 AREAS = ("total_area", "living_area", "kitchen_area")
-CATEGORIES = ("rooms", "floor_category", "weekday_exposition", "month_exposition", "year_exposition")
+CALENDAR = ("weekday_exposition", "month_exposition", "year_exposition")
+CATEGORIES = ("rooms", "floor_category", *CALENDAR)
 RARE_ROOM_COUNT = 60
 UNKNOWN_DISTANCE_KM = 999_999
 PRICE_BANDS = (5, 25, 50, 75, 95)

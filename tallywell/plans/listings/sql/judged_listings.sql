@@ -8,7 +8,8 @@ SELECT *,
        CASE WHEN floors_total IS NULL THEN 'no_floors_total'
             WHEN locality_name IS NULL THEN 'no_locality'
             WHEN height IS NULL OR height <= 2 OR height > 4.5 THEN 'ceiling_height'
-            WHEN last_price IS NULL OR last_price = 12190 OR last_price >= 30000000 THEN 'last_price'
+            WHEN last_price IS NULL OR last_price = 12190 OR last_price >= 30000000
+                THEN 'last_price'
             WHEN rooms IS NULL OR rooms >= 7 THEN 'rooms'
             WHEN total_area IS NULL OR total_area >= 200 THEN 'total_area'
             ELSE 'kept' END AS outcome

@@ -2,7 +2,8 @@
 WITH cells AS (SELECT * FROM $listing_measures WHERE x IS NOT NULL),
 layout(measure, bins, fixed_low, fixed_high) AS (VALUES
     ('total_area', 40, 0, 300), ('last_price', 40, 0, 35000000), ('floor', 40, 1, 40),
-    ('days_exposition', 40, 1, 1700), ('living_area', 40, NULL, NULL), ('kitchen_area', 40, NULL, NULL),
+    ('days_exposition', 40, 1, 1700), ('living_area', 40, NULL, NULL),
+    ('kitchen_area', 40, NULL, NULL),
     ('ceiling_height', 30, 2, 5), ('rooms', 30, NULL, NULL), ('floors_total', 15, NULL, NULL),
     ('city_centers_nearest', 15, NULL, NULL), ('airports_nearest', 15, NULL, NULL),
     ('parks_nearest', 15, NULL, NULL)),

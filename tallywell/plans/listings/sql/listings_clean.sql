@@ -8,7 +8,8 @@ SELECT airports_nearest, trunc(coalesce(balcony, 0))::INT AS balcony, height AS
        city_centers_nearest, days_exposition,
        CASE WHEN strftime(published, '%Y-%m-%dT%H:%M:%S') = first_day_exposition THEN published
        END AS first_day_exposition,
-       floor, trunc(floors_total)::INT AS floors_total, coalesce(is_apartment, false) AS is_apartment,
+       floor, trunc(floors_total)::INT AS floors_total,
+       coalesce(is_apartment, false) AS is_apartment,
        coalesce(kitchen_area, total_area * mean_kitchen / mean_total) AS kitchen_area, last_price,
        coalesce(living_area, total_area * mean_living / mean_total) AS living_area,
        replace(replace(locality_name, 'посёлок', 'поселок'), 'поселок городского типа', 'поселок')

@@ -7,5 +7,6 @@ WITH rated AS (
     FROM $featured_listings)
 SELECT locality_name, speed, count(*) AS listings,
        100 * count(*) / sum(count(*)) OVER (PARTITION BY locality_name) AS locality_pct,
-       median(days_exposition) AS median_days, median(price_square_meter) AS median_price_square_meter
+       median(days_exposition) AS median_days,
+       median(price_square_meter) AS median_price_square_meter
 FROM rated GROUP BY 1, 2

@@ -23,13 +23,14 @@ def spend_share(costs: DataFrame) -> DataFrame:
 
 def spend_trend(costs: DataFrame) -> DataFrame:
     """Spend per channel by ISO week and by month, keyed by start date to keep years apart."""
+    week, month = "trunc(dt, 'week'), weekofyear(dt)", "trunc(dt, 'month'), month(dt)"
     periods = costs.selectExpr(
-        "stack(2, 'week', trunc(dt, 'week'), weekofyear(dt), 'month', trunc(dt, 'month'), month(dt))"
-        " AS (grain, period_start, period_number)",
+        f"stack(2, 'week', {week}, 'month', {month}) AS (grain, period_start, period_number)",
         "channel",
         "costs AS spend",
     )
-    return periods.groupBy("grain", "period_start", "channel", "period_number").agg(*sums(["spend"]))
+    grouped = periods.groupBy("grain", "period_start", "channel", "period_number")
+    return grouped.agg(*sums(["spend"]))
 
 
 def cac_by_channel(profiles: DataFrame, costs: DataFrame) -> DataFrame:

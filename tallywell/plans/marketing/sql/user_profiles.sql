@@ -7,7 +7,8 @@ WITH users AS (
     FROM $typed_visits WHERE user_id IS NOT NULL AND session_start IS NOT NULL GROUP BY 1),
 buyers AS (SELECT DISTINCT user_id FROM $typed_purchases WHERE event_dt IS NOT NULL),
 spend AS (SELECT dt, channel, sum(costs) AS costs FROM $typed_costs GROUP BY 1, 2)
-SELECT user_id, first_ts, dt, date_trunc('month', dt)::DATE AS cohort_month, channel, device, region,
+SELECT user_id, first_ts, dt, date_trunc('month', dt)::DATE AS cohort_month, channel, device,
+       region,
        buyers.user_id IS NOT NULL AS payer,
        coalesce(costs / count(*) OVER (PARTITION BY dt, channel), 0) AS acquisition_cost
 FROM users LEFT JOIN buyers USING (user_id) LEFT JOIN spend USING (dt, channel)

@@ -54,5 +54,5 @@ def crawl_frontier(
 ) -> DataFrame:
     """All result-list links, each marked with whether the crawler has its page yet."""
     links = union_all(list_links(fetches, lists) for lists in sites)
-    fetched = fetches.dropna(subset="html").selectExpr("url AS href")
+    fetched = fetches.filter("html IS NOT NULL").selectExpr("url AS href")
     return mark_exists(links, fetched, ["href"], "is_fetched")

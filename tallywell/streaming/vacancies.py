@@ -24,7 +24,7 @@ _SCHEMA = {
 
 @dataclass(frozen=True)
 class VacancyStream(StreamJob):
-    """Keeps the record of each vacancy's newest fetch; an older one that arrives late is ignored."""
+    """Keeps the record of each vacancy's newest fetch, whatever order fetches arrive in."""
 
     buckets: int = 16
 

@@ -113,7 +113,7 @@ def write_odd_datasets(folder: Path, seed: int = 7) -> None:
     )
 
     pages = [
-        ("https://jobs.example/search?p=1", '<a class="job-link" href="https://jobs.example/job/1">'),
+        ("https://jobs.example/search?p=1", "<a class=job-link href=https://jobs.example/job/1>"),
         ("https://jobs.example/job/1", '<h1 class="job-title">Baker<![if'),
         ("https://jobs.example/job/1", None),
         ("https://maps.example/search/Mill 1 2", "<meta itemprop=image content='?center=1%2C2'>"),

@@ -58,8 +58,9 @@ def test_propensity_ranks_held_out_converters_higher(spark, store, sample):
     assert auc >= 0.65
     assert store.load("holdout_quality").first().auc == pytest.approx(auc, abs=0.01)
 
-    model, users = load_model(store, propensity.MODEL), propensity.user_features(AppLog.read(inputs))
-    blind = users.drop("n_contacts_show", "n_contacts_call", "first_event_time", "first_contact_time")
+    model = load_model(store, propensity.MODEL)
+    telltales = ("n_contacts_show", "n_contacts_call", "first_event_time", "first_contact_time")
+    blind = propensity.user_features(AppLog.read(inputs)).drop(*telltales)
     rescored = propensity.score_users(model, blind).select("user_id", "score")
     assert_rows_match(rescored, [(row.user_id, row.score) for row in scores])
 
@@ -76,5 +77,5 @@ def test_the_study_writes_every_table(spark, store, odd):
     assert store.load("invalid_events").count() + valid_rows == raw_rows
 
     schema = {"user_id": "string", "source": "string", "event_name": "string", "event_date": "date"}
-    exported = [(u, s, name, d) for u, s, _, name, d, _ in expected_rows("app_events_prepared", odd)]
+    exported = [row[:2] + row[3:5] for row in expected_rows("app_events_prepared", odd)]
     assert_rows_match(read_delimited(spark, store.path("events_csv"), schema), exported)

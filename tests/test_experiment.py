@@ -21,7 +21,8 @@ def test_report_tables(spark, store, request, data):
 def test_leaks_are_judged_after_invalid_rows_are_set_aside(spark, store, tmp_path):
     noon = at("2025-06-09 12:00")
     rows = [("home", 1, noon, 1), ("home", 1, None, 2), ("home", 1, noon, 0)]
-    write_dataset(tmp_path, "experiment_events", [*rows, ("cart", 2, noon, 1), ("home", 2, noon, 2)])
+    rows += [("cart", 2, noon, 1), ("home", 2, noon, 2)]
+    write_dataset(tmp_path, "experiment_events", rows)
     experiment = Experiment(controls=(1,), treatment=2, steps=("home", "cart"))
     tests = run_experiment_report(Datasets(spark, str(tmp_path)), store, experiment)
     untestable = (1, 1, 0, 0, None, None, False)

@@ -142,7 +142,8 @@ def test_estimated_flow_on_the_sample(spark, sample):
 
 def test_estimated_flow_recounts_weeks_with_a_rare_status(spark):
     spans = {"03-03": (0, 200_000), "03-10": (100_000, 300_000), "03-17": (100_003, 300_001)}
-    feed = frame(spark, [(at(f"2025-{w}"), *s) for w, s in spans.items()], "time timestamp, a int, b int")
+    rows = [(at(f"2025-{week}"), *span) for week, span in spans.items()]
+    feed = frame(spark, rows, "time timestamp, a int, b int")
     feed = feed.select("time", F.expr("explode(sequence(bigint(a), b - 1)) AS user_id"))
     exact = {row[:3]: row[3] for row in audience.audience_flow(feed, queries.RUN_DATE).collect()}
     estimated = audience.estimated_audience_flow(feed, queries.RUN_DATE, bits=15).collect()

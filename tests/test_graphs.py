@@ -12,7 +12,7 @@ from tallywell.operators.components import connected_components
 from tallywell.operators.markov import DIRECT_LIMIT, absorption_probabilities
 from tallywell.operators.proximity import COMPARISON_LIMIT, with_cluster
 from tests.brute_force import connected_groups, near_pairs
-from tests.support import assert_rows_match, frame
+from tests.support import assert_rows_match, frame, settings
 
 
 def groups_of(labelled):
@@ -22,12 +22,15 @@ def groups_of(labelled):
     return sorted(map(sorted, groups.values()))
 
 
-def test_components_of_a_long_chain_a_star_and_scraps(spark):
+@pytest.mark.parametrize("batch_rows", ["1", "10000"], ids=["in pieces", "at once"])
+def test_components_of_a_long_chain_a_star_and_scraps(spark, batch_rows):
     rng = random.Random(4)
-    edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 200)]
-    edges += [tuple(rng.sample(range(1000, 1300), 2)) for _ in range(130)]
+    edges = [(n, n + 1) for n in range(3000)] + [(-1, -n) for n in range(2, 200)]
+    edges += [tuple(rng.sample(range(4000, 4300), 2)) for _ in range(130)]
     noise = [(5000, 5000), (None, 1), *edges[:9], *(edge[::-1] for edge in edges[:9])]
-    found = connected_components(frame(spark, edges + noise, "u bigint, v bigint").repartition(3))
+    graph = frame(spark, rng.sample(edges, len(edges)) + noise, "u bigint, v bigint")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = connected_components(graph)
     assert groups_of(found.collect()) == connected_groups([], edges)
 
 

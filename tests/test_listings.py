@@ -58,7 +58,8 @@ def test_the_price_model_beats_a_flat_rate_on_later_listings(spark, store, sampl
 
     strange = {**ORDINARY_FLAT, "locality_name": "Nowhere", "city_centers_nearest": 1e200}
     bare = {"total_area": 1e-9, "first_day_exposition": "9999-01-01T00:00:00"}
-    new = cleaning.repair_listings(frame(spark, [strange, bare], "listings"), cleaning.Fills(None, {}))
+    no_fills = cleaning.Fills(None, {})
+    new = cleaning.repair_listings(frame(spark, [strange, bare], "listings"), no_fills)
     valued = valuation.with_market_value(load_model(store, valuation.MODEL), new)
     assert all(0 < price < math.inf for (price,) in valued.select("predicted_price").collect())
 
@@ -95,7 +96,8 @@ def test_planted_oddities_are_flagged_and_few_others(spark, sample):
 
 
 def test_the_study_writes_every_table_from_a_tab_separated_file(spark, store, odd, tmp_path):
-    export_delimited(Datasets(spark, odd).read("listings"), str(tmp_path / "listings.tsv"), sep="\t")
+    raw = Datasets(spark, odd).read("listings")
+    export_delimited(raw, str(tmp_path / "listings.tsv"), sep="\t")
     run_price_study(Datasets(spark, str(tmp_path)), store, queries.MAIN_CITY)
     statements = {
         "listings": "featured_listings",

@@ -92,7 +92,8 @@ def test_an_earlier_visit_moves_a_user_and_reprices_both_days(spark, store):
     table.merge(2, *usable_logs(spark, [(user, "ads", "09.01.2024 10:00") for user in (1, 3, 5)]))
 
     found = table.read().select("user_id", F.month("dt"), "acquisition_cost", "first_delivery")
-    assert_rows_match(found, [(1, 1, 2, 1), (2, 2, 10, 1), (3, 1, 2, 1), (4, 4, 0, 1), (5, 1, 2, 2)])
+    expected = [(1, 1, 2, 1), (2, 2, 10, 1), (3, 1, 2, 1), (4, 4, 0, 1), (5, 1, 2, 2)]
+    assert_rows_match(found, expected)
     assert_rows_match(table.read().filter("payer").select("user_id"), [(5,)])
     assert data_files(store.path("profiles"))["2024-04-01"] == untouched
 

@@ -33,7 +33,7 @@ BOXED = Selector("p", inside=Selector("div", "box"))
         ("<b class=note>a<style>b{}</style>c</b>", NOTE, ["ac"]),
         ("<ul><li class=note>a<li class=note>b</ul>c", NOTE, ["a", "b"]),
         ("<a href='?a=1&amp;b&region=2'><a><a HREF = x/y>", HREF, ["?a=1&b&region=2", None, "x/y"]),
-        ("<p>0</p><div class=box><div><p>1</div><pre>x</pre><p>2<p></div><p>3", BOXED, ["1", "2", ""]),
+        ("<p>0<div class=box><div><p>1</div><pre>x</pre><p>2<p></div><p>3", BOXED, ["1", "2", ""]),
         ("<div class=box></div><div class=box><p>1</p></div>", BOXED, []),
         ("<p>1</p>", BOXED, []),
     ],

@@ -87,4 +87,5 @@ def test_each_page_is_parsed_once(spark, sample, final_plan):
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark, final_plan):
     rows = spark.range(0, 100, 1, 2).withColumn("key", F.col("id") % 2)
-    assert re.search("WindowGroupLimit.*Partial", final_plan(top_rows(rows, ["id"], 3, "n", ["key"])))
+    plan = final_plan(top_rows(rows, ["id"], 3, "n", ["key"]))
+    assert re.search("WindowGroupLimit.*Partial", plan)

@@ -15,7 +15,7 @@ from tests.support import assert_rows_match, at, frame
 POINTS = {"low": 0, "p10": 0.1, "third": 1 / 3, "median": 0.5, "high": 1}
 
 
-@pytest.mark.parametrize("sort_limit", [0, SORT_LIMIT], ids=["by buckets", "directly"])
+@pytest.mark.parametrize("sort_limit", [0, 499, SORT_LIMIT])
 def test_quantiles_equal_numpy(spark, sort_limit):
     rng = np.random.default_rng(1)
     groups = {
@@ -28,8 +28,8 @@ def test_quantiles_equal_numpy(spark, sort_limit):
     rows = [(key, float(x)) for key, values in groups.items() for x in values]
     rows += [("single", None), ("single", math.nan), ("no values", None)]
     counts = frequencies(frame(spark, rows, "key string, x double").repartition(5), ["key"], "x")
-    found = {key: rest for key, *rest in quantiles_of(counts, ["key"], POINTS, sort_limit).collect()}
-    assert found == {
+    found = quantiles_of(counts, ["key"], POINTS, sort_limit).collect()
+    assert {key: rest for key, *rest in found} == {
         key: pytest.approx(np.quantile(values, list(POINTS.values())), rel=1e-13, abs=0)
         for key, values in groups.items()
     }
@@ -64,7 +64,8 @@ def test_a_value_on_the_fence_is_no_outlier(spark):
 def test_histogram_edges(spark):
     table = frame(spark, [(x, 3, None) for x in (0, 5, 10, 11)], "x int, same int, none int")
     layout = {"x": profiling.Bins(2, 0, 10), "same": profiling.Bins(2), "none": profiling.Bins(2)}
-    expected = [("x", 0, 0, 5, 1), ("x", 1, 5, 10, 2), ("same", 0, 2.5, 3, 0), ("same", 1, 3, 3.5, 4)]
+    expected = [("x", 0, 0, 5, 1), ("x", 1, 5, 10, 2)]
+    expected += [("same", 0, 2.5, 3, 0), ("same", 1, 3, 3.5, 4)]
     assert_rows_match(profiling.histogram(table, layout), expected)
 
 
@@ -93,7 +94,8 @@ def test_renaming_and_casting_turn_misfits_into_null(spark):
 
 def test_each_mean_of_a_ratio_skips_its_own_nulls(spark):
     flats = frame(spark, [(20.0, 40.0), (None, 80.0), (40.0, 60.0)], "living double, total double")
-    filled = cleaning.impute_by_ratio(flats, cleaning.mean_ratios(flats, ["living"], "total"), "total")
+    ratios = cleaning.mean_ratios(flats, ["living"], "total")
+    filled = cleaning.impute_by_ratio(flats, ratios, "total")
     assert_rows_match(filled, [(20.0, 40.0), (40.0, 80.0), (40.0, 60.0)])
 
 
@@ -110,5 +112,6 @@ def test_sparse_correlation_matrix_equals_the_dense_one(spark):
     rows += [(user, "constant", 3) for user in range(200)]
     counts = frame(spark, rows, "user int, name string, n bigint").repartition(3)
     expected = [("abc"[x], "abc"[y], r) for (x, y), r in np.ndenumerate(np.corrcoef(dense.T))]
-    expected += {(*pair, None) for c in [*"abc", "constant"] for pair in [(c, "constant"), ("constant", c)]}
+    names = [*"abc", "constant"]
+    expected += [(x, y, None) for x in names for y in names if "constant" in (x, y)]
     assert_rows_match(correlation.correlation_matrix(counts, "user", "name", "n"), expected)

@@ -74,11 +74,12 @@ def test_a_revision_applies_once_even_if_publishing_is_cut_short(spark, table, m
     def increment():
         return table.read().withColumn("n", F.col("n") + 1), [1, 2]
 
+    def replace_half(target, rows, partitions, replace=Table.replace):
+        replace(target, rows.filter("part = 1"), partitions)
+
     table.replace(frame(spark, [(1, 0), (2, 0)], ROWS))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        replace = Table.replace
-        half_done = stopping_after(lambda t, rows, parts: replace(t, rows.filter("part = 1"), parts))
-        patch.setattr(Table, "replace", half_done)
+        patch.setattr(Table, "replace", stopping_after(replace_half))
         table.revise("first", increment)
     assert_rows_match(table.read(), [(1, 1)])
 

@@ -47,7 +47,7 @@ def test_only_drops_past_three_deviations_alert(spark):
     today = at("2025-03-10 09:00")
     usual = {14: 5000, 13: 90, 5: None, 2: 100, 1: 110}
     series = {str(value): {**usual, 0: value} for value in (69, 70, 200)} | {"new": {1: 99, 0: 1}}
-    rows = [(k, today - timedelta(days=d), v) for k, past in series.items() for d, v in past.items()]
+    rows = [(k, today - timedelta(d), v) for k, past in series.items() for d, v in past.items()]
     rows.append(("69", today - timedelta(days=1, minutes=15), 1))
     history = frame(spark, rows, "series string, time timestamp, n int")
     scores = score_drops(history, "time", ["n"], ["series"]).filter(F.col("time") == today)
@@ -62,7 +62,8 @@ def test_only_drops_past_three_deviations_alert(spark):
 
 
 def test_a_saved_linear_model_scores_unseen_and_incomplete_rows(spark, store):
-    rows = [(town, x, 2.0 * x + lift) for town, lift in (("a", 1), ("b", 3)) for x in range(-50, 51)]
+    lifts = {"a": 1, "b": 3}
+    rows = [(town, x, 2.0 * x + lift) for town, lift in lifts.items() for x in range(-50, 51)]
     training = frame(spark, rows, "town string, x int, y double")
     save_model(store, "model", fit_linear(training, ["x", "1"], "town", F.col("y")))
     cases = [("a", 10.0, 21.0), ("b", None, 3.0), ("new", 0.0, 2.0), (None, math.inf, 2.0)]
@@ -75,7 +76,8 @@ def test_logistic_model_recovers_its_slope(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=4000)
     hits = rng.random(4000) < 1 / (1 + np.exp(1 - 1.5 * x))
-    table = frame(spark, zip("a" * 4000, x.tolist(), hits.tolist()), "c string, x double, y boolean")
+    rows = zip("a" * 4000, x.tolist(), hits.tolist())
+    table = frame(spark, rows, "c string, x double, y boolean")
     model = fit_logistic(table, ["x"], "c", F.col("y"))
     assert (model.intercept, model.weights["x"]) == pytest.approx((-1, 1.5), abs=0.15)
 

@@ -37,7 +37,8 @@ def catch_up_after_a_stop(job, monkeypatch):
 
 
 def add_views(folder, times):
-    write_dataset(folder, "feed_actions", [{"user_id": 1, "time": t, "action": "view"} for t in times])
+    views = [{"user_id": 1, "time": time, "action": "view"} for time in times]
+    write_dataset(folder, "feed_actions", views)
     write_dataset(folder, "message_actions", [])
 
 
@@ -81,7 +82,8 @@ def test_a_late_event_unites_sessions_across_midnight(spark, store, tmp_path):
 def test_late_rows_revoke_an_alert_and_no_message_repeats(spark, store, tmp_path, monkeypatch):
     job = DropAlertStream(Datasets(spark, str(tmp_path)), store, "https://bi.example")
     now = at("2025-04-16 20:00")
-    add_views(tmp_path, [now - timedelta(days=d) for d, n in enumerate([2, 9, 10, 11]) for _ in range(n)])
+    counts = {3: 11, 2: 10, 1: 9, 0: 2}
+    add_views(tmp_path, [now - timedelta(days=d) for d, n in counts.items() for _ in range(n)])
     assert_rows_match(job.catch_up(), [(now, "views", 2.0, 3, 10.0, 7.0, -80.0)])
     assert store.outbox.read().isEmpty()
 

@@ -50,7 +50,7 @@ def test_vacancy_fields_fallbacks_and_reruns(spark, store, tmp_path):
         <div class=employer><p>Mill</p></div><a class=city><span>Town</span></a>
         <div class=job-body><div><p>one</p></div><p><b>two</b></p></div>
         <p class=posted>on <span>5 July ₽</span><span>*</span></p>"""
-    sparse = "<div class=employer><p>Mill</p><p>Village</p></div><div class=job-body><p>one</div><p>"
+    sparse = "<div class=employer><p>Mill<p>Village</div><div class=job-body><p>one</div><p>"
     stored = fetches(
         (JOB_LIST, 1, links("job", *(f"{JOB}{n}" for n in (1, 1, 2, 3, 4)))),
         (f"{JOB}1", 1, full),
@@ -84,7 +84,8 @@ def test_place_cards_pair_days_with_hours_or_are_skipped(spark, store, tmp_path)
         (f"{PLACE}1", "Main 1", "Mon : 9–5\nTue : ", "Park  80 m", ["ok", ""], [], [], now),
         (f"{PLACE}2", "", "", None, [], [], [], now),
     ]
-    assert_rows_match(places.run_place_harvest(Datasets(spark, str(tmp_path)), store, now), expected)
+    records = places.run_place_harvest(Datasets(spark, str(tmp_path)), store, now)
+    assert_rows_match(records, expected)
     assert_rows_match(store.load("skipped_cards"), [(f"{PLACE}3", 1, 0)])
 
 
