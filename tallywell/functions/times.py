@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions import ColumnOrName, to_column
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SECOND = timedelta(seconds=1)
 QUARTER_HOUR = timedelta(minutes=15)
 DAY = timedelta(days=1)
@@ -99,9 +100,14 @@ def week_start(column: ColumnOrName) -> Column:
     return F.trunc(utc_date(column), "week")
 
 
+def second_of_day(column: ColumnOrName) -> Column:
+    """Whole seconds since midnight UTC."""
+    return F.pmod(F.unix_seconds(column), F.lit(DAY // SECOND))
+
+
 def time_of_day(column: ColumnOrName) -> Column:
     """The UTC clock reading of a time, as ``HH:mm:ss``."""
-    second = F.pmod(F.unix_seconds(column), F.lit(DAY // SECOND))
+    second = second_of_day(column)
     parts = (F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
     return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
 
@@ -122,10 +128,15 @@ def calendar_parts(column: ColumnOrName) -> dict[str, Column]:
     }
 
 
-def within_days(column: ColumnOrName, first: date, last: date) -> Column:
-    """Whether the time falls on ``first`` to ``last``, as a range that reaches the file scan."""
+def within(column: ColumnOrName, start: date | datetime, end: date | datetime) -> Column:
+    """Whether ``start <= time < end``, as a comparison that reaches the file scan."""
     moment = to_column(column)
-    return (moment >= F.lit(as_instant(first))) & (moment < F.lit(as_instant(last + DAY)))
+    return (moment >= F.lit(as_instant(start))) & (moment < F.lit(as_instant(end)))
+
+
+def within_days(column: ColumnOrName, first: date, last: date) -> Column:
+    """Whether the time falls on one of the days from ``first`` to ``last``."""
+    return within(column, first, last + DAY)
 
 
 def shift_time(column: ColumnOrName, duration: timedelta) -> Column:

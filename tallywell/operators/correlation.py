@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import pearson
-from tallywell.operators.joins import lookup
+from tallywell.operators.joins import lookup, with_row
+from tallywell.operators.ranking import with_rank
 from tallywell.operators.reshape import to_long
 from tallywell.session import materialize
 
+TILE_WIDTH = 32
+
 
 def correlate(df: DataFrame, xs: Sequence[str], y: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``measure`` in ``xs``: its complete ``pairs`` with ``y``, and their ``r``."""
@@ -39,28 +40,39 @@ def pearson_from_sums(n: str, x: str, xx: str, y: str, yy: str, xy: str) -> Colu
     return F.expr(f"try_divide(double({n} * {xy} - {x} * {y}), {spread})")
 
 
-def correlation_matrix(counts: DataFrame, entity: str, label: str, count: str) -> DataFrame:
+def correlation_matrix(
+    counts: DataFrame, entity: str, label: str, count: str, tile_width: int = TILE_WIDTH
+) -> DataFrame:
     """``(x, y, r)`` for every ordered pair of labels, over all entities.
 
-    ``counts`` has one row per entity and label; an absent row means 0. Each entity becomes one
-    vector, and row ``x`` of the product matrix is the sum of those vectors weighted by ``x``.
-    Tasks add vectors up before the shuffle, so no pairs of rows are ever formed.
+    ``counts`` has one row per entity and label; an absent row means 0.
     """
-    entries = F.collect_list(F.struct(label, count))
-    entities = materialize(counts.groupBy(entity).agg(F.map_from_entries(entries).alias("counts")))
-    cells = entities.select("counts", F.explode("counts").alias("x", "weight"))
-    labels = F.lit(cells.agg(F.sort_array(F.collect_set("x"))).first()[0]).cast("array<string>")
-
-    dense = F.transform(labels, lambda name: F.zeroifnull(F.try_element_at("counts", name)))
-    weighted_sum = Summarizer.sum(array_to_vector(dense), F.col("weight"))
-    rows = cells.groupBy("x").agg(
-        *count_moments("weight"), vector_to_array(weighted_sum).alias("products")
-    )
-    rows = materialize(rows.withColumn("n", F.lit(entities.count())))
-
-    products = rows.select(
-        "x", "n", "total", "squares", F.inline(F.arrays_zip(labels.alias("y"), "products"))
+    counts = materialize(counts.select(entity, label, count).toDF("entity", "label", "n"))
+    moments = counts.groupBy("label").agg(*count_moments("n"))
+    labels = materialize(with_rank(moments, [], ["label"], "index", start=0))
+    size = max(labels.count(), 1)
+
+    cells = lookup(counts, labels.select("label", "index"), ["label"]).drop("label")
+    products = _product_sums(cells, min(size, tile_width))
+    xs, ys = (labels.toDF(axis, f"{axis}_sum", f"{axis}_squares", f"{axis}_index") for axis in "xy")
+    grid = xs.withColumn("y_index", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+    grid = grid.join(ys, "y_index").join(products, ["x_index", "y_index"], "left").fillna({"xy": 0})
+    grid = with_row(grid, counts.agg(F.count_distinct("entity").alias("entities")))
+    r = pearson_from_sums("entities", "x_sum", "x_squares", "y_sum", "y_squares", "xy")
+    return grid.select("x", "y", r.alias("r"))
+
+
+def _product_sums(cells: DataFrame, width: int) -> DataFrame:
+    """For every two label indexes, the sum ``xy`` over entities of the product of their counts.
+
+    An entity's counts are pivoted into rows of ``width`` columns, usually a single one. Each cell
+    scales those rows, and tasks add them up before the shuffle, so cells are never paired off.
+    """
+    columns = range(width)
+    tiles = cells.groupBy("entity", F.expr(f"index - index % {width} AS first_index")).agg(
+        *(F.expr(f"sum(IF(index % {width} = {c}, double(n), 0)) AS n_{c}") for c in columns)
     )
-    columns = rows.selectExpr("x AS y", "total AS y_total", "squares AS y_squares")
-    r = pearson_from_sums("n", "total", "squares", "y_total", "y_squares", "products")
-    return lookup(products, columns, ["y"]).select("x", "y", r.alias("r"))
+    scaled = ", ".join(f"sum(n * n_{c})" for c in columns)
+    rows = cells.join(tiles, "entity").groupBy("index", "first_index")
+    entries = rows.agg(F.expr(f"posexplode(array({scaled})) AS (position, xy)"))
+    return entries.selectExpr("index AS x_index", "first_index + position AS y_index", "xy")

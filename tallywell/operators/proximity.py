@@ -95,7 +95,7 @@ def _boxes(points: DataFrame, side: float) -> DataFrame:
         F.expr(_per_axis("min(point.{0})")).alias("low"),
         F.expr(_per_axis("max(point.{0})")).alias("high"),
     )
-    return cells.select("cell", F.struct(*cells.columns).alias("box"))
+    return materialize(cells.select("cell", F.struct(*cells.columns).alias("box")))
 
 
 def _neighbouring_boxes(boxes: DataFrame) -> DataFrame:

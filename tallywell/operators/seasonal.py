@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.numbers import TOLERANCE, percent
-from tallywell.functions.times import DAY, period_number, time_of_day
+from tallywell.functions.times import DAY, period_number, second_of_day
 from tallywell.operators.reshape import to_long
 
 BASELINE_DAYS = 13
@@ -29,7 +29,7 @@ def score_drops(
     takes at least two earlier values, and a rise never alerts.
     """
     baseline = (
-        Window.partitionBy(*by, "metric", time_of_day(time))
+        Window.partitionBy(*by, "metric", second_of_day(time))
         .orderBy(period_number(time, DAY))
         .rangeBetween(-baseline_days, -1)
     )

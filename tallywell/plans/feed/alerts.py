@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.times import DAY, QUARTER_HOUR, as_instant, elapsed, floor_time, iso_time
+from tallywell.functions.times import (
+    DAY,
+    EPOCH,
+    QUARTER_HOUR,
+    as_instant,
+    iso_time,
+    period_number,
+    within,
+)
 from tallywell.operators.seasonal import BASELINE_DAYS, SIGMAS, score_drops
 from tallywell.plans.feed.metrics import combined_actions, interval_metrics
 from tallywell.session import materialize
@@ -18,19 +28,19 @@ from tallywell.sources.store import Store
 
 # In the order in which a message lists them.
 METRICS = ("users", "likes", "views", "ctr", "messages")
+LOOKBACK = (BASELINE_DAYS + 1) * DAY
 
 
 def score_latest(actions: DataFrame, now: datetime, sigmas: float = SIGMAS) -> DataFrame:
     """Score each metric of the latest interval that had closed by ``now`` and has feed rows."""
-    now, start = as_instant(now), floor_time("time", QUARTER_HOUR)
-    recent = F.col("time").between(F.lit(now - (BASELINE_DAYS + 1) * DAY), F.lit(now))
-    closed = actions.filter(recent & (start < F.lit(now - QUARTER_HOUR)))
-    latest = closed.filter("feed_rows > 0").agg(F.max(start)).scalar()
-    # Only one interval per day belongs to the baseline, so all others stay out of the shuffle.
-    same_slot = elapsed(start, latest, QUARTER_HOUR) % (DAY // QUARTER_HOUR) == 0
-    history = interval_metrics(closed.filter(same_slot))
+    now = as_instant(now)
+    latest = _latest_interval(actions, now)
+    # Only one interval per day belongs to the baseline, so the scan can skip all others.
+    starts = (latest - days * DAY for days in range(BASELINE_DAYS + 1))
+    same_slot = reduce(operator.or_, (within("time", s, s + QUARTER_HOUR) for s in starts))
+    history = interval_metrics(actions.filter(same_slot & within("time", now - LOOKBACK, now)))
     scores = score_drops(history, "interval_start", METRICS, sigmas=sigmas)
-    return scores.filter(F.col("interval_start") == latest)
+    return scores.filter(F.col("interval_start") == F.lit(latest))
 
 
 def all_alerts(
@@ -79,3 +89,19 @@ def run_drop_alerts(inputs: Datasets, store: Store, now: datetime, dashboard: st
     scores = materialize(score_latest(actions, now))
     post_digests(alert_digests(scores.filter("is_alert"), dashboard), store.outbox)
     return scores
+
+
+def _latest_interval(actions: DataFrame, now: datetime) -> datetime:
+    """Start of the latest interval with feed rows that ended before ``now``, within two weeks.
+
+    Without one, it is the start of the latest closed interval, which then yields no scores.
+    """
+    closed_until = now - ((now - EPOCH) % QUARTER_HOUR or QUARTER_HOUR)
+    feed = actions.filter("feed_rows > 0")
+    # Unless the feed is down, the first and far cheaper look settles it.
+    for since in (closed_until - QUARTER_HOUR, now - LOOKBACK):
+        rows = feed.filter(within("time", since, closed_until))
+        number = rows.agg(F.max(period_number("time", QUARTER_HOUR))).first()[0]
+        if number is not None:
+            return EPOCH + number * QUARTER_HOUR
+    return closed_until - QUARTER_HOUR

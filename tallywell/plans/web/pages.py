@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.markup import Selector, select_all
-from tallywell.operators.joins import lookup, mark_exists
+from tallywell.operators.joins import mark_exists
 from tallywell.operators.ranking import latest_rows
 from tallywell.operators.reshape import union_all
 
@@ -46,7 +46,7 @@ def list_links(fetches: DataFrame, lists: ResultList) -> DataFrame:
 def linked_pages(fetches: DataFrame, lists: ResultList) -> DataFrame:
     """The current page of every url that a result list links to."""
     targets = list_links(fetches, lists).selectExpr("href AS url").distinct()
-    return current_pages(lookup(fetches, targets, ["url"], "left_semi"))
+    return current_pages(fetches).join(targets, "url", "left_semi")
 
 
 def crawl_frontier(

@@ -28,8 +28,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches per day or week would otherwise fall back to sorting after 128 groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # The JVM never compiles a longer method, and interpreting it is ten times as slow.
+    # The JVM never compiles a longer method; it would interpret it for every row.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A study runs many similar stages, whose generated classes can then be shared.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs a dozen JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

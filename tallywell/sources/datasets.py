@@ -37,7 +37,7 @@ class Datasets:
             return conform(self.spark.table(f"{database}.{name}"), schema)
         stem = f"{self.location}/{name}"
         if files.exists(self.spark, f"{stem}.parquet"):
-            return self.spark.read.schema(ddl(schema)).parquet(f"{stem}.parquet")
+            return self.spark.read.schema(ddl(schema)).parquet(f"{stem}.parquet").select(*schema)
         for suffix, sep in SEPARATORS.items():
             if files.exists(self.spark, f"{stem}.{suffix}"):
                 return read_delimited(self.spark, f"{stem}.{suffix}", schema, sep, self.multiline)
@@ -45,10 +45,13 @@ class Datasets:
 
     def stream(self, name: str) -> DataFrame:
         """The dataset's Parquet files as a stream: those present now, then each new one."""
-        if not files.exists(self.spark, f"{self.location}/{name}.parquet"):
+        schema, path = SCHEMAS[name], f"{self.location}/{name}.parquet"
+        if not files.exists(self.spark, path):
             raise FileNotFoundError(f"No Parquet dataset {name!r} in {self.location}")
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
+        if not files.is_folder(self.spark, path):
+            # Spark streams a single file only when it is named by a glob.
+            path = f"{self.location}/{{{name}.parquet}}"
+        reader = self.spark.readStream.schema(ddl(schema))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # As a glob, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.location}/{{{name}.parquet}}")
+        return reader.parquet(path).select(*schema)

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    system, location = _open(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's entries; none if the folder is absent."""
     system, location = _open(spark, f"{folder}/*")

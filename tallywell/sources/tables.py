@@ -61,10 +61,10 @@ class Table:
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
         written = set(map(str, observed.get["partitions"]))
-        unreached = set(map(str, partitions)) - written
-        for value in unreached and unreached.intersection(self.partitions()):
+        if unreached := set(map(str, partitions)) - written:
             nothing = literal_rows(self.spark, [], ddl(self.schema)).drop(column)
-            nothing.write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
+            for value in unreached.intersection(self.partitions()):
+                nothing.write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
         return sorted(written)
 
     def revise(self, version: str, build: Callable[[], Revision]) -> None:
@@ -75,13 +75,13 @@ class Table:
         publishes them again instead of building on a half-written table.
         """
         staged = files.read_note(self.spark, self._staged_note)
-        if staged and not staged["published"]:
+        if staged and staged != files.read_note(self.spark, self._published_note):
             self._publish(staged)
         if staged and staged["version"] == version:
             return
         rows, partitions = build()
         rows.select(*self.schema).write.parquet(self._staged_rows, mode="overwrite")
-        staged = {"version": version, "partitions": list(partitions), "published": False}
+        staged = {"version": version, "partitions": list(partitions)}
         files.write_note(self.spark, self._staged_note, staged)
         self._publish(staged)
 
@@ -101,10 +101,14 @@ class Table:
     def _staged_note(self) -> str:
         return f"{self.path}.staged/revision.json"
 
+    @property
+    def _published_note(self) -> str:
+        return f"{self.path}.staged/published.json"
+
     def _publish(self, staged: dict[str, Any]) -> None:
         rows = self.spark.read.schema(ddl(self.schema)).parquet(self._staged_rows)
         self.replace(rows, staged["partitions"])
-        files.write_note(self.spark, self._staged_note, {**staged, "published": True})
+        files.write_note(self.spark, self._published_note, staged)
 
     def _folders(self, partitions: Collection[Any] | None) -> str:
         values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywell.plans.feed import activity, alerts, audience, messenger, queries
 from tallywell.plans.feed.mart import ActivityMart
+from tallywell.plans.feed.metrics import combined_actions
 from tallywell.plans.feed.report import run_kpi_report
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.tables import Table
@@ -126,6 +127,22 @@ def test_the_alert_job_posts_once_and_only_for_a_drop(spark, store, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("now", "scored"),
+    [
+        ("2025-04-16 20:15:00", ("2025-04-15 20:00", 12)),
+        ("2025-04-16 20:15:01", ("2025-04-16 20:00", 13)),
+        ("2025-04-29 12:00:00", ("2025-04-16 20:00", 1)),
+        ("2025-05-01 12:00:00", None),
+    ],
+)
+def test_the_latest_closed_interval_and_its_baseline_lie_within_two_weeks(spark, now, scored):
+    feed = views(spark, *((1, f"2025-04-{day:02} 20:05", "a") for day in range(1, 17)))
+    scores = alerts.score_latest(combined_actions(feed, messages(spark)), at(now))
+    found = scores.filter("metric = 'views'").select("interval_start", "baseline_points")
+    assert_rows_match(found, [(at(scored[0]), scored[1])] if scored else [])
+
+
 def test_digests_list_every_dropped_metric(spark, sample):
     digests = queries.alert_digests(spark, sample).collect()
     assert_rows_match([row[:-1] for row in digests], expected_rows("alerting_intervals", sample))

@@ -105,7 +105,8 @@ def test_the_first_failed_requirement_names_the_outcome(spark):
     assert_rows_match(frame(spark, [c[:1] for c in cases], "x int").select("x", outcome), cases)
 
 
-def test_sparse_correlation_matrix_equals_the_dense_one(spark):
+@pytest.mark.parametrize("tile_width", [3, correlation.TILE_WIDTH])
+def test_sparse_correlation_matrix_equals_the_dense_one(spark, tile_width):
     dense = np.random.default_rng(2).poisson([0.2, 1, 30], (200, 3))
     dense[0, 2] = 10**7
     rows = [(u, "abc"[c], int(n)) for (u, c), n in np.ndenumerate(dense) if n]
@@ -114,4 +115,5 @@ def test_sparse_correlation_matrix_equals_the_dense_one(spark):
     expected = [("abc"[x], "abc"[y], r) for (x, y), r in np.ndenumerate(np.corrcoef(dense.T))]
     names = [*"abc", "constant"]
     expected += [(x, y, None) for x in names for y in names if "constant" in (x, y)]
-    assert_rows_match(correlation.correlation_matrix(counts, "user", "name", "n"), expected)
+    found = correlation.correlation_matrix(counts, "user", "name", "n", tile_width)
+    assert_rows_match(found, expected)

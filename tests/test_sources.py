@@ -14,6 +14,7 @@ from tallywell.sources.datasets import Datasets
 from tallywell.sources.delimited import export_delimited, read_delimited
 from tallywell.sources.tables import Table
 from tallywell.sources.warehouse import CatalogWarehouse, open_warehouse
+from tallywell.streaming.experiment import FunnelStream
 from tests.support import Stopped, assert_rows_match, at, day, frame, stopping_after
 
 ROWS = "part int, n int"
@@ -46,6 +47,15 @@ def test_datasets_are_found_as_files_and_as_catalog_tables(spark, tmp_path):
     assert_rows_match(Datasets(spark, "catalog:logs").read("message_actions"), expected)
 
 
+def test_a_dataset_may_lie_in_partition_folders(spark, store, tmp_path):
+    rows = [("home_view", device, at(f"2025-06-1{device}"), 246) for device in (1, 2)]
+    log = frame(spark, rows, "experiment_events").withColumn("load", F.col("device_id_hash"))
+    log.write.parquet(str(tmp_path / "experiment_events.parquet"), partitionBy="load")
+    inputs = Datasets(spark, str(tmp_path))
+    assert_rows_match(inputs.read("experiment_events"), rows)
+    assert FunnelStream(inputs, store).catch_up().agg(F.sum("devices")).first()[0] == 2
+
+
 @pytest.mark.parametrize("method", [Datasets.read, Datasets.stream])
 def test_a_missing_dataset_is_an_error(spark, tmp_path, method):
     with pytest.raises(FileNotFoundError, match="visits"):
@@ -97,13 +107,17 @@ def test_the_outbox_keeps_the_first_message_of_each_id(spark, store):
     assert_rows_match(store.outbox.read(), [("a", "one\ntwo"), ("b", "three")])
 
 
+def embedded_database(spark, folder):
+    """Derby, which Spark ships with. It runs inside the session's process and opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
+    return open_warehouse(spark, "jdbc:derby:memory:results;create=true")
+
+
 @pytest.fixture(params=["catalog", "jdbc"])
 def warehouse(request, spark, tmp_path):
     if request.param == "catalog":
         return open_warehouse(spark, "results").create(str(tmp_path / "it's here"))
-    # Spark ships with Derby, which runs inside the session's own process and opens no port.
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return open_warehouse(spark, "jdbc:derby:memory:results;create=true")
+    return embedded_database(spark, tmp_path)
 
 
 def test_loading_a_day_again_replaces_it(spark, warehouse):
@@ -114,6 +128,16 @@ def test_loading_a_day_again_replaces_it(spark, warehouse):
     assert_rows_match(stored, [(first, 3), (second, 2**63 - 1)])
 
 
+def test_a_jdbc_query_can_be_read_over_several_connections(spark, tmp_path):
+    database = embedded_database(spark, tmp_path)
+    rows = [(day("2025-01-01"), n) for n in range(9)]
+    database.load_days(frame(spark, rows, "DAY date, N bigint"), "numbers", "DAY")
+    split = {"partitionColumn": "N", "lowerBound": 0, "upperBound": 9, "numPartitions": 3}
+    result = database.read_query("SELECT * FROM numbers WHERE n > 0", **split)
+    assert_rows_match(result, rows[1:])
+    assert result.select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_an_unpartitioned_catalog_table_is_not_overwritten(spark, tmp_path):
     warehouse = CatalogWarehouse(spark, "legacy").create(str(tmp_path))
     rows = frame(spark, [(day("2025-01-01"), 1)], "day date, n bigint")
