@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,10 +30,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """Names of a folder's entries; none if the folder is absent."""
-    system, location = _open(spark, f"{folder}/*")
-    return [entry.getPath().getName() for entry in system.globStatus(location) or ()]
+def matches(spark: SparkSession, pattern: str) -> set[PurePosixPath]:
+    """The files and folders that match a glob."""
+    system, location = _open(spark, pattern)
+    found = system.globStatus(location) or ()
+    return {PurePosixPath(entry.getPath().toString()) for entry in found}
 
 
 @contextmanager

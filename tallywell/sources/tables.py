@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.operators.reshape import literal_rows
@@ -42,30 +42,25 @@ class Table:
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(self.path if partitions is None else folders).select(*self.schema)
 
-    def partitions(self) -> list[str]:
-        """The stored partitions, as text."""
-        prefix = f"{self.partition_by[0]}="
-        names = files.names_in(self.spark, self.path)
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    def partitions(self, **inner: Any) -> list[str]:
+        """The stored partitions as text, or those with an ``inner`` one such as ``batch=3``."""
+        pattern = "/".join([self._folders(None), *(f"{k}={v}" for k, v in inner.items())])
+        folders = (path.parts[-1 - len(inner)] for path in files.matches(self.spark, pattern))
+        return sorted(folder.partition("=")[2] for folder in folders)
 
-    def replace(self, rows: DataFrame, partitions: Collection[Any] = ()) -> list[str]:
-        """Replace each partition that ``rows`` reach, and return those partitions.
-
-        Any of the listed ``partitions`` that they don't reach is emptied.
-        """
-        column, observed = self.partition_by[0], Observation()
+    def replace(self, rows: DataFrame, partitions: Collection[Any] = ()) -> None:
+        """Replace each partition that ``rows`` reach, and empty the other listed ``partitions``."""
+        listed_files = f"{self._folders(partitions)}/*.parquet"
+        before = files.matches(self.spark, listed_files)
         # Rebalancing gives a small partition one file and splits a large one among tasks.
         rows = rows.select(*self.schema).hint("rebalance", *self.partition_by)
-        rows = rows.observe(observed, F.collect_set(column).alias("partitions"))
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
-        written = set(map(str, observed.get["partitions"]))
-        if unreached := set(map(str, partitions)) - written:
-            nothing = literal_rows(self.spark, [], ddl(self.schema)).drop(column)
-            for value in unreached.intersection(self.partitions()):
-                nothing.write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
-        return sorted(written)
+        unreached = {path.parent.name for path in before & files.matches(self.spark, listed_files)}
+        for folder in unreached:
+            nothing = rows.limit(0).drop(*self.partition_by)
+            nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def revise(self, version: str, build: Callable[[], Revision]) -> None:
         """Replace partitions by rows derived from the table itself, once per ``version``.
@@ -91,7 +86,7 @@ class Table:
 
     def done(self) -> list[str]:
         """The names passed to :meth:`mark_done` so far."""
-        return files.names_in(self.spark, f"{self.path}.done")
+        return [path.name for path in files.matches(self.spark, f"{self.path}.done/*")]
 
     @property
     def _staged_rows(self) -> str:

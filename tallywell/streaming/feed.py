@@ -34,8 +34,8 @@ class _ActionStream(StreamJob):
         """Store the batch's tallies per period and user; return all tallies of the same days."""
         labels = {"day": utc_date("time"), "batch": F.lit(batch_id)}
         journal = self.store.table("tallies", _TALLY_SCHEMA, *labels)
-        days = journal.replace(metrics.tally(batch, width).withColumns(labels))
-        return journal.read(days).drop(*labels)
+        journal.replace(metrics.tally(batch, width).withColumns(labels))
+        return journal.read(journal.partitions(batch=batch_id)).drop(*labels)
 
 
 class DailyKpiStream(_ActionStream):

@@ -65,10 +65,11 @@ def test_a_missing_dataset_is_an_error(spark, tmp_path, method):
 def test_replace_touches_only_reached_and_listed_partitions(spark, table):
     assert table.read().isEmpty()
     table.replace(frame(spark, [(1, 1), (2, 2), (3, 3)], ROWS))
-    assert table.replace(frame(spark, [(1, 10), (4, 40)], ROWS), [1, 2, 9]) == ["1", "4"]
+    table.replace(frame(spark, [(1, 10), (4, 40)], ROWS), [1, 2, 9])
+    assert table.partitions() == ["1", "2", "3", "4"]
     assert_rows_match(table.read(), [(1, 10), (3, 3), (4, 40)])
     assert_rows_match(table.read([2, 3, 9]), [(3, 3)])
-    assert table.replace(frame(spark, [], ROWS), [3]) == []
+    table.replace(frame(spark, [], ROWS), [3])
     assert_rows_match(table.read(), [(1, 10), (4, 40)])
 
 
