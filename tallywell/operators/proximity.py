@@ -25,7 +25,7 @@ EARTH_RADIUS = 6_371_000.0
 COMPARISON_LIMIT = 1024
 
 # Positions are whole tenths of a micrometre, so halving always ends at single points.
-_UNITS_PER_METRE = 1e7
+_RADIUS = EARTH_RADIUS * 1e7
 _AXES = ("x", "y", "z")
 # Half of the cells within two steps; each pair of cells is then met once.
 _OFFSETS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
@@ -35,17 +35,16 @@ def with_cluster(
     df: DataFrame, lat: str, lon: str, metres: float, comparison_limit: int = COMPARISON_LIMIT
 ) -> DataFrame:
     """Add a ``cluster`` key, shared by rows that steps of at most ``metres`` connect."""
-    radius = EARTH_RADIUS * _UNITS_PER_METRE
-    chord = 2 * radius * math.sin(metres / (2 * EARTH_RADIUS))
+    chord = 2 * _RADIUS * math.sin(metres / (2 * EARTH_RADIUS))
     side = chord / math.sqrt(3)
 
     north, east = F.radians(lat), F.radians(lon)
     unit = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
-    point = F.struct(*(F.rint(part * radius).alias(axis) for part, axis in zip(unit, _AXES)))
+    point = F.struct(*(F.rint(part * _RADIUS).alias(axis) for part, axis in zip(unit, _AXES)))
     node = F.expr(_cell(side)).cast("string")
     placed = materialize(df.withColumn("point", point).withColumn("node", node))
 
-    points = placed.select("node", "point").distinct()
+    points = materialize(placed.select("node", "point").distinct())
     components = connected_components(_cell_links(points, chord, side, comparison_limit))
     clustered = lookup(placed, components, ["node"], "left")
     return clustered.select(*df.columns, F.coalesce("component", "node").alias("cluster"))
@@ -59,7 +58,7 @@ def _cell_links(points: DataFrame, chord: float, side: float, comparison_limit:
     is_small = f"double(a.points) * b.points <= {comparison_limit}"
 
     links = []
-    pairs = _neighbouring_boxes(_boxes(points, side))
+    pairs = _neighbouring_boxes(_boxes(points, side), side)
     while True:
         pairs = materialize(pairs.filter(boxes_touch))
         proven = pairs.filter(samples_touch).selectExpr(*ends).distinct()
@@ -74,19 +73,6 @@ def _cell_links(points: DataFrame, chord: float, side: float, comparison_limit:
         pairs = _halved_boxes(crowded, _boxes(points, side))
 
 
-def _per_axis(template: str) -> str:
-    return "struct(" + ", ".join(f"{template.format(axis)} AS {axis}" for axis in _AXES) + ")"
-
-
-def _cell(side: float) -> str:
-    return _per_axis(f"floor(point.{{0}} / {side!r}D)")
-
-
-def _within(chord: float, difference: str) -> str:
-    squares = " + ".join(f"pow({difference.format(axis)}, 2)" for axis in _AXES)
-    return f"{squares} <= {chord * chord!r}D"
-
-
 def _boxes(points: DataFrame, side: float) -> DataFrame:
     """Per occupied cell: its top-level cell, number of points, one of them, and their bounds."""
     cells = points.groupBy("node", F.expr(_cell(side)).alias("cell")).agg(
@@ -98,28 +84,51 @@ def _boxes(points: DataFrame, side: float) -> DataFrame:
     return materialize(cells.select("cell", F.struct(*cells.columns).alias("box")))
 
 
-def _neighbouring_boxes(boxes: DataFrame) -> DataFrame:
+def _neighbouring_boxes(boxes: DataFrame, side: float) -> DataFrame:
+    """Boxes ``a`` and ``b`` that are at most two cells apart along every axis."""
     steps = ", ".join(f"struct({x} AS x, {y} AS y, {z} AS z)" for x, y, z in _OFFSETS)
     wanted = boxes.selectExpr("cell AS own", f"explode(array({steps})) AS step").selectExpr(
         "own", f"{_per_axis('own.{0} + step.{0}')} AS other"
     )
-    found = wanted.join(boxes.toDF("other", "b"), "other")
-    return found.join(boxes.toDF("own", "a"), "own").select("a", "b")
+    # Two thirds of them lie wholly above or below the ground, and need not be looked up.
+    on_surface = f"abs(sqrt({_squared('other.{0} + 0.5D')}) - {_RADIUS / side!r}D) < 0.87"
+    found = _attach(wanted.filter(on_surface), "other", boxes, "b")
+    return _attach(found, "own", boxes, "a")
 
 
 def _halved_boxes(pairs: DataFrame, halves: DataFrame) -> DataFrame:
+    """Each pair of boxes replaced by the pairs of their occupied eighths."""
     by_parent = halves.selectExpr(_per_axis("shiftright(cell.{0}, 1)"), "box")
     parents = pairs.selectExpr("a.cell AS own", "b.cell AS other")
-    split = parents.join(by_parent.toDF("own", "a"), "own")
-    return split.join(by_parent.toDF("other", "b"), "other").select("a", "b")
+    return _attach(_attach(parents, "own", by_parent, "a"), "other", by_parent, "b")
 
 
 def _compare_points(pairs: DataFrame, points: DataFrame, chord: float, side: float) -> DataFrame:
+    """The links that the points of sparsely filled pairs of boxes prove."""
     members = points.selectExpr(_cell(side), "point")
-    return (
-        pairs.selectExpr("node_a", "node_b", "a.cell AS own", "b.cell AS other")
-        .join(members.toDF("own", "p"), "own")
-        .join(members.toDF("other", "q"), "other")
-        .filter(_within(chord, "p.{0} - q.{0}"))
-        .select("node_a", "node_b")
-    )
+    cells = pairs.selectExpr("node_a", "node_b", "a.cell AS own", "b.cell AS other")
+    compared = _attach(_attach(cells, "own", members, "p"), "other", members, "q")
+    return compared.filter(_within(chord, "p.{0} - q.{0}")).select("node_a", "node_b")
+
+
+def _attach(df: DataFrame, cell: str, contents: DataFrame, name: str) -> DataFrame:
+    """Swap a cell column for what a ``(cell, value)`` table holds in that cell."""
+    # Three plain numbers sort several times as fast as one struct.
+    keyed = contents.toDF(cell, name).select(f"{cell}.*", name)
+    return df.select("*", f"{cell}.*").join(keyed, list(_AXES)).drop(cell, *_AXES)
+
+
+def _per_axis(template: str) -> str:
+    return "struct(" + ", ".join(f"{template.format(axis)} AS {axis}" for axis in _AXES) + ")"
+
+
+def _cell(side: float) -> str:
+    return _per_axis(f"floor(point.{{0}} / {side!r}D)")
+
+
+def _squared(component: str) -> str:
+    return " + ".join(f"pow({component.format(axis)}, 2)" for axis in _AXES)
+
+
+def _within(chord: float, difference: str) -> str:
+    return f"{_squared(difference)} <= {chord * chord!r}D"
