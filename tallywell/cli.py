@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tallywell.operators.cohorts import HORIZON
-from tallywell.plans.app.propensity import run_propensity_model
+from tallywell.plans.app.propensity import run_propensity_model, run_scoring
 from tallywell.plans.app.study import run_behaviour_study
 from tallywell.plans.experiment.evaluation import Experiment, run_experiment_report
 from tallywell.plans.feed.alerts import run_drop_alerts
@@ -20,13 +20,14 @@ from tallywell.plans.feed.report import run_kpi_report
 from tallywell.plans.games.catalogue import PLANNING_FROM_YEAR
 from tallywell.plans.games.study import run_market_study
 from tallywell.plans.listings.study import run_price_study
-from tallywell.plans.listings.valuation import run_price_model
+from tallywell.plans.listings.valuation import run_price_model, run_valuation
 from tallywell.plans.marketing.logs import LOGS, run_files_load
 from tallywell.plans.marketing.profile_table import ProfileTable
 from tallywell.plans.marketing.study import run_payback_study
 from tallywell.plans.web.geocoding import run_geocoding
 from tallywell.plans.web.places import run_place_harvest
 from tallywell.plans.web.vacancies import run_vacancy_harvest
+from tallywell.queries import all_queries
 from tallywell.session import build_session, temporary_steps
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
@@ -68,6 +69,11 @@ def _report_experiment(
     run_experiment_report(inputs, store, Experiment(tuple(controls), treatment, tuple(steps)))
 
 
+def _save_query(inputs: Datasets, store: Store, name: str) -> None:
+    """Run any analysis with its standard settings, and save the result under its name."""
+    store.save(name, all_queries()[name](inputs.spark, inputs.location))
+
+
 def _streaming(job: type[StreamJob]) -> Callable[..., None]:
     def run(inputs: Datasets, store: Store, every: str | None, **settings: Any) -> None:
         job(inputs, store, **settings).start(every).awaitTermination()
@@ -88,13 +94,16 @@ JOBS: dict[str, tuple[Callable[..., Any], list[str]]] = {
     "payback-study": (run_payback_study, ["observation-date", "horizon"]),
     "behaviour-study": (run_behaviour_study, []),
     "propensity-model": (run_propensity_model, ["holdout-from"]),
+    "score-users": (run_scoring, ["model-folder"]),
     "experiment-report": (_report_experiment, ["controls", "treatment", "steps"]),
     "game-study": (run_market_study, ["since"]),
     "flat-study": (run_price_study, ["city"]),
     "price-model": (run_price_model, ["holdout-from"]),
+    "price-listings": (run_valuation, ["model-folder"]),
     "vacancy-harvest": (run_vacancy_harvest, []),
     "place-harvest": (run_place_harvest, ["loaded-at"]),
     "geocoding": (run_geocoding, []),
+    "query": (_save_query, ["name"]),
     "stream-intervals": (_streaming(IntervalMetricStream), ["every"]),
     "stream-closed-intervals": (_streaming(ClosedIntervalStream), ["every", "lateness"]),
     "stream-alerts": (_streaming(DropAlertStream), ["every", "dashboard"]),
@@ -116,6 +125,8 @@ def _options(now: datetime) -> dict[str, dict[str, Any]]:
         "now": {**moment, "help": "clock time, in UTC unless it names a zone"},
         "loaded-at": {**moment, "help": "time stamped on the records"},
         "dashboard": {"required": True, "help": "link at the end of each message"},
+        "model-folder": {"required": True, "help": "output of the job that fitted the model"},
+        "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
         "late-input": {"required": True, "help": "folder of the late rows"},
         "delivery": {"type": int, "required": True, "help": "number that makes a replay harmless"},
         "horizon": {"type": int, "default": HORIZON, "help": "lifetime days to follow"},
@@ -153,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--table", required=True, help="result table, created if absent")
     load.add_argument("--query", default=DAILY_SUMMARY_QUERY, help="default: messages per day")
     load.add_argument("--day", default="day", help="the result's date column")
+    jobs.add_parser("list", help="List the analyses that the query job can run.")
     return parser
 
 
@@ -160,6 +172,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the job that the command line names."""
     settings = vars(build_parser().parse_args(argv))
     name = settings.pop("job")
+    if name == "list":
+        print("\n".join(f"{key}: {query.__doc__}" for key, query in all_queries().items()))
+        return
     spark = spark or build_session(f"tallywell {name}")
     if name == "warehouse-load":
         run_warehouse_load(open_warehouse(spark, settings.pop("warehouse")), **settings)

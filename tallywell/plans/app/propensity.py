@@ -1,4 +1,4 @@
-"""A model of which users view sellers' contacts, judged by everything else they do."""
+"""A model of which users view sellers' contacts, told from everything else they do."""
 
 from __future__ import annotations
 
@@ -14,14 +14,14 @@ from tallywell.plans.app.behaviour import ACTIONS, event_matrix
 from tallywell.plans.app.events import CONTACTS, AppLog, user_actions
 from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
-from tallywell.sources.models import save_model
+from tallywell.sources.models import load_model, save_model
 from tallywell.sources.store import Store
 
 MODEL = "propensity_model"
 
 # A call can only follow a view of the contacts, so both would give the answer away.
-_COUNTS = [f"n_{name}" for name in (*ACTIONS, "other") if name not in (CONTACTS, "contacts_call")]
-FEATURES = [*(f"log1p({count})" for count in _COUNTS), *(f"{count} > 0" for count in _COUNTS)]
+TELLTALES = (CONTACTS, "contacts_call")
+FEATURES = [f"log1p(n_{name})" for name in (*ACTIONS, "other") if name not in TELLTALES]
 
 
 def user_features(log: AppLog) -> DataFrame:
@@ -55,3 +55,10 @@ def run_propensity_model(inputs: Datasets, store: Store, holdout_from: date) ->
     scores = store.save("user_scores", score_users(model, users).select("user_id", *flags, "score"))
     store.save("holdout_quality", ranking_quality(scores.filter("holdout")))
     return scores
+
+
+def run_scoring(inputs: Datasets, store: Store, model_folder: str) -> DataFrame:
+    """Score the users of a new log with a saved model."""
+    model = load_model(Store(store.spark, model_folder), MODEL)
+    scores = score_users(model, user_features(AppLog.read(inputs)))
+    return store.save("new_user_scores", scores.select("user_id", "score"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import earliest, sums
@@ -19,16 +19,20 @@ STATUSES = ("retained", "new", "gone")
 SOURCES = ("organic", "ads")
 ROLLING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
 
-# 2^14 registers give a relative standard error of 0.8%.
-HLL_BITS = 14
+# A day's sketch samples 2^14 users, for a relative standard error of 0.8%.
+ROLLING_BITS = 14
 # A week's sketch samples 2^17 users. A status seen in 10,000 of them has an error of 1%.
-THETA_BITS = 17
-THETA_MIN_SAMPLE = 10_000
+FLOW_BITS = 17
+FLOW_MIN_SAMPLE = 10_000
 
 
 def visit_weeks(feed: DataFrame, run_date: date) -> DataFrame:
     """Each user's active weeks, and their status in the week of ``run_date``."""
-    return _weeks_by_user(feed).withColumn("status", _status_in(F.lit(monday_of(run_date))))
+    weeks = F.sort_array(F.collect_list("week")).alias("weeks_visited")
+    current = monday_of(run_date)
+    now, before = (F.array_contains("weeks_visited", F.lit(w)) for w in (current, current - WEEK))
+    status = F.when(now & before, "retained").when(now, "new").when(before, "gone")
+    return _user_weeks(feed).groupBy("user_id").agg(weeks).withColumn("status", status)
 
 
 def audience_flow(feed: DataFrame, run_date: date) -> DataFrame:
@@ -37,14 +41,20 @@ def audience_flow(feed: DataFrame, run_date: date) -> DataFrame:
     ``new`` means absent the week before, so it includes returners. ``gone`` is dated to the first
     absent week; for the week after ``run_date`` it is left out, since that hasn't begun.
     """
-    concerned = "array_union(weeks_visited, transform(weeks_visited, week -> date_add(week, 7)))"
-    user_weeks = _weeks_by_user(feed).withColumn("this_week", F.explode(F.expr(concerned)))
-    counts = user_weeks.groupBy("this_week", _status_in(F.col("this_week")).alias("status"))
-    return _as_flow(counts.agg(F.count("*").alias("users")), run_date)
+    week, in_order = F.col("week"), Window.partitionBy("user_id").orderBy("week")
+    following = F.date_add(week, 7)
+    was_here = F.lag(week).over(in_order) == F.date_sub(week, 7)
+    stays = F.lead(week).over(in_order).eqNullSafe(following)
+    moves = _user_weeks(feed).withColumns(
+        {"arrival": F.when(was_here, "retained").otherwise("new"), "exit": F.when(~stays, "gone")}
+    )
+    dated = F.stack(F.lit(2), week, "arrival", following, "exit").alias("this_week", "status")
+    statuses = moves.select(dated).dropna().groupBy("this_week", "status")
+    return _as_flow(statuses.agg(F.count("*").alias("users")), run_date)
 
 
 def estimated_audience_flow(
-    feed: DataFrame, run_date: date, bits: int = THETA_BITS, min_sample: int = THETA_MIN_SAMPLE
+    feed: DataFrame, run_date: date, bits: int = FLOW_BITS, min_sample: int = FLOW_MIN_SAMPLE
 ) -> DataFrame:
     """:func:`audience_flow` from one theta sketch per week, with no shuffle by user.
 
@@ -104,19 +114,21 @@ def rolling_active_users(feed: DataFrame) -> DataFrame:
     """Estimated distinct users over the last 1, 7 and 30 days, overall and by source.
 
     The log is read once into a sketch per day and source; the periods are unions of sketches.
+    Unlike HyperLogLog, theta sketches give the same estimate in whatever order rows come.
     """
     source = F.when(F.col("source").isin(*SOURCES), F.col("source")).alias("source")
     sketches = feed.groupBy(utc_date("time").alias("day"), source).agg(
-        F.count("*").alias("actions"), F.hll_sketch_agg("user_id", HLL_BITS).alias("users")
+        F.count("*").alias("actions"), F.theta_sketch_agg("user_id", ROLLING_BITS).alias("users")
     )
+    union = F.theta_union_agg("users", ROLLING_BITS)
     daily = (
         sketches.withColumn("segment", F.expr("explode(array_compact(array('all', source)))"))
         .groupBy("segment", "day")
-        .agg(F.sum("actions").alias("actions"), F.hll_union_agg("users").alias("users"))
+        .agg(F.sum("actions").alias("actions"), union.alias("users"))
     )
     calendar = Window.partitionBy("segment").orderBy(F.unix_date("day"))
     estimates = {
-        name: F.hll_sketch_estimate(F.hll_union_agg("users").over(calendar.rangeBetween(1 - n, 0)))
+        name: F.theta_sketch_estimate(union.over(calendar.rangeBetween(1 - n, 0)))
         for name, n in ROLLING_DAYS.items()
     }
     return daily.withColumns(estimates).drop("users")
@@ -139,15 +151,8 @@ def retention_by_source(feed: DataFrame, horizon: int = cohorts.HORIZON) -> Data
     return cohorts.retention(materialize(cohort), rows, "time", by, horizon=horizon)
 
 
-def _weeks_by_user(feed: DataFrame) -> DataFrame:
-    weeks = feed.select("user_id", week_start("time").alias("week")).distinct()
-    return weeks.groupBy("user_id").agg(F.sort_array(F.collect_list("week")).alias("weeks_visited"))
-
-
-def _status_in(week: Column) -> Column:
-    now = F.array_contains("weeks_visited", week)
-    before = F.array_contains("weeks_visited", F.date_sub(week, 7))
-    return F.when(now & before, "retained").when(now, "new").when(before, "gone")
+def _user_weeks(feed: DataFrame) -> DataFrame:
+    return feed.select("user_id", week_start("time").alias("week")).distinct()
 
 
 def _as_flow(counts: DataFrame, run_date: date) -> DataFrame:

@@ -5,4 +5,4 @@ SELECT outcome, count(j.outcome) AS listings,
        count(*) FILTER (ceiling_height <> height) AS repaired_heights
 FROM (VALUES ('no_floors_total'), ('no_locality'), ('ceiling_height'), ('last_price'), ('rooms'),
              ('total_area'), ('kept')) t(outcome)
-LEFT JOIN $judged_listings j USING (outcome) GROUP BY 1
+LEFT JOIN $screened_listings j USING (outcome) GROUP BY 1

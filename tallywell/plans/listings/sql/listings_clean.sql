@@ -3,7 +3,7 @@ WITH sized AS (
     SELECT *, avg(living_area) OVER () AS mean_living, avg(kitchen_area) OVER () AS mean_kitchen,
            avg(total_area) OVER () AS mean_total,
            try_strptime(first_day_exposition, '%Y-%m-%dT%H:%M:%S') AS published
-    FROM $judged_listings WHERE floors_total IS NOT NULL)
+    FROM $screened_listings WHERE floors_total IS NOT NULL)
 SELECT airports_nearest, trunc(coalesce(balcony, 0))::INT AS balcony, height AS ceiling_height,
        city_centers_nearest, days_exposition,
        CASE WHEN strftime(published, '%Y-%m-%dT%H:%M:%S') = first_day_exposition THEN published

@@ -6,6 +6,7 @@ lowers the value by a percentage, and each locality has a price level of its own
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,14 @@ from tallywell.operators.quantiles import QUARTILES, quantiles
 from tallywell.operators.regression import LinearModel, fit_linear
 from tallywell.operators.reshape import to_long
 from tallywell.plans.listings import cleaning
+from tallywell.sources import files
 from tallywell.sources.datasets import Datasets
-from tallywell.sources.models import save_model
+from tallywell.sources.models import load_model, save_model
 from tallywell.sources.store import Store
 
 MODEL = "price_model"
+_FILLS = f"{MODEL}/fills.json"
+
 # A ceiling of implausible height is valued as a usual one.
 USUAL_HEIGHT = 2.7
 FEATURES = [
@@ -83,10 +87,12 @@ def valuation_errors(valued: DataFrame, baseline_unit_price: float | None) -> Da
 def run_price_model(inputs: Datasets, store: Store, holdout_from: date) -> DataFrame:
     """Fit on listings published before ``holdout_from``; save the model, values and errors."""
     is_held_out = F.col("first_day_exposition") >= F.lit(as_instant(holdout_from))
-    listings = _usable(cleaning.clean_listings(inputs.read("listings")))
-    training = listings.filter(~is_held_out)
-    model = fit_prices(training)
+    raw = inputs.read("listings")
+    fills = cleaning.Fills.fit(raw)
+    listings = _usable(cleaning.clean_listings(raw, fills))
+    model = fit_prices(listings.filter(~is_held_out))
     save_model(store, MODEL, model)
+    files.write_note(store.spark, store.path(_FILLS), asdict(fills))
 
     shown = ["locality_name", "first_day_exposition", "rooms", "total_area", "last_price"]
     valued = with_market_value(model, listings)
@@ -97,10 +103,19 @@ def run_price_model(inputs: Datasets, store: Store, holdout_from: date) -> DataF
     return valued
 
 
+def run_valuation(inputs: Datasets, store: Store, model_folder: str) -> DataFrame:
+    """Price new listings with a saved model, filling their gaps as its training rows were."""
+    saved = Store(store.spark, model_folder)
+    model = load_model(saved, MODEL)
+    fills = cleaning.Fills(**files.read_note(store.spark, saved.path(_FILLS)))
+    listings = cleaning.repair_listings(inputs.read("listings"), fills)
+    return store.save("priced_listings", with_market_value(model, listings))
+
+
 def suspicious_listings(raw: DataFrame, deviations: float = SUSPICIOUS_DEVIATIONS) -> DataFrame:
     """Listings whose price is far from their market value or whose figures can't be true.
 
-    The model learns from clean listings but judges all, since cleaning trims the very offers that
+    The model learns from clean listings but screens all, since cleaning trims the very offers
     a moderator wants to see. ``price_z`` is the log of price over value, in robust deviations.
     """
     fills = cleaning.Fills.fit(raw)

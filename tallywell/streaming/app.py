@@ -37,12 +37,14 @@ class SessionStream(StreamJob):
     shortly before it or later, so older days are neither read nor rewritten.
     """
 
+    name = "live_sessions"
+
     def source(self) -> DataFrame:
         return self.inputs.stream("mobile_events")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id)
-        set_aside = self.store.table("invalid_events", _INVALID_SCHEMA, "batch")
+        set_aside = self.store.table("live_invalid_events", _INVALID_SCHEMA, "batch")
         set_aside.replace(invalid_events(batch).withColumn("batch", number))
 
         events = valid_events(batch).distinct()
@@ -50,7 +52,7 @@ class SessionStream(StreamJob):
         days = partition_values(events, "day")
         if not days:
             return
-        seen = self.store.table("seen_events", _SEEN_SCHEMA, "day", "batch")
+        seen = self.state.table("seen_events", _SEEN_SCHEMA, "day", "batch")
         earlier = seen.read(days).filter(F.col("batch") < batch_id)
         seen.replace(events.join(earlier, list(_EVENT), "left_anti").withColumn("batch", number))
         fresh = seen.read(days).filter(F.col("batch") == batch_id)
@@ -69,4 +71,4 @@ class SessionStream(StreamJob):
 
     @property
     def _sessions(self) -> Table:
-        return self.store.table("sessions", _SESSION_SCHEMA, "end_day")
+        return self.store.table(self.name, _SESSION_SCHEMA, "end_day")

@@ -19,6 +19,8 @@ class FunnelStream(StreamJob):
     A late row may move a first time or reveal a second group, so counts can fall as well as rise.
     """
 
+    name = "live_funnel"
+
     experiment: Experiment = Experiment()
     buckets: int = 16
 
@@ -27,13 +29,13 @@ class FunnelStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.experiment.devices(batch)
-        devices = self.store.table("devices", {**dict(changes.dtypes), "bucket": "int"}, "bucket")
+        devices = self.state.table("devices", {**dict(changes.dtypes), "bucket": "int"}, "bucket")
         upsert(devices, batch_id, changes, DEVICE, self._combined, self.buckets)
         funnel = self.experiment.funnel(devices.read())
-        self.store.save("funnel", funnel.select("exp_id", "step", "event_name", "devices"))
+        self.store.save(self.name, funnel.select("exp_id", "step", "event_name", "devices"))
 
     def read(self) -> DataFrame:
-        return self.store.load("funnel")
+        return self.store.load(self.name)
 
     def _combined(self, summaries: DataFrame) -> DataFrame:
         lowest = ["exp_id", *map(first_time_column, self.experiment.steps)]

@@ -33,7 +33,7 @@ class _ActionStream(StreamJob):
     def _touched_days(self, batch: DataFrame, batch_id: int, width: timedelta) -> DataFrame:
         """Store the batch's tallies per period and user; return all tallies of the same days."""
         labels = {"day": utc_date("time"), "batch": F.lit(batch_id)}
-        journal = self.store.table("tallies", _TALLY_SCHEMA, *labels)
+        journal = self.state.table("tallies", _TALLY_SCHEMA, *labels)
         journal.replace(metrics.tally(batch, width).withColumns(labels))
         return journal.read(journal.partitions(batch=batch_id)).drop(*labels)
 
@@ -41,6 +41,8 @@ class _ActionStream(StreamJob):
 class DailyKpiStream(_ActionStream):
     """Keeps one row of exact KPIs per day, the unfinished day included."""
 
+    name = "live_daily_kpis"
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._kpis.replace(metrics.daily_kpis(self._touched_days(batch, batch_id, DAY)))
 
@@ -49,12 +51,14 @@ class DailyKpiStream(_ActionStream):
 
     @property
     def _kpis(self) -> Table:
-        return self.store.table("daily_kpis", _KPI_SCHEMA, "day")
+        return self.store.table(self.name, _KPI_SCHEMA, "day")
 
 
 class IntervalMetricStream(_ActionStream):
     """Keeps one row of exact metrics per quarter hour, the unfinished one included."""
 
+    name = "live_interval_metrics"
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         intervals = metrics.interval_metrics(self._touched_days(batch, batch_id, QUARTER_HOUR))
         self._history.replace(intervals.withColumn("day", utc_date("interval_start")))
@@ -64,7 +68,7 @@ class IntervalMetricStream(_ActionStream):
 
     @property
     def _history(self) -> Table:
-        return self.store.table("interval_metrics", _INTERVAL_SCHEMA, "day")
+        return self.store.table(IntervalMetricStream.name, _INTERVAL_SCHEMA, "day")
 
 
 @dataclass(frozen=True)
@@ -75,16 +79,18 @@ class DropAlertStream(IntervalMetricStream):
     filling up and so always looks low; its message waits until a later interval has begun.
     """
 
+    name = "live_alerts"
+
     dashboard: str
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         # The history has 96 rows a day whatever the traffic, so all of it is scored anew.
         history = super().read()
-        drops = self.store.save("alerts", alerts.all_alerts(history))
+        drops = self.store.save(self.name, alerts.all_alerts(history))
         latest = history.agg(F.max("interval_start")).scalar()
         closed = drops.filter(F.col("interval_start") < latest)
         alerts.post_digests(alerts.alert_digests(closed, self.dashboard), self.store.outbox)
 
     def read(self) -> DataFrame:
-        return self.store.load("alerts")
+        return self.store.load(self.name)

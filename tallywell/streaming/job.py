@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,22 @@ from tallywell.sources.tables import Revision, Table, partition_values
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A stream whose progress and results lie in a store of its own.
+    """A stream that keeps the table ``name`` in its store, and its progress beside it.
 
     After a stop, Spark hands the unfinished batch to :meth:`process` again under the same number,
     so processing a batch twice must leave the same tables as processing it once.
     """
 
+    name: ClassVar[str]
+
     inputs: Datasets
     store: Store
 
+    @property
+    def state(self) -> Store:
+        """The stream's checkpoint and working tables."""
+        return Store(self.store.spark, self.store.path(f"{self.name}.state"))
+
     @abstractmethod
     def source(self) -> DataFrame:
         """The stream to consume."""
@@ -44,7 +52,7 @@ class StreamJob(ABC):
         """Start or resume: a batch ``every`` interval, or without one, until the input runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source().writeStream.foreachBatch(self._process_and_tidy).trigger(**trigger)
-        return writer.start(checkpointLocation=self.store.path("progress"))
+        return writer.start(checkpointLocation=self.state.path("checkpoint"))
 
     def catch_up(self) -> DataFrame:
         """Consume all rows that have arrived, then return the result."""

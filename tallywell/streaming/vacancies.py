@@ -26,6 +26,8 @@ _SCHEMA = {
 class VacancyStream(StreamJob):
     """Keeps the record of each vacancy's newest fetch, whatever order fetches arrive in."""
 
+    name = "live_vacancies"
+
     buckets: int = 16
 
     def source(self) -> DataFrame:
@@ -41,4 +43,4 @@ class VacancyStream(StreamJob):
 
     @property
     def _vacancies(self) -> Table:
-        return self.store.table("vacancies", _SCHEMA, "bucket")
+        return self.store.table(self.name, _SCHEMA, "bucket")

@@ -45,6 +45,8 @@ def closed_intervals(
 class ClosedIntervalStream(StreamJob):
     """Appends each quarter hour's final metrics to a table whose rows never change."""
 
+    name = "closed_intervals"
+
     lateness: timedelta
 
     def source(self) -> DataFrame:
@@ -59,4 +61,4 @@ class ClosedIntervalStream(StreamJob):
 
     @property
     def _closed(self) -> Table:
-        return self.store.table("closed_intervals", _SCHEMA, "batch")
+        return self.store.table(self.name, _SCHEMA, "batch")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallywell.plans.app import behaviour, paths, propensity, queries
@@ -12,9 +13,8 @@ from tallywell.plans.app.events import CONTACTS, AppLog, invalid_events, valid_e
 from tallywell.plans.app.study import run_behaviour_study
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.delimited import read_delimited
-from tallywell.sources.models import load_model
 from tests.brute_force import with_normal_verdict
-from tests.support import assert_rows_match, expected_rows, frame
+from tests.support import assert_rows_match, expected_rows, frame, write_dataset
 
 
 def test_double_taps_collapse_but_kinds_of_search_stay(spark):
@@ -49,7 +49,7 @@ def test_conversion_probability_is_the_limit_of_ever_longer_walks(spark, request
     assert_rows_match(queries.path_conversion_probability(spark, folder), expected)
 
 
-def test_propensity_ranks_held_out_converters_higher(spark, store, sample):
+def test_propensity_ranks_held_out_converters_higher(spark, store, sample, tmp_path):
     inputs = Datasets(spark, sample)
     scores = propensity.run_propensity_model(inputs, store, queries.HOLDOUT_FROM).collect()
     assert all(0 <= row.score <= 1 for row in scores)
@@ -58,10 +58,12 @@ def test_propensity_ranks_held_out_converters_higher(spark, store, sample):
     assert auc >= 0.65
     assert store.load("holdout_quality").first().auc == pytest.approx(auc, abs=0.01)
 
-    model = load_model(store, propensity.MODEL)
-    telltales = ("n_contacts_show", "n_contacts_call", "first_event_time", "first_contact_time")
-    blind = propensity.user_features(AppLog.read(inputs)).drop(*telltales)
-    rescored = propensity.score_users(model, blind).select("user_id", "score")
+    # Viewing contacts and calling must not move the score that a saved model gives.
+    for name in ("mobile_events", "mobile_sources"):
+        write_dataset(tmp_path, name, pq.read_table(f"{sample}/{name}.parquet"))
+    extra = [("2025-05-30 10:00:00", n, r.user_id) for r in scores for n in propensity.TELLTALES]
+    write_dataset(tmp_path, "mobile_events", extra)
+    rescored = propensity.run_scoring(Datasets(spark, str(tmp_path)), store, store.root)
     assert_rows_match(rescored, [(row.user_id, row.score) for row in scores])
 
 

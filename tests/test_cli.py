@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from tallywell.cli import JOBS, build_parser, main
+from tallywell.queries import all_queries
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.warehouse import CatalogWarehouse
 from tests.support import assert_rows_match, expected_rows, run_sql
@@ -18,6 +19,8 @@ REQUIRED = {
     "delivery": "1",
     "city": "Town",
     "lateness": "30",
+    "model-folder": "models",
+    "name": "spend_share",
 }
 
 
@@ -35,8 +38,9 @@ def test_options_fit_the_job(job):
     [
         (["activity-mart", "--run-date=2025-04-16"], "activity_mart", "daily_activity_mart"),
         (["profiles-merge", "--delivery=1"], "profiles", "user_profiles"),
+        (["query", "--name=spend_share"], "spend_share", "spend_share"),
         (["experiment-report"], "funnel", "experiment_funnel"),
-        (["stream-funnel", "--buckets=2"], "funnel", "stream_experiment_funnel"),
+        (["stream-funnel", "--buckets=2"], "live_funnel", "stream_experiment_funnel"),
     ],
 )
 def test_job_writes_its_table(spark, store, odd, arguments, table, statement):
@@ -44,6 +48,12 @@ def test_job_writes_its_table(spark, store, odd, arguments, table, statement):
     assert store.load(table).count() == len(expected_rows(statement, odd))
 
 
+def test_the_list_describes_every_query(capsys):
+    main(["list"])
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(all_queries()) and all(line.endswith(".") for line in lines)
+
+
 def test_warehouse_load(spark, odd, tmp_path):
     CatalogWarehouse(spark, "chat").create(str(tmp_path))
     Datasets(spark, odd).read("message_actions").write.saveAsTable("chat.message_actions")

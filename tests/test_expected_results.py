@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallywell.expected import expected_sql, has_expected_sql
+from tallywell.queries import all_queries
 from tallywell.sources.schemas import SCHEMAS
 from tests.support import assert_rows_match, run_sql, write_dataset
 
-AREAS = ("feed", "marketing", "quality", "app", "experiment", "games", "listings", "web")
-MODULES = [*(f"tallywell.plans.{area}.queries" for area in AREAS), "tallywell.streaming.queries"]
-QUERIES = {
-    name: query
-    for module in MODULES
-    for name, query in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
-    if query.__module__ == module and not name.startswith("_")
-}
+QUERIES = all_queries()
 # Reports with a fixed set of rows; all others are empty when their input is.
 ROWS_WITHOUT_INPUT = {
     "app_log_overview": 1,

@@ -18,7 +18,7 @@ def test_report_tables(spark, store, request, data):
     assert_rows_match(store.load("funnel"), expected_rows("experiment_funnel", folder))
 
 
-def test_leaks_are_judged_after_invalid_rows_are_set_aside(spark, store, tmp_path):
+def test_leaks_are_sought_after_invalid_rows_are_set_aside(spark, store, tmp_path):
     noon = at("2025-06-09 12:00")
     rows = [("home", 1, noon, 1), ("home", 1, None, 2), ("home", 1, noon, 0)]
     rows += [("cart", 2, noon, 1), ("home", 2, noon, 2)]

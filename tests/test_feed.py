@@ -176,6 +176,17 @@ def test_rolling_users_are_close_to_exact_counts(spark, sample):
     assert all(all(map(is_close, a[3:], b[3:])) for a, b in zip(estimates, exact))
 
 
+def test_rolling_estimates_of_a_large_audience_ignore_order_and_repeats(spark):
+    def estimates(feed):
+        return sorted(audience.rolling_active_users(feed).drop("actions").collect())
+
+    columns = ["id AS user_id", "timestamp_seconds(id) AS time", "string(NULL) AS source"]
+    feed = spark.range(0, 2 * 86400, 1, 1).selectExpr(*columns)
+    first, second = estimates(feed)
+    assert [first, second] == estimates(feed.union(feed).repartition(7))
+    assert is_close(second.dau, 86400) and is_close(second.wau, 2 * 86400)
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_circles_equal_a_flood_fill(spark, request, data):
     folder = request.getfixturevalue(data)

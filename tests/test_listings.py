@@ -11,12 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywell.expected import expand
-from tallywell.plans.listings import cleaning, prices, queries, valuation
+from tallywell.plans.listings import prices, queries, valuation
 from tallywell.plans.listings.study import run_price_study
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.delimited import export_delimited
-from tallywell.sources.models import load_model
-from tests.support import assert_rows_match, expected_rows, frame, run_sql
+from tests.support import assert_rows_match, expected_rows, frame, run_sql, write_dataset
 
 ORDINARY_FLAT = {
     "locality_name": queries.MAIN_CITY,
@@ -45,7 +44,7 @@ def test_price_bands_lie_near_their_rank(spark, request, data):
         assert n * pct / 100 <= bisect.bisect(ordered, price) + slack
 
 
-def test_the_price_model_beats_a_flat_rate_on_later_listings(spark, store, sample):
+def test_the_price_model_beats_a_flat_rate_on_later_listings(spark, store, sample, tmp_path):
     rows = valuation.run_price_model(Datasets(spark, sample), store, queries.HOLDOUT_FROM).collect()
     rate = statistics.median(r.last_price / r.total_area for r in rows if not r.holdout)
     later = [row for row in rows if row.holdout]
@@ -58,10 +57,10 @@ def test_the_price_model_beats_a_flat_rate_on_later_listings(spark, store, sampl
 
     strange = {**ORDINARY_FLAT, "locality_name": "Nowhere", "city_centers_nearest": 1e200}
     bare = {"total_area": 1e-9, "first_day_exposition": "9999-01-01T00:00:00"}
-    no_fills = cleaning.Fills(None, {})
-    new = cleaning.repair_listings(frame(spark, [strange, bare], "listings"), no_fills)
-    valued = valuation.with_market_value(load_model(store, valuation.MODEL), new)
-    assert all(0 < price < math.inf for (price,) in valued.select("predicted_price").collect())
+    write_dataset(tmp_path, "listings", [ORDINARY_FLAT, strange, bare])
+    priced = valuation.run_valuation(Datasets(spark, str(tmp_path)), store, store.root).collect()
+    assert all(0 < row.predicted_price < math.inf and row.kitchen_area for row in priced)
+    assert priced[0].predicted_price == pytest.approx(ORDINARY_FLAT["last_price"], rel=0.25)
 
 
 def test_held_out_prices_and_days_online_do_not_reach_the_model(spark, store, odd, tmp_path):

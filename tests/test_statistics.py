@@ -82,6 +82,14 @@ def test_logistic_model_recovers_its_slope(spark):
     assert (model.intercept, model.weights["x"]) == pytest.approx((-1, 1.5), abs=0.15)
 
 
+@pytest.mark.parametrize("fit", [fit_linear, fit_logistic])
+@pytest.mark.parametrize("rows", [[(1, 1)], [(1, 0), (2, 0)], [(1, 0), (2, 1)], [(3, 0), (3, 1)]])
+def test_degenerate_training_rows_still_give_a_finite_predictor(spark, fit, rows):
+    table = frame(spark, rows, "x int, y int").withColumn("c", F.lit("a"))
+    scored = fit(table, ["x"], "c", F.col("y")).apply(table, "guess")
+    assert all(math.isfinite(row.guess) for row in scored.collect())
+
+
 def test_a_missing_model_is_reported(store):
     with pytest.raises(FileNotFoundError):
         load_model(store, "absent")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallywell.plans.web.vacancies import VACANCY_PREFIX
+from tallywell.plans.web.vacancies import VACANCY_PREFIX, run_vacancy_harvest
 from tallywell.sources.datasets import Datasets
 from tallywell.streaming.app import SessionStream
 from tallywell.streaming.experiment import FunnelStream
@@ -21,6 +21,7 @@ from tests.support import (
     at,
     data_files,
     expected_rows,
+    run_sql,
     stopping_after,
     write_dataset,
 )
@@ -69,14 +70,14 @@ def test_a_late_event_unites_sessions_across_midnight(spark, store, tmp_path):
     times = ["2025-05-01 10:00:00", "2025-05-05 23:40:00", "2025-05-06 00:40:00"]
     write_dataset(tmp_path, "mobile_events", [(time, "map", "u") for time in times])
     assert job.catch_up().count() == 3
-    old_day = data_files(store.path("sessions"))["2025-05-01"]
+    old_day = data_files(store.path(job.name))["2025-05-01"]
 
     late = [("2025-05-06 00:10:00", "show_contacts", "u"), (f"{times[2]}.3", "map", "u")]
     write_dataset(tmp_path, "mobile_events", [*late, (None, "map", "u")])
     start, *united = map(at, times)
     assert_rows_match(job.catch_up(), [("u", start, start, 1, False), ("u", *united, 3, True)])
-    assert data_files(store.path("sessions"))["2025-05-01"] == old_day
-    assert store.load("invalid_events").count() == 1
+    assert data_files(store.path(job.name))["2025-05-01"] == old_day
+    assert store.load("live_invalid_events").count() == 1
 
 
 def test_late_rows_revoke_an_alert_and_no_message_repeats(spark, store, tmp_path, monkeypatch):
@@ -113,6 +114,17 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, store, tmp_path, monke
     assert_rows_match(records, [(5, "new"), (3, "won"), (2, "only")])
 
 
+def test_streamed_vacancies_include_those_of_the_batch_harvest(spark, store, sample):
+    inputs = Datasets(spark, sample)
+    streamed = VacancyStream(inputs, store).catch_up()
+    newest = f"""SELECT DISTINCT ON (url) url, page_id, fetched_at FROM stored_pages
+                 WHERE html IS NOT NULL AND starts_with(url, '{VACANCY_PREFIX}')
+                 ORDER BY fetched_at DESC, page_id DESC"""
+    assert_rows_match(streamed.select("url", "page_id", "fetched_at"), run_sql(newest, sample)[1])
+    harvested = run_vacancy_harvest(inputs, store)
+    assert harvested.exceptAll(streamed.select(harvested.columns)).isEmpty()
+
+
 def test_a_watermark_emits_each_interval_once_and_ignores_later_rows(spark, store, tmp_path):
     job = ClosedIntervalStream(Datasets(spark, str(tmp_path)), store, timedelta(hours=1))
     for clock_times in (["10:00", "10:50"], ["10:05", "11:20"], ["10:06", "13:00"]):
