@@ -21,14 +21,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.operators.joins import lookup
+from tallywell.operators.joins import salted_lookup
 from tallywell.session import materialize
 
 # The task function travels with its tasks, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Following a leader on to its own leader only joins nodes, and saves whole passes over the edges.
-_EXTRA_HOPS = 3
+_DOUBLINGS = 2
 # A task holds this many Arrow batches of edges at a time: a million edges by Spark's default.
 _BATCHES_IN_MEMORY = 100
 
@@ -44,12 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not graph.isEmpty():
         leaders = _choose_leaders(graph, seed=len(passes))
         passes.append(leaders)
-        graph = _simplified(_relabelled(_relabelled(graph, "a", leaders), "b", leaders))
+        graph = _contracted(graph, leaders)
 
     # Going backwards joins each pass's table only once, and to a smaller one.
     components = passes.pop()
     for leaders in reversed(passes):
-        components = materialize(_relabelled(leaders, "leader", components))
+        components = _followed(leaders, components)
     return components.toDF("node", "component")
 
 
@@ -63,10 +63,10 @@ def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
     hashed = graph.selectExpr("array(a, b)", f"array(xxhash64({seed}, a), xxhash64({seed}, b))")
     offers = hashed.toDF("ends", "hashes").mapInArrow(_local_offers, f"node {kind}, offer {kind}")
     lowest = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader")
-    leaders = nearest = materialize(offers.groupBy("node").agg(lowest))
-    for _ in range(_EXTRA_HOPS):
-        leaders = _relabelled(leaders, "leader", nearest)
-    return materialize(leaders)
+    leaders = materialize(offers.groupBy("node").agg(lowest))
+    for _ in range(_DOUBLINGS):
+        leaders = _followed(leaders, leaders)
+    return leaders
 
 
 def _local_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,6 +87,15 @@ def _local_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(roots)], ["node", "offer"])
 
 
-def _relabelled(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = lookup(df, leaders.toDF(column, "_new"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+def _contracted(graph: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The graph of the leaders. A hub's edges are spread over many tasks."""
+    edges = graph
+    for end in ("a", "b"):
+        edges = salted_lookup(edges, leaders.toDF(end, f"{end}_leader"), [end], census=graph)
+    return _simplified(edges.selectExpr("a_leader AS a", "b_leader AS b"))
+
+
+def _followed(leaders: DataFrame, onward: DataFrame) -> DataFrame:
+    """Each leader replaced by its own leader in ``onward``, if it has one there."""
+    joined = salted_lookup(leaders, onward.toDF("leader", "next"), ["leader"], "left")
+    return materialize(joined.select("node", F.coalesce("next", "leader").alias("leader")))

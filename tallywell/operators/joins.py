@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from tallywell.functions import quoted
 
+# A key with more rows than this is hot, and is joined in slices of about this size.
+SLICE_ROWS = 250_000
+# Only the hottest keys are salted. Any other has under a thousandth of the rows.
+HOT_KEYS = 1_000
+
 
 def lookup(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join whose hot left keys adaptive execution can split.
@@ -24,10 +29,49 @@ def lookup(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inn
     return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
 
 
-def mark_exists(df: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """Add a boolean that says whether ``other`` has any row with the same key."""
-    present = other.select(*on).distinct().withColumn(flag, F.lit(True))
-    return lookup(df, present, on, "left").fillna({flag: False})
+def salted_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """:func:`lookup` for two large sides, which spreads hot left keys whatever the settings.
+
+    The keys are counted first, in ``left`` or in a cheaper ``census`` with about the same keys.
+    Only hot keys are salted, and only their right rows are copied. The salt is a row's input
+    partition, which spreads identical rows too and, unlike a random one, survives a task retry.
+    """
+    counts = (left if census is None else census).groupBy(*on).count()
+    slices = counts.select(*on, F.ceil(F.col("count") / slice_rows).cast("int").alias("_slices"))
+    hottest = slices.filter("_slices > 1").orderBy(F.desc("_slices")).take(HOT_KEYS)
+    if not hottest:
+        return lookup(left, right, on, how)
+    hot = F.broadcast(left.sparkSession.createDataFrame(hottest, slices.schema))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = lookup(side, hot, on, "left").fillna({"_slices": 1})
+        return marked.withColumn("_salt", F.expr(salt)).drop("_slices")
+
+    spread = salted(left, "pmod(spark_partition_id(), _slices)")
+    copied = salted(right, "explode(sequence(0, _slices - 1))")
+    return lookup(spread, copied, [*on, "_salt"], how).drop("_salt")
+
+
+def mark_exists(
+    df: DataFrame, other: DataFrame, on: Sequence[str], flag: str, salted: bool = False
+) -> DataFrame:
+    """Add a boolean that says whether ``other`` has any row with the same key.
+
+    Pass ``salted`` unless ``df`` has few rows per key.
+    """
+    present = other.select(*on).dropna().distinct().withColumn(flag, F.lit(True))
+    if salted:
+        marked = salted_lookup(df, present, on, "left")
+    else:
+        marked = df.join(present, list(on), "left")
+    return marked.select(*df.columns, flag).fillna({flag: False})
 
 
 def align_on_key(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
@@ -35,15 +79,18 @@ def align_on_key(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: lookup(left, right, on, "left"), frames)
 
 
-def with_totals(df: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+def with_totals(
+    df: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], salted: bool = False
+) -> DataFrame:
     """Add aggregates of each row's group, or of the whole table when there are no keys.
 
     A window would do the same by pulling each group through one task. This reads ``df`` twice
-    instead, so materialize a costly input first.
+    instead, so materialize a costly input first. Pass ``salted`` for many groups, some huge.
     """
     aggregates = [total.alias(name) for name, total in totals.items()]
     if keys:
-        return lookup(df, df.groupBy(*keys).agg(*aggregates), keys)
+        join = salted_lookup if salted else lookup
+        return join(df, df.groupBy(*keys).agg(*aggregates), keys)
     return with_row(df, df.agg(*aggregates))
 
 

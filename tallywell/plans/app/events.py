@@ -11,7 +11,7 @@ from tallywell.functions.aggregates import sums
 from tallywell.functions.text import collapse_containing, recode
 from tallywell.functions.times import parse_time, round_to_second, time_of_day, utc_date
 from tallywell.operators.cleaning import cast_columns, first_failure, require, with_valid
-from tallywell.operators.joins import lookup, with_row
+from tallywell.operators.joins import salted_lookup, with_row
 from tallywell.operators.profiling import describe
 from tallywell.sources.datasets import Datasets
 
@@ -61,9 +61,12 @@ class AppLog:
         events = valid_events(inputs.read("mobile_events")).distinct()
         return cls.of(events, inputs.read("mobile_sources"))
 
-    def rows(self) -> DataFrame:
-        """The log as one table, with each event's source, date and time of day."""
-        return lookup(self.events, self.installs, ["user_id"]).select(
+    def rows(self, raw: DataFrame | None = None) -> DataFrame:
+        """The log as one table, with each event's source, date and time of day.
+
+        If the events aren't stored, pass the ``raw`` log: its busy users are cheaper to find.
+        """
+        return salted_lookup(self.events, self.installs, ["user_id"], census=raw).select(
             "user_id",
             "source",
             "event_time",

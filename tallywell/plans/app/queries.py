@@ -31,7 +31,7 @@ def app_behaviour_study(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_events_prepared(spark: SparkSession, folder: str) -> DataFrame:
     """The clean event log with install sources."""
-    return _log(spark, folder).rows()
+    return _log(spark, folder).rows(Datasets(spark, folder).read("mobile_events"))
 
 
 def app_log_overview(spark: SparkSession, folder: str) -> DataFrame:

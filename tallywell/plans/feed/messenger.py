@@ -36,6 +36,7 @@ def circles(messages: DataFrame) -> DataFrame:
         components.toDF("user_id", "component"),
         ["component"],
         {"circle_id": F.min("user_id"), "circle_size": F.count("*")},
+        salted=True,
     )
     return users.join(members, "user_id", "left").selectExpr(
         "user_id",

@@ -12,7 +12,7 @@ from tallywell.functions.numbers import TOLERANCE
 from tallywell.functions.text import recode
 from tallywell.operators import cohorts
 from tallywell.operators.cohorts import HORIZON
-from tallywell.operators.joins import align_on_key, lookup
+from tallywell.operators.joins import align_on_key, salted_lookup
 from tallywell.operators.reshape import DIMENSION, OVERALL, union_all
 from tallywell.operators.windows import rolling_mean
 from tallywell.plans.marketing.profiles import TRAITS, paid_users
@@ -37,7 +37,7 @@ def purchase_lifetimes(cohort: DataFrame, purchases: DataFrame) -> DataFrame:
     """The rows behind LTV: each purchase with its lifetime day, and one bare row per non-payer."""
     members = cohort.select("user_id", "first_ts", "dt", *TRAITS, "acquisition_cost", "payer")
     # An outer join from the cohort's side could not split a buyer with very many purchases.
-    bought = lookup(purchases, members.filter("payer"), ["user_id"])
+    bought = salted_lookup(purchases, members.filter("payer"), ["user_id"])
     rows = union_all([members.filter("NOT payer"), bought]).drop("payer")
     return rows.withColumn("lifetime", cohorts.lifetime("event_dt"))
 

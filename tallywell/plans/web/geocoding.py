@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywell.functions.markup import Selector, select_all
 from tallywell.functions.numbers import parse_decimal
 from tallywell.functions.text import replace_text, text_after, text_before
-from tallywell.operators.joins import lookup, with_totals
+from tallywell.operators.joins import salted_lookup, with_totals
 from tallywell.operators.proximity import with_cluster
 from tallywell.plans.web.pages import current_pages
 from tallywell.session import materialize
@@ -39,7 +39,7 @@ def map_centres(pages: DataFrame) -> DataFrame:
 def geocode(addresses: DataFrame, fetches: DataFrame, prefix: str = MAP_PREFIX) -> DataFrame:
     """Every address row with its coordinates; null where its page is missing or broken."""
     centres = map_centres(current_pages(fetches, prefix))
-    return lookup(with_map_url(addresses, prefix), centres, ["url"], "left")
+    return salted_lookup(with_map_url(addresses, prefix), centres, ["url"], "left")
 
 
 def address_clusters(geocoded: DataFrame, metres: float = CLUSTER_METRES) -> DataFrame:
@@ -52,7 +52,7 @@ def address_clusters(geocoded: DataFrame, metres: float = CLUSTER_METRES) -> Dat
         "centre_lon": F.avg("lon"),
     }
     clustered = materialize(with_cluster(points.distinct(), "lat", "lon", metres))
-    return with_totals(clustered, ["cluster"], summary).select("address", *summary)
+    return with_totals(clustered, ["cluster"], summary, salted=True).select("address", *summary)
 
 
 def run_geocoding(inputs: Datasets, store: Store) -> DataFrame:

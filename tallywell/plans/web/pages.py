@@ -12,6 +12,7 @@ from tallywell.functions.markup import Selector, select_all
 from tallywell.operators.joins import mark_exists
 from tallywell.operators.ranking import latest_rows
 from tallywell.operators.reshape import union_all
+from tallywell.session import materialize
 
 FETCH_ORDER = ("fetched_at", "page_id")
 
@@ -53,6 +54,6 @@ def crawl_frontier(
     fetches: DataFrame, sites: Sequence[ResultList] = (JOB_LISTS, PLACE_LISTS)
 ) -> DataFrame:
     """All result-list links, each marked with whether the crawler has its page yet."""
-    links = union_all(list_links(fetches, lists) for lists in sites)
+    links = materialize(union_all(list_links(fetches, lists) for lists in sites))
     fetched = fetches.filter("html IS NOT NULL").selectExpr("url AS href")
-    return mark_exists(links, fetched, ["href"], "is_fetched")
+    return mark_exists(links, fetched, ["href"], "is_fetched", salted=True)

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Past 2,000 partitions Spark otherwise averages block sizes, and so overlooks skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches per day or week would otherwise fall back to sorting after 128 groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallywell.operators.joins import lookup
+from tallywell.operators.joins import lookup, salted_lookup
 from tallywell.operators.ranking import top_rows
 from tallywell.plans.app import queries as app
 from tallywell.plans.experiment import queries as experiment
@@ -16,7 +16,7 @@ from tallywell.plans.feed.report import recent_kpis
 from tallywell.plans.marketing import queries as marketing
 from tallywell.plans.web import geocoding, pages, vacancies
 from tallywell.sources.datasets import Datasets
-from tests.support import settings
+from tests.support import assert_rows_match, frame, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -47,6 +47,22 @@ def test_a_lookup_between_aggregates_splits_its_hot_key(spark, final_plan):
         assert "skew=true" in final_plan(joined.agg(F.max("mean")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_one(spark, how):
+    left = spark.range(0, 400, 1, 8).selectExpr("array(1, 2, NULL, id)[int(id % 4)] AS k")
+    right = frame(spark, [(1, "a"), (1, "b"), (None, "c"), (7, "d")], "k bigint, v string")
+    expected = lookup(left, right, ["k"], how).collect()
+    assert_rows_match(salted_lookup(left, right, ["k"], how, slice_rows=30), expected)
+
+
+def test_a_salted_lookup_spreads_identical_rows_without_adaptive_execution(spark):
+    left = spark.range(0, 6400, 1, 32).selectExpr("IF(id % 2 = 0, 0, id) AS id")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(left, spark.range(6400), ["id"], slice_rows=100)
+        sizes = [n for _, n in joined.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert sum(sizes) == 6400 and max(sizes) < 1600
+
+
 def test_steps_read_the_log_once_and_sort_events_only_within_slots(spark, sample, final_plan):
     plan = final_plan(app.path_steps(spark, sample))
     assert plan.count("mobile_events.parquet") == 1
