@@ -37,7 +37,7 @@ from tallywell.streaming.experiment import FunnelStream
 from tallywell.streaming.feed import DailyKpiStream, DropAlertStream, IntervalMetricStream
 from tallywell.streaming.job import StreamJob
 from tallywell.streaming.vacancies import VacancyStream
-from tallywell.streaming.watermarked import ClosedIntervalStream
+from tallywell.streaming.watermarked import ClosedAlertStream, ClosedIntervalStream
 
 
 def _load_mart(inputs: Datasets, store: Store, run_date: date) -> None:
@@ -106,6 +106,7 @@ JOBS: dict[str, tuple[Callable[..., Any], list[str]]] = {
     "query": (_save_query, ["name"]),
     "stream-intervals": (_streaming(IntervalMetricStream), ["every"]),
     "stream-closed-intervals": (_streaming(ClosedIntervalStream), ["every", "lateness"]),
+    "stream-closed-alerts": (_streaming(ClosedAlertStream), ["every", "lateness", "dashboard"]),
     "stream-alerts": (_streaming(DropAlertStream), ["every", "dashboard"]),
     "stream-kpis": (_streaming(DailyKpiStream), ["every"]),
     "stream-sessions": (_streaming(SessionStream), ["every"]),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import sums
 from tallywell.functions.times import QUARTER_HOUR, SECOND
-from tallywell.plans.feed import metrics
+from tallywell.plans.feed import alerts, metrics
 from tallywell.sources.tables import Table
 from tallywell.streaming.job import StreamJob
 
@@ -62,3 +62,18 @@ class ClosedIntervalStream(StreamJob):
     @property
     def _closed(self) -> Table:
         return self.store.table(self.name, _SCHEMA, "batch")
+
+
+@dataclass(frozen=True)
+class ClosedAlertStream(ClosedIntervalStream):
+    """Scores each quarter hour once it has closed, and posts a message if it dropped."""
+
+    name = "closed_alert_history"
+
+    dashboard: str
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        if not self._closed.read([batch_id]).isEmpty():
+            digests = alerts.alert_digests(alerts.all_alerts(self.read()), self.dashboard)
+            alerts.post_digests(digests, self.store.outbox)

@@ -15,7 +15,7 @@ from tallywell.streaming.app import SessionStream
 from tallywell.streaming.experiment import FunnelStream
 from tallywell.streaming.feed import DailyKpiStream, DropAlertStream, IntervalMetricStream
 from tallywell.streaming.vacancies import VacancyStream
-from tallywell.streaming.watermarked import ClosedIntervalStream
+from tallywell.streaming.watermarked import ClosedAlertStream, ClosedIntervalStream
 from tests.support import (
     assert_rows_match,
     at,
@@ -43,6 +43,12 @@ def add_views(folder, times):
     write_dataset(folder, "message_actions", [])
 
 
+def add_drop(folder, now):
+    """Two views at ``now``, after about ten at that time on each of the three days before."""
+    counts = {3: 11, 2: 10, 1: 9, 0: 2}
+    add_views(folder, [now - timedelta(days=d) for d, n in counts.items() for _ in range(n)])
+
+
 @pytest.mark.parametrize(
     ("kind", "logs", "statement"),
     [
@@ -83,8 +89,7 @@ def test_a_late_event_unites_sessions_across_midnight(spark, store, tmp_path):
 def test_late_rows_revoke_an_alert_and_no_message_repeats(spark, store, tmp_path, monkeypatch):
     job = DropAlertStream(Datasets(spark, str(tmp_path)), store, "https://bi.example")
     now = at("2025-04-16 20:00")
-    counts = {3: 11, 2: 10, 1: 9, 0: 2}
-    add_views(tmp_path, [now - timedelta(days=d) for d, n in counts.items() for _ in range(n)])
+    add_drop(tmp_path, now)
     assert_rows_match(job.catch_up(), [(now, "views", 2.0, 3, 10.0, 7.0, -80.0)])
     assert store.outbox.read().isEmpty()
 
@@ -132,3 +137,14 @@ def test_a_watermark_emits_each_interval_once_and_ignores_later_rows(spark, stor
         closed = job.catch_up().select("interval_start", "users", "views")
     counts = {"10:00": 2, "10:45": 1, "11:15": 1}
     assert_rows_match(closed, [(at(f"2025-04-16 {time}"), 1, n) for time, n in counts.items()])
+
+
+def test_a_closed_interval_alerts_once(spark, store, tmp_path, monkeypatch):
+    inputs, now = Datasets(spark, str(tmp_path)), at("2025-04-16 20:00")
+    job = ClosedAlertStream(inputs, store, timedelta(minutes=5), "https://bi.example")
+    add_drop(tmp_path, now)
+    job.catch_up()
+    assert store.outbox.read().isEmpty()
+    add_views(tmp_path, [now + timedelta(minutes=20)])
+    catch_up_after_a_stop(job, monkeypatch)
+    assert_rows_match(store.outbox.read().select("message_id"), [("alert-2025-04-16T20:00:00Z",)])
