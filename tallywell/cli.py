@@ -14,7 +14,7 @@ from tallywell.plans.app.propensity import run_propensity_model, run_scoring
 from tallywell.plans.app.study import run_behaviour_study
 from tallywell.plans.experiment.evaluation import Experiment, run_experiment_report
 from tallywell.plans.feed.alerts import run_drop_alerts
-from tallywell.plans.feed.mart import ActivityMart
+from tallywell.plans.feed.mart import ActivityMart, run_daily_load
 from tallywell.plans.feed.messenger import DAILY_SUMMARY_QUERY, run_warehouse_load
 from tallywell.plans.feed.report import run_kpi_report
 from tallywell.plans.games.catalogue import PLANNING_FROM_YEAR
@@ -40,14 +40,9 @@ from tallywell.streaming.vacancies import VacancyStream
 from tallywell.streaming.watermarked import ClosedAlertStream, ClosedIntervalStream
 
 
-def _load_mart(inputs: Datasets, store: Store, run_date: date) -> None:
-    """Load the day before the run date into the activity mart."""
-    ActivityMart.of(inputs, store).load_yesterday(run_date)
-
-
 def _backfill_mart(inputs: Datasets, store: Store, first: date | None, last: date | None) -> None:
     """Fill the activity mart for a range of days, resuming after a stop."""
-    ActivityMart.of(inputs, store).backfill(first, last)
+    ActivityMart.of(inputs, store, first).backfill(first, last)
 
 
 def _merge_late(inputs: Datasets, store: Store, late_input: str, delivery: int) -> None:
@@ -84,7 +79,7 @@ def _streaming(job: type[StreamJob]) -> Callable[..., None]:
 
 # Each job's function, and the options it takes besides its inputs and its store.
 JOBS: dict[str, tuple[Callable[..., Any], list[str]]] = {
-    "activity-mart": (_load_mart, ["run-date"]),
+    "activity-mart": (run_daily_load, ["run-date"]),
     "activity-backfill": (_backfill_mart, ["first", "last"]),
     "activity-late-merge": (_merge_late, ["late-input", "delivery"]),
     "kpi-report": (run_kpi_report, ["run-date"]),

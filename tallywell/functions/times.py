@@ -25,10 +25,10 @@ def micros(duration: timedelta) -> int:
 
 
 def as_instant(moment: date | datetime) -> datetime:
-    """A zoned time. Dates mean midnight, and times without a zone mean UTC."""
+    """The time in UTC. Dates mean midnight, and times without a zone mean UTC."""
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time.min)
-    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def monday_of(day: date) -> date:

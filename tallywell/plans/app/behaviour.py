@@ -18,6 +18,7 @@ from tallywell.operators.joins import mark_exists, with_row
 from tallywell.operators.significance import proportion_ztest
 from tallywell.plans.app.events import CONTACTS
 
+# The app's event names, after merging.
 ACTIONS = (
     "advert_open",
     "contacts_call",
@@ -32,6 +33,7 @@ ACTIONS = (
 # Recommendations appear without the user asking, so they say nothing about intent.
 AUTOMATIC = "tips_show"
 
+# The routes to contacts that are worth a funnel.
 SCENARIOS = (
     ("map", "tips_show", CONTACTS),
     ("tips_show", CONTACTS),

@@ -16,6 +16,7 @@ from tallywell.operators.profiling import describe
 from tallywell.sources.datasets import Datasets
 
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# The target event, another name that it is logged under, and what all search events contain.
 CONTACTS = "contacts_show"
 ALIASES = {"show_contacts": CONTACTS}
 SEARCH = "search"

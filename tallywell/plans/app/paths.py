@@ -16,8 +16,11 @@ from tallywell.session import materialize
 
 SESSION = ("user_id", "session_seq")
 TRANSITION = ("step", "source_event", "target_event")
+
+# The flow diagram's depth, and the count up to which a transition is too rare to draw.
 DIAGRAM_STEPS = 5
 RARE_TRANSITIONS = 10
+# Actions in a converting path, its goal included.
 PATH_LENGTH = 3
 
 

@@ -1 +1,4 @@
 """News feed and messenger: activity mart, KPIs, audience flow and drop alerts."""
+
+# The datasets of the two services, in the order in which functions take them.
+LOGS = ("feed_actions", "message_actions")

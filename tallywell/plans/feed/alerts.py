@@ -20,6 +20,7 @@ from tallywell.functions.times import (
     within,
 )
 from tallywell.operators.seasonal import BASELINE_DAYS, SIGMAS, score_drops
+from tallywell.plans.feed import LOGS
 from tallywell.plans.feed.metrics import combined_actions, interval_metrics
 from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
@@ -85,7 +86,8 @@ def post_digests(digests: DataFrame, outbox: Outbox) -> None:
 
 def run_drop_alerts(inputs: Datasets, store: Store, now: datetime, dashboard: str) -> DataFrame:
     """The quarter-hourly job: score the latest closed interval and post a message if it alerts."""
-    actions = combined_actions(inputs.read("feed_actions"), inputs.read("message_actions"))
+    since = (as_instant(now) - LOOKBACK).date()
+    actions = combined_actions(*(inputs.read(name, since) for name in LOGS))
     scores = materialize(score_latest(actions, now))
     post_digests(alert_digests(scores.filter("is_alert"), dashboard), store.outbox)
     return scores

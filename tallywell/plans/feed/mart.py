@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.times import DAY, as_instant, utc_date
 from tallywell.operators.reshape import DIMENSION, union_all
+from tallywell.plans.feed import LOGS
 from tallywell.plans.feed.activity import ATTRIBUTE_MEMORY_DAYS, MEASURES, activity_slices
 from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
@@ -35,9 +36,10 @@ class ActivityMart:
     store: Store
 
     @classmethod
-    def of(cls, inputs: Datasets, store: Store) -> ActivityMart:
-        """The mart over the standard feed and message datasets."""
-        return cls(inputs.read("feed_actions"), inputs.read("message_actions"), store)
+    def of(cls, inputs: Datasets, store: Store, first: date | None = None) -> ActivityMart:
+        """The mart over the standard feed and message datasets, for days from ``first`` on."""
+        since = first and first - ATTRIBUTE_MEMORY_DAYS * DAY
+        return cls(*(inputs.read(name, since) for name in LOGS), store)
 
     @property
     def table(self) -> Table:
@@ -45,7 +47,7 @@ class ActivityMart:
         return self.store.table("activity_mart", MART_SCHEMA, "event_date")
 
     def load_yesterday(self, run_date: date) -> None:
-        """The daily job: load the day before ``run_date``."""
+        """Load the day before ``run_date``."""
         self._load([run_date - DAY])
 
     def backfill(
@@ -75,7 +77,7 @@ class ActivityMart:
         rows are kept under their number: later loads see them, and a replay doesn't double them.
         Returns the whole mart with an ``outcome`` of inserted, updated or unchanged.
         """
-        for name, rows in (("feed_actions", feed), ("message_actions", messages)):
+        for name, rows in zip(LOGS, (feed, messages)):
             self._late_rows(name).replace(rows.withColumn("delivery", F.lit(delivery)))
         reach = range(ATTRIBUTE_MEMORY_DAYS + 1)
         days = sorted({*_days_of(messages), *(d + n * DAY for d in _days_of(feed) for n in reach)})
@@ -102,9 +104,16 @@ class ActivityMart:
     def _with_late_rows(self) -> list[DataFrame]:
         return [
             log.unionByName(self._late_rows(name).read().drop("delivery"))
-            for name, log in (("feed_actions", self.feed), ("message_actions", self.messages))
+            for name, log in zip(LOGS, (self.feed, self.messages))
         ]
 
 
+def run_daily_load(inputs: Datasets, store: Store, run_date: date) -> DataFrame:
+    """The daily job: load the day before the run date into the activity mart."""
+    mart = ActivityMart.of(inputs, store, first=run_date - DAY)
+    mart.load_yesterday(run_date)
+    return mart.table.read()
+
+
 def _days_of(rows: DataFrame) -> list[date]:
     return partition_values(rows.select(utc_date("time").alias("day")), "day")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.functions.times import DAY
 from tallywell.plans.feed import activity, alerts, audience, messenger, metrics, report
-from tallywell.plans.feed.mart import ActivityMart
+from tallywell.plans.feed.mart import ActivityMart, run_daily_load
 from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
@@ -37,10 +37,9 @@ def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
     """A new activity mart after the daily load and a retry of it."""
-    mart = ActivityMart.of(Datasets(spark, folder), Store.scratch(spark, "mart"))
-    mart.load_yesterday(RUN_DATE)
-    mart.load_yesterday(RUN_DATE)
-    return mart.table.read()
+    inputs, store = Datasets(spark, folder), Store.scratch(spark, "mart")
+    run_daily_load(inputs, store, RUN_DATE)
+    return run_daily_load(inputs, store, RUN_DATE)
 
 
 def activity_mart_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.times import DAY, within_days
+from tallywell.plans.feed import LOGS
 from tallywell.plans.feed.audience import audience_flow, side_by_side
 from tallywell.plans.feed.metrics import combined_actions, daily_kpis
 from tallywell.sources.datasets import Datasets
@@ -16,6 +17,7 @@ from tallywell.sources.store import Store
 # Eight days put the same weekday at both ends of the report.
 REPORT_DAYS = 8
 
+# The wording of the chat message.
 DIGEST = """\
 Key metrics for %s:
 DAU: %d (organic: %d, ads: %d)
@@ -40,10 +42,11 @@ def recent_kpis(
 
 def run_kpi_report(inputs: Datasets, store: Store, run_date: date) -> DataFrame:
     """Write recent KPIs and the weekly audience flow, and post yesterday's digest once."""
-    feed, messages = inputs.read("feed_actions"), inputs.read("message_actions")
+    recent = [inputs.read(name, since=run_date - REPORT_DAYS * DAY) for name in LOGS]
+    feed = inputs.read("feed_actions")
     kpis = store.save_all(
         {
-            "recent_kpis": lambda: recent_kpis(feed, messages, run_date),
+            "recent_kpis": lambda: recent_kpis(*recent, run_date),
             "weekly_audience_flow": lambda: side_by_side(audience_flow(feed, run_date)),
         }
     )["recent_kpis"]

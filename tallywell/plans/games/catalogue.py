@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallywell.functions.numbers import parse_decimal, round_even, row_total
 from tallywell.operators.cleaning import nan_to_null, require
 
+# The regional sales columns, and the first year that still resembles today's market.
 SALES = ("na_sales", "eu_sales", "jp_sales", "other_sales")
 PLANNING_FROM_YEAR = 2014
 MISSING_SCORE = 0.0

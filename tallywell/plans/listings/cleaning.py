@@ -23,6 +23,7 @@ LOCALITY_SPELLINGS = (("посёлок", "поселок"), ("поселок г
 # Ceiling heights typed with a misplaced point, and the metres that were meant.
 HEIGHT_REPAIRS = {22.6: 2.3, 24.0: 2.4, 25.0: 2.5, 26.0: 2.6, 27.0: 2.7, 27.5: 2.8, 32.0: 3.2}
 # What a repaired listing must satisfy, by the name of the outcome for one that doesn't.
+# A price of 12,190 is a known typing slip.
 REQUIREMENTS = {
     "no_floors_total": "floors_total IS NOT NULL",
     "no_locality": "locality_name IS NOT NULL",

@@ -32,10 +32,13 @@ MEASURE_BINS = {
     "parks_nearest": Bins(15),
     "days_exposition": Bins(40, 1, 1700),
 }
+# The factors that prices are broken down by.
 AREAS = ("total_area", "living_area", "kitchen_area")
 CALENDAR = ("weekday_exposition", "month_exposition", "year_exposition")
 CATEGORIES = ("rooms", "floor_category", *CALENDAR)
+# A number of rooms with at most this many listings is too rare to show.
 RARE_ROOM_COUNT = 60
+# The placeholder that some exports give for a missing distance.
 UNKNOWN_DISTANCE_KM = 999_999
 PRICE_BANDS = (5, 25, 50, 75, 95)
 # A band's rank is off by at most a thousandth of the locality's listings.

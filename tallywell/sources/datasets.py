@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywell.operators.cleaning import conform
 from tallywell.sources import files
@@ -12,6 +14,7 @@ from tallywell.sources.delimited import read_delimited
 from tallywell.sources.schemas import SCHEMAS, ddl
 
 CATALOG_PREFIX = "catalog:"
+LOG_DATE = "log_date"
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 
@@ -29,19 +32,16 @@ class Datasets:
     multiline: bool = False
     files_per_batch: int | None = None
 
-    def read(self, name: str) -> DataFrame:
-        """The whole dataset."""
-        schema = SCHEMAS[name]
-        if self.location.startswith(CATALOG_PREFIX):
-            database = self.location.removeprefix(CATALOG_PREFIX)
-            return conform(self.spark.table(f"{database}.{name}"), schema)
-        stem = f"{self.location}/{name}"
-        if files.exists(self.spark, f"{stem}.parquet"):
-            return self.spark.read.schema(ddl(schema)).parquet(f"{stem}.parquet").select(*schema)
-        for suffix, sep in SEPARATORS.items():
-            if files.exists(self.spark, f"{stem}.{suffix}"):
-                return read_delimited(self.spark, f"{stem}.{suffix}", schema, sep, self.multiline)
-        raise FileNotFoundError(f"No Parquet, CSV or TSV dataset {name!r} in {self.location}")
+    def read(self, name: str, since: date | None = None) -> DataFrame:
+        """The dataset's declared columns.
+
+        ``since`` says that earlier rows aren't needed. A log that is partitioned by ``log_date``,
+        the UTC date of its rows, then leaves older partitions unread; any other is read whole.
+        """
+        stored = self._open(name)
+        if since and LOG_DATE in stored.columns:
+            stored = stored.filter(F.col(LOG_DATE) >= F.lit(since))
+        return conform(stored, SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
         """The dataset's Parquet files as a stream: those present now, then each new one."""
@@ -55,3 +55,14 @@ class Datasets:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(path).select(*schema)
+
+    def _open(self, name: str) -> DataFrame:
+        if self.location.startswith(CATALOG_PREFIX):
+            return self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
+        schema, stem = SCHEMAS[name], f"{self.location}/{name}"
+        if files.exists(self.spark, f"{stem}.parquet"):
+            return self.spark.read.schema(ddl(schema)).parquet(f"{stem}.parquet")
+        for suffix, sep in SEPARATORS.items():
+            if files.exists(self.spark, f"{stem}.{suffix}"):
+                return read_delimited(self.spark, f"{stem}.{suffix}", schema, sep, self.multiline)
+        raise FileNotFoundError(f"No Parquet, CSV or TSV dataset {name!r} in {self.location}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.times import DAY, QUARTER_HOUR, utc_date
-from tallywell.plans.feed import alerts, metrics
+from tallywell.plans.feed import LOGS, alerts, metrics
 from tallywell.sources.tables import Table
 from tallywell.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ _KPI_SCHEMA = {
 
 class _ActionStream(StreamJob):
     def source(self) -> DataFrame:
-        logs = map(self.inputs.stream, ("feed_actions", "message_actions"))
+        logs = map(self.inputs.stream, LOGS)
         return metrics.combined_actions(*logs)
 
     def _touched_days(self, batch: DataFrame, batch_id: int, width: timedelta) -> DataFrame:

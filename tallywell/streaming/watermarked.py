@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import sums
 from tallywell.functions.times import QUARTER_HOUR, SECOND
-from tallywell.plans.feed import alerts, metrics
+from tallywell.plans.feed import LOGS, alerts, metrics
 from tallywell.sources.tables import Table
 from tallywell.streaming.job import StreamJob
 
@@ -50,7 +50,7 @@ class ClosedIntervalStream(StreamJob):
     lateness: timedelta
 
     def source(self) -> DataFrame:
-        logs = map(self.inputs.stream, ("feed_actions", "message_actions"))
+        logs = map(self.inputs.stream, LOGS)
         return closed_intervals(metrics.combined_actions(*logs), self.lateness)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -7,8 +7,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallywell.plans.feed import activity, alerts, audience, messenger, queries
-from tallywell.plans.feed.mart import ActivityMart
+from tallywell.functions.times import utc_date
+from tallywell.plans.feed import LOGS, activity, alerts, audience, messenger, queries
+from tallywell.plans.feed.mart import ActivityMart, run_daily_load
 from tallywell.plans.feed.metrics import combined_actions
 from tallywell.plans.feed.report import run_kpi_report
 from tallywell.sources.datasets import Datasets
@@ -58,6 +59,18 @@ def test_a_daily_load_replaces_its_day_and_keeps_others(spark, store):
     assert_rows_match(mart.table.read(), [(day("2025-04-01"), "os", "a", 1, 0, 0, 0, 0, 0)])
 
 
+def test_the_daily_job_opens_only_the_log_partitions_it_needs(spark, store, tmp_path):
+    logs = [views(spark, (1, "2025-04-08", "a")), messages(spark, (1, 2, "2025-04-15"))]
+    for name, log in zip(LOGS, logs):
+        folder = tmp_path / f"{name}.parquet"
+        log.withColumn("log_date", utc_date("time")).write.parquet(str(folder), None, "log_date")
+        # This corrupted file is made up for the test; reading it would fail the job.
+        (folder / "log_date=2025-04-07").mkdir()
+        (folder / "log_date=2025-04-07" / "part.parquet").write_text("broken")
+    loaded = run_daily_load(Datasets(spark, str(tmp_path)), store, day("2025-04-16"))
+    assert_rows_match(loaded, [(day("2025-04-15"), "os", "a", 0, 0, 0, 1, 0, 1)])
+
+
 def test_a_stopped_backfill_resumes_without_redoing_days(spark, store, monkeypatch):
     days = ["1999-01-01", "2025-04-01", "2025-04-02"]
     mart = ActivityMart(views(spark, *((1, d, "a") for d in days)), messages(spark), store)
