@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallywell.functions import quoted
 from tallywell.functions.numbers import percent
 from tallywell.functions.times import elapsed
+from tallywell.operators.joins import lookup
 from tallywell.operators.quantiles import QUARTILES, quantiles
-from tallywell.operators.reshape import literal_rows, union_all
 from tallywell.operators.windows import running_sum
 
 
@@ -39,32 +39,27 @@ def funnel(
     With ``groups``, there is a funnel for each of its rows, matched to ``users`` by column name.
     Every step has a row, even without users.
     """
-    by = groups.columns if groups is not None else []
-    keys = [*by, "funnel"]
-    named = {">".join(steps): steps for steps in funnels}
-
-    depths = [part for name, steps in named.items() for part in (F.lit(name), _depth(steps))]
-    stops = users.select(*by, F.explode(F.create_map(*depths)).alias("funnel", "step"))
-
-    layout = [
-        F.struct(F.lit(name), F.lit(number), F.lit(step))
-        for name, steps in named.items()
-        for number, step in enumerate(steps, start=1)
-    ]
     if groups is None:
-        groups = literal_rows(users.sparkSession, [[True]], "whole boolean")
-    grid = groups.select(*by, F.inline(F.array(*layout)).alias("funnel", "step", "event_name"))
-
-    stopped = (
-        union_all([stops.withColumn("stopped", F.lit(1)), grid.withColumn("stopped", F.lit(0))])
-        .groupBy(*keys, "step", "event_name")
-        .agg(F.sum("stopped").alias("stopped"))
+        groups = users.sparkSession.range(1, numPartitions=1).drop("id")
+    keys = [*groups.columns, "funnel"]
+    named = {">".join(steps): list(steps) for steps in funnels}
+    names = F.lit(list(named))
+
+    depths = F.map_from_arrays(names, F.array(*map(_depth, named.values())))
+    stops = users.select(*groups.columns, F.explode(depths).alias("funnel", "step"))
+    stopped = stops.groupBy(*keys, "step").count()
+
+    routes = F.map_from_arrays(names, F.lit(list(named.values())))
+    grid = (
+        groups.select("*", F.explode(routes).alias("funnel", "steps"))
+        .select(*keys, F.posexplode("steps").alias("step", "event_name"))
+        .withColumn("step", F.col("step") + 1)
     )
-    # Going from the last step back, a step's own row follows the count of users who stop there.
-    reached = running_sum("stopped", keys, F.desc("step"), F.asc_nulls_first("event_name"))
-    counts = stopped.select(*keys, "step", "event_name", reached.alias("users"))
+    # A step is reached by everyone who stops at it or further on.
+    reached = running_sum(F.zeroifnull("count"), keys, F.desc("step")).alias("users")
+    counts = lookup(grid, stopped, [*keys, "step"], "left").select(*grid.columns, reached)
     in_order = Window.partitionBy(*keys).orderBy("step")
-    return counts.dropna(subset="event_name").withColumns(
+    return counts.withColumns(
         {
             "pct_of_first": percent("users", F.first("users").over(in_order)),
             "pct_of_previous": percent("users", F.lag("users").over(in_order)),

@@ -10,8 +10,8 @@ from tallywell.operators.joins import lookup, with_totals
 from tallywell.operators.reshape import literal_rows
 from tallywell.session import materialize
 
-# Up to this many distinct moves the chain is solved as one small linear system.
-DIRECT_LIMIT = 2_000
+# Up to this many states, and so 250,000 distinct moves, the chain is one small linear system.
+DIRECT_LIMIT = 500
 PRECISION = 1e-12
 
 
@@ -21,12 +21,12 @@ def absorption_probabilities(
     """``(source, probability)``: the chance that a walk from each state reaches ``goal``.
 
     ``moves`` holds one count ``moves`` per ``source`` and ``target``, and is read repeatedly.
-    A null target ends the walk, and the goal makes no moves.
+    A null target ends the walk, the goal makes no moves, and every other target makes some.
     """
     # Staying put only delays the outcome, so loops are dropped before shares are taken.
     leaving = with_totals(moves.filter("NOT source <=> target"), ["source"], {"n": F.sum("moves")})
     chain = leaving.selectExpr("source", "target", "moves / n AS share")
-    if moves.count() <= direct_limit:
+    if moves.select("source").distinct().count() <= direct_limit:
         return _solve_directly(chain, goal)
     return _solve_by_iteration(materialize(chain), goal)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.operators.components import connected_components
-from tallywell.operators.joins import lookup
+from tallywell.operators.joins import lookup, salted_lookup
 from tallywell.operators.reshape import union_all
 from tallywell.session import materialize
 
@@ -34,7 +34,10 @@ _OFFSETS = [step for step in itertools.product(range(-2, 3), repeat=3) if step >
 def with_cluster(
     df: DataFrame, lat: str, lon: str, metres: float, comparison_limit: int = COMPARISON_LIMIT
 ) -> DataFrame:
-    """Add a ``cluster`` key, shared by rows that steps of at most ``metres`` connect."""
+    """Add a ``cluster`` key, shared by rows that steps of at most ``metres`` connect.
+
+    Every row must have coordinates.
+    """
     chord = 2 * _RADIUS * math.sin(metres / (2 * EARTH_RADIUS))
     side = chord / math.sqrt(3)
 
@@ -46,7 +49,7 @@ def with_cluster(
 
     points = materialize(placed.select("node", "point").distinct())
     components = connected_components(_cell_links(points, chord, side, comparison_limit))
-    clustered = lookup(placed, components, ["node"], "left")
+    clustered = salted_lookup(placed, components, ["node"], "left")
     return clustered.select(*df.columns, F.coalesce("component", "node").alias("cluster"))
 
 
@@ -68,7 +71,7 @@ def _cell_links(points: DataFrame, chord: float, side: float, comparison_limit:
         if crowded.isEmpty():
             return union_all(links)
         in_doubt = crowded.selectExpr("explode(array(node_a, node_b)) AS node").distinct()
-        points = materialize(lookup(points, in_doubt, ["node"], "left_semi"))
+        points = materialize(salted_lookup(points, in_doubt, ["node"], "left_semi"))
         side /= 2
         pairs = _halved_boxes(crowded, _boxes(points, side))
 
