@@ -9,4 +9,6 @@ measures(measure, x) AS (
 SELECT measure, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS sd, min(x) AS minimum,
        quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3,
        max(x) AS maximum
-FROM measures GROUP BY 1
+FROM (VALUES ('duration_all'), ('duration_positive'), ('events_per_session'),
+             ('sessions_per_user')) t(measure)
+LEFT JOIN measures USING (measure) GROUP BY 1

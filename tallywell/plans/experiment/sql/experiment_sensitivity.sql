@@ -8,5 +8,5 @@ SELECT event_name, avg(reached::INT) FILTER (is_control) AS control_reach,
        count(*) FILTER (is_control) AS control_devices,
        count(*) FILTER (NOT is_control) AS treatment_devices,
        2.801585218113 * sqrt(control_reach * (1 - control_reach)
-           * (1 / control_devices + 1 / treatment_devices)) AS detectable_difference
+           * (1 / control_devices + 1 / nullif(treatment_devices, 0))) AS detectable_difference
 FROM screens GROUP BY 1

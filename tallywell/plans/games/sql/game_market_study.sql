@@ -8,7 +8,7 @@ ranked AS (
            row_number()
                OVER (PARTITION BY facet, region ORDER BY round(sales, 9) DESC, category)::INT
                AS place
-    FROM cells GROUP BY 1, 2, 3 QUALIFY facet = 'rating' OR place <= 5)
+    FROM cells GROUP BY 1, 2, 3 HAVING sales IS NOT NULL QUALIFY facet = 'rating' OR place <= 5)
 SELECT facet, category,
        max(sales) FILTER (region = 'na') AS na_sales, max(place) FILTER (region = 'na') AS na_rank,
        max(sales) FILTER (region = 'eu') AS eu_sales, max(place) FILTER (region = 'eu') AS eu_rank,
