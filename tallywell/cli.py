@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 from typing import Any
@@ -36,9 +37,13 @@ from tallywell.streaming.app import SessionStream
 from tallywell.streaming.experiment import FunnelStream
 from tallywell.streaming.feed import DailyKpiStream, DropAlertStream, IntervalMetricStream
 from tallywell.streaming.job import StreamJob
+from tallywell.streaming.keyed import KeyedStream
 from tallywell.streaming.vacancies import VacancyStream
 from tallywell.streaming.watermarked import ClosedAlertStream, ClosedIntervalStream
 
+# A job's function, and the options it takes besides its inputs and its store.
+Job = tuple[Callable[..., Any], list[str]]
+
 
 def _backfill_mart(inputs: Datasets, store: Store, first: date | None, last: date | None) -> None:
     """Fill the activity mart for a range of days, resuming after a stop."""
@@ -69,16 +74,16 @@ def _save_query(inputs: Datasets, store: Store, name: str) -> None:
     store.save(name, all_queries()[name](inputs.spark, inputs.location))
 
 
-def _streaming(job: type[StreamJob]) -> Callable[..., None]:
+def _stream(job: type[StreamJob], *options: str) -> Job:
     def run(inputs: Datasets, store: Store, every: str | None, **settings: Any) -> None:
-        job(inputs, store, **settings).start(every).awaitTermination()
+        paced = dataclasses.replace(inputs, files_per_batch=settings.pop("files_per_batch"))
+        job(paced, store, **settings).start(every).awaitTermination()
 
     run.__doc__ = job.__doc__
-    return run
+    return run, ["every", "files-per-batch", *options]
 
 
-# Each job's function, and the options it takes besides its inputs and its store.
-JOBS: dict[str, tuple[Callable[..., Any], list[str]]] = {
+JOBS: dict[str, Job] = {
     "activity-mart": (run_daily_load, ["run-date"]),
     "activity-backfill": (_backfill_mart, ["first", "last"]),
     "activity-late-merge": (_merge_late, ["late-input", "delivery"]),
@@ -99,14 +104,14 @@ JOBS: dict[str, tuple[Callable[..., Any], list[str]]] = {
     "place-harvest": (run_place_harvest, ["loaded-at"]),
     "geocoding": (run_geocoding, []),
     "query": (_save_query, ["name"]),
-    "stream-intervals": (_streaming(IntervalMetricStream), ["every"]),
-    "stream-closed-intervals": (_streaming(ClosedIntervalStream), ["every", "lateness"]),
-    "stream-closed-alerts": (_streaming(ClosedAlertStream), ["every", "lateness", "dashboard"]),
-    "stream-alerts": (_streaming(DropAlertStream), ["every", "dashboard"]),
-    "stream-kpis": (_streaming(DailyKpiStream), ["every"]),
-    "stream-sessions": (_streaming(SessionStream), ["every"]),
-    "stream-funnel": (_streaming(FunnelStream), ["every", "buckets"]),
-    "stream-vacancies": (_streaming(VacancyStream), ["every", "buckets"]),
+    "stream-intervals": _stream(IntervalMetricStream),
+    "stream-kpis": _stream(DailyKpiStream),
+    "stream-alerts": _stream(DropAlertStream, "dashboard"),
+    "stream-closed-intervals": _stream(ClosedIntervalStream, "lateness"),
+    "stream-closed-alerts": _stream(ClosedAlertStream, "lateness", "dashboard"),
+    "stream-sessions": _stream(SessionStream),
+    "stream-funnel": _stream(FunnelStream, "buckets", "merge-every"),
+    "stream-vacancies": _stream(VacancyStream, "buckets", "merge-every"),
 }
 
 
@@ -132,8 +137,10 @@ def _options(now: datetime) -> dict[str, dict[str, Any]]:
         "since": {"type": int, "default": PLANNING_FROM_YEAR, "help": "first planning year"},
         "city": {"required": True, "help": "locality to price by distance from its centre"},
         "every": {"help": "interval such as '1 minute'; default: stop when the input runs dry"},
+        "files-per-batch": {"type": int, "help": "paces a backlog; default: all new files"},
         "lateness": {"type": _minutes, "required": True, "help": "minutes to wait for late rows"},
-        "buckets": {"type": int, "default": VacancyStream.buckets, "help": "fixed per output"},
+        "buckets": {"type": int, "default": KeyedStream.buckets, "help": "fixed per output"},
+        "merge-every": {"type": int, "default": 1, "help": "batches per rewrite; fixed per output"},
     }
 
 

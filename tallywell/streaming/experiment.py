@@ -9,37 +9,46 @@ from pyspark.sql import functions as F
 
 from tallywell.operators.funnels import first_time_column
 from tallywell.plans.experiment.evaluation import DEVICE, Experiment
-from tallywell.streaming.job import StreamJob, upsert
+from tallywell.sources.tables import Table
+from tallywell.streaming.keyed import KeyedStream
+
+_DEVICE_SCHEMA = {DEVICE: "bigint", "exp_id": "int", "highest_exp_id": "int", "bucket": "int"}
 
 
 @dataclass(frozen=True)
-class FunnelStream(StreamJob):
+class FunnelStream(KeyedStream):
     """Keeps each group's funnel, from a stored summary of every device.
 
     A late row may move a first time or reveal a second group, so counts can fall as well as rise.
     """
 
     name = "live_funnel"
+    key = DEVICE
 
     experiment: Experiment = Experiment()
-    buckets: int = 16
+
+    @property
+    def table(self) -> Table:
+        schema = {**_DEVICE_SCHEMA, **dict.fromkeys(self._first_times, "timestamp")}
+        return self.state.table("devices", schema, "bucket")
 
     def source(self) -> DataFrame:
         return self.inputs.stream("experiment_events")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.experiment.devices(batch)
-        devices = self.state.table("devices", {**dict(changes.dtypes), "bucket": "int"}, "bucket")
-        upsert(devices, batch_id, changes, DEVICE, self._combined, self.buckets)
-        funnel = self.experiment.funnel(devices.read())
+        self.upsert(self.experiment.devices(batch), batch_id)
+        funnel = self.experiment.funnel(self.current())
         self.store.save(self.name, funnel.select("exp_id", "step", "event_name", "devices"))
 
+    def combine(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(DEVICE).agg(
+            F.max("highest_exp_id").alias("highest_exp_id"),
+            *(F.min(name).alias(name) for name in ("exp_id", *self._first_times)),
+        )
+
     def read(self) -> DataFrame:
         return self.store.load(self.name)
 
-    def _combined(self, summaries: DataFrame) -> DataFrame:
-        lowest = ["exp_id", *map(first_time_column, self.experiment.steps)]
-        return summaries.groupBy(DEVICE).agg(
-            F.max("highest_exp_id").alias("highest_exp_id"),
-            *(F.min(name).alias(name) for name in lowest),
-        )
+    @property
+    def _first_times(self) -> list[str]:
+        return [first_time_column(step) for step in self.experiment.steps]

@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywell.operators.reshape import union_all
-from tallywell.session import materialize, temporary_steps
+from tallywell.session import temporary_steps
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
-from tallywell.sources.tables import Revision, Table, partition_values
 
 
 @dataclass(frozen=True)
@@ -62,27 +58,3 @@ class StreamJob(ABC):
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_steps(self.store.spark):
             self.process(batch, batch_id)
-
-
-def upsert(
-    table: Table,
-    batch_id: int,
-    changes: DataFrame,
-    key: str,
-    combine: Callable[[DataFrame], DataFrame],
-    buckets: int,
-) -> None:
-    """Merge ``changes`` into a table that is partitioned by a hash ``bucket`` of its ``key``.
-
-    ``combine`` reduces stored and new rows to one per key. The number of buckets must stay the
-    same for the life of the table.
-    """
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-
-    def merged() -> Revision:
-        placed = materialize(changes.withColumn("bucket", bucket))
-        touched = partition_values(placed, "bucket")
-        rows = combine(union_all([table.read(touched), placed]))
-        return rows.withColumn("bucket", bucket), touched
-
-    table.revise(str(batch_id), merged)

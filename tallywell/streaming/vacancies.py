@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tallywell.operators.ranking import latest_rows
 from tallywell.plans.web.pages import FETCH_ORDER, current_pages
 from tallywell.plans.web.vacancies import FIELDS, VACANCY_PREFIX, parse_vacancies
 from tallywell.sources.tables import Table
-from tallywell.streaming.job import StreamJob, upsert
+from tallywell.streaming.keyed import KeyedStream
 
 _SCHEMA = {
     "url": "string",
@@ -22,25 +19,24 @@ _SCHEMA = {
 }
 
 
-@dataclass(frozen=True)
-class VacancyStream(StreamJob):
+class VacancyStream(KeyedStream):
     """Keeps the record of each vacancy's newest fetch, whatever order fetches arrive in."""
 
     name = "live_vacancies"
+    key = "url"
 
-    buckets: int = 16
+    @property
+    def table(self) -> Table:
+        return self.store.table(self.name, _SCHEMA, "bucket")
 
     def source(self) -> DataFrame:
         return self.inputs.stream("stored_pages")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = parse_vacancies(current_pages(batch, VACANCY_PREFIX))
-        newest = partial(latest_rows, keys=["url"], order=FETCH_ORDER)
-        upsert(self._vacancies, batch_id, records, "url", newest, self.buckets)
+        self.upsert(parse_vacancies(current_pages(batch, VACANCY_PREFIX)), batch_id)
 
-    def read(self) -> DataFrame:
-        return self._vacancies.read().drop("bucket")
+    def combine(self, versions: DataFrame) -> DataFrame:
+        return latest_rows(versions, [self.key], FETCH_ORDER)
 
-    @property
-    def _vacancies(self) -> Table:
-        return self.store.table(self.name, _SCHEMA, "bucket")
+    def read(self) -> DataFrame:
+        return self.current()

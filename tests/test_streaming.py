@@ -100,7 +100,8 @@ def test_late_rows_revoke_an_alert_and_no_message_repeats(spark, store, tmp_path
     assert_rows_match(store.outbox.read().select("message_id"), [("alert-2025-04-16T20:00:00Z",)])
 
 
-def test_an_older_fetch_never_replaces_a_newer_one(spark, store, tmp_path, monkeypatch):
+@pytest.mark.parametrize("every", [1, 2, 5])
+def test_an_older_fetch_never_replaces_a_newer_one(spark, store, tmp_path, monkeypatch, every):
     def fetch(page_id, name, day, title):
         html = title and f"<h1 class=job-title>{title}"
         return (page_id, VACANCY_PREFIX + name, at(f"2025-07-0{day}"), html)
@@ -110,7 +111,8 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, store, tmp_path, monke
         [fetch(9, "a", 1, "older"), fetch(4, "a", 2, "lost the tie"), fetch(3, "b", 1, "won")],
         [fetch(6, "b", 3, None), (7, "https://jobs.example/search", at("2025-07-01"), "<p>")],
     ]
-    job = VacancyStream(Datasets(spark, str(tmp_path), files_per_batch=1), store, buckets=2)
+    inputs = Datasets(spark, str(tmp_path), files_per_batch=1)
+    job = VacancyStream(inputs, store, buckets=2, merge_every=every)
     write_dataset(tmp_path, "stored_pages", arrivals[0])
     job.catch_up()
     for rows in arrivals[1:]:
@@ -119,6 +121,14 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, store, tmp_path, monke
     assert_rows_match(records, [(5, "new"), (3, "won"), (2, "only")])
 
 
+def test_changes_are_merged_before_their_slot_is_reused(spark, store, tmp_path):
+    job = FunnelStream(Datasets(spark, str(tmp_path), files_per_batch=1), store, merge_every=2)
+    for device in range(4):
+        write_dataset(tmp_path, "experiment_events", [("home_view", device, at("2025-06-09"), 246)])
+    assert job.catch_up().filter("exp_id = 246 AND step = 1").first().devices == 4
+    assert job.table.read().count() == 3
+
+
 def test_streamed_vacancies_include_those_of_the_batch_harvest(spark, store, sample):
     inputs = Datasets(spark, sample)
     streamed = VacancyStream(inputs, store).catch_up()
