@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import earliest, sums
+from tallywell.functions.numbers import ratio
 from tallywell.functions.times import DAY, monday_of, utc_date, week_start, within_days
 from tallywell.operators import cohorts
 from tallywell.operators.reshape import union_all
@@ -32,7 +33,7 @@ def visit_weeks(feed: DataFrame, run_date: date) -> DataFrame:
     current = monday_of(run_date)
     now, before = (F.array_contains("weeks_visited", F.lit(w)) for w in (current, current - WEEK))
     status = F.when(now & before, "retained").when(now, "new").when(before, "gone")
-    return _user_weeks(feed).groupBy("user_id").agg(weeks).withColumn("status", status)
+    return _by_user(_user_weeks(feed)).agg(weeks).withColumn("status", status)
 
 
 def audience_flow(feed: DataFrame, run_date: date) -> DataFrame:
@@ -136,19 +137,37 @@ def rolling_active_users(feed: DataFrame) -> DataFrame:
 
 def retention_by_source(feed: DataFrame, horizon: int = cohorts.HORIZON) -> DataFrame:
     """Daily retention of weekly cohorts, by the first source that each user is seen with."""
-    # The first and last row of each day say all that is needed, so the log is read only once.
-    days = feed.groupBy("user_id", "source", utc_date("time"))
-    ends = days.agg(F.array_distinct(F.array(F.min("time"), F.max("time"))).alias("ends"))
-    rows = materialize(ends.select("user_id", "source", F.explode("ends").alias("time")))
-
-    users = rows.groupBy("user_id").agg(
-        F.min("time").alias("first_ts"), earliest("source", "time")["value"].alias("source")
+    # A day's first and last row show all lifetime days that it touches, so they are all that a
+    # user brings along: first time, source and activity then come from one aggregate.
+    days = feed.groupBy("user_id", "source", utc_date("time")).agg(
+        F.min("time").alias("opening"), F.max("time").alias("closing")
+    )
+    users = _by_user(days).agg(
+        F.min("opening").alias("first_ts"),
+        earliest("source", "opening")["value"].alias("source"),
+        F.flatten(F.collect_list(F.array("opening", "closing"))).alias("seen"),
+    )
+    users = users.withColumn("dt", utc_date("first_ts")).dropna(subset="source")
+    last_day = feed.agg(utc_date(F.max("time"))).first()[0]
+    cohort = cohorts.mature(users, last_day, horizon).select(
+        week_start("first_ts").alias("cohort_week"),
+        "source",
+        F.transform("seen", cohorts.lifetime).alias("active_on"),
+    )
+    counts = (
+        cohort.withColumn("lifetime", F.explode(F.lit(list(range(horizon)))))
+        .groupBy("cohort_week", "source", "lifetime")
+        .agg(
+            F.count("*").alias("cohort_size"),
+            F.count_if(F.array_contains("active_on", F.col("lifetime"))).alias("active_users"),
+        )
     )
-    dates = {"dt": utc_date("first_ts"), "cohort_week": week_start("first_ts")}
-    last_day = rows.agg(utc_date(F.max("time"))).first()[0]
-    cohort = cohorts.mature(users.withColumns(dates).dropna(subset="source"), last_day, horizon)
-    by = ["cohort_week", "source"]
-    return cohorts.retention(materialize(cohort), rows, "time", by, horizon=horizon)
+    return counts.withColumn("retention", ratio("active_users", "cohort_size"))
+
+
+def _by_user(periods: DataFrame) -> GroupedData:
+    """Group a few rows per user after the shuffle; gathering lists before it would save nothing."""
+    return periods.repartition("user_id").groupBy("user_id")
 
 
 def _user_weeks(feed: DataFrame) -> DataFrame:
