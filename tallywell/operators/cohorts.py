@@ -3,9 +3,9 @@
 A cohort has one row per ``user_id``, with the time ``first_ts`` and date ``dt`` of acquisition.
 Lifetime counts 24-hour periods since ``first_ts``, rounded down. Every curve takes:
 
-* ``by``: columns that split all users;
+* ``by``: columns that split all users, with null as one more value;
 * ``each``: columns that split them one at a time, beside an overall group, under the keys
-  ``dimension`` and ``dimension_value``.
+  ``dimension`` and ``dimension_value``. A user without a value is left out of that split.
 """
 
 from __future__ import annotations
