@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions import quoted
+from tallywell.session import materialize
 
 # A key with more rows than this is hot, and is joined in slices of about this size.
 SLICE_ROWS = 250_000
-# Only the hottest keys are salted. Any other has under a thousandth of the rows.
-HOT_KEYS = 1_000
+# Slices grow once they would outnumber this, which bounds the broadcast list of hot keys.
+MOST_SLICES = 1_000_000
 
 
 def lookup(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,20 +36,25 @@ def salted_lookup(
     on: Sequence[str],
     how: str = "inner",
     census: DataFrame | None = None,
-    slice_rows: int = SLICE_ROWS,
+    counts: DataFrame | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """:func:`lookup` for two large sides, which spreads hot left keys whatever the settings.
 
-    The keys are counted first, in ``left`` or in a cheaper ``census`` with about the same keys.
-    Only hot keys are salted, and only their right rows are copied. The salt is a row's input
-    partition, which spreads identical rows too and, unlike a random one, survives a task retry.
+    The keys are counted first, in ``left`` or in a cheaper ``census`` with about the same keys,
+    unless their ``counts`` are at hand. Only hot keys are salted, and only their right rows are
+    copied. The salt is a row's input partition, which spreads identical rows too and, unlike a
+    random one, survives a task retry.
     """
-    counts = (left if census is None else census).groupBy(*on).count()
-    slices = counts.select(*on, F.ceil(F.col("count") / slice_rows).cast("int").alias("_slices"))
-    hottest = slices.filter("_slices > 1").orderBy(F.desc("_slices")).take(HOT_KEYS)
-    if not hottest:
+    slice_rows = slice_rows or SLICE_ROWS
+    if counts is None:
+        counts = (left if census is None else census).groupBy(*on).count()
+    hot_rows = counts.filter(F.col("count") > slice_rows).agg(F.sum("count")).first()[0]
+    if not hot_rows:
         return lookup(left, right, on, how)
-    hot = F.broadcast(left.sparkSession.createDataFrame(hottest, slices.schema))
+    slices = F.ceil(F.col("count") / max(slice_rows, hot_rows / MOST_SLICES)).cast("int")
+    hot = counts.select(*on, slices.alias("_slices")).filter("_slices > 1")
+    hot = F.broadcast(materialize(hot))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = lookup(side, hot, on, "left").fillna({"_slices": 1})

@@ -74,16 +74,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def step_path(spark: SparkSession) -> str:
+    """A new path for an intermediate table, inside the current :func:`temporary_steps` if any."""
+    scope = _SCOPE.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
+
+
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, a table can be read column by column, and it tells Spark its true size,
     so that it is broadcast exactly when it is small.
     """
-    spark, scope = df.sparkSession, _SCOPE.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
+    path = path or step_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
