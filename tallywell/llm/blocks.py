@@ -78,6 +78,20 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return which, np.arange(len(which)) - (np.cumsum(counts) - counts)[which]
 
 
+def differs_from_previous(values: np.ndarray) -> np.ndarray:
+    """Which values start a run of equal ones."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs
+
+
+def group_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of consecutive groups of values. Hashes wrap around, and an empty group gives 0."""
+    so_far = np.insert(np.cumsum(values), 0, 0)
+    ends = np.cumsum(counts)
+    return so_far[ends] - so_far[ends - counts]
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in any of the half-open ranges."""
     opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -100,6 +114,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each of some runs of hashes, which may differ in length."""
+    which, step = expand(lengths)
+    return group_sums(mix(hashes[starts[which] + step] + step.astype(np.uint64) * GOLDEN), lengths)
+
+
 def within_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Hashes that are equal only where the given ones are equal and belong to the same text."""
     return hashes + owners.astype(np.uint64) * GOLDEN

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.llm.boosting import Boosting, Forest, fit_forest
-from tallywell.llm.frames import broadcast_if_small, id_and_text, store_step
+from tallywell.llm.frames import attach, id_and_text, store_step
 from tallywell.llm.statistics import COUNTS, RATIOS, count_texts, text_counts
 
 MAX_TRAINING_ROWS = 100_000
@@ -40,7 +40,7 @@ def train_classifier(
     averaged = thinned.groupBy("doc_id").agg(F.avg("label").alias("label"))
     chosen = store_step(averaged.orderBy(lot, "doc_id").limit(max_rows))
 
-    labelled = id_and_text(docs).join(broadcast_if_small(chosen), "doc_id")
+    labelled = attach(id_and_text(docs), chosen, ["doc_id"])
     counted = labelled.select("doc_id", "label", text_counts("text").alias("counts"))
     once = counted.groupBy("doc_id", "label").agg(F.max("counts").alias("counts"))
     table = once.select("doc_id", "label", "counts.*").toArrow().sort_by("doc_id")

@@ -19,14 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.llm import cgk
+from tallywell.llm import cgk, frames
 from tallywell.llm.blocks import Block, block_slices, expand, runs
-from tallywell.llm.frames import broadcast_if_small, id_and_text, packed, store_step, unpacked
-from tallywell.operators.joins import lookup
+from tallywell.llm.frames import DOCUMENT, store_step
 
-_MATCH_COLUMNS = ("doc_id", "text_hash", "item_id", "edit_distance", "end_word")
+_MATCH_COLUMNS = (*DOCUMENT, "item_id", "edit_distance", "end_word")
 _MATCH_SCHEMA = ", ".join(f"{name} bigint" for name in _MATCH_COLUMNS)
-_DOCUMENT = ["doc_id", "text_hash"]
 
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 # In scripts that are written without spaces, each character counts as a word.
@@ -64,7 +62,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     never shuffled. Null and empty texts match nothing, null ids are reported as they are, repeated
     documents are reported repeatedly, and repeated benchmark rows once.
     """
-    corpus = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
+    corpus = frames.id_and_text(docs).withColumns(frames.document_key())
     schemes: dict[int, cgk.Scheme] = {}
     scans = []
     for ids, texts in _benchmark_parts(benchmark, rule.part_chars):
@@ -72,8 +70,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         widths = np.array([cgk.window_width(n) if n >= rule.min_words else 0 for n in lengths])
         for width in set(widths.tolist()) - {0, *schemes}:
             schemes[width] = cgk.calibrate(width, rule.edit_rate, rule.recall, rule.seed)
-        items = _Items(ids, symbols, lengths, widths)
-        shared = docs.sparkSession.sparkContext.broadcast(items)
+        shared = docs.sparkSession.sparkContext.broadcast((ids, symbols, lengths, widths))
         scan = partial(_scan, shared, dict(schemes), rule.edit_rate)
         scans.append(corpus.mapInArrow(scan, _MATCH_SCHEMA))
     if not scans:
@@ -98,9 +95,9 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows without a leak, with all their columns. Each row is judged by its own text."""
-    leaking = store_step(find_leaks(docs, benchmark, rule).select(*_DOCUMENT).distinct())
-    rows = packed(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    return unpacked(lookup(rows, broadcast_if_small(leaking), _DOCUMENT, "anti"))
+    leaking = store_step(find_leaks(docs, benchmark, rule).select(*DOCUMENT).distinct())
+    rows = frames.set_aside(docs, **frames.document_key())
+    return frames.restored(frames.attach(rows, leaking, DOCUMENT, "anti"), docs)
 
 
 def closest_passage(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -208,7 +205,7 @@ def _scan(
     edit_rate: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    items: _Items = shared.value
+    items = _Items(*shared.value)
     indexes = [_WindowIndex(items, schemes[width]) for width in set(items.widths.tolist()) - {0}]
     item_words = np.split(items.symbols, np.cumsum(items.lengths))
     for batch in batches:
@@ -229,7 +226,7 @@ def _scan(
                     found.append((text, items.ids[item], distance, end))
             if found:
                 texts, *measures = (pa.array(column, pa.int64()) for column in zip(*found))
-                documents = [rows[name].take(texts) for name in _DOCUMENT]
+                documents = [rows[name].take(texts) for name in DOCUMENT]
                 yield pa.record_batch([*documents, *measures], _MATCH_COLUMNS)
 
 

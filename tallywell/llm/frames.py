@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywell.session import materialize
+from tallywell.operators.joins import lookup, salted_lookup
+from tallywell.session import materialize, step_path, temporary_steps
 
 # A table of a few numbers per row is broadcast up to this many rows, some 50 MB in memory.
 BROADCAST_ROWS = 1_000_000
 # Narrow rows are sorted in pieces of about this many.
 PIECE_ROWS = 250_000
+DOCUMENT = ("doc_id", "text_hash")
 
 _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -20,39 +22,67 @@ _STEP_SETTINGS = {
 }
 
 
-def store_step(df: DataFrame) -> DataFrame:
+def store_step(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder, and free the shuffle files that it no longer needs."""
     conf = df.sparkSession.conf
     previous = {key: conf.get(key) for key in _STEP_SETTINGS}
     try:
         for key, value in _STEP_SETTINGS.items():
             conf.set(key, value)
-        return materialize(df)
+        return materialize(df, path)
     finally:
         for key, value in previous.items():
             conf.set(key, value)
 
 
+def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the steps that it stored on the way."""
+    path = step_path(spark)
+    with temporary_steps(spark):
+        return store_step(build(), path)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, in the types that the operators work with."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
-def packed(docs: DataFrame, **columns: Column) -> DataFrame:
-    """The caller's columns inside one struct named ``row``, where no name can clash with others."""
-    named = [column.alias(name) for name, column in columns.items()]
-    return docs.select(F.struct("*").alias("row"), *named)
+def document_key() -> dict[str, Column]:
+    """The columns ``DOCUMENT``, which tell rows apart even if they share an id or have none."""
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    return dict(zip(DOCUMENT, [F.col("doc_id").cast("bigint"), text_hash]))
+
+
+def set_aside(docs: DataFrame, **columns: Column) -> DataFrame:
+    """Add working columns, and number the caller's own so that no name can clash with them."""
+    numbered = [f"_{place}" for place in range(len(docs.columns))]
+    return docs.select("*", *columns.values()).toDF(*numbered, *columns)
 
 
-def unpacked(rows: DataFrame, *added: str) -> DataFrame:
-    """Undo :func:`packed`. The ``added`` columns replace any of the caller's with their names."""
-    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*(F.col("row")[name].alias(name) for name in own), *added)
+def restored(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
+    """Undo :func:`set_aside`. ``results`` replace the caller's columns of their names, or follow."""
+    own = [
+        results.pop(name.lower(), F.col(f"_{place}")).alias(name)
+        for place, name in enumerate(docs.columns)
+    ]
+    return rows.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Spare the other side of a join its shuffle, if a stored table of numbers is short enough."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def attach(
+    rows: DataFrame,
+    stored: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    array: str | None = None,
+) -> DataFrame:
+    """Join a stored table of numbers: by broadcast if it is short, else with hot keys salted.
+
+    The elements of its column ``array`` count as rows. Null keys match each other.
+    """
+    length = stored.agg(F.sum(F.size(array) + 1)).first()[0] if array else stored.count()
+    if (length or 0) <= BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(stored), on, how)
+    return salted_lookup(rows, stored, on, how)
 
 
 def piece_count(spark: SparkSession, total: int, per_piece: int = PIECE_ROWS) -> int:

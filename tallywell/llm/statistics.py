@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallywell.llm.blocks import Block, block_slices, covered, runs, window_hashes, within_text
+from tallywell.llm.blocks import (
+    Block,
+    block_slices,
+    covered,
+    differs_from_previous,
+    runs,
+    window_hashes,
+    within_text,
+)
 
 _SYMBOLS = "#*$%&|<>"
 _STOPS = ".?"
@@ -102,7 +110,7 @@ def _count_block(block: Block) -> dict[str, np.ndarray]:
 
     own_words = within_text(words, owners)
     order = np.argsort(own_words)
-    firsts = np.flatnonzero(_differs_from_previous(own_words[order]))
+    firsts = np.flatnonzero(differs_from_previous(own_words[order]))
     top_word = np.zeros(block.size, np.int64)
     np.maximum.at(top_word, owners[order[firsts]], np.diff(firsts, append=len(words)))
     return {
@@ -112,7 +120,7 @@ def _count_block(block: Block) -> dict[str, np.ndarray]:
         "n_long_words": block.count(owners[lengths >= LONG_WORD]),
         "n_distinct_words": block.count(owners[order[firsts]]),
         "n_top_word": top_word,
-        "n_doubled_words": block.count(owners[~_differs_from_previous(own_words)]),
+        "n_doubled_words": block.count(owners[~differs_from_previous(own_words)]),
         "n_phrase_words": block.count(owners[_in_repeated_run(words, owners, PHRASE_WINDOW)]),
         "n_repeat_words": block.count(owners[_in_repeated_run(words, owners, REPEAT_WINDOW)]),
         **_count_lines(block, starts),
@@ -120,18 +128,12 @@ def _count_block(block: Block) -> dict[str, np.ndarray]:
     }
 
 
-def _differs_from_previous(values: np.ndarray) -> np.ndarray:
-    differs = np.ones(len(values), bool)
-    differs[1:] = values[1:] != values[:-1]
-    return differs
-
-
 def _in_repeated_run(words: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
     windows = window_hashes(words, width)
     starts = np.flatnonzero(owners[: len(windows)] == owners[width - 1 :])
     windows = within_text(windows[starts], owners[starts])
     order = np.argsort(windows)
-    again = np.flatnonzero(~_differs_from_previous(windows[order]))
+    again = np.flatnonzero(~differs_from_previous(windows[order]))
     repeated = starts[order[np.concatenate([again - 1, again])]]
     return covered(repeated, repeated + width, len(words))
 

@@ -45,11 +45,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     definition = json.loads(path.read_text(encoding="utf-8"))
     TokenCounter(definition).check_chunking()
     # A worker keeps a broadcast value between tasks, and with it the counts that it has learnt.
-    shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(definition))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     @F.arrow_udf("bigint")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        count = shared.value.count
+        if "counter" not in shared.value:
+            shared.value["counter"] = TokenCounter(shared.value["definition"])
+        count = shared.value["counter"].count
         blocks = (texts[part].to_pylist() for part in block_slices(texts))
         return pa.array([count(text or "") for block in blocks for text in block], pa.int64())
 
