@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywell.operators.components import connected_components
 from tallywell.operators.joins import with_totals
 from tallywell.session import materialize
-from tallywell.sources.warehouse import Warehouse
+from tallywell.sources.warehouse import Split, Warehouse
 
 # For a catalog warehouse. A database behind JDBC needs the same query in its own dialect.
 DAILY_SUMMARY_QUERY = """
@@ -46,8 +46,10 @@ def circles(messages: DataFrame) -> DataFrame:
     )
 
 
-def run_warehouse_load(warehouse: Warehouse, query: str, table: str, day: str = "day") -> DataFrame:
+def run_warehouse_load(
+    warehouse: Warehouse, query: str, table: str, day: str = "day", split: Split | None = None
+) -> DataFrame:
     """Load a warehouse query's result into ``table``, replacing its days, and read it back."""
-    rows = warehouse.read_query(query)
+    rows = warehouse.read_query(query, split)
     warehouse.load_days(rows, table, day)
-    return warehouse.read_query(f"SELECT * FROM {table}").select(*rows.columns)
+    return warehouse.read_query(f"SELECT * FROM {table}", split).select(*rows.columns)

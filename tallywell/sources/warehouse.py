@@ -5,11 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.functions import quoted
+from tallywell.session import settings
+
+
+class Split(NamedTuple):
+    """How to fetch a result over several connections: in equal ranges of a number or time column.
+
+    The bounds only place the ranges. Rows beyond them, or with a null, are fetched too.
+    """
+
+    column: str
+    lower: object
+    upper: object
+    connections: int | str
 
 
 @dataclass(frozen=True)
@@ -26,8 +39,11 @@ class CatalogWarehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{escaped}'")
         return self
 
-    def read_query(self, query: str) -> DataFrame:
-        """The result of a query whose bare table names belong to this database."""
+    def read_query(self, query: str, split: Split | None = None) -> DataFrame:
+        """The result of a query whose bare table names belong to this database.
+
+        Spark divides the work by itself here, so ``split`` has no effect.
+        """
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.database)
@@ -43,18 +59,9 @@ class CatalogWarehouse:
         if [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition] != [day]:
             raise ValueError(f"{name} must be partitioned by {day} to be loaded day by day")
         in_table_order = rows.select(*self.spark.table(name).columns).hint("rebalance", day)
-        with self._setting("spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        with settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             in_table_order.write.insertInto(name, overwrite=True)
 
-    @contextmanager
-    def _setting(self, key: str, value: str) -> Iterator[None]:
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            self.spark.conf.set(key, previous)
-
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
@@ -64,12 +71,10 @@ class JdbcWarehouse:
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_query(self, query: str, **options: Any) -> DataFrame:
-        """The result of a query that the database runs.
-
-        Pass Spark's ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``
-        to fetch a large result over several connections.
-        """
+    def read_query(self, query: str, split: Split | None = None) -> DataFrame:
+        """The result of a query that the database runs. Without ``split``, one task fetches it."""
+        names = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
+        options = dict(zip(names, map(str, split or ())))
         reader = self.spark.read.format("jdbc").options(**self.properties, **options)
         return reader.options(url=self.url, dbtable=f"({query}) query_result").load()
 
