@@ -1,17 +1,17 @@
-"""Texts and attributes of HTML elements.
+"""Texts of nested HTML elements.
 
-Stored pages are not XML, so Spark's ``xpath`` rejects them, and a regular expression alone can't
-follow nested tags. This is the library's only per-row Python: it lists all matches of each
-selector, and Spark expressions choose among them and clean them.
+Stored pages are not XML, so Spark's ``xpath`` rejects them, and a regular expression can't follow
+nested tags. The standard parser lists all matches of each selector, and Spark expressions choose
+among them and clean them. Single tags need no Python: see :mod:`tallywell.functions.tags`.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections import Counter
-from collections.abc import Mapping
-from html import unescape
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,116 +23,132 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 # The function travels with its tasks, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-           | [!?][^>]*>?
-           | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*)
-             (?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>? )""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+# From the HTML standard: elements without content, and those that end an open paragraph.
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+BLOCKS = set(
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
+    "pre section summary table td th tr ul".split()
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Inside an attribute only a terminated entity counts, so that "?a=1&region=2" survives.
-_ENTITY = re.compile(r"&#?\w+;")
-
-# From the HTML standard: elements without content, and those that end an unclosed one.
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_BLOCKS = set(
-    "address article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr li main nav "
-    "ol p pre section table ul".split()
-)
-_ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "td": {"td", "tr"}, "tr": {"tr"}}
+# Elements that end each other, and the containers that shield an open one from that.
+_SIBLINGS = {
+    ("a",): ("table",),
+    ("li",): ("menu", "ol", "ul"),
+    ("dd", "dt"): ("dl",),
+    ("td", "th"): ("table",),
+    ("tr",): ("table",),
+}
+_PARAGRAPH = (("p",), ("button", "noscript", "object", "template"))
+IMPLIED_ENDS = {
+    tag: [_PARAGRAPH] * (tag in BLOCKS) + [rule for rule in _SIBLINGS.items() if tag in rule[0]]
+    for tag in BLOCKS.union(*_SIBLINGS)
+}
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Selector(NamedTuple):
-    """Elements with a tag, a class and an attribute value, each optional.
-
-    ``inside`` confines the search to the first match of another selector. A match yields its
-    text without outer white space, or the value of ``attribute`` (null if it has none).
-    """
+    """Elements with a tag and a class, each optional, ``inside`` the first match of another."""
 
     tag: str | None = None
     css_class: str | None = None
-    having: tuple[str, str] | None = None
     inside: Selector | None = None
-    attribute: str | None = None
-
-
-class _Element:
-    """A tag, its unparsed attributes, and where in the page its content starts and ends."""
-
-    def __init__(self, tag: str, attributes: str, start: int, end: int) -> None:
-        self.tag, self.attributes, self.start, self.end = tag, attributes, start, end
-
-    def get(self, name: str) -> str | None:
-        for key, *quotings in _ATTRIBUTE.findall(self.attributes):
-            if key.lower() == name:
-                return _ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(quotings))
-        return None
-
-
-def _decoded(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:
-        return text
-
-
-def _elements(html: str) -> list[_Element]:
-    """The page's elements in order. One that is never closed ends with its parent."""
-    elements, unclosed, depth = [], [], Counter()
-
-    def end_innermost(position: int) -> str:
-        element = unclosed.pop()
-        element.end = position
-        depth[element.tag] -= 1
-        return element.tag
-
-    for markup in _MARKUP.finditer(html):
-        tag = (markup["tag"] or "").lower()
-        if markup["slash"]:
-            while depth[tag] and end_innermost(markup.start()) != tag:
-                pass
-        elif tag:
-            while unclosed and tag in _ENDED_BY.get(unclosed[-1].tag, ()):
-                end_innermost(markup.start())
-            end = markup.end() if tag in _VOID else len(html)
-            elements.append(_Element(tag, markup["attributes"], markup.end(), end))
-            if tag not in _VOID:
-                unclosed.append(elements[-1])
-                depth[tag] += 1
-    return elements
-
-
-def _matches(elements: list[_Element], selector: Selector) -> list[_Element]:
-    tag, css_class, having, inside, _ = selector
-    if inside:
-        outer = _matches(elements, inside)[:1]
-        elements = [e for box in outer for e in elements if box.start < e.start <= box.end]
-    if tag:
-        elements = [e for e in elements if e.tag == tag]
-    if css_class:
-        likely = (e for e in elements if css_class in e.attributes)
-        elements = [e for e in likely if css_class in (e.get("class") or "").split()]
-    return [e for e in elements if e.get(having[0]) == having[1]] if having else elements
-
-
-def _text(html: str, element: _Element) -> str:
-    pieces = _MARKUP.split(html[element.start : element.end])[:: _MARKUP.groups + 1]
-    return "".join(map(_decoded, pieces)).strip()
-
-
-def select_in_page(html: str, selectors: Mapping[str, Selector]) -> dict[str, list[str | None]]:
+
+
+class NestingParser(HTMLParser):
+    """The standard parser, with an :meth:`end` for every :meth:`start` even if the page omits it."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._path: list[str] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)
+
+    def read(self, html: str) -> None:
+        """Parse a whole page, after defusing the two kinds of markup that would raise an error."""
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
+        self.close()
+        self._end_from(0)
+
+    def start(self, tag: str, attributes: Mapping[str, str]) -> None:
+        """An element begins."""
+
+    def end(self) -> None:
+        """The innermost open element ends."""
+
+    def is_inside(self, *tags: str) -> bool:
+        """Whether an element with one of these tags is open."""
+        return self._innermost(tags) >= 0
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        for ended, shields in IMPLIED_ENDS.get(tag, ()):
+            if (depth := self._innermost(ended)) >= 0 and depth > self._innermost(shields):
+                self._end_from(depth)
+        self.start(tag, {name: value or "" for name, value in reversed(attrs)})
+        if tag in VOID:
+            self.end()
+        else:
+            self._depths[tag].append(len(self._path))
+            self._path.append(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        if depths := self._depths[tag]:
+            self._end_from(depths[-1])
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths[tag])], default=-1)
+
+    def _end_from(self, depth: int) -> None:
+        while len(self._path) > depth:
+            self._depths[self._path.pop()].pop()
+            self.end()
+
+
+class _Finder(NestingParser):
+    """Notes, for each match of each selector, the range of the page's texts that lie in it."""
+
+    def __init__(self, selectors: Iterable[Selector]) -> None:
+        super().__init__()
+        self.texts: list[str] = []
+        self.ranges: dict[Selector, list[list[int | None]]] = {}
+        self._open: list[list[list[int | None]]] = []
+        for selector in selectors:
+            while selector:
+                self.ranges[selector], selector = [], selector.inside
+
+    def start(self, tag: str, attributes: Mapping[str, str]) -> None:
+        tags, classes = (None, tag), (None, *attributes.get("class", "").split())
+        matched = [
+            ranges
+            for (wanted, css_class, box), ranges in self.ranges.items()
+            if wanted in tags and css_class in classes and (not box or self._first_is_open(box))
+        ]
+        for ranges in matched:
+            ranges.append([len(self.texts), None])
+        self._open.append([ranges[-1] for ranges in matched])
+
+    def end(self) -> None:
+        for span in self._open.pop():
+            span[1] = len(self.texts)
+
+    def handle_data(self, data: str) -> None:
+        if self.cdata_elem not in ("script", "style"):
+            self.texts.append(data)
+
+    def _first_is_open(self, selector: Selector) -> bool:
+        return any(end is None for _, end in self.ranges[selector][:1])
+
+
+def select_in_page(html: str, selectors: Mapping[str, Selector]) -> dict[str, list[str]]:
     """What :func:`select_all` gives for one page; handy for trying selectors out."""
-    elements = _elements(html)
+    finder = _Finder(selectors.values())
+    finder.read(html)
     return {
-        name: [e.get(s.attribute) if s.attribute else _text(html, e) for e in _matches(elements, s)]
-        for name, s in selectors.items()
+        name: ["".join(finder.texts[start:end]).strip() for start, end in finder.ranges[selector]]
+        for name, selector in selectors.items()
     }
 
 
 def select_all(html: Column | str, selectors: Mapping[str, Selector]) -> Column:
-    """A struct with, per named selector, the array of its matches in page order.
+    """A struct with, per named selector, the trimmed texts of its matches in page order.
 
     Each page is read once. Entities are decoded; comments, scripts and styles hold neither
     elements nor text; a null page has no matches.

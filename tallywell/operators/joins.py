@@ -15,6 +15,8 @@ from tallywell.session import materialize
 SLICE_ROWS = 250_000
 # Slices grow once they would outnumber this, which bounds the broadcast list of hot keys.
 MOST_SLICES = 1_000_000
+# A screen's bitmap has 2^26 bits, and so at most a million words to broadcast.
+SCREEN_BITS = 26
 
 
 def lookup(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,6 +67,19 @@ def salted_lookup(
     return lookup(spread, copied, [*on, "_salt"], how).drop("_salt")
 
 
+def screen(wide: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose key is among ``keys``, and a few others, without shuffling any of them.
+
+    The keys are hashed into a bitmap of fixed size. The more of them there are, the more other rows
+    get through: one in seventy for a million keys.
+    """
+    word = F.shiftrightunsigned(F.xxhash64(on), 64 - SCREEN_BITS + 6).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({quoted(on)}) & 63))")
+    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = wide.select("*", word).join(F.broadcast(bitmap), "_word")
+    return marked.filter(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def mark_exists(
     df: DataFrame, other: DataFrame, on: Sequence[str], flag: str, salted: bool = False
 ) -> DataFrame:

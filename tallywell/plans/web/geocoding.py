@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.markup import Selector, select_all
 from tallywell.functions.numbers import parse_decimal
+from tallywell.functions.tags import first_attribute
 from tallywell.functions.text import replace_text, text_after, text_before
 from tallywell.operators.joins import salted_lookup, with_totals
 from tallywell.operators.proximity import with_cluster
-from tallywell.plans.web.pages import current_pages
+from tallywell.plans.web.pages import FETCH_ORDER, current_records
 from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
 
 MAP_PREFIX = "https://maps.example/search/"
-MAP_IMAGE = Selector("meta", having=("itemprop", "image"), attribute="content")
 CLUSTER_METRES = 500
 
 
@@ -27,18 +26,18 @@ def with_map_url(addresses: DataFrame, prefix: str = MAP_PREFIX) -> DataFrame:
 
 
 def map_centres(pages: DataFrame) -> DataFrame:
-    """The url of each map page's preview image, and the point that it is centred on."""
-    image = F.get(select_all("html", {"images": MAP_IMAGE})["images"], 0)
+    """Replace each map page's ``html`` by the url of its preview image and that image's centre."""
+    image = first_attribute("html", "meta", "content", having=("itemprop", "image"))
     centre = F.split(text_before(text_after("url_with_coordinates", "?center="), "&zoom="), "%2C")
     lat, lon = (parse_decimal(F.get(centre, piece), signed=True) for piece in (0, 1))
-    return pages.select("url", image.alias("url_with_coordinates")).withColumns(
+    return pages.withColumn("url_with_coordinates", image).drop("html").withColumns(
         {"lat": F.when(lon.isNotNull(), lat), "lon": F.when(lat.isNotNull(), lon)}
     )
 
 
 def geocode(addresses: DataFrame, fetches: DataFrame, prefix: str = MAP_PREFIX) -> DataFrame:
     """Every address row with its coordinates; null where its page is missing or broken."""
-    centres = map_centres(current_pages(fetches, prefix))
+    centres = current_records(fetches, prefix, map_centres).drop(*FETCH_ORDER)
     return salted_lookup(with_map_url(addresses, prefix), centres, ["url"], "left")
 
 

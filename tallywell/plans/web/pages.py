@@ -1,20 +1,25 @@
-"""Choosing each url's current page, and following the links of result lists."""
+"""Choosing each url's current page, and following the links of result lists.
+
+Pages are parsed where they are read. Only their keys and what was parsed from them are shuffled.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.markup import Selector, select_all
-from tallywell.operators.joins import mark_exists
+from tallywell.functions.tags import attribute, decoded, has_class, start_tags
+from tallywell.operators.joins import mark_exists, screen
 from tallywell.operators.ranking import latest_rows
 from tallywell.operators.reshape import union_all
 from tallywell.session import materialize
 
 FETCH_ORDER = ("fetched_at", "page_id")
+# Replaces the column ``html`` by what it holds, and keeps the other columns.
+Parser = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -29,25 +34,31 @@ JOB_LISTS = ResultList("https://jobs.example/search", "job-link")
 PLACE_LISTS = ResultList("https://places.example/search", "place-link")
 
 
-def current_pages(fetches: DataFrame, prefix: str = "") -> DataFrame:
-    """The latest successful fetch of each url that starts with ``prefix``."""
+def current_records(fetches: DataFrame, prefix: str, parse: Parser) -> DataFrame:
+    """The record of the latest successful fetch of each url that starts with ``prefix``."""
     fetched = fetches.filter(F.col("html").isNotNull() & F.col("url").startswith(prefix))
-    return latest_rows(fetched, ["url"], FETCH_ORDER)
+    return latest_rows(parse(fetched), ["url"], FETCH_ORDER)
 
 
 def list_links(fetches: DataFrame, lists: ResultList) -> DataFrame:
     """Every link on the current result lists, numbered from 1 in page order."""
-    anchors = select_all("html", {"hrefs": Selector("a", lists.link_class, attribute="href")})
-    links = current_pages(fetches, lists.prefix).select(
-        "url", F.posexplode(F.array_compact(anchors["hrefs"]))
-    )
+    anchors = F.filter(start_tags("html", "a"), lambda tag: has_class(tag, lists.link_class))
+    hrefs = F.array_compact(F.transform(anchors, lambda tag: attribute(tag, "href")))
+
+    def parse(pages: DataFrame) -> DataFrame:
+        return pages.withColumn("hrefs", F.transform(hrefs, decoded)).drop("html")
+
+    links = current_records(fetches, lists.prefix, parse).select("url", F.posexplode("hrefs"))
     return links.selectExpr("url AS page_url", "pos + 1 AS link_number", "col AS href")
 
 
-def linked_pages(fetches: DataFrame, lists: ResultList) -> DataFrame:
-    """The current page of every url that a result list links to."""
+def linked_records(fetches: DataFrame, lists: ResultList, parse: Parser) -> DataFrame:
+    """The ``url`` and the record of the current page of everything that a result list links to."""
     targets = list_links(fetches, lists).selectExpr("href AS url").distinct()
-    return current_pages(fetches).join(targets, "url", "left_semi")
+    current = current_records(fetches, "", lambda pages: pages.drop("html"))
+    wanted = materialize(current.join(targets, "url").select("page_id"))
+    likely = screen(fetches.select("page_id", "url", "html"), wanted, "page_id")
+    return parse(likely).join(wanted, "page_id").drop("page_id")
 
 
 def crawl_frontier(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.markup import Selector, select_all
 from tallywell.functions.times import as_instant
-from tallywell.plans.web.pages import PLACE_LISTS, linked_pages
+from tallywell.plans.web.pages import PLACE_LISTS, linked_records
 from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
@@ -29,10 +29,10 @@ _HAS_WHOLE_TIMETABLE = "size(days) = size(hours)"
 
 
 def parse_cards(pages: DataFrame) -> DataFrame:
-    """Each card's ``link`` and the texts of all its parts."""
+    """Replace each card's ``html`` by the texts of all its parts, and call its url ``link``."""
     selectors = {part: Selector(css_class=name) for part, name in CARD_CLASSES.items()}
-    found = pages.select(F.col("url").alias("link"), select_all("html", selectors).alias("found"))
-    return found.select("link", "found.*")
+    found = pages.withColumn("found", select_all("html", selectors)).select("*", "found.*")
+    return found.drop("html", "found").withColumnRenamed("url", "link")
 
 
 def place_records(cards: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -58,7 +58,7 @@ def skipped_cards(cards: DataFrame) -> DataFrame:
 
 def run_place_harvest(inputs: Datasets, store: Store, loaded_at: datetime) -> DataFrame:
     """Write and return the records of all linked cards, and report the cards it skipped."""
-    cards = materialize(parse_cards(linked_pages(inputs.read("stored_pages"), PLACE_LISTS)))
+    cards = materialize(linked_records(inputs.read("stored_pages"), PLACE_LISTS, parse_cards))
     return store.save_all(
         {
             "places": lambda: place_records(cards, loaded_at),

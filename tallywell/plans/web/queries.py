@@ -21,6 +21,11 @@ def vacancy_harvest(spark: SparkSession, folder: str) -> DataFrame:
     return vacancies.run_vacancy_harvest(Datasets(spark, folder), Store.scratch(spark, "vacancies"))
 
 
+def vacancy_pay_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how much pay the harvested vacancies offer in each city."""
+    return vacancies.pay_by_city(vacancy_harvest(spark, folder))
+
+
 def place_card_harvest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the place job now and return its records."""
     store = Store.scratch(spark, "places")

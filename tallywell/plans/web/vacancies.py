@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.markup import Selector, select_all
+from tallywell.functions.tags import first_attribute
 from tallywell.functions.text import replace_text, strip, text_before
-from tallywell.plans.web.pages import JOB_LISTS, linked_pages
+from tallywell.operators.quantiles import QUARTILES, quantiles
+from tallywell.plans.web.pages import JOB_LISTS, linked_records
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
 
@@ -21,12 +23,12 @@ SELECTORS = {
     "employer": Selector("p", inside=Selector("div", "employer")),
     "body": Selector("p", inside=Selector("div", "job-body")),
     "posted": Selector("span", inside=Selector("p", "posted")),
-    "canonical": Selector("link", having=("rel", "canonical"), attribute="href"),
 }
 # Wording on the pages ("before taxes") and the currency sign, and the text for a missing field.
 BEFORE_TAXES = "до вычета налогов"
 CURRENCY = "₽"
 MISSING = "No information"
+_DIGIT_SPACES = " \N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}"
 
 
 def parse_vacancies(pages: DataFrame) -> DataFrame:
@@ -39,11 +41,23 @@ def parse_vacancies(pages: DataFrame) -> DataFrame:
         "posted": strip(replace_text(F.get("found.posted", 0), [(CURRENCY, "")])),
     }
     parsed = pages.withColumn("found", select_all("html", SELECTORS))
-    records = parsed.withColumns({**texts, "link": F.get("found.canonical", 0)})
+    link = first_attribute("html", "link", "href", having=("rel", "canonical"))
+    records = parsed.withColumns({**texts, "link": link})
     return records.drop("html", "found").fillna(MISSING, list(texts))
 
 
 def run_vacancy_harvest(inputs: Datasets, store: Store) -> DataFrame:
     """Write and return one record per vacancy that a result list links to."""
-    pages = linked_pages(inputs.read("stored_pages"), JOB_LISTS)
-    return store.save("vacancies", parse_vacancies(pages.select("url", "html")))
+    records = linked_records(inputs.read("stored_pages"), JOB_LISTS, parse_vacancies)
+    return store.save("vacancies", records)
+
+
+def pay_by_city(records: DataFrame) -> DataFrame:
+    """Per city: its vacancies, those that state pay, and exact quartiles of their lowest amounts."""
+    digits = F.regexp_substr(F.translate("salary", _DIGIT_SPACES, ""), F.lit("[0-9]+"))
+    pay = F.when(F.col("salary").contains(CURRENCY), digits.cast("double"))
+    counts = records.groupBy("city").agg(
+        F.count("*").alias("vacancies"), F.count(pay).alias("with_pay")
+    )
+    points = {f"{name}_pay": point for name, point in QUARTILES.items()}
+    return counts.join(quantiles(records, ["city"], pay, points), "city", "left")

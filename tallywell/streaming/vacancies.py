@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallywell.operators.ranking import latest_rows
-from tallywell.plans.web.pages import FETCH_ORDER, current_pages
+from tallywell.plans.web.pages import FETCH_ORDER, current_records
 from tallywell.plans.web.vacancies import FIELDS, VACANCY_PREFIX, parse_vacancies
 from tallywell.sources.tables import Table
 from tallywell.streaming.keyed import KeyedStream
@@ -33,7 +33,7 @@ class VacancyStream(KeyedStream):
         return self.inputs.stream("stored_pages")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert(parse_vacancies(current_pages(batch, VACANCY_PREFIX)), batch_id)
+        self.upsert(current_records(batch, VACANCY_PREFIX, parse_vacancies), batch_id)
 
     def combine(self, versions: DataFrame) -> DataFrame:
         return latest_rows(versions, [self.key], FETCH_ORDER)

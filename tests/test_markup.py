@@ -8,13 +8,14 @@ from html.parser import HTMLParser
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallywell.functions.markup import Selector, select_all, select_in_page
-from tallywell.plans.web import geocoding, places, vacancies
+from tallywell.functions.tags import attribute, decoded, start_tags
+from tallywell.plans.web import places, vacancies
 from tests.support import assert_rows_match, frame, run_sql
 
 NOTE = Selector(css_class="note")
-HREF = Selector("a", attribute="href")
 BOXED = Selector("p", inside=Selector("div", "box"))
 
 
@@ -32,7 +33,11 @@ BOXED = Selector("p", inside=Selector("div", "box"))
         ("<script>'<b class=note>a</b>'</SCRIPT><!-- <b class=note>b</b>", NOTE, []),
         ("<b class=note>a<style>b{}</style>c</b>", NOTE, ["ac"]),
         ("<ul><li class=note>a<li class=note>b</ul>c", NOTE, ["a", "b"]),
-        ("<a href='?a=1&amp;b&region=2'><a><a HREF = x/y>", HREF, ["?a=1&b&region=2", None, "x/y"]),
+        ("<ul><li class=note><b>good<li class=note>bad", NOTE, ["good", "bad"]),
+        ("<ul><li class=note>a<ul><li>b</ul>c<li>d</ul>", NOTE, ["abc"]),
+        ("<dl><dt class=note>Mon<dd>9-5<dt>Tue<dd class=note>9-6</dl>x", NOTE, ["Mon", "9-6"]),
+        ("<table><tr><th class=note>a<td class=note><i>b<tr><td>c", NOTE, ["a", "b"]),
+        ("<div class=box><p><b>two<p>three", BOXED, ["two", "three"]),
         ("<p>0<div class=box><div><p>1</div><pre>x</pre><p>2<p></div><p>3", BOXED, ["1", "2", ""]),
         ("<div class=box></div><div class=box><p>1</p></div>", BOXED, []),
         ("<p>1</p>", BOXED, []),
@@ -48,7 +53,7 @@ FRAGMENTS += ["<a href", "<p", "<div class=box>", "</div>", "<script>", " class=
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_no_page_raises(page):
-    select_in_page(page, {"notes": NOTE, "links": HREF, "boxed": BOXED})
+    select_in_page(page, {"notes": NOTE, "boxed": BOXED})
 
 
 @pytest.mark.parametrize("piece", ["<div>", "</p>", "<a href=", "<!--", "<script>", "<a b='c' "])
@@ -94,19 +99,16 @@ class _Tree(HTMLParser):
             for tag, attributes, children in nodes
             if selector.tag in (None, tag)
             and selector.css_class in (None, *attributes.get("class", "").split())
-            and selector.having in (None, *attributes.items())
         ]
 
     def values(self, selector):
-        if selector.attribute:
-            return [node[1].get(selector.attribute) for node in self.find(selector)]
         texts = ([t for t in self.below(n) if isinstance(t, str)] for n in self.find(selector))
         return ["".join(pieces).strip() for pieces in texts]
 
 
 def test_stored_pages_read_as_the_standard_parser_reads_them(sample):
     selectors = {name: Selector(css_class=name) for name in places.CARD_CLASSES.values()}
-    selectors |= {**vacancies.SELECTORS, "image": geocoding.MAP_IMAGE, "links": HREF}
+    selectors |= vacancies.SELECTORS
     for (page,) in run_sql("SELECT html FROM stored_pages WHERE html IS NOT NULL", sample)[1]:
         tree = _Tree(page)
         assert select_in_page(page, selectors) == {n: tree.values(s) for n, s in selectors.items()}
@@ -115,3 +117,28 @@ def test_stored_pages_read_as_the_standard_parser_reads_them(sample):
 def test_a_null_page_has_no_matches(spark):
     pages = frame(spark, [("<b class=note>é</b>",), (None,)], "html string")
     assert_rows_match(pages.select(select_all("html", {"notes": NOTE})["notes"]), [(["é"],), ([],)])
+
+
+def attributes_of(spark, pages, tag, name):
+    values = F.transform(F.transform(start_tags("html", tag), lambda t: attribute(t, name)), decoded)
+    return [found for (found,) in frame(spark, zip(pages), "html string").select(values).collect()]
+
+
+def test_attributes_of_single_tags(spark):
+    hrefs = {
+        "<a href='?a=1&amp;b&region=2'><a id=1><A HREF = x/y>": ["?a=1&b&region=2", None, "x/y"],
+        '<a title="1>0 href=no" data-href=no href="é&#233;&#xE9;&eacute;&#128512;">': ["éééé😀"],
+        '<a href="&amp;lt;&nope;&#xD800;&#99999999;" href=second>': ["&lt;&nope;&#xD800;&#99999999;"],
+        "<!-- <a href=1> --><script><a href=2></SCRIPT><b title='<a href=3>'><abbr href=4>": [],
+        "<a href><a href=''>": ["", ""],
+        "<a " + "b='c' " * 100_000 + "href=far>" + "<!--" * 100_000: ["far"],
+        None: None,
+    }
+    assert attributes_of(spark, hrefs, "a", "href") == list(hrefs.values())
+
+
+@pytest.mark.parametrize(("tag", "name"), [("a", "href"), ("link", "href"), ("meta", "content")])
+def test_stored_attributes_read_as_the_standard_parser_reads_them(spark, sample, tag, name):
+    pages = [page or "" for (page,) in run_sql("SELECT html FROM stored_pages", sample)[1]]
+    expected = [[node[1].get(name) for node in _Tree(page).find(Selector(tag))] for page in pages]
+    assert attributes_of(spark, pages, tag, name) == expected

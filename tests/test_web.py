@@ -110,3 +110,11 @@ def test_sample_clusters_equal_all_pairs_comparison(spark, sample):
         centre = [statistics.mean(axis[m] for m in members) for axis in (lats, lons)]
         expected += [(names[m], names[members[0]], len(members), *centre) for m in members]
     assert_rows_match(geocoding.address_clusters(geocoded), expected)
+
+
+def test_pay_is_read_from_the_first_amount(spark):
+    salaries = ["от 85 000 ₽", "10\N{NO-BREAK SPACE}000 – 20 000 ₽", "1\u202f000 ₽", "900 $", "₽"]
+    rows = [*(("Town", salary) for salary in salaries), (MISSING, MISSING)]
+    found = vacancies.pay_by_city(frame(spark, rows, "city string, salary string"))
+    expected = [("Town", 5, 3, 5500.0, 10000.0, 47500.0), (MISSING, 1, 0, None, None, None)]
+    assert_rows_match(found, expected)
