@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywell.operators.joins import lookup, salted_lookup
-from tallywell.session import materialize, step_path, temporary_steps
+from tallywell.session import materialize, settings, step_path, temporary_steps
 
 # A table of a few numbers per row is broadcast up to this many rows, some 50 MB in memory.
 BROADCAST_ROWS = 1_000_000
@@ -24,15 +24,8 @@ _STEP_SETTINGS = {
 
 def store_step(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder, and free the shuffle files that it no longer needs."""
-    conf = df.sparkSession.conf
-    previous = {key: conf.get(key) for key in _STEP_SETTINGS}
-    try:
-        for key, value in _STEP_SETTINGS.items():
-            conf.set(key, value)
+    with settings(df.sparkSession, _STEP_SETTINGS):
         return materialize(df, path)
-    finally:
-        for key, value in previous.items():
-            conf.set(key, value)
 
 
 def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+from tallywell.functions.markup import BLOCKS, NestingParser
+
 SCHEMA = (
     "nodes array<struct<key bigint, parent int, label bigint, style bigint, role string,"
     " titled boolean, furnished boolean>>,"
@@ -24,26 +26,13 @@ def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
-# Kinds of HTML elements. Prose without a class or id counts as text of the element around it.
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
+# Elements whose content is no text of the page.
 _UNSEEN = _names(
     "audio button canvas datalist iframe noframes noscript object script select style svg template"
     " textarea title video"
 )
+# Blocks that count as text of the element around them, unless they have a class or an id.
 _PROSE = _names("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary")
-_LAYOUT = _names(
-    "address article aside center details dialog div dl fieldset figure footer form header hgroup"
-    " main menu nav ol section table td th tr ul"
-)
-# Elements whose end may be left out: the tags that a start tag ends, and those that shield them.
-_CELLS, _TERMS = (("td", "th"), ("table",)), (("dd", "dt"), ("dl",))
-_IMPLIED_ENDS = {
-    "a": (("a",), ("table",)),
-    "li": (("li",), ("menu", "ol", "ul")),
-    "tr": (("tr",), ("table",)),
-    **dict.fromkeys(_CELLS[0], _CELLS),
-    **dict.fromkeys(_TERMS[0], _TERMS),
-}
 # Tags, and words in a class, id or ARIA role, by which authors mark what surrounds an article.
 _FURNITURE_TAGS = _names("aside dialog footer form menu nav")
 _FURNITURE_WORDS = _names(
@@ -66,9 +55,7 @@ def outline(site: str, html: str | None) -> tuple[list[tuple], list[tuple]]:
     and ``furnished`` that it is, or lies in, furniture.
     """
     reader = _Reader(site)
-    # Older parsers raise an error on a marked section that they don't know.
-    reader.feed((html or "").removeprefix("﻿").replace("<![", "<! ["))
-    reader.close()
+    reader.read((html or "").removeprefix("\N{BYTE ORDER MARK}"))
     reader.end_block()
     nodes = [
         (n.key, n.parent, _hash(n.label), _hash(" ".join(n.style)), n.role, n.titled, n.furnished)
@@ -93,40 +80,53 @@ class _Node:
 
 
 class _Open(NamedTuple):
-    """An element that has not ended yet, and what holds for the text inside it."""
+    """What holds for the text inside an element that has not ended yet."""
 
-    tag: str
     node: int
     unseen: bool
     linked: bool
     breaks: bool
 
 
-class _Reader(HTMLParser):
+class _Reader(NestingParser):
     def __init__(self, site: str) -> None:
         super().__init__()
         self.nodes, self.blocks = [_Node(_hash(site), -1, "")], []
-        self._open = [_Open("", 0, False, False, True)]
-        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._open = [_Open(0, False, False, True)]
         self._siblings: Counter[tuple[int, str]] = Counter()
         self._runs: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _PROSE or tag in _LAYOUT
-        if is_block:
-            self._end(("p",), ("button", "noscript", "object", "template"))
-        if tag in _IMPLIED_ENDS:
-            self._end(*_IMPLIED_ENDS[tag])
-        if tag in ("br", "hr"):
+    def start(self, tag: str, attributes: Mapping[str, str]) -> None:
+        # The classes of the whole page say nothing about any part of it.
+        attrs = {} if tag in ("html", "body") else attributes
+        node, unseen, linked, _ = self._open[-1]
+        hidden = "hidden" in attrs or _INVISIBLE.search(attrs.get("style", ""))
+        unseen = unseen or tag in _UNSEEN or bool(hidden)
+        role = None if unseen else self._role(tag, attrs)
+        breaks = not unseen and (tag in BLOCKS or role is not None)
+        if breaks:
+            self.end_block()
+            names = attrs.get("class", "").split() or attrs.get("id", "").split()
+            label = f"{tag}.{_SERIAL.sub('', names[0])}" if names else tag
+            if self.nodes[node].style[-1:] != [label]:
+                self.nodes[node].style.append(label)
+            if tag not in _PROSE or names or role:
+                node = self._add_node(node, label, role)
+            self.nodes[node].titled |= tag == "h1"
+        elif tag == "br":
             self.handle_data(" ")
-        if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._start(tag, {name: value or "" for name, value in attrs}, is_block)
+        self._open.append(_Open(node, unseen, linked or "href" in attrs, breaks))
+
+    def end(self) -> None:
+        if self._open[-1].breaks:
+            self.end_block()
+        self._open.pop()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in ("p", "br") and not self._depths[tag]:
+        if tag in ("p", "br"):
             self.handle_data(" ")
-        self._end((tag,))
+        super().handle_endtag(tag)
 
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
@@ -140,24 +140,6 @@ class _Reader(HTMLParser):
             self.blocks.append((self._open[-1].node, text, min(self._link_chars, len(text))))
         self._runs, self._link_chars = [], 0
 
-    def _start(self, tag: str, attrs: dict[str, str], breaks: bool) -> None:
-        _, node, unseen, linked, _ = self._open[-1]
-        hidden = "hidden" in attrs or _INVISIBLE.search(attrs.get("style", ""))
-        unseen = unseen or tag in _UNSEEN or bool(hidden)
-        role = None if unseen else self._role(tag, attrs)
-        breaks = not unseen and (breaks or role is not None)
-        if breaks:
-            self.end_block()
-            names = attrs.get("class", "").split() or attrs.get("id", "").split()
-            label = f"{tag}.{_SERIAL.sub('', names[0])}" if names else tag
-            if self.nodes[node].style[-1:] != [label]:
-                self.nodes[node].style.append(label)
-            if tag in _LAYOUT or names or role:
-                node = self._add_node(node, label, role)
-            self.nodes[node].titled |= tag == "h1"
-        self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, node, unseen, linked or "href" in attrs, breaks))
-
     def _add_node(self, parent: int, label: str, role: str | None) -> int:
         self._siblings[parent, label] += 1
         position, above = min(self._siblings[parent, label], _LAST_POSITION), self.nodes[parent]
@@ -165,26 +147,18 @@ class _Reader(HTMLParser):
         self.nodes.append(_Node(key, parent, label, role, above.furnished or role == FURNITURE))
         return len(self.nodes) - 1
 
-    def _role(self, tag: str, attrs: dict[str, str]) -> str | None:
-        if tag == MAIN or attrs.get("role") == MAIN:
+    def _role(self, tag: str, attrs: Mapping[str, str]) -> str | None:
+        if MAIN in (tag, attrs.get("role")):
             return MAIN
-        named = " ".join(attrs[name] for name in ("class", "id", "role") if name in attrs)
-        words = {word.lower() for word in _NAME_PART.findall(_GENERATED_NAME.sub("", named))}
+        words = _name_parts(attrs) if attrs else frozenset()
         # An article's own header holds its title, and highlighted code has comments of its own.
-        heads_page = (tag == "header" or "header" in words) and not self._depths[ARTICLE]
-        marked = words & _FURNITURE_WORDS and not (self._depths["pre"] or self._depths["code"])
+        heads_page = (tag == "header" or "header" in words) and not self.is_inside(ARTICLE)
+        marked = words & _FURNITURE_WORDS and not self.is_inside("pre", "code")
         if tag in _FURNITURE_TAGS or heads_page or marked:
             return FURNITURE
         return ARTICLE if ARTICLE in (tag, attrs.get("role")) else None
 
-    def _end(self, tags: tuple[str, ...], shields: tuple[str, ...] = ()) -> None:
-        """End the innermost of ``tags`` and all in it, unless one of ``shields`` lies in it."""
-        depth = self._innermost(tags)
-        if depth and depth > self._innermost(shields):
-            while len(self._open) > depth:
-                if self._open[-1].breaks:
-                    self.end_block()
-                self._depths[self._open.pop().tag].pop()
-
-    def _innermost(self, tags: tuple[str, ...]) -> int:
-        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
+
+def _name_parts(attrs: Mapping[str, str]) -> set[str]:
+    named = " ".join(attrs[name] for name in ("class", "id", "role") if name in attrs)
+    return {word.lower() for word in _NAME_PART.findall(_GENERATED_NAME.sub("", named))}

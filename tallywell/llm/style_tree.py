@@ -11,6 +11,7 @@ does a branch that the markup itself calls a menu, an advert or the like.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pyarrow as pa
@@ -88,8 +89,10 @@ def outline_pages(pages: DataFrame) -> DataFrame:
 
 def kept_nodes(nodes: list[dict]) -> list[bool]:
     """Which nodes of one layout keep their own text, given each node's ``information``."""
-    branches = _weigh_branches(nodes)
-    kept, pending = [False] * len(nodes), [(branches[0], False)]
+    root = _weigh_branches(nodes, math.inf)
+    if not (root.titled or root.declared):
+        root = _weigh_branches(nodes, max(WRAPPER_CHARS, *(node["information"] for node in nodes)))
+    kept, pending = [False] * len(nodes), [(root, False)]
     while pending:
         branch, in_article = pending.pop()
         children = [child for child in branch.children if child.information > 0]
@@ -166,10 +169,9 @@ class _Branch:
         self.children: list[_Branch] = []
 
 
-def _weigh_branches(nodes: list[dict]) -> list[_Branch]:
-    """Sum the information from the leaves up. Furniture has none, unless it wraps the article."""
+def _weigh_branches(nodes: list[dict], substantial: float) -> _Branch:
+    """Sum the information up to the root. Furniture has none, unless it wraps a substantial article."""
     branches = list(map(_Branch, nodes))
-    substantial = max(WRAPPER_CHARS, max(branch.own for branch in branches))
     for node, branch in zip(nodes[1:], branches[1:]):
         branches[node["parent"]].children.append(branch)
     for branch in reversed(branches):
@@ -181,7 +183,7 @@ def _weigh_branches(nodes: list[dict]) -> list[_Branch]:
         wraps = (branch.titled or branch.declared) and branch.information >= substantial
         if branch.role == FURNITURE and not wraps:
             branch.information = 0
-    return branches
+    return branches[0]
 
 
 def _major(children: list[_Branch], own: float, after_title: bool) -> list[_Branch] | None:
