@@ -24,7 +24,7 @@ MAX_SHARDS = 2_000_000
 
 # A row's key on an axis is its coordinate followed by a hash that breaks ties.
 _COORDINATE_BITS, _TIE_BITS = 26, 36
-_KEY = f"shiftleft(point[axis], {_TIE_BITS}) + tie"
+_KEY = f"shiftleft(get(point, axis), {_TIE_BITS}) + tie"
 _BUCKETS = 256
 
 
@@ -106,7 +106,9 @@ def _at_root(rows: DataFrame, ranges: Sequence[tuple], shards: int) -> DataFrame
         return F.coalesce(F.floor(share * ((1 << _COORDINATE_BITS) - 2)) + 1, F.lit(0))
 
     point = F.array(*(coordinate(axis, *bounds) for axis, bounds in enumerate(ranges)))
-    cell = {"point": point, "shard": F.lit(0), "leaves": F.lit(shards)}
+    # This is 0. Spark would fold a literal into the first join, and run it as a nested loop.
+    root = F.shiftright("tie", _TIE_BITS).cast("int")
+    cell = {"point": point, "shard": root, "leaves": F.lit(shards)}
     return rows.withColumns(cell).drop("values")
 
 
