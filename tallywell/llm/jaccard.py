@@ -93,11 +93,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     verdicts = frames.store_result(docs.sparkSession, surplus)
     rows = frames.set_aside(docs, **frames.document_key())
-    kept, repeated = attach(rows, verdicts, DOCUMENT, "anti"), verdicts.filter("keeps")
-    if not repeated.isEmpty():
-        once = attach(rows, repeated, DOCUMENT, "semi").dropDuplicates(list(DOCUMENT))
-        kept = kept.unionByName(once)
-    return frames.restored(kept, docs)
+    kept = frames.restored(attach(rows, verdicts, DOCUMENT, "anti"), docs)
+    repeated = verdicts.filter("keeps")
+    if repeated.isEmpty():
+        return kept
+    twins = attach(rows, repeated, DOCUMENT, "semi").groupBy(*DOCUMENT)
+    once = twins.agg(F.first(F.struct(*rows.columns)).alias("row")).select("row.*")
+    return kept.union(frames.restored(once, docs))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
