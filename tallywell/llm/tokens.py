@@ -23,10 +23,10 @@ MAX_TOKENIZER_BYTES = 64 << 20
 # Each Python worker remembers the counts of at most this many strings, none longer than this.
 MEMO_ENTRIES, MEMO_CHARS = 600_000, 40
 
-# The characters with Unicode's White_Space property.
-_SPACE = "\t-\r \x85\xa0  -     　"
+# Python counts four separator controls as white space, but Unicode does not.
+_SPACE, _NO_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # A word with the white space before it. No token reaches from one such chunk into the next.
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_CHUNK = re.compile(f"{_SPACE}*+{_NO_SPACE}+|{_SPACE}+")
 _PROBE = "One, two.\n\n  3 'tis  \tdone!\n"
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
