@@ -2,58 +2,39 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.operators.joins import lookup, with_totals
-from tallywell.operators.reshape import literal_rows
 from tallywell.session import materialize
 
-# Up to this many states, and so 250,000 distinct moves, the chain is one small linear system.
-DIRECT_LIMIT = 500
+MOVES_PER_PASS = 8
 PRECISION = 1e-12
 
 
-def absorption_probabilities(
-    moves: DataFrame, goal: str, direct_limit: int = DIRECT_LIMIT
-) -> DataFrame:
+def absorption_probabilities(moves: DataFrame, goal: str) -> DataFrame:
     """``(source, probability)``: the chance that a walk from each state reaches ``goal``.
 
-    ``moves`` holds one count ``moves`` per ``source`` and ``target``, and is read repeatedly.
-    A null target ends the walk, the goal makes no moves, and every other target makes some.
+    ``moves`` holds one count ``moves`` per ``source`` and ``target``, and is read twice. A null
+    target ends the walk, the goal makes no moves, and from every state some walk ends, as it does
+    in observed paths. All walks are followed until the share still under way, which bounds the
+    error, is below ``PRECISION``.
     """
     # Staying put only delays the outcome, so loops are dropped before shares are taken.
     leaving = with_totals(moves.filter("NOT source <=> target"), ["source"], {"n": F.sum("moves")})
-    chain = leaving.selectExpr("source", "target", "moves / n AS share")
-    if moves.select("source").distinct().count() <= direct_limit:
-        return _solve_directly(chain, goal)
-    return _solve_by_iteration(materialize(chain), goal)
-
-
-def _solve_directly(chain: DataFrame, goal: str) -> DataFrame:
-    shares = chain.collect()
-    index = {state: i for i, state in enumerate(sorted({row.source for row in shares}))}
-    system, direct = np.identity(len(index)), np.zeros(len(index))
-    for source, target, share in shares:
-        if target == goal:
-            direct[index[source]] = share
-        elif target in index:
-            system[index[source], index[target]] = -share
-    solution = zip(index, np.linalg.solve(system, direct).tolist())
-    return literal_rows(chain.sparkSession, solution, "source string, probability double")
-
-
-def _solve_by_iteration(chain: DataFrame, goal: str) -> DataFrame:
-    """Follow all walks one more move per pass, until hardly any are still under way."""
+    chain = materialize(leaving.selectExpr("source", "target", "moves / n AS share"))
     states = chain.selectExpr("source", "0D AS probability", "1D AS under_way").distinct()
-    gain = F.when(F.col("target") == goal, 1.0).otherwise(F.zeroifnull("probability"))
     while not states.filter(F.col("under_way") > PRECISION).isEmpty():
-        onward = lookup(chain, states.withColumnRenamed("source", "target"), ["target"], "left")
-        states = materialize(
-            onward.groupBy("source").agg(
-                F.sum(F.col("share") * gain).alias("probability"),
-                F.sum(F.col("share") * F.zeroifnull("under_way")).alias("under_way"),
-            )
-        )
+        for _ in range(MOVES_PER_PASS):
+            states = _one_move_further(chain, states, goal)
+        states = materialize(states)
     return states.drop("under_way")
+
+
+def _one_move_further(chain: DataFrame, states: DataFrame, goal: str) -> DataFrame:
+    onward = lookup(chain, states.withColumnRenamed("source", "target"), ["target"], "left")
+    gain = F.when(F.col("target") == goal, 1.0).otherwise(F.zeroifnull("probability"))
+    return onward.groupBy("source").agg(
+        F.sum(F.col("share") * gain).alias("probability"),
+        F.sum(F.col("share") * F.zeroifnull("under_way")).alias("under_way"),
+    )

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from tallywell.operators.components import connected_components
-from tallywell.operators.markov import DIRECT_LIMIT, absorption_probabilities
+from tallywell.operators.markov import absorption_probabilities
 from tallywell.operators.proximity import COMPARISON_LIMIT, with_cluster
+from tallywell.session import settings
 from tests.brute_force import connected_groups, near_pairs
-from tests.support import assert_rows_match, frame, settings
+from tests.support import assert_rows_match, frame
 
 
 def groups_of(labelled):
@@ -48,11 +49,22 @@ def test_clusters_equal_all_pairs_comparison(spark, limit):
     assert groups_of(found) == connected_groups(range(len(points)), near_pairs(points, 500))
 
 
-@pytest.mark.parametrize("limit", [DIRECT_LIMIT, 0], ids=["directly", "by iteration"])
-def test_absorption_with_loops_and_cycles(spark, limit):
+def test_absorption_with_loops_and_cycles(spark):
     moves = [("a", "a", 10**9), ("a", "b", 1), ("a", "goal", 99), ("b", "a", 1), ("b", None, 99)]
     moves += [("c", None, 3), ("d", "a", 2)]
     chain = frame(spark, moves, "source string, target string, moves bigint")
     from_a = 0.99 / (1 - 0.01 * 0.01)
     expected = [("a", from_a), ("b", 0.01 * from_a), ("c", 0.0), ("d", from_a)]
-    assert_rows_match(absorption_probabilities(chain, "goal", limit), expected)
+    assert_rows_match(absorption_probabilities(chain, "goal"), expected)
+
+
+def test_absorption_in_a_large_chain_equals_the_linear_system(spark):
+    rng, size = np.random.default_rng(5), 700
+    targets = rng.integers(size, size=size).tolist()
+    moves = [(str(state), str(target), 1) for state, target in enumerate(targets)]
+    moves += [(str(state), "goal" if state % 3 else None, 9) for state in range(size)]
+    system = np.identity(size)
+    system[range(size), targets] -= 0.1
+    solution = np.linalg.solve(system, 0.9 * (np.arange(size) % 3 > 0)).tolist()
+    chain = frame(spark, moves, "source string, target string, moves bigint")
+    assert_rows_match(absorption_probabilities(chain, "goal"), zip(map(str, range(size)), solution))
