@@ -9,22 +9,16 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import earliest, sums
 from tallywell.functions.numbers import ratio
-from tallywell.functions.times import DAY, monday_of, utc_date, week_start, within_days
+from tallywell.functions.times import DAY, monday_of, utc_date, week_start
 from tallywell.operators import cohorts
-from tallywell.operators.reshape import union_all
-from tallywell.session import materialize
-from tallywell.sources.tables import partition_values
 
 WEEK = 7 * DAY
 STATUSES = ("retained", "new", "gone")
 SOURCES = ("organic", "ads")
 ROLLING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
 
-# A day's sketch samples 2^14 users, for a relative standard error of 0.8%.
-ROLLING_BITS = 14
-# A week's sketch samples 2^17 users. A status seen in 10,000 of them has an error of 1%.
-FLOW_BITS = 17
-FLOW_MIN_SAMPLE = 10_000
+# A sketch samples 2^14 users, for a relative standard error of 0.8%.
+SKETCH_BITS = 14
 
 
 def visit_weeks(feed: DataFrame, run_date: date) -> DataFrame:
@@ -42,52 +36,16 @@ def audience_flow(feed: DataFrame, run_date: date) -> DataFrame:
     ``new`` means absent the week before, so it includes returners. ``gone`` is dated to the first
     absent week; for the week after ``run_date`` it is left out, since that hasn't begun.
     """
-    week, in_order = F.col("week"), Window.partitionBy("user_id").orderBy("week")
-    following = F.date_add(week, 7)
-    was_here = F.lag(week).over(in_order) == F.date_sub(week, 7)
-    stays = F.lead(week).over(in_order).eqNullSafe(following)
-    moves = _user_weeks(feed).withColumns(
-        {"arrival": F.when(was_here, "retained").otherwise("new"), "exit": F.when(~stays, "gone")}
-    )
-    dated = F.stack(F.lit(2), week, "arrival", following, "exit").alias("this_week", "status")
-    statuses = moves.select(dated).dropna().groupBy("this_week", "status")
-    return _as_flow(statuses.agg(F.count("*").alias("users")), run_date)
+    return _as_flow(_statuses(feed).agg(F.count("*").alias("users")), run_date)
 
 
-def estimated_audience_flow(
-    feed: DataFrame, run_date: date, bits: int = FLOW_BITS, min_sample: int = FLOW_MIN_SAMPLE
-) -> DataFrame:
-    """:func:`audience_flow` from one theta sketch per week, with no shuffle by user.
+def estimated_audience_flow(feed: DataFrame, run_date: date, bits: int = SKETCH_BITS) -> DataFrame:
+    """:func:`audience_flow` from theta sketches.
 
-    A status that is rare in a large audience leaves too small a sample in the sketches. Weeks
-    with such a status are counted exactly instead.
+    Each week and status has a sketch of its own, so a rare status is as accurate as a common one.
     """
-    sketches = feed.groupBy(week_start("time").alias("week")).agg(
-        F.theta_sketch_agg("user_id", bits).alias("users")
-    )
-    roles = sketches.selectExpr(
-        "stack(2, week, users, NULL, date_add(week, 7), NULL, users) AS (this_week, now, before)"
-    )
-    pairs = roles.groupBy("this_week").agg(F.expr("max(now) now"), F.expr("max(before) before"))
-    weeks = materialize(
-        pairs.selectExpr(
-            "this_week",
-            "nvl(theta_sketch_estimate(theta_intersection(now, before)), 0) AS retained",
-            "nvl(theta_sketch_estimate(nvl(theta_difference(now, before), now)), 0) AS new",
-            "nvl(theta_sketch_estimate(nvl(theta_difference(before, now), before)), 0) AS gone",
-            "now IS NOT NULL AND before IS NOT NULL AS compared",
-        )
-    )
-    estimates = _as_flow(weeks.unpivot("this_week", list(STATUSES), "status", "users"), run_date)
-
-    sampling_rate = F.lit(2**bits) / F.expr("retained + new + gone")
-    is_thin = (sampling_rate < 1) & (F.least(*STATUSES) * sampling_rate < min_sample)
-    thin = partition_values(weeks.filter(F.col("compared") & is_thin), "this_week")
-    if not thin:
-        return estimates
-    needed = feed.filter(within_days("time", thin[0] - WEEK, thin[-1] + WEEK - DAY))
-    recounted = audience_flow(needed, run_date).filter(F.col("this_week").isin(thin))
-    return union_all([estimates.filter(~F.col("this_week").isin(thin)), recounted])
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", bits))
+    return _as_flow(_statuses(feed).agg(users.alias("users")), run_date)
 
 
 def side_by_side(flow: DataFrame) -> DataFrame:
@@ -119,9 +77,9 @@ def rolling_active_users(feed: DataFrame) -> DataFrame:
     """
     source = F.when(F.col("source").isin(*SOURCES), F.col("source")).alias("source")
     sketches = feed.groupBy(utc_date("time").alias("day"), source).agg(
-        F.count("*").alias("actions"), F.theta_sketch_agg("user_id", ROLLING_BITS).alias("users")
+        F.count("*").alias("actions"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users")
     )
-    union = F.theta_union_agg("users", ROLLING_BITS)
+    union = F.theta_union_agg("users", SKETCH_BITS)
     daily = (
         sketches.withColumn("segment", F.expr("explode(array_compact(array('all', source)))"))
         .groupBy("segment", "day")
@@ -174,10 +132,23 @@ def _user_weeks(feed: DataFrame) -> DataFrame:
     return feed.select("user_id", week_start("time").alias("week")).distinct()
 
 
+def _statuses(feed: DataFrame) -> GroupedData:
+    """The users of each ``this_week`` and ``status``."""
+    week, in_order = F.col("week"), Window.partitionBy("user_id").orderBy("week")
+    following = F.date_add(week, 7)
+    was_here = F.lag(week).over(in_order) == F.date_sub(week, 7)
+    stays = F.lead(week).over(in_order).eqNullSafe(following)
+    moves = _user_weeks(feed).withColumns(
+        {"arrival": F.when(was_here, "retained").otherwise("new"), "exit": F.when(~stays, "gone")}
+    )
+    dated = F.stack(F.lit(2), week, "arrival", following, "exit").alias("this_week", "status")
+    return moves.select("user_id", dated).dropna(subset="status").groupBy("this_week", "status")
+
+
 def _as_flow(counts: DataFrame, run_date: date) -> DataFrame:
     is_gone = F.col("status") == "gone"
     is_premature = is_gone & (F.col("this_week") == F.lit(monday_of(run_date) + WEEK))
-    return counts.filter((F.col("users") > 0) & ~is_premature).select(
+    return counts.filter(~is_premature).select(
         "this_week",
         F.date_sub("this_week", 7).alias("previous_week"),
         "status",
