@@ -14,7 +14,7 @@ from tallywell.operators.cleaning import conform, first_failure, nan_to_null, re
 from tallywell.operators.reshape import union_all
 from tallywell.session import run_together
 from tallywell.sources.datasets import Datasets
-from tallywell.sources.delimited import read_text_columns
+from tallywell.sources.delimited import RAGGED_LINE, read_text_columns
 from tallywell.sources.schemas import SCHEMAS
 from tallywell.sources.store import Store
 
@@ -41,9 +41,13 @@ class Log:
         return with_valid(require(self.typed(raw), [self.key]), self.time, F.col(self.time))
 
     def rejected(self, raw: DataFrame) -> DataFrame:
-        """The other rows with their raw values and a ``status`` of no_key or bad_time."""
+        """A file's other rows, unchanged, with a ``status`` of ragged, no_key or bad_time."""
         key = F.col(self.key).try_cast(SCHEMAS[self.name][self.key])
-        checks = {"no_key": key.isNotNull(), "bad_time": self._parsed(self.time).isNotNull()}
+        checks = {
+            "ragged": F.isnull(RAGGED_LINE),
+            "no_key": key.isNotNull(),
+            "bad_time": self._parsed(self.time).isNotNull(),
+        }
         status = first_failure(checks, LOADED)
         return raw.withColumn("status", status).filter(F.col("status") != LOADED)
 
@@ -76,11 +80,11 @@ def _load_file(log: Log, exports: Datasets, store: Store) -> DataFrame:
     path = f"{exports.location}/{log.name}.csv"
     raw = read_text_columns(exports.spark, path, multiline=exports.multiline)
     raw = raw.withColumn(log.key, F.nullif(log.key, F.lit("")))
-    loaded = store.save(log.name, log.usable(raw))
+    loaded = store.save(log.name, log.usable(raw.filter(F.isnull(RAGGED_LINE))))
     quarantine = store.save(f"{log.name}_quarantine", log.rejected(raw))
 
     parts = {LOADED: loaded}
-    for status in ("no_key", "bad_time"):
+    for status in ("ragged", "no_key", "bad_time"):
         parts[status] = log.typed(quarantine.filter(F.col("status") == status))
     rows = union_all(part.withColumn("status", F.lit(status)) for status, part in parts.items())
     time = midnight(log.time) if log.time_patterns[log.time] == ISO_DATE else F.col(log.time)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallywell.functions import quoted
 from tallywell.operators.cleaning import conform, normalize_columns
-from tallywell.sources.schemas import Schema
+from tallywell.sources.schemas import Schema, ddl
+
+RAGGED_LINE = "ragged_line"
 
 # RFC 4180 quoting; spaces around a value belong to the value.
 _DIALECT = {
@@ -23,18 +27,31 @@ def read_text_columns(
 ) -> DataFrame:
     """Every column as unchanged text, under its snake-cased header.
 
+    All files must have the same header, or reading them fails. A line with too few or too many
+    fields is also given whole in the column ``RAGGED_LINE``, which is otherwise null.
+
     An empty field is null and a quoted empty field is empty text. ``multiline`` admits line
     breaks inside quotes, at the price that Spark can no longer split one file among tasks.
     """
-    text = spark.read.csv(path, sep=sep, multiLine=multiline, nullValue="\0", **_DIALECT)
-    return normalize_columns(text)
+    options = {"sep": sep, "multiLine": multiline, "nullValue": "\0", **_DIALECT}
+    header = spark.read.csv(path, **options).columns
+    reader = spark.read.schema(ddl(dict.fromkeys([*header, RAGGED_LINE], "string")))
+    text = reader.csv(path, enforceSchema=False, columnNameOfCorruptRecord=RAGGED_LINE, **options)
+    # Spark counts a line's fields only in a query that reads all of them.
+    reads_all = F.length(F.concat_ws("", *map(quoted, header))) >= 0
+    return normalize_columns(text.withColumn(RAGGED_LINE, F.when(reads_all, F.col(RAGGED_LINE))))
 
 
 def read_delimited(
     spark: SparkSession, path: str, schema: Schema, sep: str = ",", multiline: bool = False
 ) -> DataFrame:
-    """Read the declared columns by header, in any file order; unreadable values become null."""
-    return conform(read_text_columns(spark, path, sep, multiline), schema)
+    """The declared columns, found by their headers.
+
+    Unreadable values become null. So do all values of a ragged line, whose fields may have shifted.
+    """
+    text = read_text_columns(spark, path, sep, multiline)
+    trusted = {name: F.when(F.isnull(RAGGED_LINE), F.col(name)) for name in schema}
+    return conform(text.withColumns(trusted), schema)
 
 
 def export_delimited(

@@ -106,6 +106,8 @@ def test_the_file_load_accounts_for_every_row(spark, store, tmp_path):
             '1,Österreich,phone,"mail, ""bulk"" ",01.10.2024 09:00,soon',
             "2,UK,phone,ads,31.11.2024 09:00,",
             "x7,UK,phone,ads,02.10.2024 09:00,",
+            "3,UK,phone,ads,03.10.2024 09:00,,surplus",
+            "4,UK",
         ],
         "purchases": ["User Id,Event Dt,Revenue", *["1,2024-10-01 10:00:00,4.5"] * 2],
         "ad_costs": ["dt,Channel,costs", '2024-10-01,"",3', "total,ads,NaN"],
@@ -116,6 +118,7 @@ def test_the_file_load_accounts_for_every_row(spark, store, tmp_path):
         ("visits", "loaded", 1, 1, *[at("2024-10-01 09:00")] * 2, 0.0),
         ("visits", "bad_time", 1, 1, None, None, 0.0),
         ("visits", "no_key", 1, 0, *[at("2024-10-02 09:00")] * 2, 0.0),
+        ("visits", "ragged", 2, 2, *[at("2024-10-03 09:00")] * 2, 0.0),
         ("purchases", "loaded", 2, 1, *[at("2024-10-01 10:00")] * 2, 9.0),
         ("ad_costs", "no_key", 1, 0, *[at("2024-10-01")] * 2, 3.0),
         ("ad_costs", "bad_time", 1, 1, None, None, 0.0),
@@ -123,8 +126,9 @@ def test_the_file_load_accounts_for_every_row(spark, store, tmp_path):
     assert_rows_match(run_files_load(Datasets(spark, str(tmp_path)), store), expected)
     typed = (1, "Österreich", "phone", 'mail, "bulk" ', at("2024-10-01 09:00"), None)
     assert_rows_match(store.load("visits"), [typed])
-    quarantine = store.load("visits_quarantine").select("user_id", "status")
-    assert_rows_match(quarantine, [("2", "bad_time"), ("x7", "no_key")])
+    quarantine = store.load("visits_quarantine").select("user_id", "status", "ragged_line")
+    ragged = [(line[0], "ragged", line) for line in files["visits"][-2:]]
+    assert_rows_match(quarantine, [("2", "bad_time", None), ("x7", "no_key", None), *ragged])
 
 
 def test_the_study_writes_every_table(spark, store, odd):

@@ -13,7 +13,7 @@ from tallywell.session import materialize, run_together, shared_folder, temporar
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.delimited import export_delimited, read_delimited
 from tallywell.sources.tables import Table
-from tallywell.sources.warehouse import CatalogWarehouse, open_warehouse
+from tallywell.sources.warehouse import CatalogWarehouse, Split, open_warehouse
 from tallywell.streaming.experiment import FunnelStream
 from tests.support import Stopped, assert_rows_match, at, day, frame, stopping_after
 
@@ -47,6 +47,23 @@ def test_datasets_are_found_as_files_and_as_catalog_tables(spark, tmp_path):
     assert_rows_match(Datasets(spark, "catalog:logs").read("message_actions"), expected)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_with_different_headers_are_refused(spark, tmp_path, multiline):
+    folder = tmp_path / "message_actions.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("User Id,Receiver Id,Time\n1,2,2025-03-09 02:30:00\n")
+    (folder / "b.csv").write_text("Receiver Id,User Id,Time\n4,3,2025-03-09 02:30:00\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        Datasets(spark, str(tmp_path), multiline).read("message_actions").select("user_id").collect()
+
+
+def test_no_value_of_a_ragged_line_is_trusted(spark, tmp_path):
+    # These lines, two of them corrupted, are made up for the test.
+    (tmp_path / "addresses.csv").write_text("Address,Category\nMill 1,shop\nMill,2,shop\nMill 3\n")
+    categories = Datasets(spark, str(tmp_path)).read("addresses").select("category")
+    assert_rows_match(categories, [("shop",), (None,), (None,)])
+
+
 def test_a_dataset_may_lie_in_partition_folders(spark, store, tmp_path):
     rows = [("home_view", device, at(f"2025-06-1{device}"), 246) for device in (1, 2)]
     log = frame(spark, rows, "experiment_events").withColumn("load", F.col("device_id_hash"))
@@ -133,8 +150,7 @@ def test_a_jdbc_query_can_be_read_over_several_connections(spark, tmp_path):
     database = embedded_database(spark, tmp_path)
     rows = [(day("2025-01-01"), n) for n in range(9)]
     database.load_days(frame(spark, rows, "DAY date, N bigint"), "numbers", "DAY")
-    split = {"partitionColumn": "N", "lowerBound": 0, "upperBound": 9, "numPartitions": 3}
-    result = database.read_query("SELECT * FROM numbers WHERE n > 0", **split)
+    result = database.read_query("SELECT * FROM numbers WHERE n > 0", Split("N", 0, 9, 3))
     assert_rows_match(result, rows[1:])
     assert result.select(F.spark_partition_id()).distinct().count() == 3
 
