@@ -51,23 +51,34 @@ class ActivityMart:
         self._load([run_date - DAY])
 
     def backfill(
-        self, first: date | None = None, last: date | None = None, days_per_commit: int = 31
+        self,
+        first: date | None = None,
+        last: date | None = None,
+        days_per_commit: int = 31,
+        force: bool = False,
     ) -> list[date]:
         """Load the days of a range, by default all history, and return those that were loaded.
 
-        Progress is recorded after each commit, so a stopped backfill resumes where it was.
+        Each loaded day is recorded once both logs have moved past it, and is then skipped unless
+        ``force`` is set. So a stopped backfill resumes where it was, and a day that had no rows or
+        was still in progress is loaded by the next run.
         """
-        rows = union_all(df.select("time") for df in self._with_late_rows())
+        logs = self._with_late_rows()
         if first:
-            rows = rows.filter(F.col("time") >= F.lit(as_instant(first)))
-        if last:
-            rows = rows.filter(F.col("time") < F.lit(as_instant(last + DAY)))
-        finished = [tuple(map(date.fromisoformat, span.split("_"))) for span in self.table.done()]
-        pending = [day for day in _days_of(rows) if not any(a <= day <= b for a, b in finished)]
+            logs = [log.filter(F.col("time") >= F.lit(as_instant(first))) for log in logs]
+        logged = list(filter(None, map(_days_of, logs)))
+        in_progress = min((days[-1] for days in logged), default=date.min)
+        stored = map(date.fromisoformat, self.table.partitions() if force else [])
+        finished = set() if force else set(self.table.done())
+        pending = [
+            day
+            for day in sorted(set(stored).union(*logged))
+            if (first or day) <= day <= (last or day) and str(day) not in finished
+        ]
         for start in range(0, len(pending), days_per_commit):
             days = pending[start : start + days_per_commit]
             self._load(days)
-            self.table.mark_done(f"{days[0]}_{days[-1]}")
+            self.table.mark_done(*(day for day in days if day < in_progress))
         return pending
 
     def merge_late(self, delivery: int, feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -36,9 +36,11 @@ class Store:
         """The job's outgoing chat messages."""
         return Outbox(self.spark, self.path("outbox"))
 
-    def table(self, name: str, schema: Schema, *partition_by: str) -> Table:
+    def table(
+        self, name: str, schema: Schema, *partition_by: str, sort_by: Sequence[str] = ()
+    ) -> Table:
         """A table that is updated partition by partition."""
-        return Table(self.spark, self.path(name), schema, partition_by)
+        return Table(self.spark, self.path(name), schema, partition_by, sort_by)
 
     def load(self, name: str) -> DataFrame:
         """A result written earlier."""

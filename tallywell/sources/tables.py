@@ -25,13 +25,15 @@ class Table:
     """A partitioned Parquet table that is created by its first write.
 
     Wherever a method takes ``partitions``, they are values of the first partition column, which
-    is a date or an integer. A table has one writer at a time.
+    is a date or an integer. Files are ordered by ``sort_by``, so that a filter on those columns
+    skips most of each. A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: Sequence[str]
+    sort_by: Sequence[str] = ()
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the rest; empty if absent."""
@@ -53,6 +55,7 @@ class Table:
         before = files.matches(self.spark, listed_files)
         # Rebalancing gives a small partition one file and splits a large one among tasks.
         rows = rows.select(*self.schema).hint("rebalance", *self.partition_by)
+        rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
@@ -79,9 +82,10 @@ class Table:
         files.write_note(self.spark, self._staged_note, staged)
         self._publish(staged)
 
-    def mark_done(self, step: str) -> None:
-        """Record that a named piece of work on this table is complete."""
-        files.write_note(self.spark, f"{self.path}.done/{step}", step)
+    def mark_done(self, *steps: object) -> None:
+        """Record that named pieces of work on this table are complete."""
+        for step in steps:
+            files.write_note(self.spark, f"{self.path}.done/{step}", step)
 
     def done(self) -> list[str]:
         """The names passed to :meth:`mark_done` so far."""
