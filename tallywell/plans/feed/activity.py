@@ -24,19 +24,7 @@ def user_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
     ``users_sent`` counts distinct receivers and ``users_received`` distinct senders.
     """
-    feed_rows = feed.select(
-        utc_date("time").alias("event_date"),
-        "user_id",
-        F.expr("int(action = 'view') AS views"),
-        F.expr("int(action = 'like') AS likes"),
-    )
-    threads = messages.groupBy(utc_date("time").alias("event_date"), "user_id", "receiver_id")
-    both_ends = F.expr("stack(2, user_id, 0L, count, 0, 1, receiver_id, count, 0L, 1, 0)")
-    message_rows = threads.count().select(
-        "event_date", both_ends.alias("user_id", *MESSAGE_MEASURES)
-    )
-    rows = union_all([feed_rows, message_rows])
-    return rows.groupBy("event_date", "user_id").agg(*sums(MEASURES))
+    return _activity_rows(feed, messages).groupBy("event_date", "user_id").agg(*sums(MEASURES))
 
 
 def activity_slices(feed: DataFrame, messages: DataFrame, first: date, last: date) -> DataFrame:
@@ -45,14 +33,20 @@ def activity_slices(feed: DataFrame, messages: DataFrame, first: date, last: dat
     Attributes come from the feed alone. A user without recent feed rows is in no slice, and one
     seen with two sets of attributes counts once for each.
     """
-    described = _described_activity(feed, messages, first, last)
+    feed = feed.filter(within_days("time", first - ATTRIBUTE_MEMORY_DAYS * DAY, last))
+    rows = _activity_rows(feed, messages.filter(within_days("time", first, last)))
+    # Earlier days that describe the whole range are summed as one, which shrinks the shuffle.
+    day, eve = F.col("event_date"), first - DAY
+    day = F.when(day.between(last - ATTRIBUTE_MEMORY_DAYS * DAY, eve), eve).otherwise(day)
+    user_days = _described_days(rows.withColumn("event_date", day))
+    described = user_days.filter(F.col("event_date") >= first).select("*", F.inline("descriptions"))
     return break_down(described, ATTRIBUTES).groupBy("event_date", *DIMENSION).agg(*sums(MEASURES))
 
 
-def slice_coverage(feed: DataFrame, messages: DataFrame, first: date, last: date) -> DataFrame:
-    """Per day: the users and messages that the slices leave out or count more than once."""
-    user_days = _described_activity(feed, messages, first, last).groupBy("event_date", "user_id")
-    counted = user_days.agg(F.expr("count(described) AS n"), F.expr("max(messages_sent) AS sent"))
+def slice_coverage(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """For every day: the users and messages that the slices leave out or count more than once."""
+    user_days = _described_days(_activity_rows(feed, messages))
+    counted = user_days.selectExpr("event_date", "size(descriptions) AS n", "messages_sent AS sent")
     return counted.groupBy("event_date").agg(
         F.expr("count(*) AS users"),
         F.expr("count_if(n = 0) AS missing_users"),
@@ -63,23 +57,30 @@ def slice_coverage(feed: DataFrame, messages: DataFrame, first: date, last: date
     )
 
 
-def _described_activity(feed: DataFrame, messages: DataFrame, first: date, last: date) -> DataFrame:
-    in_range = within_days("time", first, last)
-    activity = user_activity(feed.filter(in_range), messages.filter(in_range))
-    attributes = _attributes_by_day(feed, first, last).withColumn("described", F.lit(True))
-    return activity.join(attributes, ["event_date", "user_id"], "left")
-
-
-def _attributes_by_day(feed: DataFrame, first: date, last: date) -> DataFrame:
-    """One row per day of the range, user and set of attributes that holds on that day."""
-    person = ["user_id", *ATTRIBUTES]
-    seen = utc_date("time")
-    spans = (
-        feed.filter(within_days("time", first - ATTRIBUTE_MEMORY_DAYS * DAY, last))
-        .groupBy(*person, F.greatest(seen, F.lit(first)).alias("since"))
-        .agg(F.date_add(F.max(seen), ATTRIBUTE_MEMORY_DAYS).alias("expiry"))
+def _activity_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rows whose measures add up per day and user. Those from the feed have the attributes."""
+    feed_rows = feed.select(
+        utc_date("time").alias("event_date"),
+        "user_id",
+        F.expr("int(action = 'view') AS views"),
+        F.expr("int(action = 'like') AS likes"),
+        F.lit(True).alias("from_feed"),
+        *ATTRIBUTES,
+    )
+    threads = messages.groupBy(utc_date("time").alias("event_date"), "user_id", "receiver_id")
+    both_ends = F.expr("stack(2, user_id, 0L, count, 0, 1, receiver_id, count, 0L, 1, 0)")
+    message_rows = threads.count().select(
+        "event_date", both_ends.alias("user_id", *MESSAGE_MEASURES)
     )
-    # Ending each span where the next begins yields every day once, with no copies to remove.
-    renewed = F.lead("since").over(Window.partitionBy(*person).orderBy("since"))
-    spans = spans.withColumn("until", F.least("expiry", F.date_sub(renewed, 1), F.lit(last)))
-    return spans.select(*person, F.explode(F.sequence("since", "until")).alias("event_date"))
+    return union_all([feed_rows, message_rows])
+
+
+def _described_days(rows: DataFrame) -> DataFrame:
+    """The measures per day and user, with the sets of attributes that hold on that day."""
+    sightings = rows.groupBy("user_id", "event_date", "from_feed", *ATTRIBUTES).agg(*sums(MEASURES))
+    calendar = Window.partitionBy("user_id").orderBy(F.unix_date("event_date"))
+    remembered = calendar.rangeBetween(-ATTRIBUTE_MEMORY_DAYS, 0)
+    seen = F.collect_list(F.when(F.col("from_feed"), F.struct(*ATTRIBUTES))).alias("seen")
+    days = sightings.repartition("user_id").groupBy("user_id", "event_date")
+    descriptions = F.array_distinct(F.flatten(F.collect_list("seen").over(remembered)))
+    return days.agg(*sums(MEASURES), seen).withColumn("descriptions", descriptions).drop("seen")

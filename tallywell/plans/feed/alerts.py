@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.times import (
@@ -21,7 +21,7 @@ from tallywell.functions.times import (
 )
 from tallywell.operators.seasonal import BASELINE_DAYS, SIGMAS, score_drops
 from tallywell.plans.feed import LOGS
-from tallywell.plans.feed.metrics import combined_actions, interval_metrics
+from tallywell.plans.feed.metrics import combined_actions, interval_metrics, latest_closed
 from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.outbox import Outbox
@@ -29,19 +29,33 @@ from tallywell.sources.store import Store
 
 # In the order in which a message lists them.
 METRICS = ("users", "likes", "views", "ctr", "messages")
+METRICS_OF_BOTH_SERVICES = (*METRICS, "message_users")
 LOOKBACK = (BASELINE_DAYS + 1) * DAY
 
 
-def score_latest(actions: DataFrame, now: datetime, sigmas: float = SIGMAS) -> DataFrame:
-    """Score each metric of the latest interval that had closed by ``now`` and has feed rows."""
-    now = as_instant(now)
-    latest = _latest_interval(actions, now)
-    # Only one interval per day belongs to the baseline, so the scan can skip all others.
+def same_slot(latest: datetime) -> Column:
+    """Whether a row lies in an interval or its baseline, in a form that reaches the scan."""
     starts = (latest - days * DAY for days in range(BASELINE_DAYS + 1))
-    same_slot = reduce(operator.or_, (within("time", s, s + QUARTER_HOUR) for s in starts))
-    history = interval_metrics(actions.filter(same_slot & within("time", now - LOOKBACK, now)))
-    scores = score_drops(history, "interval_start", METRICS, sigmas=sigmas)
-    return scores.filter(F.col("interval_start") == F.lit(latest))
+    return reduce(operator.or_, (within("time", start, start + QUARTER_HOUR) for start in starts))
+
+
+def score_latest(actions: DataFrame, now: datetime, sigmas: float = SIGMAS) -> DataFrame:
+    """Materialized scores of the latest interval that had closed by ``now`` and has feed rows."""
+    since, latest = as_instant(now) - LOOKBACK, latest_closed(now)
+    recent = actions.filter(within("time", since, latest + QUARTER_HOUR))
+
+    def score(start: datetime) -> DataFrame:
+        history = interval_metrics(recent.filter(same_slot(start)))
+        scores = score_drops(history, "interval_start", METRICS, sigmas=sigmas)
+        return materialize(scores.filter(F.col("interval_start") == F.lit(start)))
+
+    # Unless the feed is down, this one scan is all that the job needs.
+    scores = score(latest)
+    if scores.isEmpty():
+        feed = recent.filter("feed_rows > 0")
+        number = feed.agg(F.max(period_number("time", QUARTER_HOUR))).first()[0]
+        return scores if number is None else score(EPOCH + number * QUARTER_HOUR)
+    return scores
 
 
 def all_alerts(
@@ -58,7 +72,8 @@ def alert_digests(alerts: DataFrame, dashboard: str) -> DataFrame:
     line = F.format_string(
         "%s is %s, %.2f%% against its usual level", "metric", value, "deviation_pct"
     )
-    entry = F.struct(F.array_position(F.lit(list(METRICS)), F.col("metric")), "metric", "line")
+    place = F.array_position(F.lit(list(METRICS_OF_BOTH_SERVICES)), F.col("metric"))
+    entry = F.struct(place, "metric", "line")
     grouped = (
         alerts.withColumn("line", line)
         .groupBy("interval_start")
@@ -80,30 +95,24 @@ def alert_digests(alerts: DataFrame, dashboard: str) -> DataFrame:
 
 def post_digests(digests: DataFrame, outbox: Outbox) -> None:
     """Post each interval's message unless that interval has had one."""
-    message_id = F.concat(F.lit("alert-"), iso_time("interval_start"))
-    outbox.post(digests.select(message_id, "message").toDF("message_id", "text"))
+    outbox.post(digests.select(_message_id(), "message").toDF("message_id", "text"))
+
+
+def with_messages_posted(scores: DataFrame, outbox: Outbox) -> DataFrame:
+    """Add how many messages the outbox holds for each row's interval."""
+    posted = outbox.read().groupBy("message_id").agg(F.count("*").alias("messages_posted"))
+    counted = scores.withColumn("message_id", _message_id()).join(posted, "message_id", "left")
+    return counted.drop("message_id").fillna({"messages_posted": 0})
 
 
 def run_drop_alerts(inputs: Datasets, store: Store, now: datetime, dashboard: str) -> DataFrame:
     """The quarter-hourly job: score the latest closed interval and post a message if it alerts."""
     since = (as_instant(now) - LOOKBACK).date()
     actions = combined_actions(*(inputs.read(name, since) for name in LOGS))
-    scores = materialize(score_latest(actions, now))
+    scores = score_latest(actions, now)
     post_digests(alert_digests(scores.filter("is_alert"), dashboard), store.outbox)
     return scores
 
 
-def _latest_interval(actions: DataFrame, now: datetime) -> datetime:
-    """Start of the latest interval with feed rows that ended before ``now``, within two weeks.
-
-    Without one, it is the start of the latest closed interval, which then yields no scores.
-    """
-    closed_until = now - ((now - EPOCH) % QUARTER_HOUR or QUARTER_HOUR)
-    feed = actions.filter("feed_rows > 0")
-    # Unless the feed is down, the first and far cheaper look settles it.
-    for since in (closed_until - QUARTER_HOUR, now - LOOKBACK):
-        rows = feed.filter(within("time", since, closed_until))
-        number = rows.agg(F.max(period_number("time", QUARTER_HOUR))).first()[0]
-        if number is not None:
-            return EPOCH + number * QUARTER_HOUR
-    return closed_until - QUARTER_HOUR
+def _message_id() -> Column:
+    return F.concat(F.lit("alert-"), iso_time("interval_start"))

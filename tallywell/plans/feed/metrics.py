@@ -1,12 +1,12 @@
 """Feed and messenger metrics per day and per quarter hour.
 
-Both logs are first turned into one table of actions with additive counters. Any metric can be
-computed from those raw actions or from their :func:`tally`, which is what the streams store.
+Both logs are first turned into one table of actions with additive counters. Distinct users are
+then counted from their :func:`tally`.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,20 +15,18 @@ from tallywell.functions.aggregates import sums
 from tallywell.functions.numbers import rounded_ratio
 from tallywell.functions.times import (
     DAY,
+    EPOCH,
     QUARTER_HOUR,
+    as_instant,
     elapsed,
     floor_time,
-    micros,
-    period_number,
     shift_time,
     time_of_day,
     utc_date,
 )
 from tallywell.operators.reshape import union_all
-from tallywell.session import materialize
 
 COUNTERS = ("feed_rows", "views", "likes", "organic_rows", "ads_rows", "messages")
-ACTIONS_SCHEMA = {"time": "timestamp", "user_id": "bigint", **dict.fromkeys(COUNTERS, "bigint")}
 
 
 def combined_actions(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def daily_kpis(actions: DataFrame) -> DataFrame:
     days = tally(actions, DAY).groupBy(utc_date("time").alias("day"))
     return days.agg(
         F.expr("count_if(feed_rows > 0) AS dau"),
-        *_engagement(),
+        *engagement(),
         *sums(["messages"]),
         F.expr("count_if(organic_rows > 0) AS organic_users"),
         F.expr("count_if(ads_rows > 0) AS ads_users"),
@@ -66,7 +64,7 @@ def interval_measures() -> list[Column]:
     """Aggregates over one interval's tallies. Without messages, their two counts are null."""
     return [
         F.expr("count_if(feed_rows > 0) AS users"),
-        *_engagement(),
+        *engagement(),
         F.expr("nullif(sum(messages), 0) AS messages"),
         F.expr("nullif(count_if(messages > 0), 0) AS message_users"),
     ]
@@ -79,15 +77,16 @@ def interval_metrics(actions: DataFrame, width: timedelta = QUARTER_HOUR) -> Dat
     return measured.filter("users > 0")
 
 
-def gapless_interval_metrics(actions: DataFrame, width: timedelta = QUARTER_HOUR) -> DataFrame:
-    """:func:`interval_metrics` with a row for every interval, and 0 where nothing was logged."""
-    logged = tally(actions, width).groupBy(F.col("time").alias("interval_start"))
-    logged = materialize(logged.agg(*interval_measures()))
-    number = period_number("interval_start", width)
-    grid = logged.agg(F.explode(F.sequence(F.min(number), F.max(number))).alias("number"))
-    start = F.timestamp_micros(F.col("number") * micros(width)).alias("interval_start")
-    counts = logged.drop("interval_start", "ctr").columns
-    return grid.select(start).join(logged, "interval_start", "left").fillna(0, counts)
+def logged_intervals(actions: DataFrame) -> DataFrame:
+    """Metrics of each quarter hour in which either service logged a row."""
+    intervals = tally(actions, QUARTER_HOUR).groupBy(F.col("time").alias("interval_start"))
+    return intervals.agg(*interval_measures())
+
+
+def latest_closed(now: datetime) -> datetime:
+    """Start of the latest quarter hour that ended before ``now``."""
+    now = as_instant(now)
+    return now - ((now - EPOCH) % QUARTER_HOUR or QUARTER_HOUR) - QUARTER_HOUR
 
 
 def silent_intervals(actions: DataFrame, width: timedelta = QUARTER_HOUR) -> DataFrame:
@@ -122,6 +121,7 @@ def silent_intervals(actions: DataFrame, width: timedelta = QUARTER_HOUR) -> Dat
     )
 
 
-def _engagement() -> list[Column]:
+def engagement() -> list[Column]:
+    """The aggregates ``views``, ``likes`` and their quotient ``ctr``."""
     ctr = rounded_ratio(F.sum("likes"), F.sum("views"), 2)
     return [*sums(["views", "likes"]), ctr.alias("ctr")]

@@ -1,13 +1,24 @@
-"""Feed and messenger analyses, run on a folder of datasets as of a fixed moment."""
+"""Feed and messenger analyses, run on a folder of datasets as of a given moment."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.functions.times import DAY
-from tallywell.plans.feed import activity, alerts, audience, messenger, metrics, report
+from tallywell.operators.reshape import union_all
+from tallywell.plans.feed import (
+    activity,
+    alerts,
+    audience,
+    drilldown,
+    messenger,
+    metrics,
+    outages,
+    report,
+)
 from tallywell.plans.feed.mart import ActivityMart, run_daily_load
 from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
@@ -15,6 +26,11 @@ from tallywell.sources.store import Store
 
 NOW = datetime(2025, 4, 16, 20, 15, 30, tzinfo=timezone.utc)
 RUN_DATE = NOW.date()
+END_OF_RUN_DATE = datetime(2025, 4, 17, 0, 0, 30, tzinfo=timezone.utc)
+ALERT_RUNS = (
+    *(NOW.replace(day=day) for day in (5, 8, 15)),
+    *(NOW.replace(hour=21, minute=minute) for minute in (15, 30)),
+)
 DASHBOARD = "https://bi.example/feed"
 
 
@@ -35,45 +51,46 @@ def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.user_activity(_feed(spark, folder), _messages(spark, folder))
 
 
-def daily_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
+def daily_activity_mart(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """A new activity mart after the daily load and a retry of it."""
     inputs, store = Datasets(spark, folder), Store.scratch(spark, "mart")
-    run_daily_load(inputs, store, RUN_DATE)
-    return run_daily_load(inputs, store, RUN_DATE)
+    run_daily_load(inputs, store, run_date)
+    return run_daily_load(inputs, store, run_date)
 
 
-def activity_mart_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def activity_mart_backfill(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The activity mart for all history, from a backfill that stops early and is resumed."""
     mart = ActivityMart.of(Datasets(spark, folder), Store.scratch(spark, "backfill"))
-    mart.backfill(last=RUN_DATE - 21 * DAY)
+    mart.backfill(last=run_date - 21 * DAY)
     mart.backfill()
     return mart.table.read()
 
 
 def activity_mart_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of the last eight days' active users the mart misses or counts repeatedly."""
-    days = RUN_DATE - report.REPORT_DAYS * DAY, RUN_DATE - DAY
-    return activity.slice_coverage(_feed(spark, folder), _messages(spark, folder), *days)
+    """For every day, how many active users the mart misses or counts repeatedly."""
+    return activity.slice_coverage(_feed(spark, folder), _messages(spark, folder))
 
 
-def daily_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
+def daily_kpi_report(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the daily report and return its eight days of KPIs."""
-    return report.run_kpi_report(Datasets(spark, folder), Store.scratch(spark, "kpis"), RUN_DATE)
+    return report.run_kpi_report(Datasets(spark, folder), Store.scratch(spark, "kpis"), run_date)
 
 
-def weekly_audience_flow(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_audience_flow(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Retained, new and gone feed users per week, side by side."""
-    return audience.side_by_side(audience.audience_flow(_feed(spark, folder), RUN_DATE))
+    return audience.side_by_side(audience.audience_flow(_feed(spark, folder), run_date))
 
 
-def audience_flow_approx(spark: SparkSession, folder: str) -> DataFrame:
+def audience_flow_approx(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Estimated feed users per week and status."""
-    return audience.estimated_audience_flow(_feed(spark, folder), RUN_DATE)
+    return audience.estimated_audience_flow(_feed(spark, folder), run_date)
 
 
-def user_visit_weeks(spark: SparkSession, folder: str) -> DataFrame:
+def user_visit_weeks(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The people behind the audience flow: each user's active weeks and current status."""
-    return audience.visit_weeks(_feed(spark, folder), RUN_DATE)
+    return audience.visit_weeks(_feed(spark, folder), run_date)
 
 
 def weekly_service_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,10 +118,10 @@ def silent_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.silent_intervals(_actions(spark, folder))
 
 
-def metric_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def metric_drop_alerts(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Run the quarter-hourly alert job and return its five scored metrics."""
     store = Store.scratch(spark, "alerts")
-    return alerts.run_drop_alerts(Datasets(spark, folder), store, NOW, DASHBOARD)
+    return alerts.run_drop_alerts(Datasets(spark, folder), store, now, DASHBOARD)
 
 
 def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,10 +129,26 @@ def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.all_alerts(interval_metrics(spark, folder))
 
 
-def outage_aware_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The backtest when silent intervals count as 0 and messenger users are watched too."""
-    history = metrics.gapless_interval_metrics(_actions(spark, folder))
-    return alerts.all_alerts(history, [*alerts.METRICS, "message_users"])
+def outage_aware_alerts(
+    spark: SparkSession, folder: str, now: datetime = END_OF_RUN_DATE
+) -> DataFrame:
+    """The backtest up to the clock, with silence as 0 and messenger users watched too."""
+    logged = materialize(metrics.logged_intervals(_actions(spark, folder)))
+    return outages.alerts_until(logged, now)
+
+
+def live_outage_alerts(
+    spark: SparkSession, folder: str, runs: Sequence[datetime] = ALERT_RUNS
+) -> DataFrame:
+    """Run the outage job at some clock times, and return its scores and what it posted."""
+    inputs, store = Datasets(spark, folder), Store.scratch(spark, "outages")
+    scores = union_all(outages.run_outage_alerts(inputs, store, now, DASHBOARD) for now in runs)
+    return alerts.with_messages_posted(scores, store.outbox)
+
+
+def alert_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each feed alert's drop falls on each gender, age, OS and traffic source."""
+    return drilldown.alert_drilldown(_feed(spark, folder))
 
 
 def alert_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ WITH counted AS (
     SELECT event_date, messages_sent,
            (SELECT count(DISTINCT (gender, os, age)) FROM feed_actions f
             WHERE f.user_id = a.user_id AND time::DATE BETWEEN event_date - 7 AND event_date) AS n
-    FROM $user_daily_activity a WHERE event_date BETWEEN '2025-04-08' AND '2025-04-15')
+    FROM $user_daily_activity a)
 SELECT event_date, count(*) AS users, count(*) FILTER (n = 0) AS missing_users,
        count(*) FILTER (n > 1) AS repeated_users, sum(messages_sent)::BIGINT AS messages,
        sum(if(n = 0, messages_sent, 0))::BIGINT AS missing_messages,

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallywell.functions.times import utc_date
 from tallywell.plans.feed import LOGS, activity, alerts, audience, messenger, queries
+from tallywell.plans.feed.ingest import ingest, run_ingest
 from tallywell.plans.feed.mart import ActivityMart, run_daily_load
-from tallywell.plans.feed.metrics import combined_actions
+from tallywell.plans.feed.metrics import combined_actions, logged_intervals
+from tallywell.plans.feed.outages import alerts_until, run_outage_alerts
 from tallywell.plans.feed.report import run_kpi_report
+from tallywell.session import settings
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.tables import Table
 from tests.brute_force import connected_groups
@@ -73,18 +77,93 @@ def test_the_daily_job_opens_only_the_log_partitions_it_needs(spark, store, tmp_
 
 def test_a_stopped_backfill_resumes_without_redoing_days(spark, store, monkeypatch):
     days = ["1999-01-01", "2025-04-01", "2025-04-02"]
-    mart = ActivityMart(views(spark, *((1, d, "a") for d in days)), messages(spark), store)
+    feed = views(spark, *((1, d, "a") for d in [*days, "2025-04-03"]))
+    mart = ActivityMart(feed, messages(spark), store)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "mark_done", stopping_after(Table.mark_done))
         mart.backfill(days_per_commit=2)
     finished = data_files(mart.table.path)
 
-    assert mart.backfill() == [day(days[2])]
-    assert mart.backfill() == []
+    assert mart.backfill(last=day(days[2])) == [day(days[2])]
+    assert mart.backfill(last=day(days[2])) == []
     assert finished.items() < data_files(mart.table.path).items()
     assert_rows_match(mart.table.read().select("event_date", "views"), [(day(d), 1) for d in days])
 
 
+def test_a_backfill_returns_to_gap_days_and_days_in_progress(spark, store):
+    def mart(*times):
+        feed = views(spark, *((1, f"2025-04-{time}", "a") for time in times))
+        return ActivityMart(feed, messages(spark), store)
+
+    first, second, third = (day(f"2025-04-0{n}") for n in (1, 2, 3))
+    assert mart("01", "03 08:00").backfill() == [first, third]
+    grown = mart("01", "01", "02", "03 08:00", "03 20:00")
+    finished = data_files(grown.table.path)[str(first)]
+    assert grown.backfill() == [second, third]
+    assert data_files(grown.table.path)[str(first)] == finished
+    assert grown.backfill(first, first, force=True) == [first]
+    loaded = grown.table.read().select("event_date", "views")
+    assert_rows_match(loaded, [(first, 2), (second, 1), (third, 2)])
+
+
+def test_an_ingest_touches_only_its_days_and_survives_a_stop(spark, store, monkeypatch):
+    early = views(spark, (1, "2025-04-01 23:59:59", "a"), *[(2, "2025-04-02", None)] * 2)
+    late = views(spark, (3, "2025-04-02 12:00", "b"))
+    ingest(store, 1, early, messages(spark))
+    first_delivery = set(Path(store.root).rglob("*.snappy.parquet"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "replace", stopping_after(Table.replace))
+        ingest(store, 2, late, messages(spark))
+    ingest(store, 2, late, messages(spark))
+    both_deliveries = set(Path(store.root).rglob("*.snappy.parquet"))
+    ingest(store, 2, late, messages(spark))
+
+    assert first_delivery < both_deliveries == set(Path(store.root).rglob("*.snappy.parquet"))
+    stored = Datasets(spark, store.root).read("feed_actions")
+    assert_rows_match(stored, early.union(late).collect())
+
+
+def test_scheduled_jobs_read_only_their_days_of_an_ingested_log(spark, store, odd):
+    run_ingest(Datasets(spark, odd), store, 1)
+    inputs, since = Datasets(spark, store.root), day("2025-04-08")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        recent = inputs.read("feed_actions", since)
+        rows = len(recent.collect())
+        scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == rows
+    assert [(rows,)] == run_sql(f"SELECT count(*) FROM feed_actions WHERE time >= '{since}'", odd)[1]
+
+    # These corrupted files are made up for the test; reading one would fail its job.
+    for file in Path(store.root).glob("*/log_date=2025-03-*/*/*.parquet"):
+        file.write_text("broken")
+    mart = run_daily_load(inputs, store, queries.RUN_DATE)
+    assert_rows_match(mart, expected_rows("daily_activity_mart", odd))
+    scores = alerts.run_drop_alerts(inputs, store, queries.NOW, queries.DASHBOARD)
+    assert_rows_match(scores, expected_rows("metric_drop_alerts", odd))
+    assert run_outage_alerts(inputs, store, queries.NOW, queries.DASHBOARD).count() == 6
+
+
+def test_a_feed_that_stays_silent_posts_one_message_per_interval(spark, store, tmp_path):
+    start, quarter = at("2025-04-16 20:00"), timedelta(minutes=15)
+    times = [start - timedelta(days=d) + n * quarter for d in (1, 2, 3) for n in (0, 1)]
+    write_dataset(tmp_path, "feed_actions", [{"user_id": 1, "time": t, "action": "x"} for t in times])
+    write_dataset(tmp_path, "message_actions", [(1, 2, time) for time in times])
+    for quarters in (1.1, 2.1, 2.2):
+        now = start + quarters * quarter
+        scores = run_outage_alerts(Datasets(spark, str(tmp_path)), store, now, "https://bi.example")
+    found = scores.filter("is_alert").select("metric", "value", "baseline_points")
+    assert_rows_match(found, [(metric, 0.0, 3) for metric in ("users", "messages", "message_users")])
+    posted = store.outbox.read().select("message_id")
+    assert_rows_match(posted, [(f"alert-2025-04-16T20:{minute}:00Z",) for minute in ("00", "15")])
+
+
+def test_a_stray_time_does_not_stretch_the_outage_grid(spark):
+    feed = views(spark, *((1, d, "a") for d in ("2025-04-13", "2025-04-14", "9999-01-01")))
+    logged = logged_intervals(combined_actions(feed, messages(spark)))
+    found = alerts_until(logged, at("2025-04-15 08:00")).select("interval_start", "metric")
+    assert_rows_match(found, [(at("2025-04-15"), "users"), (at("2025-04-15"), "views")])
+
+
 def test_late_rows_correct_only_the_days_they_affect(spark, store):
     feed = views(spark, (1, "2025-03-20", "a"), (1, "2025-03-25", "a"), (1, "2025-03-26", "a"))
     mart = ActivityMart(feed, messages(spark, (2, 9, "2025-04-01"), (2, 9, "2025-04-02")), store)
@@ -170,7 +249,7 @@ def test_estimated_flow_on_the_sample(spark, sample):
     assert_rows_match(flow, expected_rows("weekly_audience_flow", sample))
 
 
-def test_estimated_flow_recounts_weeks_with_a_rare_status(spark):
+def test_estimated_flow_is_accurate_for_a_rare_status_too(spark):
     spans = {"03-03": (0, 200_000), "03-10": (100_000, 300_000), "03-17": (100_003, 300_001)}
     rows = [(at(f"2025-{week}"), *span) for week, span in spans.items()]
     feed = frame(spark, rows, "time timestamp, a int, b int")
