@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep result tables current.
 
-Rows may be late by any amount and still count, which rules out watermarks, and without those a
-state store would grow for ever. These jobs therefore keep their state in Parquet tables: each
-batch is reduced, stored under its batch number, and used to redo only the partitions it touches.
-:mod:`tallywell.streaming.watermarked` is the alternative for a known bound on lateness.
+Rows may be late by any amount and still count, which rules out watermarks. State therefore grows
+with history, but the work of a batch does not: what has been seen is looked up by key in Spark's
+RocksDB state store, and only the rows and partitions that a batch changes are written.
+:mod:`tallywell.streaming.watermarked` bounds the state too, given a bound on lateness.
 """

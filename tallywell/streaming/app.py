@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.times import DAY, utc_date
+from tallywell.functions.times import DAY, as_instant, shift_time, utc_date
 from tallywell.operators.reshape import union_all
-from tallywell.operators.sessions import merge_spans
+from tallywell.operators.sessions import TIMEOUT, merge_spans
 from tallywell.plans.app.events import AppLog, invalid_events, valid_events
 from tallywell.plans.app.sessions import contact_spans
 from tallywell.session import materialize
@@ -17,8 +15,6 @@ from tallywell.sources.schemas import SCHEMAS
 from tallywell.sources.tables import Revision, Table, partition_values
 from tallywell.streaming.job import StreamJob
 
-_EVENT = {"user_id": "string", "event_time": "timestamp", "event_name": "string"}
-_SEEN_SCHEMA = {**_EVENT, "day": "date", "batch": "bigint"}
 _INVALID_SCHEMA = {**SCHEMAS["mobile_events"], "status": "string", "batch": "bigint"}
 _SESSION_SCHEMA = {
     "user_id": "string",
@@ -33,41 +29,55 @@ _SESSION_SCHEMA = {
 class SessionStream(StreamJob):
     """Keeps one row per session, extending and uniting sessions as late events bridge them.
 
-    Sessions are stored by the day they end on. An event can only change sessions that end
-    shortly before it or later, so older days are neither read nor rewritten.
+    Sessions are stored by the day they end on. A batch is merged with the nearby sessions of its
+    own users, and only days that gain or lose a session are rewritten.
     """
 
     name = "live_sessions"
 
     def source(self) -> DataFrame:
-        return self.inputs.stream("mobile_events")
+        raw = self.inputs.stream("mobile_events")
+        invalid = invalid_events(raw).select(F.struct("*").alias("invalid"))
+        return union_all([valid_events(raw).dropDuplicates(), invalid])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        number = F.lit(batch_id)
+        rows = materialize(batch)
+        invalid = rows.filter("invalid IS NOT NULL").select("invalid.*")
         set_aside = self.store.table("live_invalid_events", _INVALID_SCHEMA, "batch")
-        set_aside.replace(invalid_events(batch).withColumn("batch", number))
-
-        events = valid_events(batch).distinct()
-        events = materialize(events.withColumn("day", utc_date("event_time")))
-        days = partition_values(events, "day")
-        if not days:
-            return
-        seen = self.state.table("seen_events", _SEEN_SCHEMA, "day", "batch")
-        earlier = seen.read(days).filter(F.col("batch") < batch_id)
-        seen.replace(events.join(earlier, list(_EVENT), "left_anti").withColumn("batch", number))
-        fresh = seen.read(days).filter(F.col("batch") == batch_id)
-        self._sessions.revise(str(batch_id), lambda: self._merged(fresh, days[0]))
+        set_aside.replace(invalid.withColumn("batch", F.lit(batch_id)))
+        fresh = rows.filter("invalid IS NULL")
+        if not fresh.isEmpty():
+            self._sessions.revise(str(batch_id), lambda: self._revision(self._changes(fresh)))
 
     def read(self) -> DataFrame:
         stored = self._sessions.read().withColumn("reached_contacts", F.isnotnull("goal_time"))
         return stored.drop("goal_time", "end_day")
 
-    def _merged(self, fresh: DataFrame, first_day: date) -> Revision:
+    def _changes(self, fresh: DataFrame) -> DataFrame:
+        """Sessions that new events bring about (``change`` 1), and those they supersede (-1)."""
         spans = contact_spans(AppLog.of(fresh, self.inputs.read("mobile_sources")))
-        in_reach = [day for day in self._sessions.partitions() if day >= str(first_day - DAY)]
-        stored = self._sessions.read(in_reach).drop("end_day")
-        sessions = merge_spans(union_all([stored, spans]), ["user_id"])
-        return sessions.withColumn("end_day", utc_date("session_end")), in_reach
+        before = self._sessions_near(fresh)
+        after = merge_spans(union_all([before, spans]), ["user_id"])
+        after = after.withColumns({"end_day": utc_date("session_end"), "change": F.lit(1)})
+        both = union_all([after, before.withColumn("change", F.lit(-1))]).groupBy(*_SESSION_SCHEMA)
+        return materialize(both.agg(F.sum("change").alias("change")).filter("change <> 0"))
+
+    def _sessions_near(self, fresh: DataFrame) -> DataFrame:
+        """The stored sessions within the timeout of the period of their user's new events."""
+        since = shift_time(F.min("event_time"), -TIMEOUT).alias("since")
+        until = shift_time(F.max("event_time"), TIMEOUT).alias("until")
+        reach = materialize(fresh.groupBy("user_id").agg(since, until))
+        first, last = reach.agg(utc_date(F.min("since")), utc_date(F.max("until"))).first()
+        days = [day for day in self._sessions.partitions() if day >= str(first)]
+        # Files whose sessions all start later are skipped by their statistics.
+        stored = self._sessions.read(days).filter(F.col("session_start") < as_instant(last + DAY))
+        near = stored.join(reach, "user_id").filter("session_end >= since AND session_start <= until")
+        return materialize(near.drop("since", "until"))
+
+    def _revision(self, changes: DataFrame) -> Revision:
+        days, superseded = partition_values(changes, "end_day"), changes.filter("change < 0")
+        kept = self._sessions.read(days).join(superseded, ["user_id", "session_start"], "left_anti")
+        return union_all([kept, changes.filter("change > 0")]), days
 
     @property
     def _sessions(self) -> Table:

@@ -7,19 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywell.functions.aggregates import sums
 from tallywell.operators.funnels import first_time_column
+from tallywell.operators.reshape import union_all
 from tallywell.plans.experiment.evaluation import DEVICE, Experiment
-from tallywell.sources.tables import Table
+from tallywell.session import materialize
+from tallywell.sources.tables import Revision, Table
 from tallywell.streaming.keyed import KeyedStream
 
 _DEVICE_SCHEMA = {DEVICE: "bigint", "exp_id": "int", "highest_exp_id": "int", "bucket": "int"}
+_FUNNEL_SCHEMA = {"exp_id": "int", "step": "int", "event_name": "string", "devices": "bigint"}
 
 
 @dataclass(frozen=True)
 class FunnelStream(KeyedStream):
     """Keeps each group's funnel, from a stored summary of every device.
 
-    A late row may move a first time or reveal a second group, so counts can fall as well as rise.
+    A batch takes its own devices out of the counts as they were, and puts them back as they are
+    now. A late row may move a first time or reveal a second group, so counts can also fall.
     """
 
     name = "live_funnel"
@@ -36,9 +41,10 @@ class FunnelStream(KeyedStream):
         return self.inputs.stream("experiment_events")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert(self.experiment.devices(batch), batch_id)
-        funnel = self.experiment.funnel(self.current())
-        self.store.save(self.name, funnel.select("exp_id", "step", "event_name", "devices"))
+        changes = materialize(self.experiment.devices(batch))
+        # The counts go first: they need the devices as they were, and are revised only once.
+        self._funnel.revise(str(batch_id), lambda: self._recounted(changes))
+        self.upsert(changes, batch_id)
 
     def combine(self, versions: DataFrame) -> DataFrame:
         return versions.groupBy(DEVICE).agg(
@@ -47,7 +53,18 @@ class FunnelStream(KeyedStream):
         )
 
     def read(self) -> DataFrame:
-        return self.store.load(self.name)
+        return self._funnel.read()
+
+    def _recounted(self, changes: DataFrame) -> Revision:
+        before = materialize(self.current(changes))
+        lost = self.experiment.funnel(before).withColumn("devices", -F.col("devices"))
+        gained = self.experiment.funnel(self.combine(union_all([before, changes])))
+        counts = union_all([self.read(), lost, gained]).groupBy("exp_id", "step", "event_name")
+        return counts.agg(*sums(["devices"])), []
+
+    @property
+    def _funnel(self) -> Table:
+        return self.store.table(self.name, _FUNNEL_SCHEMA, "exp_id")
 
     @property
     def _first_times(self) -> list[str]:

@@ -1,21 +1,35 @@
-"""Live feed and messenger metrics: daily KPIs, quarter-hour history and drop alerts."""
+"""Live feed and messenger metrics: daily KPIs, quarter-hour history, and alerts."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta, timezone
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.times import DAY, QUARTER_HOUR, utc_date
-from tallywell.plans.feed import LOGS, alerts, metrics
-from tallywell.sources.tables import Table
+from tallywell.functions.aggregates import sums
+from tallywell.functions.times import DAY, QUARTER_HOUR, floor_time, utc_date
+from tallywell.operators.reshape import union_all
+from tallywell.plans.feed import LOGS, alerts, metrics, outages
+from tallywell.session import materialize, temporary_steps
+from tallywell.sources.tables import Revision, Table, partition_values
 from tallywell.streaming.job import StreamJob
 
-_TALLY_SCHEMA = {**metrics.ACTIONS_SCHEMA, "day": "date", "batch": "bigint"}
+# How often a running outage stream looks at the clock.
+TICK_SECONDS = 60
+
 _ENGAGEMENT = {"views": "bigint", "likes": "bigint", "ctr": "double", "messages": "bigint"}
-_INTERVAL_SCHEMA = {"interval_start": "timestamp", "users": "bigint", **_ENGAGEMENT, "day": "date"}
+_INTERVAL_SCHEMA = {
+    "interval_start": "timestamp",
+    "users": "bigint",
+    **_ENGAGEMENT,
+    "message_users": "bigint",
+    "day": "date",
+}
 _KPI_SCHEMA = {
     "day": "date",
     "dau": "bigint",
@@ -25,26 +39,45 @@ _KPI_SCHEMA = {
 }
 
 
-class _ActionStream(StreamJob):
-    def source(self) -> DataFrame:
-        logs = map(self.inputs.stream, LOGS)
-        return metrics.combined_actions(*logs)
-
-    def _touched_days(self, batch: DataFrame, batch_id: int, width: timedelta) -> DataFrame:
-        """Store the batch's tallies per period and user; return all tallies of the same days."""
-        labels = {"day": utc_date("time"), "batch": F.lit(batch_id)}
-        journal = self.state.table("tallies", _TALLY_SCHEMA, *labels)
-        journal.replace(metrics.tally(batch, width).withColumns(labels))
-        return journal.read(journal.partitions(batch=batch_id)).drop(*labels)
-
+def running_totals(actions: DataFrame, width: timedelta, audiences: Mapping[str, str]) -> DataFrame:
+    """A stream of each period's totals so far, for the periods that a batch changes.
 
-class DailyKpiStream(_ActionStream):
+    ``audiences`` names exact counts of distinct users, each with the counter that qualifies a row.
+    A user adds 1 the first time that they are seen in a period, so every total is a plain sum.
+    """
+    rows = actions.withColumn("time", floor_time("time", width))
+    joined = F.array(*(F.when(F.col(counter) > 0, name) for name, counter in audiences.items()))
+    members = rows.select("time", "user_id", F.explode(joined).alias("audience"))
+    newcomers = members.dropna(subset="audience").dropDuplicates()
+    return (
+        union_all([rows, newcomers])
+        .groupBy("time")
+        .agg(
+            *(F.count_if(F.col("audience") == name).alias(name) for name in audiences),
+            *metrics.engagement(),
+            *sums(["messages"]),
+        )
+    )
+
+
+class _TotalsStream(StreamJob):
+    output_mode = "update"
+
+    def _totals(self, width: timedelta, **audiences: str) -> DataFrame:
+        actions = metrics.combined_actions(*map(self.inputs.stream, LOGS))
+        return running_totals(actions, width, audiences).withColumn("day", utc_date("time"))
+
+
+class DailyKpiStream(_TotalsStream):
     """Keeps one row of exact KPIs per day, the unfinished day included."""
 
     name = "live_daily_kpis"
 
+    def source(self) -> DataFrame:
+        return self._totals(DAY, dau="feed_rows", organic_users="organic_rows", ads_users="ads_rows")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._kpis.replace(metrics.daily_kpis(self._touched_days(batch, batch_id, DAY)))
+        self._kpis.replace(batch.filter("dau > 0"))
 
     def read(self) -> DataFrame:
         return self._kpis.read()
@@ -54,17 +87,28 @@ class DailyKpiStream(_ActionStream):
         return self.store.table(self.name, _KPI_SCHEMA, "day")
 
 
-class IntervalMetricStream(_ActionStream):
+class IntervalMetricStream(_TotalsStream):
     """Keeps one row of exact metrics per quarter hour, the unfinished one included."""
 
     name = "live_interval_metrics"
 
+    def source(self) -> DataFrame:
+        totals = self._totals(QUARTER_HOUR, users="feed_rows", message_users="messages")
+        messenger = {name: F.nullifzero(name) for name in ("messages", "message_users")}
+        return totals.withColumns(messenger).withColumnRenamed("time", "interval_start")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        intervals = metrics.interval_metrics(self._touched_days(batch, batch_id, QUARTER_HOUR))
-        self._history.replace(intervals.withColumn("day", utc_date("interval_start")))
+        changed = materialize(batch)
+
+        def updated_days() -> Revision:
+            days = partition_values(changed, "day")
+            unchanged = self._history.read(days).join(changed, "interval_start", "left_anti")
+            return union_all([unchanged, changed]), []
+
+        self._history.revise(str(batch_id), updated_days)
 
     def read(self) -> DataFrame:
-        return self._history.read().drop("day")
+        return self._history.read().filter("users > 0").drop("message_users", "day")
 
     @property
     def _history(self) -> Table:
@@ -94,3 +138,45 @@ class DropAlertStream(IntervalMetricStream):
 
     def read(self) -> DataFrame:
         return self.store.load(self.name)
+
+
+@dataclass(frozen=True)
+class OutageAlertStream(IntervalMetricStream):
+    """Alerts on every quarter hour that the clock closes, even one for which no row arrives.
+
+    Spark runs no batch without new rows, so the clock and not the batch sets off the scoring. A
+    backlog is consumed first, because rows that are still unread would look like an outage.
+    """
+
+    name = "live_outage_alerts"
+
+    dashboard: str
+    clock: Callable[[], datetime] = field(default=partial(datetime.now, timezone.utc))
+    _history_in_use: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+
+    def run(self, every: str | None = None) -> None:
+        now = self.clock()
+        super().run()
+        self.advance(now)
+        if every:
+            query = self.start(every)
+            try:
+                while not query.awaitTermination(TICK_SECONDS):
+                    # What had arrived when the last finished trigger began is in the history.
+                    if progress := query.lastProgress:
+                        self.advance(min(self.clock(), datetime.fromisoformat(progress.timestamp)))
+            finally:
+                query.stop()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with self._history_in_use:
+            super().process(batch, batch_id)
+
+    def advance(self, now: datetime) -> None:
+        """Score the intervals closed by ``now``, and post those that alert for the first time."""
+        with self._history_in_use, temporary_steps(self.store.spark):
+            drops = self.store.save(self.name, outages.alerts_until(self._history.read(), now))
+            alerts.post_digests(alerts.alert_digests(drops, self.dashboard), self.store.outbox)
+
+    def read(self) -> DataFrame:
+        return self.store.load(self.name)

@@ -9,10 +9,19 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywell.session import temporary_steps
+from tallywell.session import settings, temporary_steps
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
 
+# State on disk instead of the heap, of which a batch uploads only what it has changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -23,6 +32,7 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
 
     inputs: Datasets
     store: Store
@@ -48,11 +58,17 @@ class StreamJob(ABC):
         """Start or resume: a batch ``every`` interval, or without one, until the input runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source().writeStream.foreachBatch(self._process_and_tidy).trigger(**trigger)
-        return writer.start(checkpointLocation=self.state.path("checkpoint"))
+        writer = writer.outputMode(self.output_mode)
+        with settings(self.inputs.spark, STATE_STORE):
+            return writer.start(checkpointLocation=self.state.path("checkpoint"))
+
+    def run(self, every: str | None = None) -> None:
+        """:meth:`start` the stream and wait for its end."""
+        self.start(every).awaitTermination()
 
     def catch_up(self) -> DataFrame:
         """Consume all rows that have arrived, then return the result."""
-        self.start().awaitTermination()
+        self.run()
         return self.read()
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:

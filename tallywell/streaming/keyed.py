@@ -18,15 +18,15 @@ from tallywell.streaming.job import StreamJob
 class KeyedStream(StreamJob):
     """Upserts into a table that is partitioned by a hash ``bucket`` of its ``key``.
 
-    A large batch touches every bucket, so a merge rewrites the table. With ``merge_every`` above 1,
-    only every so many batches pay for that; the others just store their own changes, which
-    :meth:`current` lays over the table. Both settings must stay fixed for the life of a table.
+    A large batch touches every bucket, so a merge rewrites the table. Only one in ``merge_every``
+    batches pays for that; the others just store their own changes, which :meth:`current` lays over
+    the table. Both settings must stay fixed for the life of a table.
     """
 
     key: ClassVar[str]
 
     buckets: int = 16
-    merge_every: int = 1
+    merge_every: int = 32
 
     @property
     @abstractmethod
@@ -44,11 +44,12 @@ class KeyedStream(StreamJob):
         if slot == 0:
             self.table.revise(str(batch_id), self._merged)
 
-    def current(self) -> DataFrame:
-        """One row per key, with all changes so far."""
-        if self.merge_every == 1:
-            return self.table.read().drop("bucket")
-        versions = union_all([self.table.read(), self._changes.read()])
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
+        """One row per key, or per key of the stored table ``keys``, with all changes so far."""
+        buckets = None if keys is None else partition_values(self._placed(keys), "bucket")
+        versions = union_all([self.table.read(buckets), self._changes.read()])
+        if keys is not None:
+            versions = versions.join(keys.select(self.key), self.key, "left_semi")
         return self.combine(versions.drop("bucket", "slot"))
 
     @property

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.plans.feed.queries import DASHBOARD
+from tallywell.plans.feed.queries import DASHBOARD, END_OF_RUN_DATE
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
 from tallywell.streaming.app import SessionStream
 from tallywell.streaming.experiment import FunnelStream
-from tallywell.streaming.feed import DailyKpiStream, DropAlertStream, IntervalMetricStream
+from tallywell.streaming.feed import (
+    DailyKpiStream,
+    DropAlertStream,
+    IntervalMetricStream,
+    OutageAlertStream,
+)
 from tallywell.streaming.vacancies import VacancyStream
-from tallywell.streaming.watermarked import ClosedIntervalStream
+from tallywell.streaming.watermarked import ClosedAlertStream, ClosedIntervalStream
 
 LATENESS = timedelta(days=3)
 
@@ -28,7 +33,7 @@ def stream_interval_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Final metrics of the quarter hours that ended at least three days before the latest row."""
+    """Final metrics of the quarter hours that both logs have left three days behind."""
     return ClosedIntervalStream(*_fresh(spark, folder), LATENESS).catch_up()
 
 
@@ -37,6 +42,18 @@ def stream_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return DropAlertStream(*_fresh(spark, folder), DASHBOARD).catch_up()
 
 
+def stream_closed_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-sigma drops of the quarter hours whose metrics are final."""
+    return ClosedAlertStream(*_fresh(spark, folder), LATENESS, DASHBOARD).catch_up()
+
+
+def stream_outage_alerts(
+    spark: SparkSession, folder: str, now: datetime = END_OF_RUN_DATE
+) -> DataFrame:
+    """The streamed drops up to the clock, quarter hours without any row included."""
+    return OutageAlertStream(*_fresh(spark, folder), DASHBOARD, lambda: now).catch_up()
+
+
 def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed daily KPIs."""
     return DailyKpiStream(*_fresh(spark, folder)).catch_up()

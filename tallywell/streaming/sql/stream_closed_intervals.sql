@@ -1,4 +1,4 @@
--- The intervals that a three-day watermark has passed.
+-- The intervals that the three-day watermarks of both logs have passed.
 SELECT * EXCLUDE (slot) FROM $interval_metrics
 WHERE interval_start + INTERVAL 15 MINUTE + INTERVAL 3 DAY
-      <= greatest((SELECT max(time) FROM feed_actions), (SELECT max(time) FROM message_actions))
+      <= least((SELECT max(time) FROM feed_actions), (SELECT max(time) FROM message_actions))

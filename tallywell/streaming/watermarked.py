@@ -27,14 +27,17 @@ _SCHEMA = {
 
 
 def closed_intervals(
-    actions: DataFrame, lateness: timedelta, width: timedelta = QUARTER_HOUR
+    feed: DataFrame, messages: DataFrame, lateness: timedelta, width: timedelta = QUARTER_HOUR
 ) -> DataFrame:
-    """A stream that emits each interval's metrics once, ``lateness`` after the interval's end.
+    """A stream that emits each interval's metrics once both logs are ``lateness`` past its end.
 
-    Rows later than that are ignored. In return a batch costs only its own rows, and the state
-    holds only the users of open intervals, one entry each.
+    Rows later than that are ignored. In return the state holds only the users of open intervals,
+    one entry each. Each log has its own watermark and the slower one counts, so a log that is read
+    ahead of the other costs no rows, and a silent log keeps intervals open until it resumes.
     """
-    watermarked = actions.withWatermark("time", f"{lateness // SECOND} seconds")
+    delay = f"{lateness // SECOND} seconds"
+    logs = (log.withWatermark("time", delay) for log in (feed, messages))
+    watermarked = metrics.combined_actions(*logs)
     per_user = watermarked.groupBy(F.window("time", f"{width // SECOND} seconds"), "user_id")
     intervals = per_user.agg(*sums(metrics.COUNTERS)).groupBy("window")
     measured = intervals.agg(*metrics.interval_measures()).filter("users > 0")
@@ -50,8 +53,7 @@ class ClosedIntervalStream(StreamJob):
     lateness: timedelta
 
     def source(self) -> DataFrame:
-        logs = map(self.inputs.stream, LOGS)
-        return closed_intervals(metrics.combined_actions(*logs), self.lateness)
+        return closed_intervals(*map(self.inputs.stream, LOGS), self.lateness)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._closed.replace(batch.withColumn("batch", F.lit(batch_id)))
@@ -75,5 +77,8 @@ class ClosedAlertStream(ClosedIntervalStream):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         if not self._closed.read([batch_id]).isEmpty():
-            digests = alerts.alert_digests(alerts.all_alerts(self.read()), self.dashboard)
+            digests = alerts.alert_digests(self.read(), self.dashboard)
             alerts.post_digests(digests, self.store.outbox)
+
+    def read(self) -> DataFrame:
+        return alerts.all_alerts(super().read())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 
 import numpy as np
@@ -9,14 +10,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallywell.plans.experiment.evaluation import Experiment
 from tallywell.plans.web.vacancies import VACANCY_PREFIX, run_vacancy_harvest
+from tallywell.session import settings
 from tallywell.sources.datasets import Datasets
 from tallywell.streaming.app import SessionStream
 from tallywell.streaming.experiment import FunnelStream
-from tallywell.streaming.feed import DailyKpiStream, DropAlertStream, IntervalMetricStream
+from tallywell.streaming.feed import (
+    DailyKpiStream,
+    DropAlertStream,
+    IntervalMetricStream,
+    OutageAlertStream,
+)
 from tallywell.streaming.vacancies import VacancyStream
 from tallywell.streaming.watermarked import ClosedAlertStream, ClosedIntervalStream
 from tests.support import (
+    Stopped,
     assert_rows_match,
     at,
     data_files,
@@ -37,10 +46,15 @@ def catch_up_after_a_stop(job, monkeypatch):
     return job.catch_up()
 
 
+def rewritten_days(job, files_before):
+    files = data_files(job.store.path(job.name))
+    return sorted(day for day in files if files[day] != files_before.get(day))
+
+
 def add_views(folder, times):
     views = [{"user_id": 1, "time": time, "action": "view"} for time in times]
     write_dataset(folder, "feed_actions", views)
-    write_dataset(folder, "message_actions", [])
+    write_dataset(folder, "message_actions", [(1, 2, time) for time in set(times)])
 
 
 def add_drop(folder, now):
@@ -73,19 +87,74 @@ def test_stream_equals_batch(spark, store, odd, tmp_path, monkeypatch, kind, log
 def test_a_late_event_unites_sessions_across_midnight(spark, store, tmp_path):
     write_dataset(tmp_path, "mobile_sources", [("u", "store")])
     job = SessionStream(Datasets(spark, str(tmp_path)), store)
-    times = ["2025-05-01 10:00:00", "2025-05-05 23:40:00", "2025-05-06 00:40:00"]
+    times = [f"2025-05-{time}:00" for time in ("01 10:00", "05 23:40", "06 00:40", "09 10:00")]
     write_dataset(tmp_path, "mobile_events", [(time, "map", "u") for time in times])
-    assert job.catch_up().count() == 3
-    old_day = data_files(store.path(job.name))["2025-05-01"]
+    assert job.catch_up().count() == 4
+    before = data_files(store.path(job.name))
 
     late = [("2025-05-06 00:10:00", "show_contacts", "u"), (f"{times[2]}.3", "map", "u")]
     write_dataset(tmp_path, "mobile_events", [*late, (None, "map", "u")])
-    start, *united = map(at, times)
-    assert_rows_match(job.catch_up(), [("u", start, start, 1, False), ("u", *united, 3, True)])
-    assert data_files(store.path(job.name))["2025-05-01"] == old_day
+    first, *united, last = map(at, times)
+    singles = [("u", time, time, 1, False) for time in (first, last)]
+    assert_rows_match(job.catch_up(), [*singles, ("u", *united, 3, True)])
+    assert rewritten_days(job, before) == ["2025-05-05", "2025-05-06"]
     assert store.load("live_invalid_events").count() == 1
 
 
+@pytest.mark.parametrize("kind", [IntervalMetricStream, DailyKpiStream])
+def test_a_small_late_batch_costs_only_what_it_changes(spark, store, odd, tmp_path, kind):
+    for name in FEED_LOGS:
+        write_dataset(tmp_path, name, pq.read_table(f"{odd}/{name}.parquet"))
+    job = kind(Datasets(spark, str(tmp_path)), store)
+    job.catch_up()
+    before = data_files(store.path(job.name))
+    add_views(tmp_path, [at("2025-03-25 20:05")])
+    query = job.start()
+    query.awaitTermination()
+    assert sum(operator.numRowsUpdated for operator in query.lastProgress.stateOperators) <= 3
+    assert rewritten_days(job, before) == ["2025-03-25"]
+
+
+def test_the_funnel_recounts_only_the_devices_of_a_batch(spark, store, odd, tmp_path, monkeypatch):
+    write_dataset(tmp_path, "experiment_events", pq.read_table(f"{odd}/experiment_events.parquet"))
+    job = FunnelStream(Datasets(spark, str(tmp_path)), store)
+    job.catch_up()
+    devices, counted, funnel = data_files(job.table.path), [], Experiment.funnel
+
+    def counting_funnel(experiment, rows):
+        counted.append(rows.count())
+        return funnel(experiment, rows)
+
+    monkeypatch.setattr(Experiment, "funnel", counting_funnel)
+    write_dataset(tmp_path, "experiment_events", [("home_view", 30, at("2025-06-09"), 248)])
+    assert_rows_match(job.catch_up(), expected_rows("stream_experiment_funnel", tmp_path))
+    assert counted == [1, 1] and data_files(job.table.path) == devices
+
+
+def test_a_running_stream_alerts_on_silence_as_the_clock_advances(spark, store, tmp_path, monkeypatch):
+    start = at("2025-04-16 20:00")
+    add_views(tmp_path, [start - timedelta(days=d, minutes=-m) for d in (1, 2) for m in (0, 15)])
+    minutes = [1, 16, 31]
+
+    def clock():
+        if not minutes:
+            raise Stopped
+        return start + timedelta(minutes=minutes.pop(0))
+
+    monkeypatch.setattr("tallywell.streaming.feed.TICK_SECONDS", 1)
+    job = OutageAlertStream(Datasets(spark, str(tmp_path)), store, "https://bi.example", clock)
+    with settings(spark, {"spark.sql.streaming.noDataProgressEventInterval": "100"}):
+        pytest.raises(Stopped, job.run, "200 milliseconds")
+    expected = [(f"alert-2025-04-16T20:{minute}:00Z",) for minute in ("00", "15")]
+    assert_rows_match(store.outbox.read().select("message_id"), expected)
+
+    minutes.append(31)
+    add_views(tmp_path, [start])
+    still_silent = job.catch_up().select("interval_start").distinct()
+    assert_rows_match(still_silent, [(start + timedelta(minutes=15),)])
+    assert_rows_match(store.outbox.read().select("message_id"), expected)
+
+
 def test_late_rows_revoke_an_alert_and_no_message_repeats(spark, store, tmp_path, monkeypatch):
     job = DropAlertStream(Datasets(spark, str(tmp_path)), store, "https://bi.example")
     now = at("2025-04-16 20:00")
@@ -149,6 +218,20 @@ def test_a_watermark_emits_each_interval_once_and_ignores_later_rows(spark, stor
     assert_rows_match(closed, [(at(f"2025-04-16 {time}"), 1, n) for time, n in counts.items()])
 
 
+@pytest.mark.parametrize("pace", [None, 1])
+def test_a_log_that_is_read_ahead_costs_the_other_no_rows(spark, store, tmp_path, pace):
+    days = [at(f"2025-04-0{n}") for n in range(1, 6)]
+    for time in days:
+        write_dataset(tmp_path, "feed_actions", [{"user_id": 1, "time": time, "action": "view"}])
+    for number, file in enumerate(sorted((tmp_path / "feed_actions.parquet").iterdir())):
+        os.utime(file, (number, number))
+    write_dataset(tmp_path, "message_actions", [(1, 2, time) for time in days])
+    inputs = Datasets(spark, str(tmp_path), files_per_batch=pace)
+    closed = ClosedIntervalStream(inputs, store, timedelta(hours=1)).catch_up()
+    found = closed.select("interval_start", "views", "messages")
+    assert_rows_match(found, [(time, 1, 1) for time in days[:-1]])
+
+
 def test_a_closed_interval_alerts_once(spark, store, tmp_path, monkeypatch):
     inputs, now = Datasets(spark, str(tmp_path)), at("2025-04-16 20:00")
     job = ClosedAlertStream(inputs, store, timedelta(minutes=5), "https://bi.example")
