@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywell.functions import quoted
+from tallywell.functions.numbers import ratio
 from tallywell.functions.times import utc_date
 from tallywell.operators.funnels import first_time_column, first_times, funnel, step_times
 from tallywell.operators.joins import lookup, with_row
-from tallywell.operators.reshape import literal_rows
+from tallywell.operators.reshape import literal_rows, union_all
 from tallywell.operators.significance import detectable_difference, proportion_z, proportion_ztest
 from tallywell.operators.windows import running_sum
 from tallywell.sources.datasets import Datasets
@@ -66,24 +66,20 @@ class Experiment:
         """How long each group's devices take from one funnel screen to the next."""
         return step_times(devices.filter(_in_one_group()), self.steps, ["exp_id"])
 
-    def sensitivity(self, devices: DataFrame) -> DataFrame:
-        """Per funnel screen: the change in reach that an experiment of this size would detect.
+    def sensitivity(self, log: DataFrame, devices: DataFrame) -> DataFrame:
+        """Per screen: the change in reach that an experiment of this size would detect.
 
-        An insignificant result says little about effects smaller than that.
+        An insignificant result says little about effects smaller than that. The funnel's screens
+        have a row even if no device saw them.
         """
-        is_control = _in_groups(self.controls)
-        rates = [
-            F.avg(F.when(is_control, F.isnotnull(quoted(first_time_column(step))).cast("int")))
-            for step in self.steps
-        ]
-        sides = devices.filter(_in_one_group()).agg(
-            F.map_from_arrays(F.lit(list(self.steps)), F.array(*rates)).alias("rates"),
-            F.count_if(is_control).alias("control_devices"),
-            F.count_if(~is_control).alias("treatment_devices"),
+        reached, size = (_total(count, self.controls) for count in ("reached", "devices"))
+        screens = self._reach(log, devices, always=self.steps).select(
+            "event_name",
+            ratio(reached, size).alias("control_reach"),
+            size.alias("control_devices"),
+            _total("devices", [self.treatment]).alias("treatment_devices"),
         )
-        sizes = sides.columns[1:]
-        screens = sides.select(F.explode("rates").alias("event_name", "control_reach"), *sizes)
-        difference = detectable_difference(F.col("control_reach"), *sizes)
+        difference = detectable_difference(F.col("control_reach"), *screens.columns[2:])
         return screens.withColumn("detectable_difference", difference)
 
     def reach_tests(self, log: DataFrame, devices: DataFrame) -> DataFrame:
@@ -91,16 +87,10 @@ class Experiment:
 
         The controls should not differ; if they do, the split is at fault.
         """
-        members = devices.filter(_in_one_group()).select(DEVICE, "exp_id")
-        screens = log.filter(self.is_valid()).select(DEVICE, "event_name").distinct()
-        viewers = lookup(screens, members, [DEVICE]).groupBy("event_name")
-        reach = viewers.agg(*self._counts("reached"))
-        counts = with_row(reach, members.agg(*self._counts("devices")))
-
         sides = {f"{a}-{b}": ([a], [b]) for a, b in itertools.combinations(self.groups, 2)}
         sides[f"controls-{self.treatment}"] = (self.controls, [self.treatment])
         comparisons = [_comparison(name, *pair) for name, pair in sides.items()]
-        table = counts.select("event_name", F.inline(F.array(*comparisons)))
+        table = self._reach(log, devices).select("event_name", F.inline(F.array(*comparisons)))
         return proportion_ztest(table, "reached_a", "devices_a", "reached_b", "devices_b")
 
     def group_audit(self, log: DataFrame) -> DataFrame:
@@ -135,6 +125,15 @@ class Experiment:
         z = proportion_z(*(f"{side}_{kind}" for side in sides for kind in ("payers", "devices")))
         return totals.groupBy("day").pivot("series", list(gains)).sum("total").withColumn("z", z)
 
+    def _reach(self, log: DataFrame, devices: DataFrame, always: Sequence[str] = ()) -> DataFrame:
+        """Per screen: how many devices each group has, and how many of them reached it."""
+        members = devices.filter(_in_one_group()).select(DEVICE, "exp_id")
+        screens = log.filter(self.is_valid()).select(DEVICE, "event_name").distinct()
+        listed = literal_rows(log.sparkSession, zip(always), "event_name string")
+        viewers = union_all([lookup(screens, members, [DEVICE]), listed]).groupBy("event_name")
+        reach = viewers.agg(*self._counts("reached"))
+        return with_row(reach, members.agg(*self._counts("devices")))
+
     def _counts(self, prefix: str) -> list[Column]:
         return [F.expr(f"count_if(exp_id = {group}) AS {prefix}_{group}") for group in self.groups]
 
@@ -182,9 +181,13 @@ def _in_one_group() -> Column:
     return F.expr("exp_id = highest_exp_id")
 
 
+def _total(count: str, groups: Sequence[int]) -> Column:
+    return F.expr(" + ".join(f"{count}_{group}" for group in groups))
+
+
 def _comparison(name: str, side_a: Sequence[int], side_b: Sequence[int]) -> Column:
     totals = [
-        F.expr(" + ".join(f"{count}_{group}" for group in groups)).alias(f"{count}_{side}")
+        _total(count, groups).alias(f"{count}_{side}")
         for side, groups in (("a", side_a), ("b", side_b))
         for count in ("devices", "reached")
     ]

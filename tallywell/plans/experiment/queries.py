@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.plans.experiment.evaluation import Experiment, run_experiment_report
+from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
 
@@ -43,4 +44,5 @@ def experiment_step_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def experiment_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest change in each screen's reach that the experiment could have detected."""
-    return EXPERIMENT.sensitivity(EXPERIMENT.devices(_log(spark, folder)))
+    log = _log(spark, folder)
+    return EXPERIMENT.sensitivity(log, materialize(EXPERIMENT.devices(log)))

@@ -1,12 +1,6 @@
 -- Detectable differences at 5% significance and 80% power, whose normal quantiles sum to 2.80.
-WITH screens AS (
-    SELECT exp_id < 248 AS is_control,
-           unnest(['home_view', 'offer_view', 'cart_view', 'payment_done']) AS event_name,
-           unnest([home, offer, cart, paid]) IS NOT NULL AS reached
-    FROM $device_first_times)
-SELECT event_name, avg(reached::INT) FILTER (is_control) AS control_reach,
-       count(*) FILTER (is_control) AS control_devices,
-       count(*) FILTER (NOT is_control) AS treatment_devices,
+SELECT event_name, reached_a / nullif(devices_a, 0) AS control_reach,
+       devices_a AS control_devices, devices_b AS treatment_devices,
        2.801585218113 * sqrt(control_reach * (1 - control_reach)
            * (1 / control_devices + 1 / nullif(treatment_devices, 0))) AS detectable_difference
-FROM screens GROUP BY 1
+FROM $reach_z_scores WHERE comparison = 'controls-248'
