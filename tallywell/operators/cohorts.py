@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallywell.functions import ColumnOrName
 from tallywell.functions.numbers import ratio
 from tallywell.functions.times import DAY, elapsed, period_number
-from tallywell.operators.joins import lookup, with_row
+from tallywell.operators.joins import lookup, salted_lookup, with_row
 from tallywell.operators.reshape import DIMENSION, break_down
 from tallywell.operators.windows import running_sum
 
@@ -80,7 +80,7 @@ def conversion(
 ) -> DataFrame:
     """Share of each group that has made a first purchase by each lifetime day."""
     firsts = purchases.groupBy("user_id").agg(F.min(time).alias("_paid"), F.lit(1).alias("amount"))
-    curve = _accumulated(cohort, firsts, by, each, horizon)
+    curve = _accumulated(cohort, lookup(firsts, cohort, ["user_id"]), by, each, horizon)
     return curve.withColumnRenamed("amount", "converted_users").withColumn(
         "conversion", ratio("converted_users", "cohort_size")
     )
@@ -102,6 +102,7 @@ def payback(
     takings = purchases.groupBy("user_id", F.col(time).alias("_paid")).agg(
         F.sum("revenue").alias("amount")
     )
+    takings = salted_lookup(takings, cohort, ["user_id"], census=purchases)
     cac = F.avg("acquisition_cost").alias("cac")
     ltv = ratio("amount", "cohort_size")
     return _accumulated(cohort, takings, by, each, horizon, cac).select(
@@ -139,9 +140,9 @@ def _accumulated(
     horizon: int,
     *group_measures: Column,
 ) -> DataFrame:
-    """Running total of ``amount``; anything paid before acquisition counts from day 0."""
+    """Running total of members' ``amount``; anything paid before acquisition counts from day 0."""
     facts = (
-        lookup(amounts.dropna(subset="_paid"), cohort, ["user_id"])
+        amounts.dropna(subset="_paid")
         .withColumn("lifetime", F.greatest(lifetime("_paid"), F.lit(0)))
         .filter(F.col("lifetime") < horizon)
     )

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import pearson
-from tallywell.operators.joins import lookup, with_row
+from tallywell.operators.joins import lookup, salted_lookup, with_row
 from tallywell.operators.ranking import with_rank
 from tallywell.operators.reshape import to_long
 from tallywell.session import materialize
 
 TILE_WIDTH = 32
+# The work for an entity grows with the square of its labels, so it is split from this many on.
+SLICE_LABELS = 1_000
 
 
 def correlate(df: DataFrame, xs: Sequence[str], y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -73,6 +75,7 @@ def _product_sums(cells: DataFrame, width: int) -> DataFrame:
         *(F.expr(f"sum(IF(index % {width} = {c}, double(n), 0)) AS n_{c}") for c in columns)
     )
     scaled = ", ".join(f"sum(n * n_{c})" for c in columns)
-    rows = cells.join(tiles, "entity").groupBy("index", "first_index")
+    paired = salted_lookup(cells, tiles, ["entity"], slice_rows=SLICE_LABELS)
+    rows = paired.groupBy("index", "first_index")
     entries = rows.agg(F.expr(f"posexplode(array({scaled})) AS (position, xy)"))
     return entries.selectExpr("index AS x_index", "first_index + position AS y_index", "xy")

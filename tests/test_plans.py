@@ -7,16 +7,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallywell.operators.joins import lookup, salted_lookup
+from tallywell.operators import cohorts
+from tallywell.operators.joins import lookup, salted_lookup, screen
 from tallywell.operators.ranking import top_rows
 from tallywell.plans.app import queries as app
 from tallywell.plans.experiment import queries as experiment
 from tallywell.plans.feed import queries as feed
+from tallywell.plans.feed.activity import activity_slices
 from tallywell.plans.feed.report import recent_kpis
 from tallywell.plans.marketing import queries as marketing
 from tallywell.plans.web import geocoding, pages, vacancies
+from tallywell.session import settings
 from tallywell.sources.datasets import Datasets
-from tests.support import assert_rows_match, frame, settings
+from tests.support import assert_rows_match, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -63,6 +66,14 @@ def test_a_salted_lookup_spreads_identical_rows_without_adaptive_execution(spark
     assert sum(sizes) == 6400 and max(sizes) < 1600
 
 
+def test_any_number_of_hot_keys_is_salted(spark):
+    left = spark.range(0, 48_000, 1, 32).selectExpr("id % 1500 AS id")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(left, spark.range(1500), ["id"], slice_rows=2)
+        tasks = joined.select("id", F.spark_partition_id()).distinct().groupBy("id").count()
+        assert tasks.filter("count > 1").count() == 1500
+
+
 def test_steps_read_the_log_once_and_sort_events_only_within_slots(spark, sample, final_plan):
     plan = final_plan(app.path_steps(spark, sample))
     assert plan.count("mobile_events.parquet") == 1
@@ -95,10 +106,60 @@ def test_date_ranges_and_columns_reach_the_scan(spark, sample, final_plan):
     assert all("GreaterThanOrEqual(time" in scan and "gender" not in scan for scan in scans)
 
 
-def test_each_page_is_parsed_once(spark, sample, final_plan):
-    current = pages.current_pages(Datasets(spark, sample).read("stored_pages"))
-    for parse in (vacancies.parse_vacancies, geocoding.map_centres):
-        assert final_plan(parse(current)).count("select(") == 1
+def test_the_mart_scans_the_feed_once(spark, sample, final_plan):
+    logs = map(Datasets(spark, sample).read, ("feed_actions", "message_actions"))
+    plan = final_plan(activity_slices(*logs, feed.RUN_DATE, feed.RUN_DATE))
+    assert plan.count("feed_actions.parquet") == 1
+
+
+def test_a_buyer_with_a_third_of_the_purchases_is_spread_over_tasks(spark, monkeypatch):
+    joined = []
+
+    def recording_lookup(*arguments, **options):
+        joined.append(salted_lookup(*arguments, **options, slice_rows=100))
+        return joined[0]
+
+    monkeypatch.setattr(cohorts, "salted_lookup", recording_lookup)
+    time = "timestamp_seconds(id) AS time"
+    purchases = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, id) AS user_id", time, "1D revenue")
+    cohort = spark.range(6000).selectExpr(
+        "id AS user_id", "timestamp_seconds(0) AS first_ts", "2D AS acquisition_cost"
+    )
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, {**NO_BROADCAST, **fixed_plan}):
+        curve = cohorts.payback(cohort, purchases, "time", horizon=1)
+        assert_rows_match(curve, [(0, 6000, 1.0, 2.0, 0.5)])
+        sizes = joined[0].select(F.spark_partition_id()).groupBy(1).count().collect()
+    assert max(n for _, n in sizes) < 1500
+
+
+def shuffled_columns(df):
+    """Names of the columns that any shuffle of a plan carries."""
+    pending, names = [df._jdf.queryExecution().executedPlan()], set()
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return names
+
+
+def test_pages_are_parsed_once_and_never_shuffled(spark, sample, final_plan):
+    fetches, sheet = map(Datasets(spark, sample).read, ("stored_pages", "addresses"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        python_passes = [
+            (pages.linked_records(fetches, pages.JOB_LISTS, vacancies.parse_vacancies), 1),
+            (pages.list_links(fetches, pages.JOB_LISTS), 0),
+            (geocoding.geocode(sheet, fetches), 0),
+        ]
+        for result, passes in python_passes:
+            assert final_plan(result).count("EvalPython") == passes
+            assert shuffled_columns(result) & {"url", "html"} == {"url"}
+
+
+def test_a_screen_passes_all_wanted_keys_and_few_others(spark):
+    passed = screen(spark.range(200_000), spark.range(0, 200_000, 10), "id")
+    assert passed.filter("id % 10 = 0").count() == 20_000 <= passed.count() < 20_200
 
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark, final_plan):
