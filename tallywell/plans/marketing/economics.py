@@ -12,7 +12,7 @@ from tallywell.functions.numbers import TOLERANCE
 from tallywell.functions.text import recode
 from tallywell.operators import cohorts
 from tallywell.operators.cohorts import HORIZON
-from tallywell.operators.joins import align_on_key, salted_lookup
+from tallywell.operators.joins import align_on_key, salted_lookup, with_totals
 from tallywell.operators.reshape import DIMENSION, OVERALL, union_all
 from tallywell.operators.windows import rolling_mean
 from tallywell.plans.marketing.profiles import TRAITS, paid_users
@@ -69,6 +69,38 @@ def market_channel_roi(
     return cohorts.payback(members, purchases, "event_dt", ["market", "channel"], horizon=horizon)
 
 
+def mix_effects(cohort: DataFrame, purchases: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Each trait value's ROI beside that of its users' peers, who differ in that trait alone.
+
+    A group that repays badly while its peers repay well is at fault itself. If the peers repay just
+    as badly, the cause lies in its mix of the other traits. Users without peers are in neither ROI.
+    """
+    curves = cohorts.payback(cohort, purchases, "event_dt", TRAITS, horizon=horizon)
+    views = ", ".join(
+        f"'{trait}', {trait}, array({', '.join(other for other in TRAITS if other != trait)})"
+        for trait in TRAITS
+    )
+    cells = materialize(_last_day(curves, horizon)).selectExpr(
+        f"stack({len(TRAITS)}, {views}) AS (dimension, dimension_value, others)",
+        "cohort_size AS users",
+        "ltv * cohort_size AS revenue",
+        "cac * cohort_size AS cost",
+    )
+    totals = {f"all_{name}": F.sum(name) for name in ("users", "revenue", "cost")}
+    cells = with_totals(cells.dropna(subset="dimension_value"), ["dimension", "others"], totals)
+
+    def quotient(term: str) -> str:
+        revenue, cost = (f"sum(IF(peers > 0, {term.format(a)}, 0))" for a in ("revenue", "cost"))
+        return f"try_divide({revenue}, {cost})"
+
+    return cells.withColumn("peers", F.expr("all_users - users")).groupBy(*DIMENSION).agg(
+        F.expr("sum(users) AS cohort_size"),
+        F.expr("sum(IF(peers > 0, users, 0)) AS matched_users"),
+        F.expr(quotient("{0}")).alias("roi"),
+        F.expr(quotient("users * try_divide(all_{0} - {0}, peers)")).alias("peer_roi"),
+    )
+
+
 def retention_matrix(profiles: DataFrame, visits: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One row per acquisition day and payer flag, and one retention column per lifetime day."""
     curves = cohorts.retention(profiles, visits, "session_start", ["dt", "payer"], horizon=horizon)

@@ -64,6 +64,7 @@ def with_acquisition_cost(profiles: DataFrame, costs: DataFrame) -> DataFrame:
     """Split each day's spend in a channel evenly among the users it won; 0 without spend."""
     key = ["dt", "channel"]
     prices = daily_acquisitions(profiles).join(daily_spend(costs), key)
+    # Only once stored is the size of the prices known before the profiles are shuffled to them.
     prices = materialize(prices.selectExpr(*key, "costs / users AS acquisition_cost"))
     return lookup(profiles, prices, key, "left").fillna({"acquisition_cost": 0.0})
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.plans.marketing import economics, profiles, spend
-from tallywell.plans.marketing.logs import COSTS, PURCHASES, VISITS
+from tallywell.plans.marketing import attribution, economics, profiles, spend
+from tallywell.plans.marketing.logs import COSTS, LOGS, PURCHASES, VISITS
 from tallywell.plans.marketing.study import run_payback_study
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
@@ -87,6 +87,16 @@ def market_channel_roi(spark: SparkSession, folder: str) -> DataFrame:
     return economics.market_channel_roi(*_costed_cohort(spark, folder))
 
 
+def payback_mix_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a device, region or channel repays badly by itself or through its mix of the rest."""
+    return economics.mix_effects(*_costed_cohort(spark, folder))
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's purchases, revenue and ROI by first, last and equal touch."""
+    return attribution.channel_attribution(*(log.read(Datasets(spark, folder)) for log in LOGS))
+
+
 def spend_share(spark: SparkSession, folder: str) -> DataFrame:
     """Total advertising spend and each channel's share of it."""
     return spend.spend_share(COSTS.typed(Datasets(spark, folder).read(COSTS.name)))
