@@ -127,38 +127,40 @@ def _with_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(counts, materialize(quantiles_of(counts, keys, QUARTILES)), keys)
 
 
-def histogram(df: DataFrame, layout: Mapping[str, Bins]) -> DataFrame:
+def histogram(df: DataFrame, layout: Mapping[str, Bins], complete: bool = False) -> DataFrame:
     """Count ``n`` of each column's values per bin, empty bins included.
 
-    The last bin includes its upper edge, and values outside the range are ignored.
+    The last bin includes its upper edge. Values outside the range and columns without values are
+    ignored, unless the histogram is ``complete``: then bin -2 counts nulls and NaN, bin -1 values
+    below the range, and the bin after the last those above it. These three have no edges.
     """
-    values = to_long(df, [], list(layout)).dropna(subset="value")
-    ranges = _bin_ranges(df, layout)
-    position = f"floor((value - low) * bins / (high - low) + {TOLERANCE})"
-    counts = (
-        values.join(F.broadcast(ranges), "measure")
-        .filter("value BETWEEN low AND high")
-        .groupBy("measure", F.expr(f"CAST(least({position}, bins - 1) AS int) AS bin"))
-        .agg(F.count("*").alias("n"))
-    )
-    grid = ranges.withColumn("bin", F.expr("explode(sequence(0, bins - 1))"))
+    ranges = _bin_ranges(df, layout, complete)
+    position = f"least(floor((value - low) * bins / (high - low) + {TOLERANCE}), bins - 1)"
+    place = f"""int(CASE WHEN value IS NULL OR isnan(value) THEN -2 WHEN value < low THEN -1
+                    WHEN value > high THEN bins ELSE {position} END) AS bin"""
+    values = to_long(df, [], list(layout)).join(F.broadcast(ranges), "measure")
+    counts = values.groupBy("measure", F.expr(place)).agg(F.count("*").alias("n"))
+    shown = "-2, bins" if complete else "0, bins - 1"
+    grid = ranges.withColumn("bin", F.expr(f"explode(sequence({shown}))"))
+    edge = "IF(bin BETWEEN 0 AND bins - 1, low + (high - low) * ({}) / bins, NULL) AS {}"
     return grid.join(counts, ["measure", "bin"], "left").selectExpr(
         "measure",
         "bin",
-        "low + (high - low) * bin / bins AS bin_low",
-        "low + (high - low) * (bin + 1) / bins AS bin_high",
+        edge.format("bin", "bin_low"),
+        edge.format("bin + 1", "bin_high"),
         "coalesce(n, 0) AS n",
     )
 
 
-def _bin_ranges(df: DataFrame, layout: Mapping[str, Bins]) -> DataFrame:
-    """One constant row per column that has values: its number of bins and their outer edges."""
-    extremes = [f"array(min({name}), max({name}))" for name in map(quoted, layout)]
-    spans = nan_to_null(df).selectExpr(*extremes).first()
+def _bin_ranges(df: DataFrame, layout: Mapping[str, Bins], complete: bool) -> DataFrame:
+    """One constant row per column: its number of bins and their outer edges."""
+    finite = [f"IF(abs(double({name})) < double('inf'), {name}, NULL)" for name in map(quoted, layout)]
+    spans = df.selectExpr(*(f"array(min({value}), max({value}))" for value in finite)).first()
     rows = []
-    for (name, bins), (smallest, largest) in zip(layout.items(), spans):
-        if smallest is None:
+    for (name, bins), span in zip(layout.items(), spans):
+        if None in span and not complete:
             continue
+        smallest, largest = (0, 1) if None in span else span
         padding = 0.5 if smallest == largest else 0
         low = smallest - padding if bins.low is None else bins.low
         high = largest + padding if bins.high is None else bins.high

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,52 +21,85 @@ RIDGE = 1e-3
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a weight per SQL feature expression, and a level per value of one category.
+    """An intercept, a weight per SQL feature expression, and a level per value of some categories.
 
-    The levels stay a table, so the category may have any number of values. Features that are
-    null or not finite count as 0, and so does the level of an unseen value.
+    A category's level is the feature ``<category>_level``. The levels stay tables, so there may be
+    any number of values. Features that are null or not finite count as 0, as does an unseen value.
     """
 
     intercept: float
     weights: Mapping[str, float]
-    levels: DataFrame
+    levels: Mapping[str, DataFrame]
 
     def apply(self, df: DataFrame, name: str) -> DataFrame:
         """Add the linear predictor under ``name``."""
-        terms = (f"{weight!r}D * {_finite(feature)}" for feature, weight in self.weights.items())
-        predictor = F.expr(" + ".join(["0D", *terms])) + self.intercept
-        return _with_level(df, self.levels).select(*df.columns, predictor.alias(name))
+        predictor = self._sum(list(self.weights)) + self.intercept
+        return _with_levels(df, self.levels).select(*df.columns, predictor.alias(name))
 
+    def probability(self, df: DataFrame, name: str) -> DataFrame:
+        """Add a logistic model's probability under ``name``."""
+        return self.apply(df, name).withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 
-def fit_linear(df: DataFrame, features: list[str], category: str, label: Column) -> LinearModel:
+    def influence(self, df: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """How much each ``input`` matters: the deviation of what its features add to the predictor."""
+        spreads = [
+            F.stddev_pop(self._sum([f for f in self.weights if name in f])).alias(name)
+            for name in inputs
+        ]
+        return _with_levels(df, self.levels).agg(*spreads).unpivot([], None, "input", "influence")
+
+    def _sum(self, features: Sequence[str]) -> Column:
+        terms = (f"{self.weights[feature]!r}D * {_finite(feature)}" for feature in features)
+        return F.expr(" + ".join(["0D", *terms]))
+
+
+def fit_linear(
+    df: DataFrame, features: Sequence[str], categories: Sequence[str], label: Column
+) -> LinearModel:
     """Ridge regression, solved from sums that one pass over the rows collects."""
-    return _fit("gaussian", df, features, category, label)
+    return _fit("gaussian", df, features, categories, label)
 
 
-def fit_logistic(df: DataFrame, features: list[str], category: str, label: Column) -> LinearModel:
+def fit_logistic(
+    df: DataFrame, features: Sequence[str], categories: Sequence[str], label: Column
+) -> LinearModel:
     """Logistic regression, from a handful of passes; the predictor is the log of the odds."""
-    return _fit("binomial", df, features, category, label)
+    return _fit("binomial", df, features, categories, label)
+
+
+def ranking_quality(scored: DataFrame, label: str, rows: str, positives: str) -> DataFrame:
+    """The numbers of ``rows`` and ``positives``, and the chance ``auc`` that one outscores another."""
+    labelled = scored.selectExpr("score AS rawPrediction", f"double({label}) AS label")
+    auc = BinaryClassificationEvaluator().evaluate(labelled)
+    counts = scored.agg(F.count("*").alias(rows), F.count_if(label).alias(positives))
+    return counts.withColumn("auc", F.when(F.expr(f"{positives} BETWEEN 1 AND {rows} - 1"), auc))
 
 
 def _fit(
-    family: str, df: DataFrame, features: list[str], category: str, label: Column
+    family: str, df: DataFrame, features: Sequence[str], categories: Sequence[str], label: Column
 ) -> LinearModel:
-    inputs = F.expr(f"array({', '.join(map(_finite, features))})").alias("inputs")
-    rows = materialize(df.select(category, inputs, label.cast("double").alias("label")))
+    rows = materialize(df.select(*categories, _array(features), label.cast("double").alias("label")))
     mean = rows.agg(F.avg("label")).first()[0]
     level = F.sum(F.col("label") - F.lit(mean)) / (F.count("*") + PRIOR_ROWS)
-    levels = materialize(rows.groupBy(category).agg(level.alias("level")))
+    names = {category: f"{category}_level" for category in categories}
+    levels = {c: materialize(rows.groupBy(c).agg(level.alias(name))) for c, name in names.items()}
     if mean is None:
         return LinearModel(0.0, {}, levels)
-    vector = array_to_vector(F.array_append("inputs", F.col("level"))).alias("features")
+    vector = array_to_vector(F.concat("inputs", _array(list(names.values())))).alias("features")
     estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3)
-    fitted = estimator.fit(_with_level(rows, levels).select(vector, "label"))
-    weights = dict(zip([*features, "level"], fitted.coefficients.toArray().tolist()))
+    fitted = estimator.fit(_with_levels(rows, levels).select(vector, "label"))
+    weights = dict(zip([*features, *names.values()], fitted.coefficients.toArray().tolist()))
     return LinearModel(fitted.intercept, weights, levels)
 
 
-def _with_level(df: DataFrame, levels: DataFrame) -> DataFrame:
-    return lookup(df, levels, levels.columns[:1], "left")
+def _with_levels(df: DataFrame, levels: Mapping[str, DataFrame]) -> DataFrame:
+    for category, table in levels.items():
+        df = lookup(df, table, [category], "left")
+    return df
+
+
+def _array(features: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(map(_finite, features))})").alias("inputs")
 
 
 def _finite(feature: str) -> str:

@@ -21,17 +21,6 @@ from tallywell.operators.windows import running_sum
 TIMEOUT = timedelta(minutes=30)
 
 
-def sessionize(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    is_goal: Column | None = None,
-    timeout: timedelta = TIMEOUT,
-) -> DataFrame:
-    """One row per session, numbered from 1 per key. Only a gap over the timeout splits."""
-    return merge_spans(activity_spans(events, keys, time, is_goal, timeout), keys, timeout)
-
-
 def activity_spans(
     events: DataFrame,
     keys: Sequence[str],

@@ -35,6 +35,23 @@ def proportion_ztest(
     return _with_verdict(scored, normal_p_value("z"), alpha)
 
 
+def group_ztest(
+    users: DataFrame, in_a: Column, in_b: Column, converted: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """Sizes, converters and rates of two groups, and their z-test, from one row per user.
+
+    The job fails if a user is in both groups, since the test assumes independent samples.
+    """
+    counts = [F.count_if(in_a & in_b).alias("overlap")]
+    for side, is_member in (("a", in_a), ("b", in_b)):
+        size, converters = F.count_if(is_member), F.count_if(is_member & converted)
+        figures = {"users": size, "converters": converters, "rate": ratio(converters, size)}
+        counts += [figure.alias(f"{name}_{side}") for name, figure in figures.items()]
+    are_disjoint = F.assert_true(F.col("overlap") == 0, "the two groups share users").isNull()
+    groups = users.groupBy(*by).agg(*counts).filter(are_disjoint).drop("overlap")
+    return proportion_ztest(groups, "converters_a", "users_a", "converters_b", "users_b")
+
+
 def detectable_difference(rate: Column, size_a: str, size_b: str, alpha: float = ALPHA) -> Column:
     """The smallest true difference from ``rate`` that a z-test finds four times out of five."""
     normal = NormalDist()

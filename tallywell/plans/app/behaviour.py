@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import sums
-from tallywell.functions.numbers import ratio, rounded_percent
+from tallywell.functions.numbers import rounded_percent
 from tallywell.operators.correlation import correlation_matrix, count_moments, pearson_from_sums
 from tallywell.operators.funnels import first_times, funnel
 from tallywell.operators.joins import mark_exists, with_row
-from tallywell.operators.significance import proportion_ztest
+from tallywell.operators.reshape import literal_rows, union_all
+from tallywell.operators.significance import group_ztest
 from tallywell.plans.app.events import CONTACTS
 
 # The app's event names, after merging.
@@ -73,19 +74,18 @@ def event_correlation(actions: DataFrame) -> DataFrame:
 
 
 def segment_tests(actions: DataFrame, segments: Sequence[tuple[str, str]] = SEGMENTS) -> DataFrame:
-    """Test the conversion of users who did both events (a) against those with only the base (b).
-
-    The job fails if a user is in both groups, since the test assumes independent samples.
-    """
+    """Test the conversion of users who did both events (a) against those with only the base (b)."""
     events = list(dict.fromkeys([CONTACTS, *(name for pair in segments for name in pair)]))
     users = actions.filter(F.col("event_name").isin(events)).groupBy("user_id")
-    users = users.agg(F.collect_set("event_name").alias("done"))
-    counts = users.agg(F.array(*(_segment_counts(*pair) for pair in segments)).alias("segments"))
-    tested = proportion_ztest(
-        counts.select(F.inline("segments")), "converters_a", "users_a", "converters_b", "users_b"
-    )
-    are_disjoint = F.assert_true(F.col("overlap") == 0, "the two groups share users").isNull()
-    return tested.filter(are_disjoint).drop("overlap")
+    # One more user, who is in no group, gives each segment a row even if the log is empty.
+    idler = literal_rows(actions.sparkSession, [([],)], "done array<string>")
+    users = union_all([users.agg(F.collect_set("event_name").alias("done")), idler])
+    keys = ["base_event", "extra_event"]
+    pairs = F.stack(F.lit(len(segments)), *(F.lit(name) for pair in segments for name in pair))
+    base, extra = (F.array_contains("done", F.col(key)) for key in keys)
+    converted = F.array_contains("done", CONTACTS)
+    rows = users.select("done", pairs.alias(*keys))
+    return group_ztest(rows, base & extra, base & ~extra, converted, keys)
 
 
 def action_report(actions: DataFrame) -> DataFrame:
@@ -129,17 +129,3 @@ def _events_where(condition: Column) -> Column:
 def _with_intensity(actions: DataFrame) -> DataFrame:
     intensity = F.when(F.col("event_name") == CONTACTS, 1).otherwise(F.col("events"))
     return actions.withColumn("intensity", intensity)
-
-
-def _segment_counts(base: str, extra: str) -> Column:
-    did_base, did_extra, converted = (F.array_contains("done", e) for e in (base, extra, CONTACTS))
-    groups = {"a": did_base & did_extra, "b": did_base & ~did_extra}
-    fields = [F.lit(base).alias("base_event"), F.lit(extra).alias("extra_event")]
-    for side, is_member in groups.items():
-        users, converters = F.count_if(is_member), F.count_if(is_member & converted)
-        fields += [
-            users.alias(f"users_{side}"),
-            converters.alias(f"converters_{side}"),
-            ratio(converters, users).alias(f"rate_{side}"),
-        ]
-    return F.struct(*fields, F.count_if(groups["a"] & groups["b"]).alias("overlap"))

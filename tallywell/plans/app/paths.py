@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import sums
@@ -69,9 +69,9 @@ def flow_edges(transitions: DataFrame, threshold: int = RARE_TRANSITIONS) -> Dat
         key = ["step", f"{end}_event"]
         ids = nodes.selectExpr(step, "event_name", "node_id").toDF(*key, f"{end}_id")
         edges = lookup(edges, ids, key)
-    shown = with_totals(materialize(edges), ["source_id"], {"outflow": F.sum("transitions")})
-    share = rounded_percent("transitions", "outflow", 1).alias("outflow_pct")
-    return shown.select(*TRANSITION, "source_id", "target_id", "transitions", share)
+    outflow = F.sum("transitions").over(Window.partitionBy("source_id"))
+    share = rounded_percent("transitions", outflow, 1).alias("outflow_pct")
+    return edges.select(*TRANSITION, "source_id", "target_id", "transitions", share)
 
 
 def converting_paths(log: AppLog, goal: str = CONTACTS, length: int = PATH_LENGTH) -> DataFrame:

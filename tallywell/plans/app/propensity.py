@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.times import as_instant
-from tallywell.operators.regression import LinearModel, fit_logistic
+from tallywell.operators.regression import fit_logistic, ranking_quality
 from tallywell.plans.app.behaviour import ACTIONS, event_matrix
 from tallywell.plans.app.events import CONTACTS, AppLog, user_actions
 from tallywell.session import materialize
@@ -30,19 +29,6 @@ def user_features(log: AppLog) -> DataFrame:
     return event_matrix(user_actions(log)).join(installs, "user_id")
 
 
-def score_users(model: LinearModel, users: DataFrame) -> DataFrame:
-    """Add each user's ``score``: the probability that they view contacts."""
-    return model.apply(users, "score").withColumn("score", F.expr("1 / (1 + exp(-score))"))
-
-
-def ranking_quality(scores: DataFrame) -> DataFrame:
-    """Users, converters, and the chance ``auc`` that a converter outscores a non-converter."""
-    labelled = scores.selectExpr("score AS rawPrediction", "double(converted) AS label")
-    auc = BinaryClassificationEvaluator().evaluate(labelled)
-    counts = scores.agg(F.count("*").alias("users"), F.count_if("converted").alias("converters"))
-    return counts.withColumn("auc", F.when(F.expr("converters BETWEEN 1 AND users - 1"), auc))
-
-
 def run_propensity_model(inputs: Datasets, store: Store, holdout_from: date) -> DataFrame:
     """Fit on users first seen before ``holdout_from``; save the model, scores and its quality."""
     flags = {
@@ -50,15 +36,17 @@ def run_propensity_model(inputs: Datasets, store: Store, holdout_from: date) ->
         "holdout": F.col("first_event_time") >= F.lit(as_instant(holdout_from)),
     }
     users = materialize(user_features(AppLog.read(inputs)).withColumns(flags))
-    model = fit_logistic(users.filter("NOT holdout"), FEATURES, "source", F.col("converted"))
+    model = fit_logistic(users.filter("NOT holdout"), FEATURES, ["source"], F.col("converted"))
     save_model(store, MODEL, model)
-    scores = store.save("user_scores", score_users(model, users).select("user_id", *flags, "score"))
-    store.save("holdout_quality", ranking_quality(scores.filter("holdout")))
+    scores = model.probability(users, "score").select("user_id", *flags, "score")
+    scores = store.save("user_scores", scores)
+    quality = ranking_quality(scores.filter("holdout"), "converted", "users", "converters")
+    store.save("holdout_quality", quality)
     return scores
 
 
 def run_scoring(inputs: Datasets, store: Store, model_folder: str) -> DataFrame:
     """Score the users of a new log with a saved model."""
     model = load_model(Store(store.spark, model_folder), MODEL)
-    scores = score_users(model, user_features(AppLog.read(inputs)))
+    scores = model.probability(user_features(AppLog.read(inputs)), "score")
     return store.save("new_user_scores", scores.select("user_id", "score"))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.plans.app import behaviour, events, paths, sessions
+from tallywell.plans.app.dashboard import run_dashboard
 from tallywell.plans.app.propensity import run_propensity_model
 from tallywell.plans.app.study import run_behaviour_study
 from tallywell.session import materialize
@@ -44,6 +45,11 @@ def app_daily_events(spark: SparkSession, folder: str) -> DataFrame:
     return events.daily_events(_log(spark, folder))
 
 
+def app_dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the dashboard job and return events and users by day, install source and action."""
+    return run_dashboard(Datasets(spark, folder), Store.scratch(spark, "dashboard"))
+
+
 def app_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's sessions, split by a 30-minute timeout."""
     return sessions.app_sessions(_log(spark, folder))
@@ -115,7 +121,9 @@ def segment_conversion_ztests(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.segment_tests(_actions(spark, folder))
 
 
-def contact_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+def contact_propensity_model(
+    spark: SparkSession, folder: str, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
     """Fit the propensity model and return every user's score."""
     store = Store.scratch(spark, "propensity")
-    return run_propensity_model(Datasets(spark, folder), store, HOLDOUT_FROM)
+    return run_propensity_model(Datasets(spark, folder), store, holdout_from)

@@ -2,7 +2,8 @@
 
 A platform's sales follow a life cycle: they climb for a few years, level off and collapse. A
 trend through its own few points would miss the turn, so its growth is taken from what happened
-to all platforms at the same stage. Its recent genre mix then splits the total.
+to all platforms at the same stage. The stages are drawn in the way that best explains the years
+before the forecast. The platform's recent genre mix then splits the total.
 """
 
 from __future__ import annotations
@@ -13,15 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.aggregates import sums
-from tallywell.functions.numbers import ratio
-from tallywell.operators.joins import lookup, with_totals
+from tallywell.functions.numbers import ratio, stable
+from tallywell.operators.joins import lookup, mark_exists, with_totals
 from tallywell.operators.reshape import union_all
 from tallywell.session import materialize, run_together
 
 MIX_YEARS = 3
 BACKTEST_YEARS = 3
-# A platform is declining once its sales are under this share of its best year.
-DECLINE_SHARE = 0.75
+# Candidates for the years that a platform rises after its launch, and for the share of its best
+# year's sales under which it is declining.
+RISING_YEARS = [1, 2, 3]
+DECLINE_SHARES = [0.25, 0.5, 0.75, 1.0]
+_STAGING = ["rising_years", "decline_share"]
 
 
 def sales_cells(games: DataFrame) -> DataFrame:
@@ -59,7 +63,8 @@ def forecast_sales(cells: DataFrame, base_year: int | None = None) -> DataFrame:
 def backtest(cells: DataFrame, years: int = BACKTEST_YEARS) -> DataFrame:
     """Forecast each of the latest years from those before it, beside "same as last year".
 
-    Errors are absolute, and relative to the actual sales of the platforms then on the market.
+    Errors are absolute, and relative to all actual sales. These include the ``launch_sales`` of
+    platforms that were not on the market the year before, which neither method can foresee.
     """
     latest = cells.agg(F.max("year")).first()[0] or 0
     checks = [partial(_errors, cells, base_year) for base_year in range(latest - years, latest)]
@@ -69,11 +74,12 @@ def backtest(cells: DataFrame, years: int = BACKTEST_YEARS) -> DataFrame:
 def _errors(cells: DataFrame, base_year: int) -> DataFrame:
     forecast = forecast_sales(cells, base_year)
     actual = cells.filter(F.col("year") == base_year + 1)
-    actual = actual.join(cells.filter(F.col("year") == base_year), "platform", "left_semi")
+    actual = mark_exists(actual, cells.filter(F.col("year") == base_year), ["platform"], "is_known")
     compared = forecast.join(actual, ["platform", "genre"], "full").fillna(0)
     return compared.agg(
         F.lit(base_year + 1).alias("forecast_year"),
         F.sum("sales").alias("actual_sales"),
+        F.expr("sum(IF(is_known, 0, sales)) AS launch_sales"),
         F.sum("forecast_sales").alias("forecast_sales"),
         F.expr("try_divide(sum(abs(forecast_sales - sales)), sum(sales)) AS forecast_error"),
         F.expr("try_divide(sum(abs(last_year_sales - sales)), sum(sales)) AS no_change_error"),
@@ -81,22 +87,31 @@ def _errors(cells: DataFrame, base_year: int) -> DataFrame:
 
 
 def _with_stage(years: DataFrame) -> DataFrame:
-    """Add each platform year's life-cycle ``stage``, and ``next_sales``: 0 if it then vanished."""
+    """Each platform year's ``stage`` under every staging, and ``next_sales``: 0 if it vanished."""
     life = Window.partitionBy("platform").orderBy("year")
-    age = F.col("year") - F.min("year").over(life)
-    stage = (
-        F.when(age == 0, "launch")
-        .when(age == 1, "rising")
-        .when(F.col("sales") >= DECLINE_SHARE * F.max("sales").over(life), "mature")
-        .otherwise("declining")
+    history = {
+        "age": F.col("year") - F.min("year").over(life),
+        "best": F.max("sales").over(life),
+        "next_sales": F.zeroifnull(F.sum("sales").over(life.rangeBetween(1, 1))),
+    }
+    stage = """CASE WHEN age = 0 THEN 'launch' WHEN age <= rising_years THEN 'rising'
+               WHEN sales >= decline_share * best THEN 'mature' ELSE 'declining' END"""
+    return (
+        years.withColumns(history)
+        .withColumn("rising_years", F.explode(F.lit(RISING_YEARS)))
+        .withColumn("decline_share", F.explode(F.lit(DECLINE_SHARES)))
+        .withColumn("stage", F.expr(stage))
     )
-    next_sales = F.zeroifnull(F.sum("sales").over(life.rangeBetween(1, 1)))
-    return years.withColumns({"stage": stage, "next_sales": next_sales})
 
 
 def _with_growth(years: DataFrame, base: Column) -> DataFrame:
-    """The base year's platforms with the growth that platforms at their stage have shown."""
+    """The base year's platforms with the growth that earlier ones at their stage have shown."""
+    earlier, key = years.filter(F.col("year") < base), [*_STAGING, "stage"]
     growth = ratio(F.sum("next_sales"), F.sum("sales")).alias("platform_growth")
-    by_stage = years.filter(F.col("year") < base).groupBy("stage").agg(growth)
-    current = years.filter(F.col("year") == base).select("platform", "stage", "sales")
-    return lookup(current, by_stage, ["stage"], "left").fillna({"platform_growth": 1.0})
+    grown = lookup(years, earlier.groupBy(*key).agg(growth), key, "left")
+    grown = grown.fillna({"platform_growth": 1.0})
+    miss = F.when(F.col("year") < base, F.expr("abs(sales * platform_growth - next_sales)"))
+    errors = grown.groupBy(*_STAGING).agg(stable(F.sum(miss)).alias("error"))
+    chosen = errors.orderBy("error", *_STAGING).limit(1)
+    current = grown.filter(F.col("year") == base).join(chosen, _STAGING)
+    return current.select("platform", "stage", "sales", "platform_growth")

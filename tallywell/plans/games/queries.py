@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.plans.games import catalogue, forecast, platforms, preferences
+from tallywell.plans.games import catalogue, forecast, hits, platforms, preferences
 from tallywell.plans.games.study import run_market_study
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
 
+HOLDOUT_YEAR = 2016
+
 
 def _reviewed(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.reviewed_games(catalogue.current_games(games_clean(spark, folder)))
@@ -62,3 +64,8 @@ def next_year_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def sales_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well the forecast would have done in each of the last three years."""
     return forecast.backtest(forecast.sales_cells(games_clean(spark, folder)))
+
+
+def game_hit_model(spark: SparkSession, folder: str, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
+    """Fit the hit model and return every game's chance of selling a million copies."""
+    return hits.run_hit_model(Datasets(spark, folder), Store.scratch(spark, "hits"), holdout_year)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.plans.listings import cleaning, prices, valuation
+from tallywell.plans.listings import cleaning, prices, review, turnover, valuation
 from tallywell.plans.listings.study import run_price_study
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
@@ -23,9 +23,14 @@ def _featured(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.with_features(listings_clean(spark, folder))
 
 
-def flat_price_study(spark: SparkSession, folder: str) -> DataFrame:
+def flat_price_study(spark: SparkSession, folder: str, city: str = MAIN_CITY) -> DataFrame:
     """Run the whole property study and return prices by factor."""
-    return run_price_study(Datasets(spark, folder), Store.scratch(spark, "flats"), MAIN_CITY)
+    return run_price_study(Datasets(spark, folder), Store.scratch(spark, "flats"), city)
+
+
+def raw_listing_distributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the review of the untrimmed listings and return its histograms."""
+    return review.run_listing_review(Datasets(spark, folder), Store.scratch(spark, "review"))
 
 
 def listings_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +81,9 @@ def top_localities(spark: SparkSession, folder: str) -> DataFrame:
     return prices.top_localities(_featured(spark, folder))
 
 
-def price_by_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """Unit price by kilometre from the main city's centre."""
-    return prices.price_by_distance(_featured(spark, folder), MAIN_CITY)
+def price_by_distance(spark: SparkSession, folder: str, city: str = MAIN_CITY) -> DataFrame:
+    """Unit price by kilometre from a city's centre."""
+    return prices.price_by_distance(_featured(spark, folder), city)
 
 
 def sale_speed_by_locality(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,15 +91,22 @@ def sale_speed_by_locality(spark: SparkSession, folder: str) -> DataFrame:
     return prices.sale_speed(_featured(spark, folder))
 
 
+def time_on_market_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of flats of each size that is still on the market after each number of days."""
+    return turnover.time_on_market(listings_clean(spark, folder))
+
+
 def price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate unit-price bands of each locality."""
     return prices.price_bands(_featured(spark, folder))
 
 
-def flat_price_model(spark: SparkSession, folder: str) -> DataFrame:
+def flat_price_model(
+    spark: SparkSession, folder: str, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
     """Fit the price model and return every listing's market value."""
     store = Store.scratch(spark, "valuation")
-    return valuation.run_price_model(Datasets(spark, folder), store, HOLDOUT_FROM)
+    return valuation.run_price_model(Datasets(spark, folder), store, holdout_from)
 
 
 def suspicious_listings(spark: SparkSession, folder: str) -> DataFrame:

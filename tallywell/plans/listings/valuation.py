@@ -47,8 +47,9 @@ FEATURES = [
     "pow(log1p(city_centers_nearest / 1000), 2)",
     "parks_around3000 > 0",
     "ponds_around3000 > 0",
-    "unix_seconds(first_day_exposition) / (365.25D * 86400)",
 ]
+# The time of publication in years, or else a reference time that is saved with the model.
+_TREND = "coalesce(unix_seconds(first_day_exposition), {reference}) / (365.25D * 86400)"
 # Whatever the inputs, a square metre is valued between e^-30 and e^30.
 _LOG_PRICE_LIMIT = 30
 
@@ -59,17 +60,21 @@ _IQR_IN_DEVIATIONS = 1.349
 
 
 def fit_prices(listings: DataFrame) -> LinearModel:
-    """Fit the model to those clean listings that have a date, a price and an area."""
-    return fit_linear(_usable(listings), FEATURES, "locality_name", F.ln(cleaning.unit_price()))
+    """Fit the model to those clean listings that have a date, a price and an area.
+
+    The model values an undated listing as of their median time of publication.
+    """
+    usable = _usable(listings)
+    trend = _TREND.format(reference=median_of(usable, F.unix_seconds("first_day_exposition")) or 0)
+    return fit_linear(usable, [*FEATURES, trend], ["locality_name"], F.ln(cleaning.unit_price()))
 
 
 def with_market_value(model: LinearModel, listings: DataFrame) -> DataFrame:
-    """Add ``predicted_price`` to repaired listings; null without a date or a positive area."""
+    """Add ``predicted_price`` to repaired listings; null without a positive area."""
     limit = _LOG_PRICE_LIMIT
     value = F.expr(f"total_area * exp(greatest(least(predicted_price, {limit}), -{limit}))")
-    can_value = F.expr("first_day_exposition IS NOT NULL AND total_area > 0")
     valued = model.apply(listings, "predicted_price")
-    return valued.withColumn("predicted_price", F.when(can_value, value))
+    return valued.withColumn("predicted_price", F.when(F.col("total_area") > 0, value))
 
 
 def valuation_errors(valued: DataFrame, baseline_unit_price: float | None) -> DataFrame:

@@ -8,9 +8,10 @@ from tallywell.sources.store import Store
 
 
 def save_model(store: Store, name: str, model: LinearModel) -> None:
-    """Write the levels as a table and the weights as readable JSON."""
-    store.save(f"{name}/levels", model.levels)
-    terms = {"intercept": model.intercept, "weights": dict(model.weights)}
+    """Write the levels as tables and the weights as readable JSON."""
+    for category, table in model.levels.items():
+        store.save(f"{name}/levels/{category}", table)
+    terms = {"intercept": model.intercept, "weights": dict(model.weights), "levels": [*model.levels]}
     files.write_note(store.spark, store.path(f"{name}/weights.json"), terms)
 
 
@@ -19,4 +20,5 @@ def load_model(store: Store, name: str) -> LinearModel:
     terms = files.read_note(store.spark, store.path(f"{name}/weights.json"))
     if terms is None:
         raise FileNotFoundError(f"No model in {store.path(name)}")
-    return LinearModel(levels=store.load(f"{name}/levels"), **terms)
+    levels = {category: store.load(f"{name}/levels/{category}") for category in terms["levels"]}
+    return LinearModel(terms["intercept"], terms["weights"], levels)

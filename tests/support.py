@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from datetime import date, datetime, timezone
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallywell.expected import expected_sql
+from tallywell.operators.sessions import TIMEOUT, activity_spans, merge_spans
 from tallywell.sources.schemas import SCHEMAS, ddl
 
 _ARROW_TYPES = {
@@ -109,17 +109,15 @@ def expected_rows(name: str, folder: str | Path) -> list[tuple]:
     return run_sql(expected_sql(name), folder)[1]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    previous = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
+def sessionize(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    is_goal: Column | None = None,
+    timeout: timedelta = TIMEOUT,
+) -> DataFrame:
+    """Sessions from the two steps that the jobs take."""
+    return merge_spans(activity_spans(events, keys, time, is_goal, timeout), keys, timeout)
 
 
 def _records(rows: Iterable[Sequence | Mapping], names: Sequence[str]) -> list[Mapping]:

@@ -22,7 +22,9 @@ ROWS_WITHOUT_INPUT = {
     "experiment_sensitivity": 4,
     "listing_cleaning_audit": 7,
     "listing_summary_stats": 12,
+    "live_outage_alerts": 30,
     "null_profile": 50,
+    "raw_listing_distributions": 330,
     "scenario_funnels": 15,
     "segment_conversion_ztests": 2,
     "session_stats": 4,

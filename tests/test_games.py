@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallywell.plans.games import forecast, queries
+from tallywell.plans.games import forecast, hits, queries
+from tallywell.plans.games.catalogue import SALES
 from tallywell.plans.games.study import run_market_study
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.delimited import export_delimited
@@ -43,6 +46,27 @@ def test_the_forecast_beats_no_change_on_past_years(spark):
     assert sum(y.forecast_error for y in years) < sum(y.no_change_error for y in years)
 
 
+def test_the_backtest_counts_the_sales_that_it_cannot_forecast(spark):
+    rows = [("old", "Quest", year, 10.0) for year in range(2000, 2009)] + [("new", "Quest", 2008, 30.0)]
+    cells = frame(spark, rows, "platform string, genre string, year int, sales double")
+    assert_rows_match(forecast.backtest(cells, years=1), [(2008, 40.0, 30.0, 10.0, 0.75, 0.75)])
+
+
+def test_the_hit_model_ranks_later_games_without_seeing_their_sales(spark, store, tmp_path):
+    inputs = Datasets(spark, data_folder("sf0.1"))
+    scores = hits.run_hit_model(inputs, store, queries.HOLDOUT_YEAR)
+    later = scores.filter("holdout").collect()
+    winners, others = (np.array([r.score for r in later if r.hit == hit]) for hit in (True, False))
+    auc = np.mean(np.sign(winners[:, None] - others) + 1) / 2
+    assert auc >= 0.75 and store.load("holdout_quality").first().auc == pytest.approx(auc, abs=0.01)
+    assert store.load("influence").filter("influence > 0").count() == 5
+
+    unsold = inputs.read("games").withColumns(dict.fromkeys(SALES, F.lit(0.0)))
+    unsold.write.parquet(str(tmp_path / "games.parquet"))
+    rescored = hits.run_game_scoring(Datasets(spark, str(tmp_path)), store, store.root)
+    assert rescored.exceptAll(scores.select(rescored.columns)).isEmpty()
+
+
 def test_the_study_writes_every_table_from_a_csv_file(spark, store, sample, tmp_path):
     export_delimited(Datasets(spark, sample).read("games"), str(tmp_path / "games.csv"))
     run_market_study(Datasets(spark, str(tmp_path)), store)

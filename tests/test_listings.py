@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywell.expected import expand
 from tallywell.plans.listings import prices, queries, valuation
+from tallywell.plans.listings.review import run_listing_review
 from tallywell.plans.listings.study import run_price_study
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.delimited import export_delimited
@@ -94,6 +95,27 @@ def test_planted_oddities_are_flagged_and_few_others(spark, sample):
     assert len(flagged) < 0.03 * raw.count()
 
 
+def test_an_undated_bargain_is_flagged(spark, sample):
+    # These listings are made up for the test.
+    undated = {**ORDINARY_FLAT, "first_day_exposition": None, "total_area": 50.0625}
+    extra = frame(spark, [undated, {**undated, "last_price": 1000.0}], "listings")
+    flagged = valuation.suspicious_listings(Datasets(spark, sample).read("listings").union(extra))
+    found = flagged.filter("total_area = 50.0625").select("last_price", "reasons")
+    assert_rows_match(found, [(1000.0, "underpriced")])
+
+
+def test_the_review_accounts_for_every_raw_value(spark, store, tmp_path):
+    heights = [2.5, 2.5, None, math.nan, math.inf, -math.inf]
+    write_dataset(tmp_path, "listings", [{**ORDINARY_FLAT, "ceiling_height": h} for h in heights])
+    raw = run_listing_review(Datasets(spark, str(tmp_path)), store).filter("stage = 'raw'")
+    assert {n for _, n in raw.groupBy("measure").sum("listings").collect()} == {len(heights)}
+    filled = raw.filter("measure = 'ceiling_height' AND listings > 0").drop("stage", "measure")
+    outside = [(place, None, None, n) for place, n in ((-2, 2), (-1, 1), (10, 1))]
+    assert_rows_match(filled, [(5, 2.5, 2.6, 2), *outside])
+    summary = store.load("raw_summary").filter("measure IN ('ceiling_height', 'rooms')")
+    assert_rows_match(summary.select("n", "missing", "median"), [(4, 2, 2.5), (6, 0, 2.0)])
+
+
 def test_the_study_writes_every_table_from_a_tab_separated_file(spark, store, odd, tmp_path):
     raw = Datasets(spark, odd).read("listings")
     export_delimited(raw, str(tmp_path / "listings.tsv"), sep="\t")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallywell.functions.times import monday_of
 from tallywell.operators import cohorts
 from tallywell.operators.funnels import first_times, funnel
-from tallywell.operators.sessions import merge_spans, sessionize
+from tallywell.operators.sessions import merge_spans
 from tallywell.plans.feed import audience
-from tests.support import assert_rows_match, at, day, frame
+from tests.support import assert_rows_match, at, day, frame, sessionize
 
 EVENTS = "user_id bigint, time timestamp, name string"
 times = st.integers(0, 2000).map(lambda n: at("2025-03-01") + n * timedelta(minutes=15))

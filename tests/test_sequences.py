@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallywell.operators.funnels import first_times, funnel
 from tallywell.operators.ranking import latest_rows, top_rows, with_rank
-from tallywell.operators.sessions import TIMEOUT, session_steps, sessionize
-from tests.support import assert_rows_match, at, frame, settings
+from tallywell.operators.sessions import TIMEOUT, session_steps
+from tallywell.session import settings
+from tests.support import assert_rows_match, at, frame, sessionize
 
 START = at("2025-05-05")
 EVENTS = "user string, time timestamp, name string"

@@ -7,11 +7,12 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallywell.operators.regression import fit_linear, fit_logistic
 from tallywell.operators.seasonal import score_drops
-from tallywell.operators.significance import mean_ttest, proportion_ztest
+from tallywell.operators.significance import group_ztest, mean_ttest, proportion_ztest
 from tallywell.sources.models import load_model, save_model
 from tests.support import assert_rows_match, at, frame
 
@@ -65,7 +66,7 @@ def test_a_saved_linear_model_scores_unseen_and_incomplete_rows(spark, store):
     lifts = {"a": 1, "b": 3}
     rows = [(town, x, 2.0 * x + lift) for town, lift in lifts.items() for x in range(-50, 51)]
     training = frame(spark, rows, "town string, x int, y double")
-    save_model(store, "model", fit_linear(training, ["x", "1"], "town", F.col("y")))
+    save_model(store, "model", fit_linear(training, ["x", "1"], ["town"], F.col("y")))
     cases = [("a", 10.0, 21.0), ("b", None, 3.0), ("new", 0.0, 2.0), (None, math.inf, 2.0)]
     fresh = frame(spark, cases, "town string, x double, y double")
     scored = load_model(store, "model").apply(fresh, "guess").collect()
@@ -78,7 +79,7 @@ def test_logistic_model_recovers_its_slope(spark):
     hits = rng.random(4000) < 1 / (1 + np.exp(1 - 1.5 * x))
     rows = zip("a" * 4000, x.tolist(), hits.tolist())
     table = frame(spark, rows, "c string, x double, y boolean")
-    model = fit_logistic(table, ["x"], "c", F.col("y"))
+    model = fit_logistic(table, ["x"], ["c"], F.col("y"))
     assert (model.intercept, model.weights["x"]) == pytest.approx((-1, 1.5), abs=0.15)
 
 
@@ -86,10 +87,18 @@ def test_logistic_model_recovers_its_slope(spark):
 @pytest.mark.parametrize("rows", [[(1, 1)], [(1, 0), (2, 0)], [(1, 0), (2, 1)], [(3, 0), (3, 1)]])
 def test_degenerate_training_rows_still_give_a_finite_predictor(spark, fit, rows):
     table = frame(spark, rows, "x int, y int").withColumn("c", F.lit("a"))
-    scored = fit(table, ["x"], "c", F.col("y")).apply(table, "guess")
+    scored = fit(table, ["x"], ["c"], F.col("y")).apply(table, "guess")
     assert all(math.isfinite(row.guess) for row in scored.collect())
 
 
 def test_a_missing_model_is_reported(store):
     with pytest.raises(FileNotFoundError):
         load_model(store, "absent")
+
+
+def test_groups_that_share_a_user_are_refused(spark):
+    users, user = spark.range(10), F.col("id")
+    tested = group_ztest(users, user < 4, user >= 4, user % 3 == 0)
+    assert tested.first()[:6] == (4, 2, 0.5, 6, 2, 1 / 3)
+    with pytest.raises(SparkRuntimeException, match="share users"):
+        group_ztest(users, user <= 4, user >= 4, user % 3 == 0).collect()
