@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 from typing import Any
@@ -11,15 +12,20 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tallywell.operators.cohorts import HORIZON
+from tallywell.plans.app.dashboard import run_dashboard
 from tallywell.plans.app.propensity import run_propensity_model, run_scoring
 from tallywell.plans.app.study import run_behaviour_study
 from tallywell.plans.experiment.evaluation import Experiment, run_experiment_report
 from tallywell.plans.feed.alerts import run_drop_alerts
+from tallywell.plans.feed.ingest import run_ingest
 from tallywell.plans.feed.mart import ActivityMart, run_daily_load
 from tallywell.plans.feed.messenger import DAILY_SUMMARY_QUERY, run_warehouse_load
+from tallywell.plans.feed.outages import run_outage_alerts
 from tallywell.plans.feed.report import run_kpi_report
 from tallywell.plans.games.catalogue import PLANNING_FROM_YEAR
+from tallywell.plans.games.hits import run_game_scoring, run_hit_model
 from tallywell.plans.games.study import run_market_study
+from tallywell.plans.listings.review import run_listing_review
 from tallywell.plans.listings.study import run_price_study
 from tallywell.plans.listings.valuation import run_price_model, run_valuation
 from tallywell.plans.marketing.logs import LOGS, run_files_load
@@ -32,10 +38,15 @@ from tallywell.queries import all_queries
 from tallywell.session import build_session, temporary_steps
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
-from tallywell.sources.warehouse import open_warehouse
+from tallywell.sources.warehouse import Split, open_warehouse
 from tallywell.streaming.app import SessionStream
 from tallywell.streaming.experiment import FunnelStream
-from tallywell.streaming.feed import DailyKpiStream, DropAlertStream, IntervalMetricStream
+from tallywell.streaming.feed import (
+    DailyKpiStream,
+    DropAlertStream,
+    IntervalMetricStream,
+    OutageAlertStream,
+)
 from tallywell.streaming.job import StreamJob
 from tallywell.streaming.keyed import KeyedStream
 from tallywell.streaming.vacancies import VacancyStream
@@ -43,11 +54,15 @@ from tallywell.streaming.watermarked import ClosedAlertStream, ClosedIntervalStr
 
 # A job's function, and the options it takes besides its inputs and its store.
 Job = tuple[Callable[..., Any], list[str]]
+# What some analyses must be told about the data. The clock supplies the first two by default.
+QUERY_OPTIONS = ["run-date", "now", "city", "holdout-from", "holdout-year"]
 
 
-def _backfill_mart(inputs: Datasets, store: Store, first: date | None, last: date | None) -> None:
+def _backfill_mart(
+    inputs: Datasets, store: Store, first: date | None, last: date | None, force: bool
+) -> None:
     """Fill the activity mart for a range of days, resuming after a stop."""
-    ActivityMart.of(inputs, store, first).backfill(first, last)
+    ActivityMart.of(inputs, store, first).backfill(first, last, force=force)
 
 
 def _merge_late(inputs: Datasets, store: Store, late_input: str, delivery: int) -> None:
@@ -69,44 +84,55 @@ def _report_experiment(
     run_experiment_report(inputs, store, Experiment(tuple(controls), treatment, tuple(steps)))
 
 
-def _save_query(inputs: Datasets, store: Store, name: str) -> None:
-    """Run any analysis with its standard settings, and save the result under its name."""
-    store.save(name, all_queries()[name](inputs.spark, inputs.location))
+def _save_query(inputs: Datasets, store: Store, name: str, **given: Any) -> None:
+    """Run any analysis, and save the result under its name."""
+    query, given = all_queries()[name], {**given, "runs": [given["now"]]}
+    needed = {key: given[key] for key in list(inspect.signature(query).parameters)[2:]}
+    if missing := [f"--{key.replace('_', '-')}" for key, value in needed.items() if value is None]:
+        raise SystemExit(f"{name} needs {' and '.join(missing)}")
+    store.save(name, query(inputs.spark, inputs.location, **needed))
 
 
 def _stream(job: type[StreamJob], *options: str) -> Job:
     def run(inputs: Datasets, store: Store, every: str | None, **settings: Any) -> None:
         paced = dataclasses.replace(inputs, files_per_batch=settings.pop("files_per_batch"))
-        job(paced, store, **settings).start(every).awaitTermination()
+        job(paced, store, **settings).run(every)
 
     run.__doc__ = job.__doc__
     return run, ["every", "files-per-batch", *options]
 
 
 JOBS: dict[str, Job] = {
+    "ingest": (run_ingest, ["delivery"]),
     "activity-mart": (run_daily_load, ["run-date"]),
-    "activity-backfill": (_backfill_mart, ["first", "last"]),
+    "activity-backfill": (_backfill_mart, ["first", "last", "force"]),
     "activity-late-merge": (_merge_late, ["late-input", "delivery"]),
     "kpi-report": (run_kpi_report, ["run-date"]),
     "drop-alerts": (run_drop_alerts, ["now", "dashboard"]),
+    "outage-alerts": (run_outage_alerts, ["now", "dashboard"]),
     "marketing-load": (run_files_load, []),
     "profiles-merge": (_merge_profiles, ["delivery"]),
     "payback-study": (run_payback_study, ["observation-date", "horizon"]),
     "behaviour-study": (run_behaviour_study, []),
+    "app-dashboard": (run_dashboard, []),
     "propensity-model": (run_propensity_model, ["holdout-from"]),
     "score-users": (run_scoring, ["model-folder"]),
     "experiment-report": (_report_experiment, ["controls", "treatment", "steps"]),
     "game-study": (run_market_study, ["since"]),
+    "hit-model": (run_hit_model, ["holdout-year"]),
+    "score-games": (run_game_scoring, ["model-folder"]),
+    "listing-review": (run_listing_review, []),
     "flat-study": (run_price_study, ["city"]),
     "price-model": (run_price_model, ["holdout-from"]),
     "price-listings": (run_valuation, ["model-folder"]),
     "vacancy-harvest": (run_vacancy_harvest, []),
     "place-harvest": (run_place_harvest, ["loaded-at"]),
     "geocoding": (run_geocoding, []),
-    "query": (_save_query, ["name"]),
+    "query": (_save_query, ["name", *QUERY_OPTIONS]),
     "stream-intervals": _stream(IntervalMetricStream),
     "stream-kpis": _stream(DailyKpiStream),
     "stream-alerts": _stream(DropAlertStream, "dashboard"),
+    "stream-outage-alerts": _stream(OutageAlertStream, "dashboard"),
     "stream-closed-intervals": _stream(ClosedIntervalStream, "lateness"),
     "stream-closed-alerts": _stream(ClosedAlertStream, "lateness", "dashboard"),
     "stream-sessions": _stream(SessionStream),
@@ -121,8 +147,10 @@ def _options(now: datetime) -> dict[str, dict[str, Any]]:
         "run-date": {**day, "default": now.date(), "help": "default: today in UTC"},
         "first": {**day, "help": "default: the start of history"},
         "last": {**day, "help": "default: the end of history"},
+        "force": {"action": "store_true", "help": "load finished days again"},
         "observation-date": {**day, "help": "default: the latest acquisition date"},
         "holdout-from": {**day, "required": True, "help": "later rows check the model"},
+        "holdout-year": {"type": int, "required": True, "help": "releases from then on check it"},
         "now": {**moment, "help": "clock time, in UTC unless it names a zone"},
         "loaded-at": {**moment, "help": "time stamped on the records"},
         "dashboard": {"required": True, "help": "link at the end of each message"},
@@ -140,7 +168,11 @@ def _options(now: datetime) -> dict[str, dict[str, Any]]:
         "files-per-batch": {"type": int, "help": "paces a backlog; default: all new files"},
         "lateness": {"type": _minutes, "required": True, "help": "minutes to wait for late rows"},
         "buckets": {"type": int, "default": KeyedStream.buckets, "help": "fixed per output"},
-        "merge-every": {"type": int, "default": 1, "help": "batches per rewrite; fixed per output"},
+        "merge-every": {
+            "type": int,
+            "default": KeyedStream.merge_every,
+            "help": "batches per rewrite; fixed per output",
+        },
     }
 
 
@@ -160,13 +192,20 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--output", required=True, help="folder for the job's tables")
         job.add_argument("--multiline", action="store_true", help="CSV values hold line breaks")
         for option in own_options:
-            job.add_argument(f"--{option}", **options[option])
+            optional = {"required": False} if name == "query" and option != "name" else {}
+            job.add_argument(f"--{option}", **(options[option] | optional))
 
     load = jobs.add_parser("warehouse-load", help="Load a query's daily result into a warehouse.")
     load.add_argument("--warehouse", required=True, help="catalog database or jdbc: url")
     load.add_argument("--table", required=True, help="result table, created if absent")
     load.add_argument("--query", default=DAILY_SUMMARY_QUERY, help="default: messages per day")
     load.add_argument("--day", default="day", help="the result's date column")
+    load.add_argument(
+        "--split",
+        nargs=len(Split._fields),
+        metavar=tuple(map(str.upper, Split._fields)),
+        help="fetch a JDBC result in ranges of a column; default: over one connection",
+    )
     jobs.add_parser("list", help="List the analyses that the query job can run.")
     return parser
 
@@ -180,6 +219,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     spark = spark or build_session(f"tallywell {name}")
     if name == "warehouse-load":
+        settings["split"] = settings["split"] and Split(*settings["split"])
         run_warehouse_load(open_warehouse(spark, settings.pop("warehouse")), **settings)
         return
     run, _ = JOBS[name]

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, for checking them in DuckDB.
 
 Each lies in a ``sql`` folder beside the code it describes and is named for what it computes.
-Within a file, ``$name`` stands for the result of another one.
+Within a file, ``$name`` stands for the result of another one. The statements belong to the source
+tree; an installed package has none, and no job needs them.
 """
 
 from __future__ import annotations

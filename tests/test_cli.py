@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import inspect
+from unittest.mock import MagicMock
 
 import pytest
 
 from tallywell.cli import JOBS, build_parser, main
 from tallywell.queries import all_queries
 from tallywell.sources.datasets import Datasets
-from tallywell.sources.warehouse import CatalogWarehouse
+from tallywell.sources.warehouse import CatalogWarehouse, Split
 from tests.support import assert_rows_match, expected_rows, run_sql
 
 REQUIRED = {
     "dashboard": "https://bi.example",
     "holdout-from": "2024-01-01",
+    "holdout-year": "2016",
     "late-input": "late",
     "delivery": "1",
     "city": "Town",
@@ -48,6 +50,26 @@ def test_job_writes_its_table(spark, store, odd, arguments, table, statement):
     assert store.load(table).count() == len(expected_rows(statement, odd))
 
 
+def test_a_query_takes_its_date_and_city_from_the_command_line(spark, store, odd):
+    def run(name, *options):
+        main(["query", f"--name={name}", *options, "--input", odd, "--output", store.root], spark)
+        return store.load(name)
+
+    assert run("user_visit_weeks", "--run-date=2025-03-18").filter("status <> 'new'").isEmpty()
+    assert run("user_visit_weeks").dropna(subset="status").isEmpty()
+    assert not run("price_by_distance", "--city=поселок А").isEmpty()
+    with pytest.raises(SystemExit, match="--city"):
+        run("price_by_distance")
+
+
+def test_a_warehouse_load_passes_its_split_on(spark, monkeypatch):
+    warehouse = MagicMock()
+    monkeypatch.setattr("tallywell.cli.open_warehouse", lambda *_: warehouse)
+    main(["warehouse-load", "--warehouse=w", "--table=t", "--split", "n", "0", "9", "3"], spark)
+    splits = {call.args[1] for call in warehouse.read_query.call_args_list}
+    assert splits == {Split("n", "0", "9", "3")}
+
+
 def test_the_list_describes_every_query(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
