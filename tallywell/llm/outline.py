@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 from tallywell.functions.markup import BLOCKS, NestingParser
 
 SCHEMA = (
-    "nodes array<struct<key bigint, parent int, label bigint, style bigint, role string,"
+    "nodes array<struct<key bigint, parent int, kind bigint, style bigint, role string,"
     " titled boolean, furnished boolean>>,"
     " blocks array<struct<node int, text string, link_chars int>>"
 )
@@ -33,6 +33,8 @@ _UNSEEN = _names(
 )
 # Blocks that count as text of the element around them, unless they have a class or an id.
 _PROSE = _names("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary")
+# Blocks that lay a page out, but are prose as well inside an article.
+_TABLE = _names("table td th tr")
 # Tags, and words in a class, id or ARIA role, by which authors mark what surrounds an article.
 _FURNITURE_TAGS = _names("aside dialog footer form menu nav")
 _FURNITURE_WORDS = _names(
@@ -41,6 +43,7 @@ _FURNITURE_WORDS = _names(
     " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
     " share sharing sidebar sponsor sponsored subscribe"
 )
+_ARTICLE_WORDS = _names("article entry post story")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"\b[0-9a-zA-Z]*[0-9][a-zA-Z][0-9a-zA-Z]*")
 _SERIAL = re.compile(r"(?<=[-_])[0-9]{2,}")
@@ -51,16 +54,21 @@ def outline(site: str, html: str | None) -> tuple[list[tuple], list[tuple]]:
     """The ``nodes`` and ``blocks`` of ``SCHEMA``, both in page order. Node 0 is the page itself.
 
     A node's ``key`` hashes the site and the path to it, so merging a site's pages means grouping by
-    key. Its ``style`` hashes the sequence of its children. ``titled`` says that it holds an ``h1``,
-    and ``furnished`` that it is, or lies in, furniture.
+    key. Its ``style`` hashes the sequence of its children. Nodes of one ``kind`` have the same tag
+    and name, or without a name the same style. ``titled`` says that a node holds an ``h1``, and
+    ``furnished`` that it is, or lies in, furniture.
     """
-    reader = _Reader(site)
+    reader = _Reader()
     reader.read((html or "").removeprefix("\N{BYTE ORDER MARK}"))
     reader.end_block()
-    nodes = [
-        (n.key, n.parent, _hash(n.label), _hash(" ".join(n.style)), n.role, n.titled, n.furnished)
-        for n in reader.nodes
-    ]
+    nodes: list[tuple] = []
+    for node in reader.nodes:
+        style = " ".join(node.style)
+        places = node.position, reader.siblings[node.parent, node.label]
+        step = " ".join([node.label, *(str(min(place, _LAST_POSITION)) for place in places)])
+        key = _hash(step, nodes[node.parent][0]) if nodes else _hash(site)
+        kind = _hash(node.label + style if node.label in ("div", *_TABLE) else node.label)
+        nodes.append((key, node.parent, kind, _hash(style), node.role, node.titled, node.furnished))
     return nodes, reader.blocks
 
 
@@ -70,9 +78,9 @@ def _hash(text: str, seed: int = 0) -> int:
 
 @dataclass
 class _Node:
-    key: int
     parent: int
     label: str
+    position: int = 0
     role: str | None = None
     furnished: bool = False
     titled: bool = False
@@ -89,11 +97,11 @@ class _Open(NamedTuple):
 
 
 class _Reader(NestingParser):
-    def __init__(self, site: str) -> None:
+    def __init__(self) -> None:
         super().__init__()
-        self.nodes, self.blocks = [_Node(_hash(site), -1, "")], []
+        self.nodes, self.blocks = [_Node(-1, "")], []
         self._open = [_Open(0, False, False, True)]
-        self._siblings: Counter[tuple[int, str]] = Counter()
+        self.siblings: Counter[tuple[int, str]] = Counter()
         self._runs: list[str] = []
         self._link_chars = 0
 
@@ -111,7 +119,8 @@ class _Reader(NestingParser):
             label = f"{tag}.{_SERIAL.sub('', names[0])}" if names else tag
             if self.nodes[node].style[-1:] != [label]:
                 self.nodes[node].style.append(label)
-            if tag not in _PROSE or names or role:
+            is_prose = tag in _PROSE or (tag in _TABLE and self.is_inside(ARTICLE))
+            if names or role or not is_prose:
                 node = self._add_node(node, label, role)
             self.nodes[node].titled |= tag == "h1"
         elif tag == "br":
@@ -141,10 +150,9 @@ class _Reader(NestingParser):
         self._runs, self._link_chars = [], 0
 
     def _add_node(self, parent: int, label: str, role: str | None) -> int:
-        self._siblings[parent, label] += 1
-        position, above = min(self._siblings[parent, label], _LAST_POSITION), self.nodes[parent]
-        key = _hash(f"{label} {position}", above.key)
-        self.nodes.append(_Node(key, parent, label, role, above.furnished or role == FURNITURE))
+        self.siblings[parent, label] += 1
+        furnished = self.nodes[parent].furnished or role == FURNITURE
+        self.nodes.append(_Node(parent, label, self.siblings[parent, label], role, furnished))
         return len(self.nodes) - 1
 
     def _role(self, tag: str, attrs: Mapping[str, str]) -> str | None:
@@ -152,7 +160,8 @@ class _Reader(NestingParser):
             return MAIN
         words = _name_parts(attrs) if attrs else frozenset()
         # An article's own header holds its title, and highlighted code has comments of its own.
-        heads_page = (tag == "header" or "header" in words) and not self.is_inside(ARTICLE)
+        is_header = tag == "header" or "header" in words
+        heads_page = is_header and not (words & _ARTICLE_WORDS or self.is_inside(ARTICLE, MAIN))
         marked = words & _FURNITURE_WORDS and not self.is_inside("pre", "code")
         if tag in _FURNITURE_TAGS or heads_page or marked:
             return FURNITURE

@@ -44,7 +44,8 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
 
     Character references are decoded, white space becomes one space, and the blocks that remain are
     joined by a space. Pages are parsed whole and once, however long or broken. The text is empty if
-    the html is null or nothing remains. A page without a host is a site of its own.
+    the html is null or nothing remains. A page without a host is a site of its own, and a null id
+    is passed on. Further columns are ignored, and an empty table gives an empty result.
     """
     outlines = outline_pages(pages)
     layouts = _layouts(outlines)
@@ -53,7 +54,7 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
 
     nodes = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
     nodes = attach(nodes, informative, ["key"], "left").fillna({"information": 0})
-    fields = F.struct("pos", "parent", "label", "role", "titled", "information")
+    fields = F.struct("pos", "parent", "kind", "role", "titled", "information")
     weighed = nodes.groupBy("layout").agg(F.sort_array(F.collect_list(fields)).alias("nodes"))
 
     @F.arrow_udf("array<boolean>")
@@ -129,13 +130,16 @@ def _style_tree(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
     features = """inline(array_distinct(transform(blocks, block -> named_struct(
-        'key', nodes[block.node].key, 'feature', xxhash64(block.text),
+        'key', nodes[block.node].key, 'feature', xxhash64(nodes[0].key, block.text),
         'chars', length(block.text), 'link_chars', block.link_chars
     ))))"""
     blocks = outlines.selectExpr(features).groupBy("key", "feature", "chars", "link_chars").count()
-    # A block that stands on n pages has the entropy ln(n). Each different block counts once.
+    blocks = store_step(blocks)
+    spread = blocks.groupBy("feature").agg(F.ln(F.sum("count")).alias("entropy"))
+    blocks = attach(blocks, store_step(spread.filter("entropy > 0")), ["feature"], "left")
+    # A block that its site shows n times has the entropy ln(n). Each different block counts once.
     contents = blocks.groupBy("key").agg(
-        F.expr("sum(chars * ln(count)) / sum(chars)").alias("text_entropy"),
+        F.expr("sum(chars * coalesce(entropy, 0)) / sum(chars)").alias("text_entropy"),
         F.expr("sum(link_chars) / sum(chars)").alias("link_share"),
         F.expr("sum(chars * count)").alias("chars"),
     )
@@ -152,7 +156,7 @@ def _style_tree(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
 def _importance() -> Column:
     """Between 0 and 1. Varied content makes a node important, and so does varied presentation."""
     most_entropy = F.ln(F.col("pages") + UNSEEN_PAGES)
-    content = 1 - F.col("text_entropy") / most_entropy
+    content = 1 - F.least("text_entropy", F.ln("pages")) / most_entropy
     presentation = F.least(F.col("style_entropy") / most_entropy, F.lit(1.0))
     presentation *= 1 - F.pow(F.lit(ATTENUATION), "styles")
     return (content + (1 - content) * presentation) * (1 - F.col("link_share"))
@@ -162,7 +166,7 @@ class _Branch:
     """A node, and what it holds together with the nodes below it."""
 
     def __init__(self, node: dict) -> None:
-        self.place, self.label, self.role = node["pos"], node["label"], node["role"]
+        self.place, self.kind, self.role = node["pos"], node["kind"], node["role"]
         self.own = self.information = node["information"]
         self.own_title = self.titled = node["titled"] and self.own > 0
         self.declared = self.role in (ARTICLE, MAIN)
@@ -170,7 +174,7 @@ class _Branch:
 
 
 def _weigh_branches(nodes: list[dict], substantial: float) -> _Branch:
-    """Sum the information up to the root. Furniture has none, unless it wraps a substantial article."""
+    """Sum information up to the root. Furniture has none, unless it wraps a sizeable article."""
     branches = list(map(_Branch, nodes))
     for node, branch in zip(nodes[1:], branches[1:]):
         branches[node["parent"]].children.append(branch)
@@ -190,11 +194,11 @@ def _major(children: list[_Branch], own: float, after_title: bool) -> list[_Bran
     """The children from the title to the last major one; None if their parent is the article."""
     alike: Counter[int] = Counter()
     for child in children:
-        alike[child.label] += child.information
+        alike[child.kind] += child.information
     enough = MINOR_SHARE * max(alike.values())
     if own >= enough:
         return None
-    major = [place for place, child in enumerate(children) if alike[child.label] >= enough]
+    major = [place for place, child in enumerate(children) if alike[child.kind] >= enough]
     titles = [place for place, child in enumerate(children) if child.titled]
     first = 0 if after_title else max((p for p in titles if p <= major[0]), default=major[0])
     return children[first : max(major + titles) + 1]

@@ -16,6 +16,7 @@ MENU = "<a href=/a>Home</a> <a href=/b>{other}</a>"
 # Each site's template. It shows the same {fixed} text on every page, and {other} never twice.
 TEMPLATES = {
     "nameless": f"<div>{MENU}</div><div>{{fixed}}</div><div><h1>{{title}}</h1>{{body}}</div><p>end",
+    "shifting": "{banner}<div>{other}</div><div><h1>{title}</h1>{body}</div><div>{fixed}</div>",
     "tables": "<table><tr><td>{fixed}<td><b>{title}</b>{body}<tr><td>About us</table>",
     "meaningless": "<div class=q><div class=t><h1>{title}</h1></div><div class=u>{body}"
     "<div class=v>{fixed}</div></div><div class=w><div>{other}</div></div></div>",
@@ -23,7 +24,7 @@ TEMPLATES = {
     "<span class=ad-slot>{other}</span>{body}<form>{other}</form></article><section id=comments>"
     "<article>{other} {other} {other} {other}</article></section></main><aside>{other}</aside>",
     "misnamed": "<form><div class=has-sidebar><div class=sidebar>{other}</div>"
-    "<div id=post-{number}><h1>{title}</h1>{body}</div></div></form>",
+    "<div id=post-{number}><header class=post-header><h1>{title}</h1></header>{body}</div></form>",
 }
 FRAGMENTS = ["<", ">", "</", "<!--", "<![", "&#", "9" * 5000, "<p", "<div class=ad>", "</div>", "a"]
 FRAGMENTS += ["<script>", "<table><td>", "<li>", "</p>", "<svg/>", "<h1 hidden>", "</body>"]
@@ -33,8 +34,9 @@ def page(rng, number, host, template, fixed):
     title, paragraphs = prose(rng, 5), [prose(rng, 30) for _ in range(rng.randint(1, 4))]
     paragraphs += ["A line that half of the articles end with."] * (number % 2)
     body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
-    html = template.format(title=title, body=body, fixed=fixed, other=prose(rng, 20), number=number)
-    url = f"{rng.choice(['http', 'HTTPS'])}://{rng.choice([host, host.upper()])}.example:80/{number}"
+    extras = {"other": prose(rng, 12), "banner": "<div>Spring sale!</div>" * rng.randrange(2)}
+    html = template.format(title=title, body=body, fixed=fixed, number=number, **extras)
+    url = rng.choice([f"http://{host}.example/{number}", f"HTTPS://{host.upper()}.example:443"])
     return (number, url, html), " ".join([title, *paragraphs])
 
 
@@ -55,7 +57,7 @@ def test_odd_pages(spark, rng):
     cases = [
         ((1, "http://a.example", None), ""),
         ((2, "http://a.example", ""), ""),
-        ((None, None, "no<b>mark</b>up &amp;lt; &#233;&nbsp;\n x<br>y</p>z"), "nomarkup &lt; é x y z"),
+        ((None, None, "a<b>b</b>c &amp;lt; &#233;&nbsp;\n x<br>y</p>z"), "abc &lt; é x y z"),
         ((3, "", "<title>t</title><script>'</p>'</script><!-- c --><i hidden>h</i><p>a"), "a"),
         ((4, "http://b.example", "<div>" * 3000 + long), long),
         *[((5, "http://c.example", f"<nav>menu</nav><div><p>{copied}</div>"), copied)] * 30,
