@@ -59,7 +59,11 @@ def quality_score(model: Forest, text: Column | str = "text") -> Column:
 
 
 def score_documents(docs: DataFrame, model: Forest, accept_from: float = ACCEPT_FROM) -> DataFrame:
-    """``(doc_id, score, predicted)`` for every row, including repeated rows and null ids."""
+    """``(doc_id, score, predicted)`` for every row, including repeated rows and null ids.
+
+    Long texts are scored whole, and a score of exactly ``accept_from`` is accepted. Further columns
+    are ignored, and an empty table gives an empty result.
+    """
     scored = id_and_text(docs).select("doc_id", quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
 

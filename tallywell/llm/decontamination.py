@@ -60,7 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``benchmark`` has an integer ``item_id`` and a ``text``. ``end_word`` counts the document's
     words up to the end of the closest passage. Texts of any length are searched whole, and are
     never shuffled. Null and empty texts match nothing, null ids are reported as they are, repeated
-    documents are reported repeatedly, and repeated benchmark rows once.
+    documents are reported repeatedly, and repeated benchmark rows once. Of equally close passages
+    the first counts. Further columns are ignored, and an empty table on either side gives no rows.
     """
     corpus = frames.id_and_text(docs).withColumns(frames.document_key())
     schemes: dict[int, cgk.Scheme] = {}
@@ -238,5 +239,5 @@ def _verify(item: list[int], words: np.ndarray, places: list[int], edits: int) -
             regions[-1][1] = place + reach
         else:
             regions.append([max(place - reach, 0), place + reach])
-    passages = ((first, closest_passage(item, words[first:last].tolist())) for first, last in regions)
-    return min((distance, first + end) for first, (distance, end) in passages)
+    found = ((first, closest_passage(item, words[first:last].tolist())) for first, last in regions)
+    return min((distance, first + end) for first, (distance, end) in found)

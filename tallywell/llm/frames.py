@@ -53,7 +53,7 @@ def set_aside(docs: DataFrame, **columns: Column) -> DataFrame:
 
 
 def restored(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
-    """Undo :func:`set_aside`. ``results`` replace the caller's columns of their names, or follow."""
+    """Undo :func:`set_aside`. ``results`` replace columns of their names, or come last."""
     own = [
         results.pop(name.lower(), F.col(f"_{place}")).alias(name)
         for place, name in enumerate(docs.columns)

@@ -71,6 +71,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``n_links``
     counts the other rows that it links with directly. Texts are compared whole. A null or wordless
     text links with nothing; repeated rows link with each other; a null id is never the smallest.
+    Further columns are ignored, and an empty table gives an empty result.
     """
 
     def build() -> DataFrame:
@@ -97,8 +98,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = verdicts.filter("keeps")
     if repeated.isEmpty():
         return kept
-    twins = attach(rows, repeated, DOCUMENT, "semi").groupBy(*DOCUMENT)
-    once = twins.agg(F.first(F.struct(*rows.columns)).alias("row")).select("row.*")
+    once = attach(rows, repeated, DOCUMENT).dropDuplicates(list(DOCUMENT))
     return kept.union(frames.restored(once, docs))
 
 

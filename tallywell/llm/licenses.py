@@ -36,14 +36,14 @@ def license_matches(
     breaks and the spelling "licence" make no difference. A passage takes the template with the
     highest coefficient, and on a tie the first name in the alphabet.
     """
-    if not 0 < min_dice <= 1:
-        raise ValueError("min_dice must lie above 0 and be at most 1")
+    if not 0.5 <= min_dice <= 1:
+        raise ValueError("min_dice must lie between 0.5 and 1")
     wordings = _template_table(docs.sparkSession, templates)
     known = wordings.select(F.explode("wording")).distinct().collect()
     passages = _passages(id_and_text(docs), [bigram for (bigram,) in known])
 
-    least_ratio = min_dice / (2 - min_dice) - 1e-9
-    sizes = F.sequence(F.ceil(F.size("wording") * least_ratio), F.floor(F.size("wording") / least_ratio))
+    size, least_ratio = F.size("wording"), min_dice / (2 - min_dice) * (1 - 1e-9)
+    sizes = F.sequence(F.ceil(size * least_ratio), F.floor(size / least_ratio))
     by_size = wordings.select("template", F.explode(sizes).alias("size"))
     candidates = passages.withColumn("size", F.size("passage")).join(F.broadcast(by_size), "size")
     scored = (
@@ -64,7 +64,8 @@ def scan_licenses(
 
     ``licenses`` lists all that were found, and ``license`` is that of the longest match. Without a
     match, as for null and empty texts, they are empty and null. Long texts are scanned whole. Rows
-    that share an id, or have none, are reported together in one row.
+    that share an id, or have none, are reported together in one row. Further columns are ignored,
+    and an empty table gives an empty result.
     """
     ids = id_and_text(docs).select("doc_id")
     rows = license_matches(docs, templates, min_dice).unionByName(ids, allowMissingColumns=True)

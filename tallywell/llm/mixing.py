@@ -27,7 +27,7 @@ _INVERSE_PHI = (math.sqrt(5) - 1) / 2
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has ``budget`` times the corpus's tokens, and no document over ``max_epochs`` times."""
+    """A mix of ``budget`` times the corpus's tokens, with no row over ``max_epochs`` times."""
 
     budget: float = 1.0
     max_epochs: int = 3
@@ -99,7 +99,8 @@ def plan_mix(
     What a source cannot supply in ``max_epochs`` is shared among the others by weight, and each
     gives its target to the nearest token. ``tokens`` measures a row, by default in words. Null and
     empty texts have none, a long text spans several blocks, null is a source like any other, and
-    repeated rows each count. The plan depends on the seed, but not on the order of the rows.
+    repeated rows each count. The plan depends on the seed, but not on the order of the rows or on
+    further columns. A table without tokens gives an empty mix.
     """
     size = F.greatest((word_count() if tokens is None else tokens).cast("bigint"), F.lit(0))
     columns = {"doc_id": F.col("doc_id"), **_identity(), "size": size}

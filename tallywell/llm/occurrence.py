@@ -75,7 +75,7 @@ class InvertedIndex:
         return self._probe(lists[long[::-1]], candidates, needed[candidates] - counts)
 
     def _probe(self, lists: np.ndarray, candidates: np.ndarray, missing: np.ndarray) -> np.ndarray:
-        """Binary-search the lists for the candidates, giving up on those that fall too far behind."""
+        """Binary-search the lists for the candidates, giving up on those that fall behind."""
         while len(lists) and len(candidates):
             step = _PROBES_AT_ONCE // len(candidates) + 1
             wanted, lists = lists[:step, None] + candidates, lists[step:]

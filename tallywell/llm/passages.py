@@ -71,7 +71,8 @@ def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 
     A sentence takes the white space after it along. A text without repeats, be it null, empty or
     very long, is returned as it is; a later copy of a whole text becomes empty. Rows with equal id
-    and text get the same result. An existing column ``removed_bytes`` is replaced.
+    and text get the same result. A column ``removed_bytes`` is replaced, all others are passed
+    on, and an empty table stays empty.
     """
     # No span lies strictly inside another, so sorting by start sorts the ends too.
     ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")

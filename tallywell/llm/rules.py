@@ -77,6 +77,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """``doc_id``, ``stratum``, the text's counts and ``base_failed`` for every row, stored.
 
     Whole texts are measured. Null and empty ones count 0 throughout, and so fail the base checks.
+    Null ids and repeated rows are kept, further columns are ignored, and no rows give no rows.
     """
     counts = text_counts(F.col("text").cast("string")).alias("counts")
     rows = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), counts)

@@ -47,7 +47,8 @@ def assign_shards(
     those of one huge source, are divided by a hash of id and text, which also orders the slots.
 
     Rows equal in id, text and dimensions share a shard, so they or one very long text can leave
-    another shard short or empty. Existing columns ``shard`` and ``slot`` are replaced.
+    another shard short or empty. A null or empty text weighs one byte. Columns ``shard`` and
+    ``slot`` are replaced, all others are passed on, and an empty table stays empty.
     """
     if not dimensions or min_shards < 1 or (target_bytes is not None and target_bytes < 1):
         raise ValueError("Sharding needs a dimension and a positive target")

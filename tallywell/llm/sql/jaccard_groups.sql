@@ -8,8 +8,9 @@ placed AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM worded),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER reading,
-                                      lead(word, 2) OVER reading, lead(word, 3) OVER reading) AS shingle
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word, 1) OVER reading, lead(word, 2) OVER reading,
+                     lead(word, 3) OVER reading) AS shingle
     FROM placed WINDOW reading AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n_words - 4, 0)),
 sizes AS (

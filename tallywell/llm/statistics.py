@@ -33,7 +33,7 @@ _BYTE_KINDS = {
     "n_digits": string.digits.encode(),
     "n_stops": _STOPS.encode(),
     "n_commas": b",",
-    "n_marks": bytes(ord(mark) for mark in string.punctuation if mark not in f"{_SYMBOLS}{_STOPS},"),
+    "n_marks": string.punctuation.encode().translate(None, f"{_SYMBOLS}{_STOPS},".encode()),
     "n_wide_chars": bytes(range(0xC0, 0x100)),
 }
 _KIND_OF_BYTE = np.zeros(256, np.uint8)

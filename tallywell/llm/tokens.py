@@ -37,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file on the submitting machine. Counts equal that
     library's without begin or end markers, truncation or padding: a special token's string inside a
-    text is one token. Null and empty texts count 0; repeated rows and null ids are kept.
+    text is one token. Null and empty texts count 0, and long ones are counted whole. Repeated rows
+    and null ids are kept, further columns are ignored, and an empty table gives an empty result.
     """
     path = Path(tokenizer_file)
     if path.stat().st_size > MAX_TOKENIZER_BYTES:
@@ -121,7 +122,8 @@ class TokenCounter:
 
     def check_chunking(self) -> None:
         """Refuse a tokenizer whose words differ when a text is cut before its white space."""
-        if [w for chunk in _CHUNK.findall(_PROBE) for w in self._words(chunk)] != self._words(_PROBE):
+        chunked = [word for chunk in _CHUNK.findall(_PROBE) for word in self._words(chunk)]
+        if chunked != self._words(_PROBE):
             raise ValueError("This tokenizer joins words with the white space after them")
 
     @cached_property

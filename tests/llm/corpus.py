@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ LABELS = "doc_id bigint, quality int"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = "_0 a.b count cuts epoch key label leaves piece row score size text_hash tie values"
 
-_VOCABULARY = [a + b + c for a in "bdfgklmnprst" for b in "aeiouäé" for c in ("n", "rt", "la", "mos")]
+_VOCABULARY = list(map("".join, product("bdfgklmnprst", "aeiouäé", ("n", "rt", "la", "mos"))))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -41,7 +41,8 @@ def test_edited_items_reach_the_recall_and_clean_texts_never_match(spark, rng):
     for doc_id in range(600):
         item = items[doc_id % 100]
         edits = cgk.allowed_edits(len(item.split()), rule.edit_rate) if doc_id >= 100 else 0
-        planted[doc_id] = f"{prose(rng, rng.randrange(40))} {edited(rng, item, edits)} {prose(rng, 9)}"
+        before = prose(rng, rng.randrange(40))
+        planted[doc_id] = f"{before} {edited(rng, item, edits)} {prose(rng, 9)}"
     clean = [(doc_id, prose(rng, 200)) for doc_id in range(600, 800)]
     docs = documents(spark, [*planted.items(), *clean])
     leaks = find_leaks(docs, frame(spark, enumerate(items), BENCHMARK), rule).collect()
@@ -50,8 +51,8 @@ def test_edited_items_reach_the_recall_and_clean_texts_never_match(spark, rng):
     assert set(range(100)) <= found <= planted.keys()
     assert len(found) - 100 >= rule.recall * 500
     for leak in leaks[::5]:
-        item, text = (t.replace(".", "").split() for t in (items[leak.item_id], planted[leak.doc_id]))
-        assert leak.edit_distance == distance_by_table(item, text)
+        texts = items[leak.item_id], planted[leak.doc_id]
+        assert leak.edit_distance == distance_by_table(*(t.replace(".", "").split() for t in texts))
 
 
 def test_case_and_punctuation_hide_nothing_in_any_part_of_the_benchmark(spark, rng):

@@ -44,9 +44,8 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark, rn
     passage, own = prose(rng, 56) + "\n", [(prose(rng, 24), prose(rng, 24)) for _ in range(90)]
     rows = [(n, f"{a} {passage * (n % 3 == 1)}{b}") for n, (a, b) in enumerate(own)]
     cut = [n % 3 == 1 and n > 1 for n in range(90)]
-    expected = [
-        (n, " ".join(own[n]) if cut[n] else text, len(passage.encode()) * cut[n]) for n, text in rows
-    ]
+    size = len(passage.encode())
+    expected = [(n, " ".join(own[n]), size) if cut[n] else (n, text, 0) for n, text in rows]
     found = remove_repeats(documents(spark, rows)).select("doc_id", "text", "removed_bytes")
     assert_rows_match(found, expected)
 

@@ -19,6 +19,7 @@ from tests.support import assert_rows_match, frame
 
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 PIECES = ["a ", "a a a a ", "b\n", "é#", "\n", " ", "\r", "\xa0", "<😀>", "a long word" * 3]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 ODD_LABELS = [(None, 1), (1, None), (2, 0), (4, 1), (5, 1), (5, 0), (6, 0), (99, 1)]
 
 
@@ -32,7 +33,7 @@ def base_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_counts_equal_their_definition(texts):
     counts = count_texts(pa.array(texts))
     assert list(zip(*(counts[name] for name in BASE_COUNTS))) == list(map(base_counts, texts))
@@ -121,4 +122,5 @@ def test_empty_tables(spark, no_docs):
     assert rules.judge(measured, rules.calibrate(measured, no_labels)).collect() == []
     model = classifier.train_classifier(no_docs, no_labels)
     assert classifier.accepted(no_docs, model).collect() == []
-    assert_rows_match(classifier.score_documents(documents(spark, [(1, None)]), model), [(1, 0.5, 1)])
+    scores = classifier.score_documents(documents(spark, [(1, None)]), model)
+    assert_rows_match(scores, [(1, 0.5, 1)])

@@ -21,7 +21,7 @@ from tests.support import assert_rows_match, frame
 def sql_rows(sql, folder):
     with duckdb.connect() as connection:
         for name in ("documents", "pages", "labels", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(sql).fetchall()
 
 
@@ -70,7 +70,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, rng, tmp_path):
     dropped = [junk(rng, 150) for _ in range(20)] + [f"{prose(rng, 64)} {item} {prose(rng, 56)}"]
     dropped += clean[:5] + [edited(rng, text, 1) for text in clean[3:9]]
     rows = [(n, text, "en", "ab"[n % 2]) for n, text in enumerate(clean + dropped)]
-    write_tables(tmp_path, documents(spark, rows), [(n, int(n < 60)) for n in range(20, 76)], [item])
+    labels = [(n, int(n < 60)) for n in range(20, 76)]
+    write_tables(tmp_path, documents(spark, rows), labels, [item])
     corpus_pipeline.main(["--input", str(tmp_path), "--output", str(tmp_path / "shards")])
 
     shards = spark.read.parquet(str(tmp_path / "shards")).collect()
