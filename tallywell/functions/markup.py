@@ -55,7 +55,7 @@ class Selector(NamedTuple):
 
 
 class NestingParser(HTMLParser):
-    """The standard parser, with an :meth:`end` for every :meth:`start` even if the page omits it."""
+    """The standard parser, with an :meth:`end` for every :meth:`start`, written or implied."""
 
     def __init__(self) -> None:
         super().__init__()

@@ -57,7 +57,8 @@ def decoded(value: Column) -> Column:
 
 
 def _character(reference: Column) -> Column:
-    named = F.try_element_at(F.from_json(F.lit(json.dumps(_NAMED)), "map<string, string>"), reference)
+    names = F.from_json(F.lit(json.dumps(_NAMED)), "map<string, string>")
+    named = F.try_element_at(names, reference)
     digits = F.coalesce(
         F.conv(F.regexp_extract(reference, r"\A#0*([0-9]{1,7})\z", 1), 10, 16),
         F.conv(F.regexp_extract(reference, r"(?i)\A#x0*([0-9a-f]{1,6})\z", 1), 16, 16),

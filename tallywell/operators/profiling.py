@@ -154,7 +154,7 @@ def histogram(df: DataFrame, layout: Mapping[str, Bins], complete: bool = False)
 
 def _bin_ranges(df: DataFrame, layout: Mapping[str, Bins], complete: bool) -> DataFrame:
     """One constant row per column: its number of bins and their outer edges."""
-    finite = [f"IF(abs(double({name})) < double('inf'), {name}, NULL)" for name in map(quoted, layout)]
+    finite = [f"IF(abs(double({x})) < double('inf'), {x}, NULL)" for x in map(quoted, layout)]
     spans = df.selectExpr(*(f"array(min({value}), max({value}))" for value in finite)).first()
     rows = []
     for (name, bins), span in zip(layout.items(), spans):

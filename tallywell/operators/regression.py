@@ -41,7 +41,7 @@ class LinearModel:
         return self.apply(df, name).withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 
     def influence(self, df: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        """How much each ``input`` matters: the deviation of what its features add to the predictor."""
+        """How much each ``input`` matters: the deviation of what it adds to the predictor."""
         spreads = [
             F.stddev_pop(self._sum([f for f in self.weights if name in f])).alias(name)
             for name in inputs
@@ -68,7 +68,7 @@ def fit_logistic(
 
 
 def ranking_quality(scored: DataFrame, label: str, rows: str, positives: str) -> DataFrame:
-    """The numbers of ``rows`` and ``positives``, and the chance ``auc`` that one outscores another."""
+    """Counts of ``rows`` and ``positives``, and the chance ``auc`` that a positive ranks first."""
     labelled = scored.selectExpr("score AS rawPrediction", f"double({label}) AS label")
     auc = BinaryClassificationEvaluator().evaluate(labelled)
     counts = scored.agg(F.count("*").alias(rows), F.count_if(label).alias(positives))
@@ -78,7 +78,8 @@ def ranking_quality(scored: DataFrame, label: str, rows: str, positives: str) ->
 def _fit(
     family: str, df: DataFrame, features: Sequence[str], categories: Sequence[str], label: Column
 ) -> LinearModel:
-    rows = materialize(df.select(*categories, _array(features), label.cast("double").alias("label")))
+    label = label.cast("double").alias("label")
+    rows = materialize(df.select(*categories, _array(features), label))
     mean = rows.agg(F.avg("label")).first()[0]
     level = F.sum(F.col("label") - F.lit(mean)) / (F.count("*") + PRIOR_ROWS)
     names = {category: f"{category}_level" for category in categories}

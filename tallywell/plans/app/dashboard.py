@@ -22,9 +22,9 @@ def dashboard_cube(log: AppLog) -> DataFrame:
     added up across rows, which is why each grain is counted here and not in the dashboard.
     """
     days = log.events.groupBy("user_id", utc_date("event_time").alias("day"), "event_name")
-    summaries = log.per_install(days.agg(F.count("*").alias("events"))).fillna({"source": "unknown"})
+    summaries = log.per_install(days.agg(F.count("*").alias("events")))
     split_by = (F.when(F.grouping(column) == 0, name) for column, name in FIELDS.items())
-    cube = summaries.cube(*FIELDS).agg(
+    cube = summaries.fillna({"source": "unknown"}).cube(*FIELDS).agg(
         F.concat_ws("+", *split_by).alias("grain"),
         *sums(["events"]),
         F.count_distinct("user_id").alias("users"),

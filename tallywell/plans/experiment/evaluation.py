@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.numbers import ratio
 from tallywell.functions.times import utc_date
-from tallywell.operators.funnels import first_time_column, first_times, funnel, step_times
+from tallywell.operators.funnels import first_times, funnel, step_times
 from tallywell.operators.joins import lookup, with_row
 from tallywell.operators.reshape import literal_rows, union_all
 from tallywell.operators.significance import detectable_difference, proportion_z, proportion_ztest

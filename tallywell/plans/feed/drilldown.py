@@ -28,8 +28,8 @@ def alert_drilldown(feed: DataFrame) -> DataFrame:
         "user_id",
         F.expr("int(action = 'view') AS views"),
         F.expr("int(action = 'like') AS likes"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)).alias(name) for name in DIMENSIONS),
-    )
+        *(F.col(name).cast("string") for name in DIMENSIONS),
+    ).fillna(UNKNOWN)
     drops = all_alerts(_measured(rows, "interval_start"), METRICS).selectExpr(
         "interval_start",
         "metric",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.times import DAY, as_instant, utc_date
-from tallywell.operators.reshape import DIMENSION, union_all
+from tallywell.operators.reshape import DIMENSION
 from tallywell.plans.feed import LOGS
 from tallywell.plans.feed.activity import ATTRIBUTE_MEMORY_DAYS, MEASURES, activity_slices
 from tallywell.session import materialize

@@ -24,7 +24,7 @@ METRICS = alerts.METRICS_OF_BOTH_SERVICES
 
 
 def alerts_until(logged: DataFrame, now: datetime) -> DataFrame:
-    """Every alert on the intervals closed by ``now``, from the stored metrics of those with rows."""
+    """Every alert on the intervals closed by ``now``, from the metrics of those with rows."""
     latest = latest_closed(now)
     first = _first_interval(logged, "interval_start") or latest + QUARTER_HOUR
     return alerts.all_alerts(_without_gaps(logged, first, latest, QUARTER_HOUR), METRICS)
@@ -57,7 +57,8 @@ def _first_interval(rows: DataFrame, time: str) -> datetime | None:
 
 def _without_gaps(logged: DataFrame, first: datetime, last: datetime, step: timedelta) -> DataFrame:
     """A row for each ``step`` back from ``last`` as far as ``first``. Missing counts are 0."""
-    starts = logged.sparkSession.range(micros(last - EPOCH), micros(first - EPOCH) - 1, -micros(step))
+    bounds = micros(last - EPOCH), micros(first - EPOCH) - 1
+    starts = logged.sparkSession.range(*bounds, step=-micros(step))
     grid = starts.select(F.timestamp_micros("id").alias("interval_start"))
     counts = [metric for metric in METRICS if metric != "ctr"]
     return grid.join(logged, "interval_start", "left").fillna(0, counts)

@@ -5,7 +5,8 @@ WITH sent AS (
     FROM message_actions GROUP BY 1),
 grid AS (
     SELECT unnest(generate_series(time_bucket(INTERVAL 15 MINUTE, min(time)),
-                                  TIMESTAMP '2025-04-16 23:45:00', INTERVAL 15 MINUTE)) AS interval_start
+                                  TIMESTAMP '2025-04-16 23:45:00', INTERVAL 15 MINUTE))
+           AS interval_start
     FROM (SELECT time FROM feed_actions UNION ALL SELECT time FROM message_actions)),
 metrics AS (
     SELECT interval_start,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import takewhile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +26,9 @@ def untrimmed_histograms(raw: DataFrame) -> DataFrame:
     repaired = repair_listings(raw, Fills.fit(raw))
     stages = [("raw", raw, dict.fromkeys(MEASURES, RAW_BINS))]
     for measure, bins in TRIM_BINS.items():
-        earlier_rules = map(REQUIREMENTS.get, takewhile(measure.__ne__, REQUIREMENTS))
-        stages.append(("before_trim", repaired.filter(" AND ".join(earlier_rules)), {measure: bins}))
+        earlier_rules = list(REQUIREMENTS.values())[: list(REQUIREMENTS).index(measure)]
+        remaining = repaired.filter(" AND ".join(earlier_rules))
+        stages.append(("before_trim", remaining, {measure: bins}))
     counts = union_all(
         histogram(rows, layout, complete=True).select(F.lit(stage).alias("stage"), "*")
         for stage, rows, layout in stages

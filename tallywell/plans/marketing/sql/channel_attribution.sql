@@ -7,7 +7,8 @@ bought AS (
 paired AS (
     SELECT coalesce(channel, '(none)') AS channel, revenue,
            row_number() OVER (PARTITION BY id ORDER BY session_start, t.channel) = 1 AS is_first,
-           row_number() OVER (PARTITION BY id ORDER BY session_start DESC, t.channel) = 1 AS is_last,
+           row_number() OVER (PARTITION BY id ORDER BY session_start DESC, t.channel) = 1
+               AS is_last,
            1 / count(*) OVER (PARTITION BY id) AS part
     FROM bought b LEFT JOIN touches t ON b.user_id = t.user_id AND session_start <= event_dt),
 credited AS (

@@ -53,7 +53,7 @@ def run_vacancy_harvest(inputs: Datasets, store: Store) -> DataFrame:
 
 
 def pay_by_city(records: DataFrame) -> DataFrame:
-    """Per city: its vacancies, those that state pay, and exact quartiles of their lowest amounts."""
+    """Per city: its vacancies, those that state pay, and exact quartiles of the amounts."""
     digits = F.regexp_substr(F.translate("salary", _DIGIT_SPACES, ""), F.lit("[0-9]+"))
     pay = F.when(F.col("salary").contains(CURRENCY), digits.cast("double"))
     counts = records.groupBy("city").agg(

@@ -11,7 +11,8 @@ def save_model(store: Store, name: str, model: LinearModel) -> None:
     """Write the levels as tables and the weights as readable JSON."""
     for category, table in model.levels.items():
         store.save(f"{name}/levels/{category}", table)
-    terms = {"intercept": model.intercept, "weights": dict(model.weights), "levels": [*model.levels]}
+    terms = {"intercept": model.intercept, "weights": dict(model.weights)}
+    terms["levels"] = list(model.levels)
     files.write_note(store.spark, store.path(f"{name}/weights.json"), terms)
 
 

@@ -71,8 +71,8 @@ class SessionStream(StreamJob):
         days = [day for day in self._sessions.partitions() if day >= str(first)]
         # Files whose sessions all start later are skipped by their statistics.
         stored = self._sessions.read(days).filter(F.col("session_start") < as_instant(last + DAY))
-        near = stored.join(reach, "user_id").filter("session_end >= since AND session_start <= until")
-        return materialize(near.drop("since", "until"))
+        is_near = F.expr("session_end >= since AND session_start <= until")
+        return materialize(stored.join(reach, "user_id").filter(is_near).drop("since", "until"))
 
     def _revision(self, changes: DataFrame) -> Revision:
         days, superseded = partition_values(changes, "end_day"), changes.filter("change < 0")

@@ -74,7 +74,8 @@ class DailyKpiStream(_TotalsStream):
     name = "live_daily_kpis"
 
     def source(self) -> DataFrame:
-        return self._totals(DAY, dau="feed_rows", organic_users="organic_rows", ads_users="ads_rows")
+        by_source = {"organic_users": "organic_rows", "ads_users": "ads_rows"}
+        return self._totals(DAY, dau="feed_rows", **by_source)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._kpis.replace(batch.filter("dau > 0"))

@@ -131,7 +131,7 @@ def test_scheduled_jobs_read_only_their_days_of_an_ingested_log(spark, store, od
         rows = len(recent.collect())
         scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == rows
-    assert [(rows,)] == run_sql(f"SELECT count(*) FROM feed_actions WHERE time >= '{since}'", odd)[1]
+    assert rows == len(run_sql(f"SELECT 1 FROM feed_actions WHERE time >= '{since}'", odd)[1])
 
     # These corrupted files are made up for the test; reading one would fail its job.
     for file in Path(store.root).glob("*/log_date=2025-03-*/*/*.parquet"):
@@ -146,13 +146,14 @@ def test_scheduled_jobs_read_only_their_days_of_an_ingested_log(spark, store, od
 def test_a_feed_that_stays_silent_posts_one_message_per_interval(spark, store, tmp_path):
     start, quarter = at("2025-04-16 20:00"), timedelta(minutes=15)
     times = [start - timedelta(days=d) + n * quarter for d in (1, 2, 3) for n in (0, 1)]
-    write_dataset(tmp_path, "feed_actions", [{"user_id": 1, "time": t, "action": "x"} for t in times])
+    shares = [{"user_id": 1, "time": time, "action": "share"} for time in times]
+    write_dataset(tmp_path, "feed_actions", shares)
     write_dataset(tmp_path, "message_actions", [(1, 2, time) for time in times])
     for quarters in (1.1, 2.1, 2.2):
         now = start + quarters * quarter
         scores = run_outage_alerts(Datasets(spark, str(tmp_path)), store, now, "https://bi.example")
     found = scores.filter("is_alert").select("metric", "value", "baseline_points")
-    assert_rows_match(found, [(metric, 0.0, 3) for metric in ("users", "messages", "message_users")])
+    assert_rows_match(found, [(name, 0.0, 3) for name in ("users", "messages", "message_users")])
     posted = store.outbox.read().select("message_id")
     assert_rows_match(posted, [(f"alert-2025-04-16T20:{minute}:00Z",) for minute in ("00", "15")])
 

@@ -47,7 +47,8 @@ def test_the_forecast_beats_no_change_on_past_years(spark):
 
 
 def test_the_backtest_counts_the_sales_that_it_cannot_forecast(spark):
-    rows = [("old", "Quest", year, 10.0) for year in range(2000, 2009)] + [("new", "Quest", 2008, 30.0)]
+    rows = [("old", "Quest", year, 10.0) for year in range(2000, 2009)]
+    rows.append(("new", "Quest", 2008, 30.0))
     cells = frame(spark, rows, "platform string, genre string, year int, sales double")
     assert_rows_match(forecast.backtest(cells, years=1), [(2008, 40.0, 30.0, 10.0, 0.75, 0.75)])
 

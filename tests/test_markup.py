@@ -120,7 +120,8 @@ def test_a_null_page_has_no_matches(spark):
 
 
 def attributes_of(spark, pages, tag, name):
-    values = F.transform(F.transform(start_tags("html", tag), lambda t: attribute(t, name)), decoded)
+    written = F.transform(start_tags("html", tag), lambda each: attribute(each, name))
+    values = F.transform(written, decoded)
     return [found for (found,) in frame(spark, zip(pages), "html string").select(values).collect()]
 
 
@@ -128,7 +129,7 @@ def test_attributes_of_single_tags(spark):
     hrefs = {
         "<a href='?a=1&amp;b&region=2'><a id=1><A HREF = x/y>": ["?a=1&b&region=2", None, "x/y"],
         '<a title="1>0 href=no" data-href=no href="é&#233;&#xE9;&eacute;&#128512;">': ["éééé😀"],
-        '<a href="&amp;lt;&nope;&#xD800;&#99999999;" href=second>': ["&lt;&nope;&#xD800;&#99999999;"],
+        '<a href="&amp;lt;&nope;&#xD800;&#99999999;" href=2>': ["&lt;&nope;&#xD800;&#99999999;"],
         "<!-- <a href=1> --><script><a href=2></SCRIPT><b title='<a href=3>'><abbr href=4>": [],
         "<a href><a href=''>": ["", ""],
         "<a " + "b='c' " * 100_000 + "href=far>" + "<!--" * 100_000: ["far"],

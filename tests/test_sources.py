@@ -53,8 +53,9 @@ def test_files_with_different_headers_are_refused(spark, tmp_path, multiline):
     folder.mkdir()
     (folder / "a.csv").write_text("User Id,Receiver Id,Time\n1,2,2025-03-09 02:30:00\n")
     (folder / "b.csv").write_text("Receiver Id,User Id,Time\n4,3,2025-03-09 02:30:00\n")
+    messages = Datasets(spark, str(tmp_path), multiline).read("message_actions")
     with pytest.raises(Exception, match="header does not conform"):
-        Datasets(spark, str(tmp_path), multiline).read("message_actions").select("user_id").collect()
+        messages.select("user_id").collect()
 
 
 def test_no_value_of_a_ragged_line_is_trusted(spark, tmp_path):

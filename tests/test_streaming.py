@@ -131,7 +131,7 @@ def test_the_funnel_recounts_only_the_devices_of_a_batch(spark, store, odd, tmp_
     assert counted == [1, 1] and data_files(job.table.path) == devices
 
 
-def test_a_running_stream_alerts_on_silence_as_the_clock_advances(spark, store, tmp_path, monkeypatch):
+def test_a_running_stream_alerts_on_silence(spark, store, tmp_path, monkeypatch):
     start = at("2025-04-16 20:00")
     add_views(tmp_path, [start - timedelta(days=d, minutes=-m) for d in (1, 2) for m in (0, 15)])
     minutes = [1, 16, 31]
