@@ -9,6 +9,9 @@
 4. Each cell builds its inverted lists and answers its residents and guests by T-occurrence search
    (:mod:`tallywell.llm.occurrence`). It reports link counts and a spanning forest, never pairs.
 
+A crowd of near copies may fill many cells. Those of its nodes that lie very close to its centre all
+link with each other, so only the nodes outside that core need to search it.
+
 Shingles are compared by 64-bit hashes. Apart from that, no step can lose or invent a link.
 """
 
@@ -29,7 +32,7 @@ from tallywell.llm import blocks, frames
 from tallywell.llm.frames import DOCUMENT, attach, store_step
 from tallywell.llm.occurrence import similar_sets
 from tallywell.operators.components import connected_components
-from tallywell.operators.joins import lookup, salted_lookup
+from tallywell.operators.joins import salted_lookup
 
 _DIGEST = ("n_shingles", "digest_high", "digest_low")
 # The first count covers this multiple of the share of shingles that a partner may lack.
@@ -117,7 +120,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = attach(corpus, _sieve(rows, nodes, similarity), DOCUMENT).dropDuplicates(["node"])
     shingles = _shingles(similarity).alias("shingles")
     sets = store_step(texts.select("node", "copies", "n_shingles", shingles))
-    found = store_step(_search(sets, _seats(sets, similarity), similarity))
+    homed = store_step(_rarest_shingles(sets, similarity))
+    cores = _cores(sets, homed, similarity)
+    found = store_step(_search(sets, _seats(homed, cores, similarity), similarity).union(cores))
 
     forest = connected_components(found.select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links")).join(forest, "node")
@@ -174,44 +179,81 @@ def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _seats(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, cell, shift, guest)``. A cell receives many guests in several shifts."""
+def _cores(sets: DataFrame, homed: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, root, links)`` within the core of each home that is too crowded for one cell.
+
+    The centre c has the shingles that most of the home has. If two sets are within their own share
+    (q - p) / (q + p) of it, then |x ^ y| <= |x ^ c| + |y ^ c| makes their similarity at least p/q.
+    """
+    homes = homed.groupBy("home").agg(F.sum("load").alias("crowd"), F.count("*").alias("members"))
+    homes = store_step(homes.filter(F.col("crowd") > similarity.cell_shingles))
+    crowds = store_step(attach(homed.select("node", "home"), homes, ["home"]))
+    crowds = attach(sets, crowds, ["node"])
+
+    postings = crowds.select("home", "members", F.explode("shingles").alias("shingle"))
+    common = postings.groupBy(*postings.columns).count().filter("2 * count > members")
+    centres = store_step(common.groupBy("home").agg(F.collect_list("shingle").alias("centre")))
+    p, q = similarity.ratio.as_integer_ratio()
+    distance = "n_shingles + size(centre) - 2 * size(array_intersect(shingles, centre))"
+    near = attach(crowds, centres, ["home"], array="centre")
+    near = near.filter(f"{q + p} * ({distance}) <= {q - p} * n_shingles")
+    near = store_step(near.select("node", "home", "copies"))
+
+    cores = near.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    cores = attach(near, store_step(cores), ["home"])
+    return cores.selectExpr("node", "root", "rows - copies AS links")
+
+
+def _seats(homed: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, cell, wing, shift, guest)``, where each wing and shift of a cell is one search.
+
+    A core is one cell of as many wings as it needs, and a cell takes many guests in several shifts.
+    """
 
-    def parts(load: Column) -> Column:
-        return F.ceil(load / similarity.cell_shingles)
+    def parts(load: str) -> str:
+        return f"ceil({load} / {similarity.cell_shingles})"
 
-    nodes = store_step(_rarest_shingles(sets, similarity))
-    homes = store_step(nodes.groupBy("home").agg(F.sum("load").alias("crowd")))
-    part = F.pmod(F.xxhash64("node"), parts(F.col("crowd"))).alias("part")
-    # Cells are ordered by the size of their home, so it is the few strays who visit the crowd.
-    housed = attach(nodes, homes, ["home"]).withColumn("cell", F.struct("crowd", "home", part))
+    nodes = attach(homed, cores.selectExpr("node", "true AS core"), ["node"], "left")
+    nodes = nodes.fillna({"core": False})
+    crowds = store_step(nodes.groupBy("home", "core").agg(F.sum("load").alias("crowd")))
+    part = F.expr(f"IF(core, 0, pmod(xxhash64(node), {parts('crowd')})) AS part")
+    # Cells are ordered by the size of their crowd, so it is the few strays who visit the many.
+    cell = F.struct("crowd", "home", "core", part)
+    housed = attach(nodes, crowds, ["home", "core"]).withColumn("cell", cell)
 
     postings = housed.select("node", "load", "cell", F.explode("rarest").alias("shingle"))
     hosts = postings.select("shingle", F.col("cell").alias("host")).distinct()
     visits = salted_lookup(postings, hosts, ["shingle"]).filter("cell < host")
     visits = store_step(visits.select("node", "load", F.col("host").alias("cell")).distinct())
-    shifts = store_step(visits.groupBy("cell").agg(parts(F.sum("load")).alias("shifts")))
+    shifts = store_step(visits.groupBy("cell").agg(F.expr(parts("sum(load)")).alias("shifts")))
 
+    wings = f"IF(cell.core, {parts('cell.crowd')}, 1)"
     guests = attach(visits, shifts, ["cell"]).selectExpr(
-        "node", "cell", "pmod(xxhash64(node, cell), shifts) AS shift", "true AS guest"
+        *("node", "cell", "true AS guest"),
+        f"explode(sequence(0L, {wings} - 1)) AS wing",
+        "pmod(xxhash64(node, cell), shifts) AS shift",
     )
-    residents = attach(housed, shifts, ["cell"], "left").selectExpr(
-        "node", "cell", "explode(sequence(0L, coalesce(shifts, 1) - 1)) AS shift", "false AS guest"
+    residents = attach(housed, shifts, ["cell"], "left").filter("shifts > 0 OR NOT core")
+    residents = residents.selectExpr(
+        *("node", "cell", "false AS guest"),
+        f"pmod(xxhash64(node), {wings}) AS wing",
+        "explode(sequence(0L, coalesce(shifts, 1) - 1)) AS shift",
     )
     return store_step(guests.unionByName(residents))
 
 
 def _search(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, root, links)``: per shift, the rows that a node links with and a node they reach."""
+    """``(node, root, links)``: per search, the rows that a node links with and a node they reach."""
     ratio = similarity.ratio
 
-    def search_shift(seated: pa.Table) -> pa.Table:
-        nodes, copies, sizes, guests, shift = (
-            seated[name].to_numpy() for name in ("node", "copies", "n_shingles", "guest", "shift")
+    def search(seated: pa.Table) -> pa.Table:
+        nodes, copies, sizes, guests = (
+            seated[name].to_numpy() for name in ("node", "copies", "n_shingles", "guest")
         )
         shingles = pc.list_flatten(seated["shingles"]).to_numpy()
+        among_residents = seated["shift"][0].as_py() == 0 and not seated["cell"][0]["core"].as_py()
         roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-        for query, partners in similar_sets(shingles, sizes, guests, ratio, shift[0] == 0):
+        for query, partners in similar_sets(shingles, sizes, guests, ratio, among_residents):
             links[query] += copies[partners].sum()
             links[partners] += copies[query]
             joined = np.zeros(len(nodes), bool)
@@ -219,8 +261,8 @@ def _search(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFr
             roots[joined[roots]] = roots[query]
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    shifts = lookup(sets, seats, ["node"]).groupBy("cell", "shift")
-    return shifts.applyInArrow(search_shift, "node bigint, root bigint, links bigint")
+    searches = attach(sets, seats, ["node"]).groupBy("cell", "wing", "shift")
+    return searches.applyInArrow(search, "node bigint, root bigint, links bigint")
 
 
 def _sketch(similarity: Similarity) -> Column:

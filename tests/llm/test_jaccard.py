@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallywell.llm import jaccard
 from tallywell.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
 from tallywell.llm.occurrence import merge_skip, similar_sets
 from tests.brute_force import connected_groups
@@ -88,6 +89,20 @@ def test_crowds_split_over_many_cells_lose_no_link(spark, rng, too_large_to_broa
     assert_rows_match(found.drop("text_hash"), all_pairs(rows, similarity))
 
 
+def test_a_huge_crowd_of_close_copies_is_not_searched_pair_by_pair(spark, rng, monkeypatch):
+    def counting_search(sets, seats, similarity):
+        seated.append(seats.count())
+        return search(sets, seats, similarity)
+
+    seated, search, template = [], jaccard._search, prose(rng, 100)
+    monkeypatch.setattr(jaccard, "_search", counting_search)
+    rows = [(n, f"{template} page{n}") for n in range(3000)]
+    rows.append((-1, f"{prose(rng, 19)} {template}"))
+    found = similarity_groups(documents(spark, rows), Similarity(cell_shingles=10_000))
+    assert_rows_match(found.groupBy("component_id", "n_links").count(), [(-1, 3000, 3001)])
+    assert seated[0] < 2 * len(rows)
+
+
 def test_odd_rows(odd_docs):
     found = similarity_groups(odd_docs).drop("text_hash")
     assert_rows_match(found, all_pairs(odd_rows(), Similarity()))
