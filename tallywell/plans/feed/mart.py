@@ -63,10 +63,7 @@ class ActivityMart:
         ``force`` is set. So a stopped backfill resumes where it was, and a day that had no rows or
         was still in progress is loaded by the next run.
         """
-        logs = self._with_late_rows()
-        if first:
-            logs = [log.filter(F.col("time") >= F.lit(as_instant(first))) for log in logs]
-        logged = list(filter(None, map(_days_of, logs)))
+        logged = [days for log in self._with_late_rows() if (days := _days_from(log, first, last))]
         in_progress = min((days[-1] for days in logged), default=date.min)
         stored = map(date.fromisoformat, self.table.partitions() if force else [])
         finished = set() if force else set(self.table.done())
@@ -128,3 +125,14 @@ def run_daily_load(inputs: Datasets, store: Store, run_date: date) -> DataFrame:
 
 def _days_of(rows: DataFrame) -> list[date]:
     return partition_values(rows.select(utc_date("time").alias("day")), "day")
+
+
+def _days_from(log: DataFrame, first: date | None, last: date | None) -> list[date]:
+    """A log's days within a range, followed by the day after it if the log goes on."""
+    if first:
+        log = log.filter(F.col("time") >= F.lit(as_instant(first)))
+    if not last:
+        return _days_of(log)
+    is_later = F.col("time") >= F.lit(as_instant(last + DAY))
+    days = _days_of(log.filter(~is_later))
+    return days if log.filter(is_later).isEmpty() else [*days, last + DAY]
