@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.llm.frames import id_and_text
+from tallywell.llm.frames import id_and_text, store_step
 from tallywell.llm.license_texts import TEMPLATES
 
 MIN_DICE = 0.8
@@ -22,6 +22,9 @@ MIN_DICE = 0.8
 MAX_TEMPLATE_CHARS = 5_000_000
 # A passage goes on across this many unknown bigrams, such as those of a holder's name.
 MAX_GAP = 6
+# The first four words of a template with this many bigrams begin a passage of their own, so that
+# licence texts which follow each other are not taken for one.
+LONG_TEMPLATE = 30
 
 _SENTENCE_END = r"[.!?]\s|\n"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
@@ -39,8 +42,8 @@ def license_matches(
     if not 0.5 <= min_dice <= 1:
         raise ValueError("min_dice must lie between 0.5 and 1")
     wordings = _template_table(docs.sparkSession, templates)
-    known = wordings.select(F.explode("wording")).distinct().collect()
-    passages = _passages(id_and_text(docs), [bigram for (bigram,) in known])
+    known = wordings.select(F.explode("wording").alias("bigram"), "opening")
+    passages = _passages(id_and_text(docs), *known.agg(*map(F.collect_set, known.columns)).first())
 
     size, least_ratio = F.size("wording"), min_dice / (2 - min_dice) * (1 - 1e-9)
     sizes = F.sequence(F.ceil(size * least_ratio), F.floor(size / least_ratio))
@@ -92,26 +95,43 @@ def _bigrams(text: str) -> Column:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(template, license, wording)``, where the wording is a set of bigrams."""
+    """``(template, license, wording, opening)``, where the wording is a set of bigrams."""
     if sum(len(name) + len(text) for name, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS} characters")
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "pair"))
     rows = rows.selectExpr("template", "pair[0] AS license", "pair[1] AS text")
-    rows = rows.select("template", "license", F.array_distinct(_bigrams("text")).alias("wording"))
-    return rows.filter("size(wording) > 0")
+    rows = rows.withColumn("bigrams", _bigrams("text")).selectExpr(
+        "template",
+        "license",
+        "array_distinct(bigrams) AS wording",
+        f"IF(size(bigrams) >= {LONG_TEMPLATE}, {_opening('0')}, NULL) AS opening",
+    )
+    return store_step(rows).filter("size(wording) > 0")
+
+
+def _opening(place: str) -> str:
+    return f"xxhash64(slice(bigrams, {place} + 1, 3))"
 
 
-def _passages(docs: DataFrame, known: Sequence[int]) -> DataFrame:
+def _passages(docs: DataFrame, known: Sequence[int], openings: Sequence[int]) -> DataFrame:
     """``(doc_id, passage)``: the distinct bigrams of each stretch around ``known`` bigrams."""
+
+    def among(value: str, hashes: Sequence[int]) -> str:
+        listed = ", ".join(f"{each}L" for each in hashes)
+        return f"{value} IN ({listed})" if hashes else "false"
+
+    def parted(earlier: str, later: str) -> str:
+        apart = f"coalesce({later} - {earlier} > {MAX_GAP + 1}, true)"
+        return f"{apart} OR {among(_opening(later), openings)}"
+
     texts = F.array_prepend(F.split("text", _SENTENCE_END), F.col("text"))
     units = docs.select("doc_id", F.explode(texts).alias("unit"))
     units = units.select("doc_id", _bigrams("unit").alias("bigrams"))
-    listed = ", ".join(f"{bigram}L" for bigram in known) or "NULL"
-    hits = f"array_compact(transform(bigrams, (bigram, i) -> if(bigram IN ({listed}), i, NULL)))"
+    hits = f"array_compact(transform(bigrams, (pair, i) -> IF({among('pair', known)}, i, NULL)))"
     passages = f"""zip_with(
-        filter(hits, (hit, i) -> coalesce(hit - get(hits, i - 1) > {MAX_GAP + 1}, true)),
-        filter(hits, (hit, i) -> coalesce(get(hits, i + 1) - hit > {MAX_GAP + 1}, true)),
+        filter(hits, (hit, i) -> {parted("get(hits, i - 1)", "hit")}),
+        filter(hits, (hit, i) -> {parted("hit", "get(hits, i + 1)")}),
         (first, last) -> array_distinct(slice(bigrams, first + 1, last - first + 1))
     )"""
     marked = units.withColumn("hits", F.expr(hits))

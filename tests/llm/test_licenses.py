@@ -41,11 +41,13 @@ def test_reworded_and_combined_notices(spark):
         textwrap.fill(signed, 50, initial_indent="/* ", subsequent_indent=" * ") + "\n */ int x;",
         "(c) 2020 Nobody. ALL RIGHTS RESERVED. Released under the MIT licence!",
         "The fish was released under the bridge, without a license of the city.",
+        "\n".join([license_texts.MIT, license_texts.BSD_2, license_texts.ISC]),
     ]
     expected = [
         (0, "BSD-3-Clause", dice(signed, license_texts.BSD_3), ["BSD-3-Clause"]),
         (1, "MIT", 1.0, ["LicenseRef-All-Rights-Reserved", "MIT"]),
         (2, None, None, []),
+        (3, "BSD-2-Clause", 1.0, ["BSD-2-Clause", "ISC", "MIT"]),
     ]
     assert_rows_match(scan_licenses(documents(spark, enumerate(texts))), expected)
 
