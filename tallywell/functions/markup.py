@@ -63,9 +63,11 @@ class NestingParser(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def read(self, html: str) -> None:
-        """Parse a whole page, after defusing the two kinds of markup that would raise an error."""
-        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
-        self.close()
+        """Parse a whole page. A tag or comment that is never finished hides the rest of it."""
+        # These two kinds of markup would raise an error.
+        html = _OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! [")
+        # The bracket flushes the last text. Closing instead takes quadratic time on broken pages.
+        self.feed(html + "<")
         self._end_from(0)
 
     def start(self, tag: str, attributes: Mapping[str, str]) -> None:
