@@ -2,8 +2,8 @@
 
 A platform's sales follow a life cycle: they climb for a few years, level off and collapse. A
 trend through its own few points would miss the turn, so its growth is taken from what happened
-to all platforms at the same stage. The stages are drawn in the way that best explains the years
-before the forecast. The platform's recent genre mix then splits the total.
+to all platforms at the same stage. There are several ways to draw the stages, and each counts by how
+well it explains the years before the forecast. The platform's recent genre mix splits the total.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ BACKTEST_YEARS = 3
 RISING_YEARS = [1, 2, 3]
 DECLINE_SHARES = [0.25, 0.5, 0.75, 1.0]
 _STAGING = ["rising_years", "decline_share"]
+# The error that stands in for none at all.
+_PERFECT_FIT = 1e-12
 
 
 def sales_cells(games: DataFrame) -> DataFrame:
@@ -111,7 +113,10 @@ def _with_growth(years: DataFrame, base: Column) -> DataFrame:
     grown = lookup(years, earlier.groupBy(*key).agg(growth), key, "left")
     grown = grown.fillna({"platform_growth": 1.0})
     miss = F.when(F.col("year") < base, F.expr("abs(sales * platform_growth - next_sales)"))
-    errors = grown.groupBy(*_STAGING).agg(stable(F.sum(miss)).alias("error"))
-    chosen = errors.orderBy("error", *_STAGING).limit(1)
-    current = grown.filter(F.col("year") == base).join(chosen, _STAGING)
-    return current.select("platform", "stage", "sales", "platform_growth")
+    weight = 1 / (F.zeroifnull(stable(F.sum(miss))) + _PERFECT_FIT)
+    weights = grown.groupBy(*_STAGING).agg(weight.alias("weight"))
+    current = grown.filter(F.col("year") == base).join(weights, _STAGING)
+    return current.groupBy("platform", "sales").agg(
+        F.max_by("stage", F.struct("weight", *_STAGING)).alias("stage"),
+        F.expr("sum(weight * platform_growth) / sum(weight) AS platform_growth"),
+    )
