@@ -98,7 +98,7 @@ def kept_nodes(nodes: list[dict]) -> list[bool]:
         branch, in_article = pending.pop()
         children = [child for child in branch.children if child.information > 0]
         in_article = in_article or branch.role == ARTICLE
-        declared = [] if in_article else [child for child in children if child.declared]
+        declared = [] if in_article else _declared(branch, children)
         kept[branch.place] = branch.own > 0 and not declared
         if children and not in_article:
             major = _major(declared or children, 0 if declared else branch.own, branch.own_title)
@@ -190,6 +190,14 @@ def _weigh_branches(nodes: list[dict], substantial: float) -> _Branch:
     return branches[0]
 
 
+def _declared(branch: _Branch, children: list[_Branch]) -> list[_Branch]:
+    """The children that hold an ``article`` or ``main``, unless titled text outweighs them."""
+    declared = [child for child in children if child.declared]
+    titled = sum(child.information for child in children if child.titled and not child.declared)
+    titled += branch.own if branch.own_title else 0
+    return declared if sum(child.information for child in declared) >= titled else []
+
+
 def _major(children: list[_Branch], own: float, after_title: bool) -> list[_Branch] | None:
     """The children from the title to the last major one; None if their parent is the article."""
     alike: Counter[int] = Counter()

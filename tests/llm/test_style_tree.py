@@ -19,7 +19,7 @@ TEMPLATES = {
     "shifting": "{banner}<div>{other}</div><div><h1>{title}</h1>{body}</div><div>{fixed}</div>",
     "tables": "<table><tr><td>{fixed}<td><b>{title}</b>{body}<tr><td>About us</table>",
     "meaningless": "<div class=q><div class=t><h1>{title}</h1></div><div class=u>{body}"
-    "<div class=v>{fixed}</div></div><div class=w><div>{other}</div></div></div>",
+    "<div class=v>{fixed}</div></div><div class=w><article>{other}</article></div></div>",
     "semantic": "<header><h1>Site</h1></header><main><article><header><h1>{title}</h1></header>"
     "<span class=ad-slot>{other}</span>{body}<form>{other}</form></article><section id=comments>"
     "<article>{other} {other} {other} {other}</article></section></main><aside>{other}</aside>",
