@@ -2,8 +2,8 @@
 
 A platform's sales follow a life cycle: they climb for a few years, level off and collapse. A
 trend through its own few points would miss the turn, so its growth is taken from what happened
-to all platforms at the same stage. There are several ways to draw the stages, and each counts by how
-well it explains the years before the forecast. The platform's recent genre mix splits the total.
+to all platforms at the same stage. There are several ways to draw the stages, and each counts by
+how well it explains the years before the forecast. The recent genre mix then splits the total.
 """
 
 from __future__ import annotations

@@ -98,6 +98,14 @@ def stopping_after(function: Callable[..., Any]) -> Callable[..., Any]:
     return stop
 
 
+def lose_the_executor(spark: SparkSession) -> None:
+    """Make Spark forget what a lost machine would take along, so that it must be recomputed."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def data_files(folder: str) -> dict[str, set[str]]:
     """Names of a table's files per partition; rewriting a partition changes them."""
     partitions = Path(folder).glob("*=*")

@@ -7,15 +7,7 @@ import pytest
 from tallywell.operators.joins import salted_lookup
 from tallywell.queries import all_queries
 from tallywell.session import settings
-from tests.support import assert_rows_match
-
-
-def lose_the_executor(spark):
-    """Make Spark forget what a lost machine would take along, so that it must be recomputed."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.support import assert_rows_match, lose_the_executor
 
 
 @pytest.mark.parametrize("name", ["messenger_circles", "category_value_counts", "session_stats"])
