@@ -119,39 +119,47 @@ def _style_tree(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
     the importance of the node that holds most of the site's information.
     """
     nodes = layouts.select(F.col("nodes")[0]["key"].alias("site"), "pages", F.inline("nodes"))
-    styles = nodes.groupBy("site", "key", "style").agg(
-        F.sum("pages").alias("uses"), F.bool_and("furnished").alias("furnished")
-    )
-    presentations = styles.groupBy("site", "key").agg(
+    sites = nodes.filter("parent < 0").groupBy("site").agg(F.sum("pages").alias("pages"))
+    tree = _presentations(nodes).join(_contents(outlines), "key")
+    tree = attach(tree, store_step(sites), ["site"])
+    tree = store_step(tree.withColumn("importance", _importance()))
+    weight = F.struct(~F.col("furnished"), F.col("importance") * F.col("chars"), "importance")
+    peaks = store_step(tree.groupBy("site").agg(F.max(weight)["importance"].alias("peak")))
+    information = F.expr("importance * chars / uses")
+    return attach(tree, peaks, ["site"]).withColumn("information", information)
+
+
+def _presentations(nodes: DataFrame) -> DataFrame:
+    """How often each node is used, in how many styles, and the entropy of the choice among them."""
+    totals = F.sum("pages").alias("uses"), F.bool_and("furnished").alias("furnished")
+    styles = nodes.groupBy("site", "key", "style").agg(*totals)
+    return styles.groupBy("site", "key").agg(
         F.sum("uses").alias("uses"),
         F.bool_and("furnished").alias("furnished"),
         F.count("*").alias("styles"),
         F.expr("ln(sum(uses)) - sum(uses * ln(uses)) / sum(uses)").alias("style_entropy"),
     )
 
+
+def _contents(outlines: DataFrame) -> DataFrame:
+    """Each node's characters, their share in links, and the mean entropy of its different blocks.
+
+    A block that its site shows n times has the entropy ln(n).
+    """
     features = """inline(array_distinct(transform(blocks, block -> named_struct(
         'key', nodes[block.node].key, 'feature', xxhash64(nodes[0].key, block.text),
         'chars', length(block.text), 'link_chars', block.link_chars
     ))))"""
-    blocks = outlines.selectExpr(features).groupBy("key", "feature", "chars", "link_chars").count()
-    blocks = store_step(blocks)
+    blocks = outlines.selectExpr(features)
+    blocks = store_step(blocks.groupBy(*blocks.columns).count())
     spread = blocks.groupBy("feature").agg(F.ln(F.sum("count")).alias("entropy"))
     blocks = attach(blocks, store_step(spread.filter("entropy > 0")), ["feature"], "left")
-    # A block that its site shows n times has the entropy ln(n). Each different block counts once.
-    contents = blocks.groupBy("key").agg(
+    return blocks.groupBy("key").agg(
         F.expr("sum(chars * coalesce(entropy, 0)) / sum(chars)").alias("text_entropy"),
         F.expr("sum(link_chars) / sum(chars)").alias("link_share"),
         F.expr("sum(chars * count)").alias("chars"),
     )
 
-    sites = nodes.filter("parent < 0").groupBy("site").agg(F.sum("pages").alias("pages"))
-    tree = attach(presentations.join(contents, "key"), store_step(sites), ["site"])
-    tree = store_step(tree.withColumn("importance", _importance()))
-    weight = F.struct(~F.col("furnished"), F.col("importance") * F.col("chars"), "importance")
-    peaks = store_step(tree.groupBy("site").agg(F.max(weight)["importance"].alias("peak")))
-    information = F.expr("importance * chars / uses")
-    return attach(tree, peaks, ["site"]).withColumn("information", information)
-
 
 def _importance() -> Column:
     """Between 0 and 1. Varied content makes a node important, and so does varied presentation."""
@@ -191,11 +199,11 @@ def _weigh_branches(nodes: list[dict], substantial: float) -> _Branch:
 
 
 def _declared(branch: _Branch, children: list[_Branch]) -> list[_Branch]:
-    """The children that hold an ``article`` or ``main``, unless titled text outweighs them."""
+    """The children with an ``article`` or ``main``, unless the title and most text lie outside."""
     declared = [child for child in children if child.declared]
-    titled = sum(child.information for child in children if child.titled and not child.declared)
-    titled += branch.own if branch.own_title else 0
-    return declared if sum(child.information for child in declared) >= titled else []
+    untitled = branch.titled and not any(child.titled for child in declared)
+    outweighed = 2 * sum(child.information for child in declared) < branch.information
+    return [] if untitled and outweighed else declared
 
 
 def _major(children: list[_Branch], own: float, after_title: bool) -> list[_Branch] | None:
