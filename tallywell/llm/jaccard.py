@@ -243,7 +243,7 @@ def _seats(homed: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _search(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, root, links)``: per search, the rows that a node links with and a node they reach."""
+    """``(node, root, links)``: per search, how many rows a node links with, and its tree."""
     ratio = similarity.ratio
 
     def search(seated: pa.Table) -> pa.Table:

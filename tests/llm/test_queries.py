@@ -15,7 +15,7 @@ import corpus_pipeline
 from tallywell.expected import expected_sql
 from tallywell.llm import queries
 from tests.llm.corpus import LABELS, documents, edited, junk, prose
-from tests.support import assert_rows_match, frame
+from tests.support import assert_rows_match, data_folder, frame, lose_the_executor
 
 
 def sql_rows(sql, folder):
@@ -65,6 +65,24 @@ def test_verdicts_agree_with_held_out_labels(spark, sample, query):
     assert right >= 0.95 * len(judged) > 0
 
 
+@pytest.mark.parametrize(
+    "query", [queries.kd_shards, queries.license_scan, queries.source_mix, queries.substring_dedup]
+)
+def test_results_are_recomputed_alike_by_built_in_functions(spark, capsys, query):
+    result = query(spark, data_folder("sf0.001"))
+    before = result.collect()
+    lose_the_executor(spark)
+    assert_rows_match(result, before)
+    result.explain()
+    assert not re.search("Python|Arrow|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_leaks_are_the_documents_that_hold_an_item(spark, sample):
+    holds = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    leaks = queries.benchmark_leaks(spark, sample).filter("contaminated").select("doc_id")
+    assert_rows_match(leaks, sql_rows(holds, sample))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, rng, tmp_path):
     item, clean = prose(rng, 30), [prose(rng, 150) for _ in range(60)]
     dropped = [junk(rng, 150) for _ in range(20)] + [f"{prose(rng, 64)} {item} {prose(rng, 56)}"]
