@@ -18,6 +18,7 @@ DOCUMENT = ("doc_id", "text_hash")
 
 _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
