@@ -41,13 +41,9 @@ class Log:
         return with_valid(require(self.typed(raw), [self.key]), self.time, F.col(self.time))
 
     def rejected(self, raw: DataFrame) -> DataFrame:
-        """A file's other rows, unchanged, with a ``status`` of ragged, no_key or bad_time."""
+        """The other rows with their raw values and a ``status`` of no_key or bad_time."""
         key = F.col(self.key).try_cast(SCHEMAS[self.name][self.key])
-        checks = {
-            "ragged": F.isnull(RAGGED_LINE),
-            "no_key": key.isNotNull(),
-            "bad_time": self._parsed(self.time).isNotNull(),
-        }
+        checks = {"no_key": key.isNotNull(), "bad_time": self._parsed(self.time).isNotNull()}
         status = first_failure(checks, LOADED)
         return raw.withColumn("status", status).filter(F.col("status") != LOADED)
 
@@ -80,8 +76,10 @@ def _load_file(log: Log, exports: Datasets, store: Store) -> DataFrame:
     path = f"{exports.location}/{log.name}.csv"
     raw = read_text_columns(exports.spark, path, multiline=exports.multiline)
     raw = raw.withColumn(log.key, F.nullif(log.key, F.lit("")))
-    loaded = store.save(log.name, log.usable(raw.filter(F.isnull(RAGGED_LINE))))
-    quarantine = store.save(f"{log.name}_quarantine", log.rejected(raw))
+    regular = raw.filter(F.isnull(RAGGED_LINE))
+    ragged = raw.filter(F.isnotnull(RAGGED_LINE)).withColumn("status", F.lit("ragged"))
+    loaded = store.save(log.name, log.usable(regular))
+    quarantine = store.save(f"{log.name}_quarantine", union_all([log.rejected(regular), ragged]))
 
     parts = {LOADED: loaded}
     for status in ("ragged", "no_key", "bad_time"):
