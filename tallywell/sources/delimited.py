@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallywell.functions import quoted
 from tallywell.operators.cleaning import conform, normalize_columns
-from tallywell.sources.schemas import Schema, ddl
+from tallywell.sources.schemas import Schema
 
 RAGGED_LINE = "ragged_line"
+_NULL = "\0"
 
 # RFC 4180 quoting; spaces around a value belong to the value.
 _DIALECT = {
@@ -33,10 +35,13 @@ def read_text_columns(
     An empty field is null and a quoted empty field is empty text. ``multiline`` admits line
     breaks inside quotes, at the price that Spark can no longer split one file among tasks.
     """
-    options = {"sep": sep, "multiLine": multiline, "nullValue": "\0", **_DIALECT}
+    options = {"sep": sep, "multiLine": multiline, "nullValue": _NULL, **_DIALECT}
     header = spark.read.csv(path, **options).columns
-    reader = spark.read.schema(ddl(dict.fromkeys([*header, RAGGED_LINE], "string")))
-    text = reader.csv(path, enforceSchema=False, columnNameOfCorruptRecord=RAGGED_LINE, **options)
+    # Spark calls a column without a name _c0, but reads it as null when it checks a header.
+    written = [_NULL if name == f"_c{place}" else name for place, name in enumerate(header)]
+    schema = StructType([StructField(name, StringType()) for name in (*written, RAGGED_LINE)])
+    checks = {"enforceSchema": False, "columnNameOfCorruptRecord": RAGGED_LINE}
+    text = spark.read.csv(path, schema, **checks, **options).toDF(*header, RAGGED_LINE)
     # Spark counts a line's fields only in a query that reads all of them.
     reads_all = F.length(F.concat_ws("", *map(quoted, header))) >= 0
     return normalize_columns(text.withColumn(RAGGED_LINE, F.when(reads_all, F.col(RAGGED_LINE))))

@@ -58,6 +58,11 @@ def test_files_with_different_headers_are_refused(spark, tmp_path, multiline):
         messages.select("user_id").collect()
 
 
+def test_a_nameless_index_column_and_a_byte_order_mark_are_ignored(spark, tmp_path):
+    (tmp_path / "addresses.csv").write_text(",Address,Category\n0,Mill 1,shop\n", "utf-8-sig")
+    assert_rows_match(Datasets(spark, str(tmp_path)).read("addresses"), [("Mill 1", "shop")])
+
+
 def test_no_value_of_a_ragged_line_is_trusted(spark, tmp_path):
     # These lines, two of them corrupted, are made up for the test.
     (tmp_path / "addresses.csv").write_text("Address,Category\nMill 1,shop\nMill,2,shop\nMill 3\n")
