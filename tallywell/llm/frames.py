@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallywell.operators.joins import lookup, salted_lookup
 from tallywell.session import materialize, settings, step_path, temporary_steps
 
-# A table of a few numbers per row is broadcast up to this many rows, some 50 MB in memory.
+# A table of a few numbers per row is broadcast up to this many rows, some 100 MB in memory.
 BROADCAST_ROWS = 1_000_000
 # Narrow rows are sorted in pieces of about this many.
 PIECE_ROWS = 250_000
