@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import partial
 from threading import Lock
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,6 @@ from tallywell.streaming.job import StreamJob
 TICK_SECONDS = 60
 
 _ENGAGEMENT = {"views": "bigint", "likes": "bigint", "ctr": "double", "messages": "bigint"}
-_INTERVAL_SCHEMA = {
-    "interval_start": "timestamp",
-    "users": "bigint",
-    **_ENGAGEMENT,
-    "message_users": "bigint",
-    "day": "date",
-}
 _KPI_SCHEMA = {
     "day": "date",
     "dau": "bigint",
@@ -62,20 +56,21 @@ def running_totals(actions: DataFrame, width: timedelta, audiences: Mapping[str,
 
 class _TotalsStream(StreamJob):
     output_mode = "update"
+    audiences: ClassVar[Mapping[str, str]]
 
-    def _totals(self, width: timedelta, **audiences: str) -> DataFrame:
+    def _totals(self, width: timedelta) -> DataFrame:
         actions = metrics.combined_actions(*map(self.inputs.stream, LOGS))
-        return running_totals(actions, width, audiences).withColumn("day", utc_date("time"))
+        return running_totals(actions, width, self.audiences).withColumn("day", utc_date("time"))
 
 
 class DailyKpiStream(_TotalsStream):
     """Keeps one row of exact KPIs per day, the unfinished day included."""
 
     name = "live_daily_kpis"
+    audiences = {"dau": "feed_rows", "organic_users": "organic_rows", "ads_users": "ads_rows"}
 
     def source(self) -> DataFrame:
-        by_source = {"organic_users": "organic_rows", "ads_users": "ads_rows"}
-        return self._totals(DAY, dau="feed_rows", **by_source)
+        return self._totals(DAY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._kpis.replace(batch.filter("dau > 0"))
@@ -92,11 +87,11 @@ class IntervalMetricStream(_TotalsStream):
     """Keeps one row of exact metrics per quarter hour, the unfinished one included."""
 
     name = "live_interval_metrics"
+    audiences = {"users": "feed_rows"}
 
     def source(self) -> DataFrame:
-        totals = self._totals(QUARTER_HOUR, users="feed_rows", message_users="messages")
-        messenger = {name: F.nullifzero(name) for name in ("messages", "message_users")}
-        return totals.withColumns(messenger).withColumnRenamed("time", "interval_start")
+        totals = self._totals(QUARTER_HOUR).withColumn("messages", F.nullifzero("messages"))
+        return totals.withColumnRenamed("time", "interval_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
@@ -109,11 +104,13 @@ class IntervalMetricStream(_TotalsStream):
         self._history.revise(str(batch_id), updated_days)
 
     def read(self) -> DataFrame:
-        return self._history.read().filter("users > 0").drop("message_users", "day")
+        return self._history.read().filter("users > 0").drop("day")
 
     @property
     def _history(self) -> Table:
-        return self.store.table(IntervalMetricStream.name, _INTERVAL_SCHEMA, "day")
+        counts = dict.fromkeys(self.audiences, "bigint")
+        schema = {"interval_start": "timestamp", **counts, **_ENGAGEMENT, "day": "date"}
+        return self.store.table(IntervalMetricStream.name, schema, "day")
 
 
 @dataclass(frozen=True)
@@ -150,6 +147,7 @@ class OutageAlertStream(IntervalMetricStream):
     """
 
     name = "live_outage_alerts"
+    audiences = {"users": "feed_rows", "message_users": "messages"}
 
     dashboard: str
     clock: Callable[[], datetime] = field(default=partial(datetime.now, timezone.utc))
