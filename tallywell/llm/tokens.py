@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from collections.abc import Callable, Mapping
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,14 +22,17 @@ from tallywell.llm.frames import id_and_text
 
 # The tokenizer file is broadcast, so a larger one is refused.
 MAX_TOKENIZER_BYTES = 64 << 20
-# Each Python worker remembers the counts of at most this many strings, none longer than this.
-MEMO_ENTRIES, MEMO_CHARS = 600_000, 40
+# A Python worker remembers the counts of at most so many chunks and words, none longer than this.
+MEMO_CHUNKS, MEMO_WORDS, MEMO_CHARS = 1_000_000, 200_000, 40
 
 # Python counts four separator controls as white space, but Unicode does not.
 _SPACE, _NO_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-# A word with the white space before it. No token reaches from one such chunk into the next.
-_CHUNK = re.compile(f"{_SPACE}*+{_NO_SPACE}+|{_SPACE}+")
-_PROBE = "One, two.\n\n  3 'tis  \tdone!\n"
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]++")
+# A word with the white space before it. No token reaches from one such chunk into the next. A plain
+# word leaves its punctuation to the next chunk, and so is remembered once wherever it stands.
+_CHUNK = re.compile(f"{_PLAIN_WORD.pattern}(?=[ .,;:!?])|{_SPACE}*+{_NO_SPACE}+|{_SPACE}+")
+_PROBE = "One, two.\n\n  3 'tis  \tdone!\n e.g. café: why?! so;1"
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -121,15 +126,30 @@ class TokenCounter:
         return len(stretches) - 1 + sum(sum(map(known, _CHUNK.findall(s))) for s in stretches)
 
     def check_chunking(self) -> None:
-        """Refuse a tokenizer whose words differ when a text is cut before its white space."""
+        """Refuse a tokenizer whose words differ when a text is cut into chunks."""
         chunked = [word for chunk in _CHUNK.findall(_PROBE) for word in self._words(chunk)]
         if chunked != self._words(_PROBE):
-            raise ValueError("This tokenizer joins words with the white space after them")
+            raise ValueError("This tokenizer joins words with the space or punctuation after them")
 
     @cached_property
     def _chunk_counts(self) -> _Memo:
-        word_counts = _Memo(self._count_word)
-        return _Memo(lambda chunk: sum(map(word_counts.__getitem__, self._words(chunk))))
+        word_counts, spelling = _Memo(self._count_word, MEMO_WORDS), self._plain_spelling()
+
+        def count_chunk(chunk: str) -> int:
+            if spelling and _PLAIN_WORD.fullmatch(chunk):
+                return self._count_word(chunk.translate(spelling))
+            return sum(map(word_counts.__getitem__, self._words(chunk)))
+
+        return _Memo(count_chunk, MEMO_CHUNKS)
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """Each character's symbols, if the file spells plain words out whole, letter by letter."""
+        spelling = {ord(letter): "".join(self._words(letter)) for letter in _LATIN_LETTERS}
+        spelling[ord(" ")] = "".join(self._words(" a")).removesuffix(spelling[ord("a")])
+        every_pair = "".join(first + second for first, second in product(_LATIN_LETTERS, repeat=2))
+        probes = [every_pair, f" {every_pair}", *_LATIN_LETTERS]
+        agrees = all(self._words(probe) == [probe.translate(spelling)] for probe in probes)
+        return spelling if agrees else {}
 
     def _words(self, chunk: str) -> list[str]:
         if normalizer := self.splitter.normalizer:
@@ -143,15 +163,19 @@ class TokenCounter:
 
 
 class _Memo(dict):
-    """A function's results for short strings. It starts afresh when it is full."""
+    """A function's results for short strings.
+
+    When it is full it forgets its newer half, since frequent strings are among the first to come.
+    """
 
-    def __init__(self, function: Callable[[str], int]) -> None:
-        self.function = function
+    def __init__(self, function: Callable[[str], int], capacity: int) -> None:
+        self.function, self.capacity = function, capacity
 
     def __missing__(self, key: str) -> int:
         result = self.function(key)
         if len(key) <= MEMO_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
+            if len(self) >= self.capacity:
+                while len(self) > self.capacity // 2:
+                    self.popitem()
             self[key] = result
         return result

@@ -14,12 +14,13 @@ from tokenizers import Tokenizer
 
 from tallywell.llm import queries
 from tallywell.llm.tokens import TokenCounter, count_merges, count_tokens
-from tests.llm.corpus import odd_rows
+from tests.llm.corpus import odd_rows, prose
 from tests.support import assert_rows_match
 
 FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "aaaa", "ΑΣ", "12"]
 FRAGMENTS += [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "İ", "."]
 FRAGMENTS += ["\N{ZERO WIDTH SPACE}", "\N{COMBINING ACUTE ACCENT}"]
+FRAGMENTS += ["Word", "ÿÉß", "×", ",", "?!", "\N{DEVANAGARI LETTER QA}"]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6), max_size=12).map("".join)
 
 
@@ -48,6 +49,22 @@ def test_counts_equal_the_library(name, text):
     assert own(text) == library(text)
 
 
+def test_a_full_memo_keeps_its_first_words_and_changes_no_count(rng, monkeypatch):
+    monkeypatch.setattr("tallywell.llm.tokens.MEMO_CHUNKS", 20)
+    counter = TokenCounter(json.loads(tokenizer_file().read_text(encoding="utf-8")))
+    text = f"First {prose(rng, 2000)}"
+    assert counter.count(text) == both_counters()[1](text)
+    assert "First" in counter._chunk_counts and len(counter._chunk_counts) <= 20
+
+
+def test_a_tokenizer_that_cuts_plain_words_at_capitals_is_followed():
+    definition = json.loads(tokenizer_file().read_text(encoding="utf-8")) | {"normalizer": None}
+    definition["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"\p{Lu}?\p{Ll}+|\S"}
+    text = "camelCase, theEnd ÉtéÀParis."
+    library = Tokenizer.from_str(json.dumps(definition))
+    assert TokenCounter(definition).count(text) == len(library.encode(text))
+
+
 def test_odd_rows(odd_docs):
     _, library = both_counters()
     rows = [(doc_id, text or "") for doc_id, text, *_ in odd_rows()]
