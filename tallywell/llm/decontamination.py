@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.llm import cgk, frames
-from tallywell.llm.blocks import Block, block_slices, expand, runs
+from tallywell.llm.blocks import Block, block_slices, differs_from_previous, expand, runs
 from tallywell.llm.frames import DOCUMENT, store_step
 
 _MATCH_COLUMNS = (*DOCUMENT, "item_id", "edit_distance", "end_word")
@@ -119,6 +119,8 @@ def closest_passage(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]
         grows, shrinks = falls | ~(unchanged | rises), rises & unchanged
         distance += bool(grows & last) - bool(shrinks & last)
         best = min(best, (distance, end))
+        if not distance:
+            break
         falls = (grows << 1) & unchanged & everything
         rises = ((shrinks << 1) | ~((grows << 1) | unchanged)) & everything
     return best
@@ -161,22 +163,26 @@ class _Items:
 
 
 class _HashTable:
-    """Sorted keys, behind a bitmap that turns nearly all other keys away."""
+    """Sorted keys with their items, behind a bitmap that turns nearly all other keys away.
 
-    def __init__(self, keys: np.ndarray) -> None:
-        self.order = np.argsort(keys).astype(np.int32)
-        self.keys = keys[self.order]
+    An item is filed once under a key, however often it repeats the window behind it.
+    """
+
+    def __init__(self, keys: np.ndarray, items: np.ndarray) -> None:
+        order = np.lexsort((items, keys))
+        order = order[differs_from_previous(keys[order]) | differs_from_previous(items[order])]
+        self.keys, self.items = keys[order], items[order].astype(np.int32)
         bits = max(17, len(keys).bit_length() + 3)
         self.shift = np.uint64(64 - bits)
         self.present = np.zeros(1 << bits, bool)
         self.present[keys >> self.shift] = True
 
     def collisions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of equal keys: among those given, and among those stored."""
+        """The positions of those keys that are stored, once with each item filed under them."""
         likely = np.flatnonzero(self.present.take((keys >> self.shift).view(np.int64)))
         first, last = (np.searchsorted(self.keys, keys[likely], side) for side in ("left", "right"))
         which, step = expand(last - first)
-        return likely[which], self.order[first[which] + step]
+        return likely[which], self.items[first[which] + step]
 
 
 class _WindowIndex:
@@ -184,9 +190,9 @@ class _WindowIndex:
 
     def __init__(self, items: _Items, scheme: cgk.Scheme) -> None:
         self.scheme, self.n_items = scheme, len(items.ids)
-        self.item, self.offset = scheme.windows(items.lengths * (items.widths == scheme.width), 1)
-        starts = (np.cumsum(items.lengths) - items.lengths)[self.item] + self.offset
-        self.tables = [_HashTable(keys) for keys in scheme.keys(items.symbols, starts)]
+        item, offset = scheme.windows(items.lengths * (items.widths == scheme.width), 1)
+        starts = (np.cumsum(items.lengths) - items.lengths)[item] + offset
+        self.tables = [_HashTable(keys, item) for keys in scheme.keys(items.symbols, starts)]
 
     def candidates(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, ...]]:
         """``(text, item, offset in the text)`` of colliding windows, in that order."""
@@ -194,8 +200,8 @@ class _WindowIndex:
         starts = (np.cumsum(lengths) - lengths)[text] + offset
         pairs = np.empty(0, np.int64)
         for table, keys in zip(self.tables, self.scheme.keys(symbols, starts)):
-            searched, indexed = table.collisions(keys)
-            pairs = np.union1d(pairs, searched * self.n_items + self.item[indexed])
+            searched, item = table.collisions(keys)
+            pairs = np.union1d(pairs, searched * self.n_items + item)
         window, item = np.divmod(pairs, self.n_items)
         return zip(text[window].tolist(), item.tolist(), offset[window].tolist())
 

@@ -63,6 +63,13 @@ def test_case_and_punctuation_hide_nothing_in_any_part_of_the_benchmark(spark, r
     assert_rows_match(report, [(1, True, 1, 0, 0), (2, True, 3, 0, 0), (3, False, 0, None, None)])
 
 
+def test_a_monotonous_item_meets_a_monotonous_text_once_per_window(spark):
+    rows = [(1, "0 " * 400_000), (2, "0 " * 2_000), (3, ("0 " * 999 + "1 ") * 4)]
+    leaks = find_leaks(documents(spark, rows), frame(spark, [(7, "0 " * 3_000)], BENCHMARK))
+    found = leaks.select("doc_id", "edit_distance", "end_word")
+    assert_rows_match(found, [(1, 0, 3_000), (3, 3, 2_999)])
+
+
 def test_odd_rows_are_each_judged_by_their_own_whole_text(spark, odd_docs):
     leaking = [odd_rows()[place][1] for place in (3, 4, 7)]
     items = [*((None, text[-190:]) for text in leaking), (1, None), (2, ""), (3, "?!"), (4, "é")]
