@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 # In scripts that are written without spaces, each character counts as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# The items of one bucket, and the offsets of a text's windows that fall into it.
+_Hit = tuple[np.ndarray, list[int]]
 
 
 @dataclass(frozen=True)
@@ -161,6 +163,20 @@ class _Items:
     lengths: np.ndarray
     widths: np.ndarray
 
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
+
+    def words(self, item: int) -> list[int]:
+        return self.symbols[self.starts[item] :][: self.lengths[item]].tolist()
+
+    def absent_words(self, items: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """How many words of each of some items a text lacks. Each of them costs an edit."""
+        which, step = expand(self.lengths[items])
+        wanted, held = self.symbols[self.starts[items[which]] + step], np.sort(text)
+        absent = held.take(held.searchsorted(wanted), mode="clip") != wanted
+        return np.bincount(which[absent], minlength=len(items))
+
 
 class _HashTable:
     """Sorted keys with their items, behind a bitmap that turns nearly all other keys away.
@@ -177,33 +193,35 @@ class _HashTable:
         self.present = np.zeros(1 << bits, bool)
         self.present[keys >> self.shift] = True
 
-    def collisions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of those keys that are stored, once with each item filed under them."""
+    def buckets(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions of those keys that are stored, and the range of ``items`` under each."""
         likely = np.flatnonzero(self.present.take((keys >> self.shift).view(np.int64)))
         first, last = (np.searchsorted(self.keys, keys[likely], side) for side in ("left", "right"))
-        which, step = expand(last - first)
-        return likely[which], self.items[first[which] + step]
+        stored = first < last
+        return likely[stored], first[stored], last[stored]
 
 
 class _WindowIndex:
     """The hash tables of all items that use one window width."""
 
     def __init__(self, items: _Items, scheme: cgk.Scheme) -> None:
-        self.scheme, self.n_items = scheme, len(items.ids)
+        self.scheme = scheme
         item, offset = scheme.windows(items.lengths * (items.widths == scheme.width), 1)
-        starts = (np.cumsum(items.lengths) - items.lengths)[item] + offset
+        starts = items.starts[item] + offset
         self.tables = [_HashTable(keys, item) for keys in scheme.keys(items.symbols, starts)]
 
-    def candidates(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """``(text, item, offset in the text)`` of colliding windows, in that order."""
+    def collisions(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, _Hit]]:
+        """Each text with each bucket that it hits. A bucket's items are not copied or paired."""
         text, offset = self.scheme.windows(lengths, self.scheme.stride)
         starts = (np.cumsum(lengths) - lengths)[text] + offset
-        pairs = np.empty(0, np.int64)
         for table, keys in zip(self.tables, self.scheme.keys(symbols, starts)):
-            searched, item = table.collisions(keys)
-            pairs = np.union1d(pairs, searched * self.n_items + item)
-        window, item = np.divmod(pairs, self.n_items)
-        return zip(text[window].tolist(), item.tolist(), offset[window].tolist())
+            windows, firsts, lasts = table.buckets(keys)
+            buckets = zip(text[windows].tolist(), firsts.tolist(), lasts.tolist())
+            offsets = defaultdict(list)
+            for bucket, place in zip(buckets, offset[windows].tolist()):
+                offsets[bucket].append(place)
+            for (owner, first, last), places in offsets.items():
+                yield owner, (table.items[first:last], places)
 
 
 def _scan(
@@ -214,29 +232,51 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     items = _Items(*shared.value)
     indexes = [_WindowIndex(items, schemes[width]) for width in set(items.widths.tolist()) - {0}]
-    item_words = np.split(items.symbols, np.cumsum(items.lengths))
+    edits = np.array([cgk.allowed_edits(length, edit_rate) for length in items.lengths])
     for batch in batches:
         for part in block_slices(batch["text"]):
             rows = batch[part]
             symbols, lengths = _words(rows["text"])
-            offsets = defaultdict(list)
+            hits = defaultdict(list)
             for index in indexes:
-                for text, item, offset in index.candidates(symbols, lengths):
-                    offsets[text, item].append(offset)
+                for text, hit in index.collisions(symbols, lengths):
+                    hits[text].append(hit)
 
             ends, found = np.cumsum(lengths), []
-            for (text, item), places in offsets.items():
+            for text in hits:
                 words = symbols[ends[text] - lengths[text] : ends[text]]
-                edits = cgk.allowed_edits(len(item_words[item]), edit_rate)
-                distance, end = _verify(item_words[item].tolist(), words, places, edits)
-                if distance <= edits:
-                    found.append((text, items.ids[item], distance, end))
+                found += [(text, *leak) for leak in _leaks(items, edits, words, hits[text])]
             if found:
                 texts, *measures = (pa.array(column, pa.int64()) for column in zip(*found))
                 documents = [rows[name].take(texts) for name in DOCUMENT]
                 yield pa.record_batch([*documents, *measures], _MATCH_COLUMNS)
 
 
+def _leaks(
+    items: _Items, edits: np.ndarray, words: np.ndarray, hits: Sequence[_Hit]
+) -> Iterator[tuple[int | None, int, int]]:
+    """``(item_id, edit_distance, end_word)`` for the items that one text collides with and holds.
+
+    Thousands of items may share a prompt, and so a bucket. Counting their absent words rules most
+    of them out at once, and never one that is within its edits.
+    """
+    possible = np.zeros(len(edits), bool)
+    for bucket, _ in hits:
+        possible[bucket] = True
+    named = np.flatnonzero(possible)
+    possible[named] = items.absent_words(named, words) <= edits[named]
+    if not possible.any():
+        return
+    offsets = defaultdict(list)
+    for bucket, places in hits:
+        for item in bucket[possible[bucket]].tolist():
+            offsets[item].append(places)
+    for item, lists in offsets.items():
+        distance, end = _verify(items.words(item), words, sorted(set().union(*lists)), edits[item])
+        if distance <= edits[item]:
+            yield items.ids[item], distance, end
+
+
 def _verify(item: list[int], words: np.ndarray, places: list[int], edits: int) -> tuple[int, int]:
     """The closest passage around any of some ascending places. No word is compared twice."""
     reach, regions = len(item) + edits, []

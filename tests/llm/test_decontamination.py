@@ -70,6 +70,15 @@ def test_a_monotonous_item_meets_a_monotonous_text_once_per_window(spark):
     assert_rows_match(found, [(1, 0, 3_000), (3, 3, 2_999)])
 
 
+def test_a_prompt_that_all_items_share_is_no_leak_by_itself(spark, rng):
+    prompt = prose(rng, 40)
+    items = [f"{prompt} {prose(rng, 20)}" for _ in range(3_000)]
+    rows = [(n, f"{prose(rng, 30)} {prompt} {prose(rng, 30)}") for n in range(200)]
+    rows += [(200, items[5]), (201, f"{prompt} {edited(rng, items[9], 2)}")]
+    leaks = find_leaks(documents(spark, rows), frame(spark, enumerate(items), BENCHMARK))
+    assert_rows_match(leaks.select("doc_id", "item_id"), [(200, 5), (201, 9)])
+
+
 def test_odd_rows_are_each_judged_by_their_own_whole_text(spark, odd_docs):
     leaking = [odd_rows()[place][1] for place in (3, 4, 7)]
     items = [*((None, text[-190:]) for text in leaking), (1, None), (2, ""), (3, "?!"), (4, "é")]
