@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.llm import classifier, decontamination, jaccard, mixing, queries, sharding
 from tallywell.llm.frames import store_result
+from tallywell.llm.stages import resume_stages
 from tallywell.session import build_session, temporary_steps
 
 SHARD_BYTES = 128 << 20
@@ -75,10 +76,15 @@ def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("--input", required=True, help="folder with the three Parquet tables")
     parser.add_argument("--output", required=True, help="new folder for the shards")
+    parser.add_argument("--work", help="folder that keeps finished stages, for a rerun to skip")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
     with temporary_steps(spark):
-        sharding.write_shards(run(spark, options.input), options.output)
+        if options.work:
+            sharded = resume_stages(spark, STAGES, options.input, options.work)
+        else:
+            sharded = run(spark, options.input)
+        sharding.write_shards(sharded, options.output)
 
 
 if __name__ == "__main__":

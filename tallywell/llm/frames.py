@@ -29,9 +29,11 @@ def store_step(df: DataFrame, path: str | None = None) -> DataFrame:
         return materialize(df, path)
 
 
-def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def store_result(
+    spark: SparkSession, build: Callable[[], DataFrame], path: str | None = None
+) -> DataFrame:
     """Store what ``build`` returns, and remove the steps that it stored on the way."""
-    path = step_path(spark)
+    path = path or step_path(spark)
     with temporary_steps(spark):
         return store_step(build(), path)
 

@@ -83,14 +83,16 @@ def test_leaks_are_the_documents_that_hold_an_item(spark, sample):
     assert_rows_match(leaks, sql_rows(holds, sample))
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, rng, tmp_path):
+@pytest.mark.parametrize("resumable", [False, True])
+def test_every_stage_of_the_pipeline_takes_effect(spark, rng, tmp_path, resumable):
     item, clean = prose(rng, 30), [prose(rng, 150) for _ in range(60)]
     dropped = [junk(rng, 150) for _ in range(20)] + [f"{prose(rng, 64)} {item} {prose(rng, 56)}"]
     dropped += clean[:5] + [edited(rng, text, 1) for text in clean[3:9]]
     rows = [(n, text, "en", "ab"[n % 2]) for n, text in enumerate(clean + dropped)]
     labels = [(n, int(n < 60)) for n in range(20, 76)]
     write_tables(tmp_path, documents(spark, rows), labels, [item])
-    corpus_pipeline.main(["--input", str(tmp_path), "--output", str(tmp_path / "shards")])
+    work = ["--work", str(tmp_path / "work")] * resumable
+    corpus_pipeline.main(["--input", str(tmp_path), "--output", str(tmp_path / "shards"), *work])
 
     shards = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert all(row.doc_id < 60 and row.text == clean[row.doc_id] for row in shards)
