@@ -67,6 +67,18 @@ def salted_lookup(
     return lookup(spread, copied, [*on, "_salt"], how).drop("_salt")
 
 
+def stored_lookup(
+    left: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup` in a stored table, with hot left keys salted unless it is broadcast.
+
+    The size of the table's files decides, so a small one costs no count of the keys.
+    """
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return (lookup if size <= limit else salted_lookup)(left, stored, on, how)
+
+
 def screen(wide: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The rows whose key is among ``keys``, and a few others, without shuffling any of them.
 

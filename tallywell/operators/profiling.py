@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallywell.functions import quoted
 from tallywell.functions.numbers import TOLERANCE, rounded_percent
 from tallywell.operators.cleaning import nan_to_null
-from tallywell.operators.joins import lookup
+from tallywell.operators.joins import lookup, stored_lookup
 from tallywell.operators.quantiles import MEDIAN, QUARTILES, frequencies, quantiles_of
 from tallywell.operators.ranking import with_rank
 from tallywell.operators.reshape import literal_rows, to_long, union_all
@@ -124,7 +124,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], column: str, reach: float = 1.
 
 
 def _with_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(counts, materialize(quantiles_of(counts, keys, QUARTILES)), keys)
+    return stored_lookup(counts, materialize(quantiles_of(counts, keys, QUARTILES)), keys)
 
 
 def histogram(df: DataFrame, layout: Mapping[str, Bins], complete: bool = False) -> DataFrame:

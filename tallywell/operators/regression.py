@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.operators.joins import lookup
+from tallywell.operators.joins import stored_lookup
 from tallywell.session import materialize
 
 # A category's level is shrunk as if it had this many more rows, all of them average.
@@ -95,7 +95,7 @@ def _fit(
 
 def _with_levels(df: DataFrame, levels: Mapping[str, DataFrame]) -> DataFrame:
     for category, table in levels.items():
-        df = lookup(df, table, [category], "left")
+        df = stored_lookup(df, table, [category], "left")
     return df
 
 

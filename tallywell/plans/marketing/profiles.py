@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallywell.functions.aggregates import earliest, sums
 from tallywell.functions.numbers import percent
 from tallywell.functions.times import utc_date
-from tallywell.operators.joins import lookup, mark_exists
+from tallywell.operators.joins import mark_exists, stored_lookup
 from tallywell.operators.ranking import with_rank
 from tallywell.operators.reshape import DIMENSION, break_down
 from tallywell.session import materialize
@@ -66,7 +66,7 @@ def with_acquisition_cost(profiles: DataFrame, costs: DataFrame) -> DataFrame:
     prices = daily_acquisitions(profiles).join(daily_spend(costs), key)
     # Only once stored is the size of the prices known before the profiles are shuffled to them.
     prices = materialize(prices.selectExpr(*key, "costs / users AS acquisition_cost"))
-    return lookup(profiles, prices, key, "left").fillna({"acquisition_cost": 0.0})
+    return stored_lookup(profiles, prices, key, "left").fillna({"acquisition_cost": 0.0})
 
 
 def paid_users(profiles: DataFrame) -> DataFrame:

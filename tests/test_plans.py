@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywell.operators import cohorts
-from tallywell.operators.joins import lookup, salted_lookup, screen
+from tallywell.operators.joins import lookup, salted_lookup, screen, stored_lookup
 from tallywell.operators.ranking import top_rows
 from tallywell.plans.app import queries as app
 from tallywell.plans.experiment import queries as experiment
@@ -17,7 +17,7 @@ from tallywell.plans.feed.activity import activity_slices
 from tallywell.plans.feed.report import recent_kpis
 from tallywell.plans.marketing import queries as marketing
 from tallywell.plans.web import geocoding, pages, vacancies
-from tallywell.session import settings
+from tallywell.session import materialize, settings
 from tallywell.sources.datasets import Datasets
 from tests.support import assert_rows_match, frame
 
@@ -66,6 +66,21 @@ def test_a_salted_lookup_spreads_identical_rows_without_adaptive_execution(spark
     assert sum(sizes) == 6400 and max(sizes) < 1600
 
 
+@pytest.mark.parametrize("limit", ["-1", "1k", "10m"])
+def test_a_stored_lookup_spreads_a_hot_key_on_both_sides_of_the_broadcast_limit(spark, limit):
+    left = materialize(spark.range(0, 6400, 1, 32).selectExpr("IF(id % 2 = 0, 0, id) AS id"))
+    fixed_plan = {
+        "spark.sql.autoBroadcastJoinThreshold": limit,
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.files.minPartitionNum": "32",
+    }
+    with settings(spark, fixed_plan), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tallywell.operators.joins.SLICE_ROWS", 100)
+        joined = stored_lookup(left, materialize(spark.range(6400)), ["id"], "left")
+        sizes = [n for _, n in joined.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert sum(sizes) == 6400 and max(sizes) < 1600
+
+
 def test_any_number_of_hot_keys_is_salted(spark):
     left = spark.range(0, 48_000, 1, 32).selectExpr("id % 1500 AS id")
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
