@@ -17,6 +17,8 @@ from tallywell.llm.frames import DOCUMENT
 
 _SPAN_SCHEMA = "doc_id bigint, text_hash bigint, span bigint, start int, end int, seen boolean"
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
+# A run-on sentence is parted before each word with the lowest hash within this many words of it.
+_PARTING_REACH = 2
 
 # The text between the cuts. The outer lambda converts the text to bytes once for all of them.
 _REMAINDER = """
@@ -36,14 +38,18 @@ class SpanRule:
     A run needs ``sentences`` sentences and ``words`` words, or ``words_alone`` words in any number
     of sentences. A sentence ends with a line, or with a word that ends in ``.``, ``!`` or ``?``
     and perhaps a closing quote or bracket. Words must be equal; the space between them need not.
+
+    A sentence of ``run_on_words`` or more could hide a whole passage. It counts as several short
+    ones, parted at places that the words there decide, and so alike wherever the passage stands.
     """
 
     sentences: int = 3
     words: int = 20
     words_alone: int = 30
+    run_on_words: int = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.words, self.words_alone) < 1:
+        if min(self.sentences, self.words, self.words_alone, self.run_on_words) < 1:
             raise ValueError(f"Invalid {self}")
 
 
@@ -53,7 +59,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     Spans are the shortest sufficient runs that start or end at each sentence; together they cover
     any longer repeated run. Earlier means in a document with a smaller id, null being the largest,
     or further up in the same one. Different texts under one id are ordered by their hash, and rows
-    with equal id and text are one document.
+    with equal id and text are one document. Spans that overlap may come as one range.
     """
     corpus = frames.id_and_text(docs).withColumns(frames.document_key())
     spans = corpus.mapInArrow(partial(_batch_spans, rule), _SPAN_SCHEMA)
@@ -96,6 +102,11 @@ def _batch_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[
         rows, hashes, starts, ends = map(np.concatenate, zip(*parts))
         seen = np.ones(len(hashes), bool)
         seen[np.unique(hashes, return_index=True)[1]] = False
+        # Overlapping spans that have lost already travel as one range.
+        opens = blocks.differs_from_previous(rows) | ~seen
+        opens[1:] |= ~seen[:-1] | (starts[1:] > ends[:-1])
+        rows, hashes, starts, seen = (column[opens] for column in (rows, hashes, starts, seen))
+        ends = ends[np.roll(opens, -1)]
         documents = {name: pc.take(batch[name], rows) for name in DOCUMENT}
         places = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
         yield pa.record_batch({**documents, "span": hashes.view(np.int64), **places, "seen": seen})
@@ -104,7 +115,7 @@ def _batch_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _spans(texts: pa.Array, part: slice, rule: SpanRule) -> tuple[np.ndarray, ...]:
     """The row, the hash and the byte range of each span of some texts, in reading order."""
     block = blocks.Block(texts[part])
-    starts, lengths, hashes = _sentences(block)
+    starts, lengths, hashes = _sentences(block, rule)
     owners, count = block.owners(starts), len(starts)
     ends = np.minimum(np.append(starts[1:], len(block.data)), block.bounds[owners + 1] - 1)
 
@@ -128,12 +139,26 @@ def _run_ends(lengths: np.ndarray, rule: SpanRule) -> np.ndarray:
     return np.minimum(np.maximum(np.arange(len(lengths)) + rule.sentences, worded), alone)
 
 
-def _sentences(block: blocks.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sentences(block: blocks.Block, rule: SpanRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first byte, the number of words and the hash of every sentence."""
     starts, ends = blocks.runs(~block.spaces())
     final = ends - 1 - np.isin(block.data[ends - 1], _CLOSERS)
     opens = np.concatenate([[True], np.isin(block.data[final], _STOPS)])
     opens[starts.searchsorted(np.flatnonzero(block.data == ord("\n")))] = True
-    firsts = np.flatnonzero(opens[:-1])
-    lengths = np.diff(firsts, append=len(starts))
-    return starts[firsts], lengths, blocks.run_hashes(block.hashes(starts, ends), firsts, lengths)
+    words, opens = block.hashes(starts, ends), opens[:-1]
+    lengths = np.diff(np.flatnonzero(opens), append=len(words))
+    run_on = np.flatnonzero(np.repeat(lengths >= rule.run_on_words, lengths))
+    opens[run_on] |= _local_minima(words[run_on], np.cumsum(opens[run_on]))
+    firsts = np.flatnonzero(opens)
+    lengths = np.diff(firsts, append=len(words))
+    return starts[firsts], lengths, blocks.run_hashes(words, firsts, lengths)
+
+
+def _local_minima(words: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+    """Which words have no neighbour with a lower hash in their own sentence."""
+    lowest = np.ones(len(words), bool)
+    for step in range(1, _PARTING_REACH + 1):
+        apart = sentences[step:] != sentences[:-step]
+        lowest[step:] &= apart | (words[step:] <= words[:-step])
+        lowest[:-step] &= apart | (words[:-step] <= words[step:])
+    return lowest

@@ -50,6 +50,21 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark, rn
     assert_rows_match(found, expected)
 
 
+def test_a_passage_is_found_in_text_without_any_sentence_ends(spark, rng):
+    def run_on(name, words):
+        return " ".join(f"{name}{place}" for place in range(words))
+
+    passage = run_on("shared", 55)
+    own = [[run_on(f"{side}{n}-", rng.randrange(1, 40)) for side in "ab"] for n in range(40)]
+    rows = [(n, f"{before} {passage} {after}") for n, (before, after) in enumerate(own)]
+    rows += [(40, run_on("clean", 500)), (41, "echo " * 300), (42, "echo " * 77)]
+    found = dict(remove_repeats(documents(spark, rows)).select("doc_id", "text").collect())
+    assert [found[n] for n in (0, 40, 41, 42)] == [rows[0][1], rows[40][1], "echo ", ""]
+    for n, (before, after) in enumerate(own[1:], 1):
+        assert found[n].startswith(before) and found[n].endswith(after)
+        assert found[n].count("shared") < 15
+
+
 def test_odd_rows_stay_as_they_are_and_later_copies_become_empty(odd_docs):
     copies = odd_docs.filter("doc_id = 4").replace({4: None}, subset="doc_id")
     found = remove_repeats(odd_docs.union(copies))
