@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywell.llm import blocks, frames
 from tallywell.llm.frames import DOCUMENT
+from tallywell.operators.joins import salted_lookup
 
 _SPAN_SCHEMA = "doc_id bigint, text_hash bigint, span bigint, start int, end int, seen boolean"
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
@@ -85,7 +86,8 @@ def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     cuts = frames.store_step(repeated_spans(docs, rule).groupBy(*DOCUMENT).agg(ranges))
     rows = frames.set_aside(docs, **frames.document_key(), text=F.col("text").cast("string"))
     remainder = F.when(F.isnull("cuts"), F.col("text")).otherwise(F.expr(_REMAINDER))
-    rows = frames.attach(rows, cuts, DOCUMENT, "left", array="cuts").withColumn("rest", remainder)
+    # The cuts grow with the corpus, so they are never broadcast and one plan serves every size.
+    rows = salted_lookup(rows, cuts.hint("merge"), DOCUMENT, "left").withColumn("rest", remainder)
     removed = F.coalesce(F.octet_length("text") - F.octet_length("rest"), F.lit(0))
     return frames.restored(rows, docs, text=F.col("rest"), removed_bytes=removed.cast("bigint"))
 
