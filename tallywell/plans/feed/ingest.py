@@ -6,10 +6,13 @@ that they need, and since files are in time order, the alert job skips most of e
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.times import utc_date
+from tallywell.functions.aggregates import sums
+from tallywell.functions.times import period_number, utc_date
 from tallywell.operators.reshape import union_all
 from tallywell.plans.feed import LOGS
 from tallywell.session import settings
@@ -18,6 +21,9 @@ from tallywell.sources.schemas import SCHEMAS
 from tallywell.sources.store import Store
 from tallywell.sources.tables import Table
 
+# About how many rows one task of the inventory holds in memory to tell repeats from distinct rows.
+ROWS_PER_TASK = 500_000
+
 # Spark's default type for times has no statistics by which a reader could skip rows.
 _UTC_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -50,11 +56,30 @@ def inventory(store: Store) -> DataFrame:
 
 
 def _inventory(name: str, log: DataFrame) -> DataFrame:
-    return log.groupBy(F.lit(name).alias("table_name"), LOG_DATE).agg(
+    delivered = log.groupBy(LOG_DATE, "delivery").agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(F.struct(*SCHEMAS[name])).alias("distinct_rows"),
-        F.count_distinct("user_id").alias("users"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-        F.count_distinct("delivery").cast("int").alias("deliveries"),
     )
+    figures = union_all([delivered, _distinct_counts(log.drop("delivery"))])
+    return figures.groupBy(F.lit(name).alias("table_name"), LOG_DATE).agg(
+        *sums(["row_count", "distinct_rows", "users"]),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.count("delivery").cast("int").alias("deliveries"),
+    )
+
+
+def _distinct_counts(log: DataFrame) -> DataFrame:
+    """Exact distinct rows and users per day. A longer log takes more tasks, not larger ones.
+
+    Nearly all rows differ, so they are shuffled before they are grouped: otherwise each reading
+    task would hold all that it reads. Shuffling by user and hour spreads a very busy user too.
+    """
+    tasks = log.count() // ROWS_PER_TASK + 1
+    hourly = log.withColumn("_hour", period_number("time", timedelta(hours=1)))
+    rows = hourly.repartition(tasks, "user_id", "_hour").distinct()
+    hours = rows.groupBy(LOG_DATE, "user_id", "_hour").agg(F.count("*").alias("distinct_rows"))
+    user_days = hours.repartition(tasks, LOG_DATE, "user_id").groupBy(LOG_DATE, "user_id")
+    days = user_days.agg(*sums(["distinct_rows"])).groupBy(LOG_DATE)
+    return days.agg(*sums(["distinct_rows"]), F.count("user_id").alias("users"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywell.operators.reshape import literal_rows
 from tallywell.sources import files
@@ -14,6 +15,9 @@ from tallywell.sources.schemas import Schema, ddl
 
 Revision = tuple[DataFrame, Collection[Any]]
 
+# About how many rows one task sorts and writes for a table with ``sort_by``.
+ROWS_PER_SORT = 1_000_000
+
 
 def partition_values(df: DataFrame, column: str) -> list[Any]:
     """Sorted distinct values of a column with few of them: days, months or hash buckets."""
@@ -53,8 +57,7 @@ class Table:
         """Replace each partition that ``rows`` reach, and empty the other listed ``partitions``."""
         listed_files = f"{self._folders(partitions)}/*.parquet"
         before = files.matches(self.spark, listed_files)
-        # Rebalancing gives a small partition one file and splits a large one among tasks.
-        rows = rows.select(*self.schema).hint("rebalance", *self.partition_by)
+        rows = self._spread(rows.select(*self.schema))
         rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
@@ -103,6 +106,15 @@ class Table:
     def _published_note(self) -> str:
         return f"{self.path}.staged/published.json"
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        if not self.sort_by:
+            # Rebalancing gives a small partition one file and splits a large one among tasks.
+            return rows.hint("rebalance", *self.partition_by)
+        # If rows arrive in order, one task reads a whole partition, which rebalancing can't split.
+        # Ranges can, and the hash parts rows that tie.
+        tasks, tiebreak = rows.count() // ROWS_PER_SORT + 1, F.xxhash64(*self.schema)
+        return rows.repartitionByRange(tasks, *self.partition_by, *self.sort_by, tiebreak)
+
     def _publish(self, staged: dict[str, Any]) -> None:
         rows = self.spark.read.schema(ddl(self.schema)).parquet(self._staged_rows)
         self.replace(rows, staged["partitions"])

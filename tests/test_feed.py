@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.times import utc_date
 from tallywell.plans.feed import LOGS, activity, alerts, audience, messenger, queries
-from tallywell.plans.feed.ingest import ingest, run_ingest
+from tallywell.plans.feed.ingest import ingest, inventory, run_ingest
 from tallywell.plans.feed.mart import ActivityMart, run_daily_load
 from tallywell.plans.feed.metrics import combined_actions, logged_intervals
 from tallywell.plans.feed.outages import alerts_until, run_outage_alerts
@@ -123,6 +123,42 @@ def test_an_ingest_touches_only_its_days_and_survives_a_stop(spark, store, monke
     assert_rows_match(stored, early.union(late).collect())
 
 
+def test_the_inventory_counts_repeats_and_users_once_across_hours_and_deliveries(spark, store):
+    morning, evening = "2025-04-01 00:00", "2025-04-01 23:59:59"
+    repeated = [(1, morning, None), (None, morning, "a")]
+    undated = frame(spark, [(1, 2, None)] * 2, "message_actions")
+    assert inventory(store).count() == 0
+    ingest(store, 1, views(spark, *repeated, *repeated, (1, evening, "a")), undated)
+    ingest(store, 2, views(spark, *repeated, (1, evening, "A"), (2, evening, "a")), messages(spark))
+    expected = [
+        ("feed_actions", day("2025-04-01"), 9, 5, 2, at(morning), at(evening), 2),
+        ("message_actions", None, 2, 1, 1, None, None, 1),
+    ]
+    assert_rows_match(inventory(store), expected)
+
+
+def groups_per_task(df):
+    """For each aggregation of a plan that has run, the mean number of groups that a task held."""
+    pending = [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("Aggregate"):
+            yield node.metrics().apply("numOutputRows").value() / node.execute().getNumPartitions()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+
+
+@pytest.mark.parametrize(("rows", "users"), [(1000, 1000), (4000, 4000), (4000, 1)])
+def test_the_tasks_of_the_inventory_do_not_grow_with_a_log(spark, store, monkeypatch, rows, users):
+    monkeypatch.setattr("tallywell.plans.feed.ingest.ROWS_PER_TASK", 500)
+    sent = [(n % users, 0, at("2025-04-01") + timedelta(seconds=20 * n)) for n in range(rows)]
+    seen = [{"user_id": user, "time": time} for user, _, time in sent]
+    ingest(store, 1, frame(spark, seen, "feed_actions"), frame(spark, sent, "message_actions"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = inventory(store)
+        assert [(row.distinct_rows, row.users) for row in result.collect()] == [(rows, users)] * 2
+        assert max(groups_per_task(result)) <= 500
+
+
 def test_scheduled_jobs_read_only_their_days_of_an_ingested_log(spark, store, odd):
     run_ingest(Datasets(spark, odd), store, 1)
     inputs, since = Datasets(spark, store.root), day("2025-04-08")

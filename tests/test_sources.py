@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,19 @@ def test_replace_touches_only_reached_and_listed_partitions(spark, table):
     assert_rows_match(table.read(), [(1, 10), (4, 40)])
 
 
+@pytest.mark.parametrize("ties", [1, 4000])
+def test_a_large_partition_is_sorted_in_pieces_of_bounded_size(spark, store, monkeypatch, ties):
+    monkeypatch.setattr("tallywell.sources.tables.ROWS_PER_SORT", 500)
+    schema = {"part": "int", "n": "bigint", "id": "bigint"}
+    table = store.table("sorted", schema, "part", sort_by=["n"])
+    rows = spark.range(4000, 0, -1, 1).selectExpr("int(id % 2) part", f"id DIV {ties} n", "id")
+    table.replace(rows)
+    pieces = [pq.read_table(file)["n"].to_pylist() for file in Path(table.path).glob("*/*.parquet")]
+    assert max(map(len, pieces)) < 1000
+    assert all(piece == sorted(piece) for piece in pieces)
+    assert_rows_match(table.read(), rows.collect())
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, [(1, 1)], ROWS))
     failing = spark.range(0, 4, 1, 4).selectExpr("1 AS part", "int(1 / (id - 3)) AS n")
