Deduplicate the logs once in app_behaviour_study

Symptom: The study scanned the raw events four times and the installs five times, deduplicated the events twice and the installs four times, and numbered the flow nodes twice.
Evidence: On 1.36 million events it read 14,636,660 rows and shuffled 465 MB through 56 exchanges in 84 stages, for 56 CPU seconds; the duplicate report alone repeated a 57 MB shuffle.
Fix: distinct_events keeps each row's number of copies in a new _copies column, and one tally per user feeds the duplicate report, the null profile and the export's search for busy users; installs and flow nodes are computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 742 s, shuffle 5.49 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.59 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 3158 -> 2418 s, shuffle 35.95 -> 29.18 GB, spill 0.00 -> 0.00 GB, read 25.34 -> 21.45 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 696 -> 696 MB; with hot keys, at 1 GB of input CPU 1101 -> 766 s, shuffle 4.98 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.24 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions import quoted
+from tallywell.functions.aggregates import sums
 from tallywell.functions.numbers import TOLERANCE, rounded_percent
 from tallywell.operators.cleaning import nan_to_null
 from tallywell.operators.joins import lookup, stored_lookup
@@ -17,6 +18,8 @@ from tallywell.operators.ranking import with_rank
 from tallywell.operators.reshape import literal_rows, to_long, union_all
 from tallywell.session import materialize
 
+COPIES = "_copies"
+
 
 class Bins(NamedTuple):
     """Equal-width bins. Without bounds they span the values."""
@@ -26,19 +29,25 @@ class Bins(NamedTuple):
     high: float | None = None
 
 
-def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Type and number of missing values (null or NaN) of every column of the named tables."""
-    counts = union_all(_null_counts(name, df) for name, df in tables.items())
+def null_profile(
+    tables: Mapping[str, DataFrame], complete_rows: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Type and number of missing values (null or NaN) of every column of the named tables.
+
+    Rows that are known to miss nothing can be left out of a table and counted in ``complete_rows``.
+    """
+    left_out = complete_rows or {}
+    counts = union_all(_null_counts(name, df, left_out.get(name, 0)) for name, df in tables.items())
     share = rounded_percent("null_rows", F.expr("null_rows + filled_rows"), 1)
     return counts.withColumn("null_pct", share)
 
 
-def _null_counts(table: str, df: DataFrame) -> DataFrame:
+def _null_counts(table: str, df: DataFrame, complete_rows: int) -> DataFrame:
     entries = [
         F.struct(
             F.lit(name),
             F.lit(kind),
-            F.expr(f"count({quoted(name)})"),
+            F.expr(f"count({quoted(name)})") + complete_rows,
             F.expr(f"count(*) - count({quoted(name)})"),
         )
         for name, kind in df.dtypes
@@ -49,20 +58,37 @@ def _null_counts(table: str, df: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: how many rows are surplus copies, and the percent that removing them costs."""
-    counts = union_all(_copy_counts(name, df) for name, df in tables.items())
+def count_copies(df: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``COPIES``."""
+    return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(COPIES))
+
+
+def tally_copies(counted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group of a table made by :func:`count_copies`: all rows, distinct rows, most copies."""
+    return counted.groupBy(*keys).agg(
+        F.sum(COPIES).alias("total_rows"),
+        F.count("*").alias("distinct_rows"),
+        F.max(COPIES).alias("max_copies"),
+    )
+
+
+def duplicate_report(tables: Mapping[str, DataFrame], tallied: bool = False) -> DataFrame:
+    """Per table: how many rows are surplus copies, and the percent that removing them costs.
+
+    With ``tallied``, each table is given as a result of :func:`tally_copies`, by any keys.
+    """
+    if not tallied:
+        tables = {name: tally_copies(count_copies(df)) for name, df in tables.items()}
+    counts = union_all(_copy_counts(name, tallies) for name, tallies in tables.items())
     return counts.withColumn("loss_pct", rounded_percent("surplus_rows", "total_rows", 2))
 
 
-def _copy_counts(table: str, df: DataFrame) -> DataFrame:
-    copies = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
-    return copies.select(
+def _copy_counts(table: str, tallies: DataFrame) -> DataFrame:
+    return tallies.select(
         F.lit(table).alias("table_name"),
-        F.expr("coalesce(sum(_copies), 0) AS total_rows"),
-        F.expr("count(*) AS distinct_rows"),
-        F.expr("coalesce(sum(_copies - 1), 0) AS surplus_rows"),
-        F.expr("coalesce(max(_copies), 0) AS max_copies"),
+        *sums(["total_rows", "distinct_rows"]),
+        F.expr("coalesce(sum(total_rows - distinct_rows), 0) AS surplus_rows"),
+        F.expr("coalesce(max(max_copies), 0) AS max_copies"),
     )
 
 

@@ -62,12 +62,14 @@ class AppLog:
         events = valid_events(inputs.read("mobile_events")).distinct()
         return cls.of(events, inputs.read("mobile_sources"))
 
-    def rows(self, raw: DataFrame | None = None) -> DataFrame:
+    def rows(self, raw: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
         """The log as one table, with each event's source, date and time of day.
 
         If the events aren't stored, pass the ``raw`` log: its busy users are cheaper to find.
+        If the ``count`` of every user's events is at hand, pass those ``counts`` instead.
         """
-        return salted_lookup(self.events, self.installs, ["user_id"], census=raw).select(
+        joined = salted_lookup(self.events, self.installs, ["user_id"], census=raw, counts=counts)
+        return joined.select(
             "user_id",
             "source",
             "event_time",

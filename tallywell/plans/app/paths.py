@@ -61,9 +61,15 @@ def flow_nodes(transitions: DataFrame) -> DataFrame:
     return numbered.select("node_id", *nodes.columns)
 
 
-def flow_edges(transitions: DataFrame, threshold: int = RARE_TRANSITIONS) -> DataFrame:
-    """Transitions between nodes made over ``threshold`` times, with their share of those shown."""
-    nodes = flow_nodes(transitions)
+def flow_edges(
+    transitions: DataFrame, threshold: int = RARE_TRANSITIONS, nodes: DataFrame | None = None
+) -> DataFrame:
+    """Transitions between nodes made over ``threshold`` times, with their share of those shown.
+
+    Pass the ``nodes`` of :func:`flow_nodes` if they are already numbered.
+    """
+    if nodes is None:
+        nodes = flow_nodes(transitions)
     edges = transitions.filter(F.col("transitions") > threshold)
     for end, step in (("source", "step"), ("target", "step - 1")):
         key = ["step", f"{end}_event"]

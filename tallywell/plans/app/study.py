@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from tallywell.operators.profiling import duplicate_report, null_profile
+from tallywell.operators.profiling import count_copies, duplicate_report, null_profile, tally_copies
 from tallywell.plans.app import behaviour, events, paths, sessions
+from tallywell.session import materialize
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.store import Store
 
@@ -16,16 +19,20 @@ def run_behaviour_study(inputs: Datasets, store: Store) -> DataFrame:
     """Write the study's tables, and return how each action relates to viewing contacts."""
     raw = {name: inputs.read(name) for name in ("mobile_events", "mobile_sources")}
     valid = events.valid_events(raw["mobile_events"])
-    distinct = store.save_all(
+    distinct, invalid = store.save_all(
         {
-            "distinct_events": valid.distinct,
+            "distinct_events": lambda: count_copies(valid),
             "invalid_events": lambda: events.invalid_events(raw["mobile_events"]),
-            "null_profile": lambda: null_profile(raw),
-            "duplicate_report": lambda: duplicate_report({"valid_events": valid}),
         }
-    )["distinct_events"]
+    ).values()
+    # One tally serves the quality reports and shows the export which users are busy.
+    tallies = materialize(tally_copies(distinct, ["user_id"]))
+    _report_quality(store, raw, invalid, tallies)
+
     log = events.AppLog.of(distinct, raw["mobile_sources"])
-    store.export_csv("events_csv", log.rows(), EXPORTED_COLUMNS)
+    log = replace(log, installs=materialize(log.installs))
+    counts = tallies.selectExpr("user_id", "distinct_rows AS count")
+    store.export_csv("events_csv", log.rows(counts=counts), EXPORTED_COLUMNS)
 
     actions, visits, transitions = store.save_all(
         {
@@ -34,13 +41,24 @@ def run_behaviour_study(inputs: Datasets, store: Store) -> DataFrame:
             "transitions": lambda: paths.opening_transitions(paths.path_steps(log)),
         }
     ).values()
+    nodes = store.save("flow_nodes", paths.flow_nodes(transitions))
     return store.save_all(
         {
             "action_report": lambda: behaviour.action_report(actions),
             "session_stats": lambda: sessions.session_stats(visits),
-            "flow_nodes": lambda: paths.flow_nodes(transitions),
-            "flow_edges": lambda: paths.flow_edges(transitions),
+            "flow_edges": lambda: paths.flow_edges(transitions, nodes=nodes),
             "scenario_funnels": lambda: behaviour.scenario_funnels(actions),
             "segment_tests": lambda: behaviour.segment_tests(actions),
         }
     )["action_report"]
+
+
+def _report_quality(
+    store: Store, raw: dict[str, DataFrame], invalid: DataFrame, tallies: DataFrame
+) -> None:
+    """Write the duplicate report and the null profile without reading the raw events again."""
+    duplicates = duplicate_report({"valid_events": tallies}, tallied=True)
+    valid_rows = store.save("duplicate_report", duplicates).first()["total_rows"]
+    # A valid event has all of its columns, so every null is in an invalid one.
+    suspects = {**raw, "mobile_events": invalid.drop("status")}
+    store.save("null_profile", null_profile(suspects, {"mobile_events": valid_rows}))

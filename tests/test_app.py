@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallywell.operators import joins
+from tallywell.operators.profiling import duplicate_report, null_profile
 from tallywell.plans.app import behaviour, paths, propensity, queries
 from tallywell.plans.app.events import CONTACTS, AppLog, invalid_events, valid_events
 from tallywell.plans.app.study import run_behaviour_study
 from tallywell.sources.datasets import Datasets
 from tallywell.sources.delimited import read_delimited
 from tests.brute_force import with_normal_verdict
-from tests.support import assert_rows_match, expected_rows, frame, write_dataset
+from tests.support import assert_rows_match, expected_rows, frame, metered, write_dataset
 
 
 def test_double_taps_collapse_but_kinds_of_search_stay(spark):
@@ -81,3 +84,39 @@ def test_the_study_writes_every_table(spark, store, odd):
     schema = {"user_id": "string", "source": "string", "event_name": "string", "event_date": "date"}
     exported = [row[:2] + row[3:5] for row in expected_rows("app_events_prepared", odd)]
     assert_rows_match(read_delimited(spark, store.path("events_csv"), schema), exported)
+
+
+def test_the_study_reuses_its_steps_instead_of_rereading_the_logs(spark, store, odd, monkeypatch):
+    raw = {name: Datasets(spark, odd).read(name) for name in ("mobile_events", "mobile_sources")}
+    logs, reads = zip(*map(metered, raw.values()))
+    monkeypatch.setattr(paths, "flow_nodes", Mock(wraps=paths.flow_nodes))
+    run_behaviour_study(Mock(read=dict(zip(raw, logs)).get), store)
+    assert [read.value / log.count() for read, log in zip(reads, raw.values())] == [2, 2]
+    assert paths.flow_nodes.call_count == 1
+
+    valid = {"valid_events": valid_events(raw["mobile_events"])}
+    assert_rows_match(store.load("duplicate_report"), duplicate_report(valid).collect())
+    assert_rows_match(store.load("null_profile"), null_profile(raw).collect())
+
+
+def test_the_study_reports_on_a_log_without_valid_events(spark, store, tmp_path):
+    write_dataset(tmp_path, "mobile_events", [(None, "map", None)] * 2 + [("", None, "u")] * 2)
+    write_dataset(tmp_path, "mobile_sources", [])
+    assert run_behaviour_study(Datasets(spark, str(tmp_path)), store).isEmpty()
+    assert_rows_match(store.load("duplicate_report"), [("valid_events", 0, 0, 0, 0, None)])
+    missing = store.load("null_profile").drop("column_name", "data_type")
+    expected = [("mobile_events", 2, 2, 50.0)] * 3 + [("mobile_sources", 0, 0, None)] * 2
+    assert_rows_match(missing, expected)
+
+
+def test_the_export_salts_busy_users_with_or_without_installs(spark, store, tmp_path, monkeypatch):
+    taps = {"busy": 9, "unknown": 9, "quiet": 1}
+    rows = [(f"2025-05-05 10:00:0{n}", "map", user) for user in taps for n in range(taps[user])]
+    write_dataset(tmp_path, "mobile_events", rows * 4)
+    write_dataset(tmp_path, "mobile_sources", [("busy", "a"), ("busy", None), ("quiet", "a")] * 2)
+    monkeypatch.setattr(joins, "SLICE_ROWS", 3)
+    monkeypatch.setattr(joins, "materialize", Mock(wraps=joins.materialize))
+    run_behaviour_study(Datasets(spark, str(tmp_path)), store)
+    assert_rows_match(joins.materialize.call_args_list[0].args[0], [("busy", 3), ("unknown", 3)])
+    exported = read_delimited(spark, store.path("events_csv"), {"user_id": "string"})
+    assert_rows_match(exported, [("busy",)] * 18 + [("quiet",)])
