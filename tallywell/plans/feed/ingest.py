Read each delivery and stored log twice in event_log_ingest

Symptom: A large delivery was read three times (count, range sample, write), and the inventory read each stored log three times.
Evidence: On 8.3 million log rows it read 88,970,459 rows in 20 scans and 43 stages; the range samples decoded and hashed every column, and the inventory counted rows that its figures per folder already add up.
Fix: One count by day and hour gives both the number of write tasks and their bounds, so nothing is sampled, and the inventory sizes its tasks from its figures per folder.
Effect: at 1 GB of input CPU 917 -> 671 s, shuffle 3.73 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.81 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4503 -> 3331 s, shuffle 22.96 -> 23.36 GB, spill 8.45 -> 8.74 GB, read 35.13 -> 22.53 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 1040 -> 973 MB; with hot keys, at 1 GB of input CPU 1114 -> 771 s, shuffle 3.66 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 3.73 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -61,7 +61,10 @@ def _inventory(name: str, log: DataFrame) -> DataFrame:
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )
-    figures = union_all([delivered, _distinct_counts(log.drop("delivery"))])
+    # One row per folder of the log. Fetching these now spares a pass just to learn its length.
+    folders = delivered.toArrow()
+    distinct = _distinct_counts(log.drop("delivery"), sum(folders["row_count"].to_pylist()))
+    figures = union_all([log.sparkSession.createDataFrame(folders, delivered.schema), distinct])
     return figures.groupBy(F.lit(name).alias("table_name"), LOG_DATE).agg(
         *sums(["row_count", "distinct_rows", "users"]),
         F.min("first_time").alias("first_time"),
@@ -70,13 +73,13 @@ def _inventory(name: str, log: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_counts(log: DataFrame) -> DataFrame:
+def _distinct_counts(log: DataFrame, row_count: int) -> DataFrame:
     """Exact distinct rows and users per day. A longer log takes more tasks, not larger ones.
 
     Nearly all rows differ, so they are shuffled before they are grouped: otherwise each reading
     task would hold all that it reads. Shuffling by user and hour spreads a very busy user too.
     """
-    tasks = log.count() // ROWS_PER_TASK + 1
+    tasks = row_count // ROWS_PER_TASK + 1
     hourly = log.withColumn("_hour", period_number("time", timedelta(hours=1)))
     rows = hourly.repartition(tasks, "user_id", "_hour").distinct()
     hours = rows.groupBy(LOG_DATE, "user_id", "_hour").agg(F.count("*").alias("distinct_rows"))

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywell.functions import ColumnOrName
+from tallywell.functions.times import period_number
 from tallywell.operators.reshape import literal_rows
 from tallywell.sources import files
 from tallywell.sources.schemas import Schema, ddl
@@ -24,6 +28,34 @@ def partition_values(df: DataFrame, column: str) -> list[Any]:
     return sorted(row[0] for row in df.select(column).dropna().distinct().collect())
 
 
+def _even_ranges(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut rows into tasks of equal size, in the order of keys with few values, such as hours.
+
+    One count per key gives both the number of tasks and their bounds, for which
+    ``repartitionByRange`` would read the rows once more. Where a key spans several tasks, a hash
+    parts its rows.
+    """
+    sizes = _key_sizes(rows, keys)
+    *starts, total = accumulate(sizes.values(), initial=0)
+    tasks = total // ROWS_PER_SORT + 1
+    if tasks == 1:
+        return rows.repartition(1)
+    bounds = zip(sizes, starts, sizes.values())
+    spans = literal_rows(rows.sparkSession, bounds, "_key bigint, _start bigint, _size bigint")
+    placed = rows.join(F.broadcast(spans), F.xxhash64(*keys) == F.col("_key"), "left")
+    position = F.col("_start") + F.pmod(F.xxhash64(*rows.columns), "_size")
+    task = (position * tasks / total).cast("int").alias("_task")
+    return placed.select(*rows.columns, task).repartitionById(tasks, "_task").drop("_task")
+
+
+def _key_sizes(rows: DataFrame, keys: Sequence[ColumnOrName]) -> dict[int, int]:
+    """The number of rows under each key's hash, in the order of the keys."""
+    names = [f"key_{place}" for place in range(len(keys))]
+    counts = rows.groupBy(*keys).count().toDF(*names, "size").withColumn("hash", F.xxhash64(*names))
+    ordered = counts.toArrow().sort_by([(name, "ascending") for name in names])
+    return dict(zip(ordered["hash"].to_pylist(), ordered["size"].to_pylist()))
+
+
 @dataclass(frozen=True)
 class Table:
     """A partitioned Parquet table that is created by its first write.
@@ -111,9 +143,11 @@ class Table:
             # Rebalancing gives a small partition one file and splits a large one among tasks.
             return rows.hint("rebalance", *self.partition_by)
         # If rows arrive in order, one task reads a whole partition, which rebalancing can't split.
-        # Ranges can, and the hash parts rows that tie.
-        tasks, tiebreak = rows.count() // ROWS_PER_SORT + 1, F.xxhash64(*self.schema)
-        return rows.repartitionByRange(tasks, *self.partition_by, *self.sort_by, tiebreak)
+        # Ranges can. Those of a table in time order hold consecutive hours.
+        keys, leading = list(self.partition_by), self.sort_by[0]
+        if self.schema[leading] == "timestamp":
+            keys.append(period_number(leading, timedelta(hours=1)))
+        return _even_ranges(rows, keys)
 
     def _publish(self, staged: dict[str, Any]) -> None:
         rows = self.spark.read.schema(ddl(self.schema)).parquet(self._staged_rows)

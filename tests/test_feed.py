@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallywell.functions.times import utc_date
 from tallywell.plans.feed import LOGS, activity, alerts, audience, messenger, queries
-from tallywell.plans.feed.ingest import ingest, inventory, run_ingest
+from tallywell.plans.feed.ingest import ingest, inventory, run_ingest, stored_log
 from tallywell.plans.feed.mart import ActivityMart, run_daily_load
 from tallywell.plans.feed.metrics import combined_actions, logged_intervals
 from tallywell.plans.feed.outages import alerts_until, run_outage_alerts
@@ -27,6 +28,7 @@ from tests.support import (
     day,
     expected_rows,
     frame,
+    metered,
     run_sql,
     stopping_after,
     write_dataset,
@@ -137,6 +139,43 @@ def test_the_inventory_counts_repeats_and_users_once_across_hours_and_deliveries
     assert_rows_match(inventory(store), expected)
 
 
+def test_a_delivery_and_a_stored_log_are_each_read_twice(spark, store, monkeypatch):
+    monkeypatch.setattr("tallywell.sources.tables.ROWS_PER_SORT", 10)
+    feed, reads = metered(views(spark, *((n, f"2025-04-01 {n:02}:00", "a") for n in range(24))))
+    ingest(store, 1, feed, messages(spark))
+    assert reads.value == 2 * 24
+
+    stored, reads = metered(stored_log(store, "feed_actions").read())
+    logs = iter([stored, stored_log(store, "message_actions").read()])
+    monkeypatch.setattr(Table, "read", lambda _: next(logs))
+    assert [row[2:5] for row in inventory(store).collect()] == [(24, 24, 24)]
+    assert reads.value == 2 * 24
+
+
+def test_a_large_day_is_cut_into_even_files_of_consecutive_hours(spark, store, monkeypatch):
+    monkeypatch.setattr("tallywell.sources.tables.ROWS_PER_SORT", 500)
+    steady = [(1, n, f"2025-04-01 {n % 24:02}:00") for n in range(1200)]
+    burst = [(1, n, "2025-04-01 12:00") for n in range(2000)]
+    ingest(store, 1, views(spark), messages(spark, *steady, *burst))
+    files = Path(store.root).glob("message_actions.parquet/*/*/*.parquet")
+    pieces = sorted(pq.read_table(file)["time"].to_pylist() for file in files)
+    times = [time for piece in pieces for time in piece]
+    assert len(pieces) == 7 and max(map(len, pieces)) < 550
+    assert len(times) == 3200 and times == sorted(times)
+
+
+def test_a_delivery_cut_into_tasks_keeps_nulls_repeats_and_stray_times(spark, store, monkeypatch):
+    monkeypatch.setattr("tallywell.sources.tables.ROWS_PER_SORT", 5)
+    seconds = [None, -1, 0, 1_743_465_600, 1_743_465_600_000]
+    rows = [(user, None, second) for second in seconds for user in (1, 1, None)]
+    sent = frame(spark, rows, "user_id bigint, receiver_id bigint, time bigint")
+    ingest(store, 1, views(spark), sent.withColumn("time", F.timestamp_seconds("time")))
+    stored = Datasets(spark, store.root).read("message_actions")
+    assert_rows_match(stored.withColumn("time", F.unix_seconds("time")), rows)
+    found = inventory(store).select(F.unix_seconds("last_time"), "row_count", "distinct_rows")
+    assert_rows_match(found, [(second, 3, 2) for second in seconds])
+
+
 def groups_per_task(df):
     """For each aggregation of a plan that has run, the mean number of groups that a task held."""
     pending = [df._jdf.queryExecution().executedPlan()]
