@@ -85,8 +85,9 @@ class ActivityMart:
         rows are kept under their number: later loads see them, and a replay doesn't double them.
         Returns the whole mart with an ``outcome`` of inserted, updated or unchanged.
         """
-        for name, rows in zip(LOGS, (feed, messages)):
-            self._late_rows(name).replace(rows.withColumn("delivery", F.lit(delivery)))
+        feed, messages = (
+            self._keep_late(name, delivery, rows) for name, rows in zip(LOGS, (feed, messages))
+        )
         reach = range(ATTRIBUTE_MEMORY_DAYS + 1)
         days = sorted({*_days_of(messages), *(d + n * DAY for d in _days_of(feed) for n in reach)})
 
@@ -109,6 +110,15 @@ class ActivityMart:
     def _late_rows(self, name: str) -> Table:
         return self.store.table(f"late_{name}", {**SCHEMAS[name], "delivery": "int"}, "delivery")
 
+    def _keep_late(self, name: str, delivery: int, rows: DataFrame) -> DataFrame:
+        """Store late rows and return them as stored, so that their source is read only once."""
+        table = self._late_rows(name)
+        earlier = set(table.read([delivery]).inputFiles())
+        table.replace(rows.withColumn("delivery", F.lit(delivery)))
+        stored = table.read([delivery]).drop("delivery")
+        # Without rows nothing is written, and what lies under the number is from an earlier call.
+        return stored.limit(0) if set(stored.inputFiles()) == earlier else stored
+
     def _with_late_rows(self) -> list[DataFrame]:
         return [
             log.unionByName(self._late_rows(name).read().drop("delivery"))

@@ -264,6 +264,30 @@ def test_late_rows_correct_only_the_days_they_affect(spark, store):
     assert_rows_match(mart.table.read().select(shown[:-1]), [row[:-1] for row in expected])
 
 
+def test_a_late_delivery_is_read_once_with_its_nulls_and_repeats(spark, store):
+    mart = ActivityMart(views(spark, (1, "2025-03-24", "a")), messages(spark), store)
+    seen = views(spark, *[(None, "2025-03-25 23:59:59", "b")] * 2)
+    sent = frame(spark, [*[(1, None, at("2025-03-24"))] * 2, (1, 2, None)], "message_actions")
+    late, reads = zip(*map(metered, (seen, sent)))
+    merged = mart.merge_late(1, *late)
+    expected = [
+        (day("2025-03-24"), "os", "a", 1, 0, 0, 2, 0, 1, "inserted"),
+        (day("2025-03-25"), "os", "b", 2, 0, 0, 0, 0, 0, "inserted"),
+    ]
+    assert_rows_match(merged, expected)
+    assert [read.value for read in reads] == [2, 3]
+
+
+def test_an_empty_late_delivery_reloads_no_day_even_under_a_used_number(spark, store):
+    mart = ActivityMart(views(spark), messages(spark), store)
+    mart.merge_late(1, views(spark, (1, "2025-03-25", "a")), messages(spark))
+    loaded = data_files(mart.table.path)
+    for delivery in (1, 2):
+        merged = mart.merge_late(delivery, views(spark), messages(spark))
+        assert_rows_match(merged.select("views", "outcome"), [(1, "unchanged")])
+    assert data_files(mart.table.path) == loaded
+
+
 def test_a_rerun_of_the_report_leaves_one_digest(spark, store, tmp_path):
     write_dataset(tmp_path, "feed_actions", [(1, at("2025-04-15"), "like", 0, 20, "a", "ads")])
     write_dataset(tmp_path, "message_actions", [])
