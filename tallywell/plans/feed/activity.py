@@ -77,10 +77,19 @@ def _activity_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _described_days(rows: DataFrame) -> DataFrame:
     """The measures per day and user, with the sets of attributes that hold on that day."""
-    sightings = rows.groupBy("user_id", "event_date", "from_feed", *ATTRIBUTES).agg(*sums(MEASURES))
-    calendar = Window.partitionBy("user_id").orderBy(F.unix_date("event_date"))
+    day = F.unix_date("event_date").alias("day")
+    sightings = rows.groupBy("user_id", day, "from_feed", *ATTRIBUTES).agg(*sums(MEASURES))
+    # One sort gives a day's sums and its attributes. Grouping by day first would sort twice more.
+    calendar = Window.partitionBy("user_id").orderBy("day")
+    same_day = calendar.rangeBetween(0, 0)
     remembered = calendar.rangeBetween(-ATTRIBUTE_MEMORY_DAYS, 0)
-    seen = F.collect_list(F.when(F.col("from_feed"), F.struct(*ATTRIBUTES))).alias("seen")
-    days = sightings.repartition("user_id").groupBy("user_id", "event_date")
-    descriptions = F.array_distinct(F.flatten(F.collect_list("seen").over(remembered)))
-    return days.agg(*sums(MEASURES), seen).withColumn("descriptions", descriptions).drop("seen")
+    seen = F.when(F.col("from_feed"), F.struct(*ATTRIBUTES))
+    # Repartitioning first keeps the derived columns out of the shuffle.
+    described = sightings.repartition("user_id").select(
+        "user_id",
+        F.date_from_unix_date("day").alias("event_date"),
+        *(F.sum(name).over(same_day).alias(name) for name in MEASURES),
+        F.collect_set(seen).over(remembered).alias("descriptions"),
+        (F.row_number().over(calendar) == F.rank().over(calendar)).alias("opens_day"),
+    )
+    return described.filter("opens_day").drop("opens_day")

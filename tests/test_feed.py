@@ -55,6 +55,22 @@ def test_message_activity_counts_both_ends(spark):
     assert_rows_match(found, [(0, 1, 3, 1, 2), (1, 2, 1, 1, 1), (2, 1, 0, 1, 0)])
 
 
+@pytest.mark.parametrize("user", [1, None])
+def test_a_user_day_counts_once_with_all_of_its_sets_of_attributes(spark, user):
+    first, eighth, ninth = (at(f"2025-04-0{n}") for n in (1, 8, 9))
+    sightings = [(None, "z"), (first, "a"), (first, None), (eighth, None), (eighth, "A")] * 2
+    seen = [{"user_id": user, "time": time, "os": os} for time, os in sightings]
+    sent = [(user, user, time) for time in (None, eighth, ninth)] * 2
+    logs = frame(spark, seen, "feed_actions"), frame(spark, sent, "message_actions")
+    expected = [
+        (None, 1, 0, 0, 2, 0, 0),
+        (first.date(), 1, 0, 1, 0, 0, 0),
+        (eighth.date(), 1, 0, 1, 2, 0, 4),
+        (ninth.date(), 1, 0, 1, 2, 0, 2),
+    ]
+    assert_rows_match(activity.slice_coverage(*logs), expected)
+
+
 def test_a_daily_load_replaces_its_day_and_keeps_others(spark, store):
     feed = views(spark, (1, "2025-04-01 23:59:59", "a"), (1, "2025-04-02", "a"))
     mart = ActivityMart(feed, messages(spark), store)

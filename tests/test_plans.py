@@ -127,6 +127,13 @@ def test_the_mart_scans_the_feed_once(spark, sample, final_plan):
     assert plan.count("feed_actions.parquet") == 1
 
 
+def test_the_mart_sorts_user_days_once_without_regrouping_them(spark, sample, final_plan):
+    logs = map(Datasets(spark, sample).read, ("feed_actions", "message_actions"))
+    plan = final_plan(activity_slices(*logs, feed.RUN_DATE, feed.RUN_DATE))
+    assert plan.count("Sort [") == plan.count("Window [") == 1
+    assert not re.search("ObjectHashAggregate|SortAggregate", plan)
+
+
 def test_a_buyer_with_a_third_of_the_purchases_is_spread_over_tasks(spark, monkeypatch):
     joined = []
 
